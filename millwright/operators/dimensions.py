@@ -1,0 +1,25 @@
+"""Surrogate keys for dimension tables."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millwright.operators.sequencing import row_number, scan_groups
+from millwright.workspace import stage
+
+
+def assign_ids(members: DataFrame, id_column: str, order: Sequence[Column | str], start: int = 1) -> DataFrame:
+    """Number distinct ``members`` in the given order, without gaps and however many there are."""
+    return scan_groups(stage(members), [], order, **{id_column: row_number(start)})
+
+
+def new_members(
+    stored: DataFrame, seen: DataFrame, natural_key: str, id_column: str, order: Sequence[Column | str]
+) -> DataFrame:
+    """The distinct ``seen`` members that the ``stored`` dimension lacks, numbered on from its greatest id."""
+    greatest = stored.agg(F.max(id_column)).first()[0] or 0
+    unknown = seen.join(stored.select(natural_key), natural_key, "left_anti")
+    return assign_ids(unknown, id_column, order, start=greatest + 1)
