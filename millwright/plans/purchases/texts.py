@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from millwright.functions.terms import expanded_form, first_phrase, standardize
 from millwright.functions.vocabulary import ABBREVIATIONS, ITEM_TERMS, REASON_TERMS
 from millwright.operators.projection import compute_once, constant_table
-from millwright.sources.schemas import ITEM_CATALOG, PURCHASES, REASON_CATALOG, Table
+from millwright.sources.schemas import ITEM_CATALOG, PURCHASE_REVIEWS, PURCHASES, REASON_CATALOG, Table
 from millwright.sources.store import Location, read_table
 
 
@@ -66,6 +66,12 @@ def read_lines(spark: SparkSession, source: Location, *columns: str) -> DataFram
     return distinct_lines(read_table(spark, source, PURCHASES), *columns)
 
 
+def read_labels(spark: SparkSession, source: Location) -> DataFrame:
+    """The latest hand-given ``item_label`` of each reviewed line. Null means that the text names no item."""
+    reviews = read_table(spark, source, PURCHASE_REVIEWS)
+    return reviews.groupBy("line_id").agg(F.max_by("item_label", "review_id").alias("item_label"))
+
+
 def stack_texts(frame: DataFrame) -> DataFrame:
     """Turn the two text columns into two rows, each with a ``kind`` and a ``raw_text`` that may be null."""
     texts = [F.struct(F.lit(kind.name).alias("kind"), F.col(kind.column).alias("raw_text")) for kind in KINDS]
@@ -88,6 +94,11 @@ def with_item_term(frame: DataFrame) -> DataFrame:
     return tag(frame, ITEM).drop(ITEM.column).withColumnRenamed(ITEM.term_column, "item_term")
 
 
+def read_item_lines(spark: SparkSession, source: Location, *columns: str) -> DataFrame:
+    """The distinct lines in ``source`` that name a standard item, with their ``columns`` and ``item_term``."""
+    return with_item_term(read_lines(spark, source, *columns, ITEM.column)).where("item_term IS NOT NULL")
+
+
 def interpret(texts: DataFrame) -> DataFrame:
     """The stacked texts that survive normalization, with their ``expanded`` form and their ``term`` or null."""
     expanded = compute_once(texts.where("raw_text IS NOT NULL"), expanded=expanded_form("raw_text"))
