@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from millwright.functions.dates import day_of, days_between, month_of
 from millwright.operators.grouping import standing, top_per_group
-from millwright.plans.reschedules.history import by_start, first_rows, read_maintenance_rows
+from millwright.plans.reschedules.history import by_start, first_rows, read_maintenance_rows, reschedule_count
 from millwright.plans.reschedules.reasons import RULE_COLUMNS, fill_reasons, imputed_reschedules, learn_modes
 from millwright.sources.store import Location
 from millwright.workspace import stage
 
 
-def reschedule_count() -> Column:
-    """The aggregate ``n_reschedules`` over the rows of one order."""
-    return (F.count("*") - 1).alias("n_reschedules")
-
-
 def site_month_rollup(frame: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate per site and month, per site and overall. ``grain`` tells a total from a null site or month."""
     grain = F.when(F.grouping("nombre_faena") == 1, "all").when(F.grouping("month_start") == 1, "site")

@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from millwright.functions.dates import days_between
 from millwright.operators.sequencing import lag, max_before, scan_groups, sum_before
 from millwright.plans.purchases.texts import ITEM, read_item_lines, read_lines, with_item_term
-from millwright.plans.reports.orders import reschedule_count
-from millwright.plans.reschedules.history import first_rows, is_maintenance, read_maintenance_rows, reschedule_rows
+from millwright.plans.reschedules.history import (
+    first_rows,
+    is_maintenance,
+    read_maintenance_rows,
+    reschedule_count,
+    reschedule_rows,
+)
 from millwright.sources.schemas import ORDER_HISTORY
 from millwright.sources.store import Location, read_table
 from millwright.workspace import stage

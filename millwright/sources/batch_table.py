@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from millwright.operators.lookup import lookup
 from millwright.sources.schemas import LONG, Table
-from millwright.workspace import finished_outputs
+from millwright.workspace import finished_outputs, stage
 
 BATCHES_PER_SNAPSHOT = 24
 
@@ -82,11 +82,15 @@ class BatchTable:
         if len(self._folders()) > self.batches_per_snapshot:
             self._save(f"snapshot-{batch}", batch, self.read(), F.lit(False))
 
-    def accumulate(self, batch: int, parts: DataFrame, delete_where: Column | None = None, **totals: Column) -> None:
-        """Combine staged partial results with the stored rows of their keys, by one aggregate per column."""
-        stored = self.read(before=batch, matching=parts.select(*self.key))
-        combined = stored.unionByName(parts).groupBy(*self.key)
-        self.write(batch, combined.agg(*[total.alias(name) for name, total in totals.items()]), delete_where)
+    def accumulate(self, batch: int, rows: DataFrame, **combine: Callable[[str], Column]) -> None:
+        """Combine ``rows`` with each other and with the stored rows of their keys, by one aggregate per column."""
+        totals = [aggregate(column).alias(column) for column, aggregate in combine.items()]
+        combined = rows.groupBy(*self.key).agg(*totals)
+        if self._folders(before=batch):
+            combined = stage(combined)
+            stored = self.read(before=batch, matching=combined.select(*self.key))
+            combined = stored.unionByName(combined).groupBy(*self.key).agg(*totals)
+        self.write(batch, combined)
 
     def _finished(self) -> dict[str, list[int]]:
         names = [name.partition("-") for name in finished_outputs(self.spark, self.path)]
