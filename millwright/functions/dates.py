@@ -19,3 +19,8 @@ def month_of(moment: Column | str) -> Column:
 def days_between(start: Column | str, end: Column | str) -> Column:
     """Calendar days from ``start`` to ``end``, ignoring the time of day."""
     return F.datediff(day_of(end), day_of(start)).cast("long")
+
+
+def magnitude(days: Column) -> Column:
+    """A coarse, signed class of a number of days: 0, then 1, then 2 to 3, then 4 to 7, and so on."""
+    return (F.signum(days) * F.ceil(F.log2(F.abs(days) + 1))).cast("int")

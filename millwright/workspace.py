@@ -7,6 +7,7 @@ import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -30,6 +31,11 @@ def stage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage_with_ids(frame: DataFrame) -> DataFrame:
+    """:func:`stage` with a unique ``id`` per row. The ids are arbitrary, and staging is what keeps them fixed."""
+    return stage(frame.withColumn("id", F.monotonically_increasing_id()))
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared one. It goes away when the Spark application exits."""
     folder = f"{shared_folder(spark)}/millwright-{uuid.uuid4().hex}"
