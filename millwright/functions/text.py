@@ -35,9 +35,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def blank_to_null(text: Column | str) -> Column:
-    """``text`` without its outer white space, or null if nothing else is left."""
-    return F.nullif(strip(text), F.lit(""))
+def blank_to_null(column: str) -> Column:
+    """The text in ``column`` without its outer white space, or null if nothing else is left."""
+    # Most texts begin and end with a visible ASCII character, which is far quicker to test for than to strip.
+    visible = [f"substring(binary(`{column}`), {end}, 1) BETWEEN X'21' AND X'7E'" for end in (1, -1)]
+    return F.when(F.expr(" AND ".join(visible)), F.col(column)).otherwise(F.nullif(strip(column), F.lit("")))
 
 
 def is_word(token: Column, min_length: int) -> Column:

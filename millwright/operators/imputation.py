@@ -19,13 +19,18 @@ Levels = Sequence[Sequence[str]]
 GROUP_KEY = ("level", "group")
 
 
+def key_columns(levels: Levels) -> list[str]:
+    """The columns that any of the levels groups by."""
+    return list(dict.fromkeys(key for keys in levels for key in keys))
+
+
 def with_groups(frame: DataFrame, levels: Levels) -> DataFrame:
     """Repeat each row for every group it is in, adding the ``level`` from 1 and the ``group``'s key values."""
-    groups = [
-        F.struct(F.lit(number).alias("level"), F.array(*keys).alias("group"))
-        for number, keys in enumerate(levels, start=1)
-    ]
-    return frame.select("*", F.inline(F.array(*groups))).where(_has_all_keys(levels))
+    groups = []
+    for number, keys in enumerate(levels, start=1):
+        complete = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+        groups.append(F.struct(F.lit(number).alias("level"), F.when(complete, F.array(*keys)).alias("group")))
+    return frame.select("*", F.inline(F.array(*groups))).where("`group` IS NOT NULL")
 
 
 def tally_votes(counts: DataFrame, value: str, levels: Levels, weight: str) -> DataFrame:
@@ -79,11 +84,3 @@ def fill_missing(
         F.col("_fill.level").alias("fill_level"),
         F.col("_fill.mode_votes").alias("votes"),
     )
-
-
-def _has_all_keys(levels: Levels) -> Column:
-    complete = F.lit(True)
-    for number, keys in enumerate(levels, start=1):
-        for key in keys:
-            complete &= (F.col("level") != number) | F.col(key).isNotNull()
-    return complete

@@ -28,17 +28,16 @@ def traits(**values: Column | str) -> Column:
     return F.array(*[F.concat_ws("=", F.lit(name), value) for name, value in values.items()])
 
 
-def classify(training: DataFrame, rows: DataFrame, max_classes: int, min_weight: int, penalty: float) -> DataFrame:
+def classify(training: DataFrame, rows: DataFrame, max_classes: int, penalty: float) -> DataFrame:
     """Add the most probable training label as ``predicted``, with its probability as ``confidence``.
 
-    The choice is among the ``max_classes`` heaviest labels that reach ``min_weight``, or the heaviest alone if
-    none does. A null label is a class of its own. Without training rows, both columns are null.
+    The choice is among the ``max_classes`` most frequent labels, of which null can be one. Without training
+    rows, both columns are null.
     """
     weights = training.groupBy("label").agg(F.sum("weight").alias("weight"))
-    heaviest = weights.orderBy(F.desc("weight"), "label").take(max_classes)
-    if not heaviest:
+    classes = weights.orderBy(F.desc("weight"), "label").take(max_classes)
+    if not classes:
         return rows.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
-    classes = [row for row in heaviest if row.weight >= min_weight] or heaviest[:1]
     labels = F.lit([row.label for row in classes]).cast("array<string>")
     covered = sum(row.weight for row in classes)
 
@@ -52,7 +51,7 @@ def classify(training: DataFrame, rows: DataFrame, max_classes: int, min_weight:
         scored = scored.withColumn("chances", vector_to_array("probability"))
     best = F.array_max("chances")
     # The labels that are too rare to be predicted still take their share of the probability.
-    confidence = best * (covered / _weighted_mean(training.withColumn("label", F.lit(0)))[0])
+    confidence = best * (covered / training.agg(F.sum("weight")).first()[0])
     return scored.select(
         *rows.columns,
         F.element_at(labels, F.array_position("chances", best).cast("int")).alias("predicted"),

@@ -26,8 +26,8 @@ def lookup(
 ) -> DataFrame:
     """Equi-join ``table`` to ``rows`` without sending a hot key of ``rows`` to a single task.
 
-    A table that is found to be small is broadcast. Otherwise the rows of each hot key are salted over
-    several tasks, and the table's entries for that key are repeated for each of them.
+    A table that is within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Otherwise the rows of each hot
+    key are salted over several tasks, and the table's entries for that key are repeated for each of them.
 
     Args:
         rows: The large side.
@@ -40,14 +40,17 @@ def lookup(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        table = F.broadcast(table)
-    elif hot := find_hot_groups(rows if keys_like is None else keys_like, keys):
-        pieces = hot.piece_count()
-        # The salt comes from the row's own values, so a retried task sends each row to the same place.
-        rows = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), pieces))
-        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-        keys.append(_SALT)
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    # Within the limit Spark broadcasts by itself. Beyond it the estimate may just be ignoring a filter or a grouping.
+    if _estimated_bytes(table) > limit:
+        if limit >= 0 and _measured_bytes(table) <= limit:
+            table = F.broadcast(table)
+        elif hot := find_hot_groups(rows if keys_like is None else keys_like, keys):
+            pieces = hot.piece_count()
+            # The salt comes from the row's own values, so a retried task sends each row to the same place.
+            rows = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), pieces))
+            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+            keys.append(_SALT)
     if not null_safe:
         return rows.join(table, keys, how).drop(_SALT)
     renamed = {key: f"_table_{key}" for key in keys}
@@ -55,19 +58,13 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(_SALT, *renamed.values())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
-    Spark's estimate from file sizes settles it when it is low. After a join or an aggregation the estimate
-    is often far too high, so then the table is measured.
-    """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if limit < 0:
-        return False
-    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
-        return True
-    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns))
+
+def _measured_bytes(table: DataFrame) -> int:
+    sizes = [str(_ROW_OVERHEAD_BYTES + 8 * len(table.columns))]
     for name, data_type in table.dtypes:
         if data_type.startswith(("string", "binary", "array", "struct", "map")):
-            row_bytes += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+            sizes.append(f"coalesce(octet_length(string(`{name}`)), 0)")
+    return table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0

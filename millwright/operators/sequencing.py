@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from millwright.operators.skew import SAMPLE_SEED, HotGroups, find_hot_groups
 
+_POSITION = "_position"
 _PIECE = "_piece"
 _SAMPLES_PER_CUT = 32
 
@@ -79,13 +80,12 @@ def scan_groups(frame: DataFrame, by: Sequence[str], order: Sequence[Column | st
         group = Window.partitionBy(*by).orderBy(*order)
         return frame.withColumns({name: m.merge(m.scan(m.value, group), F.lit(None)) for name, m in measures.items()})
 
-    position = F.struct(hot.fingerprint, *order)
-    pieces = frame.withColumn(_PIECE, F.when(hot.holds_row(), _piece_number(frame, hot, position)))
+    pieces = _cut_into_pieces(frame, hot, order)
     group = Window.partitionBy(*by).orderBy(_PIECE)
     carried = (
         pieces.where(hot.holds_row())
         .groupBy(*by, _PIECE)
-        .agg(*[m.summarize(m.value, position).alias(name) for name, m in measures.items()])
+        .agg(*[m.summarize(m.value, F.col(_POSITION)).alias(name) for name, m in measures.items()])
         .select(
             F.struct(*by, _PIECE).alias("_carried_to"),
             F.struct(*[m.scan(F.col(name), group).alias(name) for name, m in measures.items()]).alias("_carried"),
@@ -97,7 +97,7 @@ def scan_groups(frame: DataFrame, by: Sequence[str], order: Sequence[Column | st
         # One row per piece of a hot group, of which there are at most a few per shuffle partition.
         .join(F.broadcast(carried), F.struct(*by, _PIECE) == F.col("_carried_to"), "left")
         .withColumns({name: m.merge(F.col(name), F.col("_carried")[name]) for name, m in measures.items()})
-        .drop(_PIECE, "_carried_to", "_carried")
+        .drop(_POSITION, _PIECE, "_carried_to", "_carried")
     )
 
 
@@ -122,20 +122,19 @@ def _neighbour(value: Column, shift: Callable[[Column], Column], edge: Callable[
     )
 
 
-def _piece_number(frame: DataFrame, hot: HotGroups, position: Column) -> Column:
-    """How many of a fixed list of evenly spaced positions lie at or before a row's own."""
-    sample = frame.where(hot.holds_row()).sample(
-        fraction=min(1.0, _SAMPLES_PER_CUT / hot.piece_rows), seed=SAMPLE_SEED
-    )
+def _cut_into_pieces(frame: DataFrame, hot: HotGroups, order: Sequence[Column | str]) -> DataFrame:
+    """Add each hot row's position, and as its piece how many of a fixed list of evenly spaced cuts it has passed."""
+    placed = frame.withColumn(_POSITION, F.when(hot.holds_row(), F.struct(hot.fingerprint, *order)))
+    sample = placed.sample(fraction=min(1.0, _SAMPLES_PER_CUT / hot.piece_rows), seed=SAMPLE_SEED)
     spacing = int(min(_SAMPLES_PER_CUT, hot.piece_rows))
-    chosen = sample.agg(
-        F.filter(F.sort_array(F.collect_list(position)), lambda _, index: (index + 1) % spacing == 0).alias("cuts")
-    )
+    chosen = sample.selectExpr(f"filter(sort_array(collect_list({_POSITION})), (p, i) -> (i + 1) % {spacing} = 0) cuts")
     text, count = chosen.select(F.to_json("cuts"), F.size("cuts")).first()
     cuts = F.from_json(F.lit(text), chosen.schema["cuts"].dataType)
 
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + step) <= position, passed + step).otherwise(passed)
-
-    steps = [2**power for power in reversed(range(max(1, count).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), bisect)
+    # A binary search, unrolled into projections so that it is compiled with the scan.
+    piece, position = F.col(_PIECE), F.col(_POSITION)
+    placed = placed.withColumn(_PIECE, F.lit(0))
+    for power in reversed(range(count.bit_length())):
+        further = piece + 2**power
+        placed = placed.withColumn(_PIECE, F.when(position >= F.try_element_at(cuts, further), further).otherwise(piece))
+    return placed

@@ -27,7 +27,7 @@ from millwright.plans.reschedules.star import (
 from millwright.sources.batch_table import BatchTable
 from millwright.sources.schemas import HISTORY_CHANGES, ORDER_LOOKUP, ORDER_PLANS, REASON_DIMENSION, RESCHEDULE_FACTS
 from millwright.sources.store import Location, read_table
-from millwright.workspace import scratch_folder, stage
+from millwright.workspace import scratch_folder, stage, staging_scope
 
 logger = logging.getLogger(__name__)
 
@@ -64,8 +64,16 @@ class IncrementalStar:
 
     def apply(self, batch: int, feed: DataFrame) -> None:
         """Apply one batch of the feed, unless that has been done. Only the orders it can affect are recomputed."""
-        if batch in self.facts.batches():
-            return
+        if batch not in self.facts.batches():
+            with staging_scope(feed.sparkSession):
+                self._apply(batch, feed)
+            logger.info("batch %d applied to the reschedule star", batch)
+
+    def read(self) -> DataFrame:
+        """The current facts with the text of their reasons."""
+        return describe_facts(self.facts.read(), self.dimension.read())
+
+    def _apply(self, batch: int, feed: DataFrame) -> None:
         changes = self.history.merge(batch, feed)
         touched = stage(touched_orders(self.history.read(batch, matching=changes.select("src_id")), changes))
         touched_history = stage(self.history.read(batch, matching=touched))
@@ -81,11 +89,6 @@ class IncrementalStar:
         old_facts = self.facts.read(batch, matching=affected_ids.select("otm_id"))
         changed = differences(old_facts, new_facts, FACT_KEY, ["fecha_inicio", REASON_ID])
         self.facts.write(batch, changed.select("*", "new.*"), delete_where=F.col("new").isNull())
-        logger.info("batch %d applied to the reschedule star", batch)
-
-    def read(self) -> DataFrame:
-        """The current facts with the text of their reasons."""
-        return describe_facts(self.facts.read(), self.dimension.read())
 
     def _derive_facts(self, batch: int, rows: DataFrame, modes: DataFrame) -> DataFrame:
         """The facts of the whole orders in ``rows``. Reasons that are new among them are stored first."""

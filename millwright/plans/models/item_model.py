@@ -55,5 +55,5 @@ def learned_item_classifier(spark: SparkSession, source: Location, cutoff: date
     )
     examples = describe_items(lines.where("line_role = 'train'"))
     training = stage(examples.groupBy("traits", "label").agg(F.count("*").alias("weight")))
-    scored = classify(training, describe_items(lines.drop("label")), MAX_LABELS, min_weight=1, penalty=1.0)
+    scored = classify(training, describe_items(lines.drop("label")), MAX_LABELS, penalty=1.0)
     return scored.selectExpr("line_id", "line_role", "rule_term", "predicted AS predicted_label")

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from millwright.functions.dates import day_of, days_between, magnitude
 from millwright.functions.normalization import lowered
-from millwright.operators.imputation import group_modes, tally_votes
 from millwright.operators.learning import classify, traits
 from millwright.plans.models import DEFAULT_CUTOFF
 from millwright.plans.reschedules.history import read_maintenance_rows, reschedule_rows
-from millwright.plans.reschedules.reasons import LEVELS, RULE_COLUMNS, fill_reasons
+from millwright.plans.reschedules.reasons import RULE_COLUMNS, fill_reasons, learn_modes
 from millwright.sources.store import Location
 from millwright.workspace import stage
 
@@ -31,19 +30,18 @@ def learned_reason_imputation(spark: SparkSession, source: Location, cutoff: dat
         activity=lowered("actividad"),
         status=lowered("estado_actividad"),
         site=lowered("nombre_faena"),
-        month=F.month("recorded_at"),
         slip=magnitude(days_between("fecha_original", "fecha_inicio")),
     )
     is_training = F.col("reason").isNotNull() & (day_of("recorded_at") < cutoff)
     reschedules = stage(
         reschedule_rows(rows).select("src_id", *RULE_COLUMNS, described.alias("traits"), is_training.alias("trains"))
     )
-    training = reschedules.where("trains").withColumns({"label": F.col("reason"), "weight": F.lit(1)})
+    training = reschedules.where("trains")
+    examples = stage(training.groupBy("traits", F.col("reason").alias("label")).agg(F.count("*").alias("weight")))
     others = reschedules.where("NOT trains").withColumns(
         {"given_reason": F.col("reason"), "reason": F.lit(None).cast("string")}
     )
-    modes = stage(group_modes(tally_votes(training, "reason", LEVELS, "weight"), "reason"))
-    scored = classify(training, fill_reasons(others, modes), MAX_REASONS, min_weight=1, penalty=3.0)
+    scored = classify(examples, fill_reasons(others, learn_modes(training)), MAX_REASONS, penalty=3.0)
     return scored.selectExpr(
         "src_id", "given_reason", "reason AS baseline_reason", "predicted AS predicted_reason", "confidence"
     )

@@ -21,24 +21,29 @@ WORDS_PER_TOPIC = 8
 
 # Contexts are hashed, with random signs, into this many dimensions, which keeps angles nearly intact.
 _DIMENSIONS = 256
+_OWN_STRENGTH = 0.7
 _SEED = 11
 
 
 def assign_topics(texts: DataFrame, topics_per_kind: int) -> DataFrame:
     """Add a ``topic`` to headed texts by clustering the stems of their heads on how they are used.
 
-    The texts that offer nothing to go by have a null topic.
+    A text without a head has a null topic.
     """
     stemmed = texts.withColumn("stem", stem("head"))
+    stems = stemmed.where("stem IS NOT NULL").groupBy("kind", "stem").agg(F.sum("n_lines").alias("weight"))
+    # Each stem is also a context of its own, which keeps frequent stems apart where all are used alike.
+    own_context = stems.selectExpr("kind", "stem", "stem AS context", f"{_OWN_STRENGTH}D AS strength")
     sign = F.when(F.xxhash64("context") < 0, -1).otherwise(1)
-    coordinates = F.transform(F.sequence(F.lit(0), F.lit(_DIMENSIONS - 1)), lambda axis: F.zeroifnull(F.col("at")[axis]))
+    coordinates = F.expr(f"transform(sequence(0, {_DIMENSIONS - 1}), axis -> coalesce(value_at[axis], 0D))")
     points = stage(
         usage_vectors(stemmed, "stem")
+        .unionByName(own_context)
         .groupBy("kind", "stem", F.pmod(F.hash("context"), _DIMENSIONS).alias("axis"))
         .agg(F.sum(sign * F.col("strength")).alias("value"))
         .groupBy("kind", "stem")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "value"))).alias("at"))
-        .join(stemmed.groupBy("kind", "stem").agg(F.sum("n_lines").alias("weight")), ["kind", "stem"])
+        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "value"))).alias("value_at"))
+        .join(stems, ["kind", "stem"])
         .select("kind", "stem", "weight", array_to_vector(coordinates).alias("features"))
         .sortWithinPartitions("kind", "stem")
     )
@@ -49,7 +54,7 @@ def assign_topics(texts: DataFrame, topics_per_kind: int) -> DataFrame:
 def unmatched_text_topics(spark: SparkSession, source: Location, topics_per_kind: int = 16) -> DataFrame:
     """The topics of each kind's termless texts, largest first, with their leading words and most common text.
 
-    Every termless text is in exactly one topic. Those that offer nothing to go by form one of their own.
+    Every termless text is in exactly one topic. Those without any telling word form one of their own.
     """
     texts = assign_topics(read_headed_texts(spark, source).where("term IS NULL"), topics_per_kind)
     topic = ["kind", "topic"]

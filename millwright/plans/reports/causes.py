@@ -10,7 +10,7 @@ from millwright.operators.grouping import total
 from millwright.operators.lookup import lookup
 from millwright.operators.sequencing import lag, lead, row_number, scan_groups, sum_before
 from millwright.plans.reschedules.history import by_start, read_maintenance_rows
-from millwright.plans.reschedules.reasons import RULE_COLUMNS, fill_counted_reasons
+from millwright.plans.reschedules.reasons import RULE_COLUMNS, fill_reasons, learn_modes
 from millwright.plans.reschedules.star import REASON_TEXT, ids_per_order, resolved_reschedules
 from millwright.sources.schemas import ORDER_LOOKUP
 from millwright.sources.store import Location, read_table
@@ -21,13 +21,14 @@ def delay_by_reason(spark: SparkSession, source: Location) -> DataFrame:
     """The total, median and longest delay per reason, a delay being the days since the order's preceding start."""
     rows = read_maintenance_rows(spark, source).select("numero_otm", "fecha_inicio", "src_id", *RULE_COLUMNS)
     steps = scan_groups(rows, ["numero_otm"], by_start(), previous=lag(F.struct("fecha_inicio")))
-    delays = (
+    delays = stage(
         steps.where("previous IS NOT NULL")
         .groupBy(*RULE_COLUMNS, days_between("previous.fecha_inicio", "fecha_inicio").alias("days"))
         .agg(F.count("*").alias("n"))
     )
+    filled = fill_reasons(delays, learn_modes(delays, weight="n"))
     # The exact median needs one count per distinct number of days, which the calendar bounds.
-    histogram = fill_counted_reasons(stage(delays)).groupBy("reason", "days").agg(F.sum("n").alias("n"))
+    histogram = filled.groupBy("reason", "days").agg(F.sum("n").alias("n"))
     return histogram.groupBy("reason").agg(
         F.expr("sum(n) AS n_reschedules"),
         F.expr("sum(IF(days IS NULL, 0, n)) AS n_measured"),

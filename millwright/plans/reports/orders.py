@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from millwright.functions.dates import day_of, days_between, month_of
 from millwright.operators.grouping import standing, top_per_group
-from millwright.plans.reschedules.history import by_start, first_rows, read_maintenance_rows, reschedule_count
+from millwright.plans.reschedules.history import (
+    by_start,
+    count_reschedules,
+    first_rows,
+    read_maintenance_rows,
+    reschedule_count,
+)
 from millwright.plans.reschedules.reasons import RULE_COLUMNS, fill_reasons, imputed_reschedules, learn_modes
 from millwright.sources.store import Location
 from millwright.workspace import stage
@@ -30,7 +36,8 @@ def order_reschedule_summary(spark: SparkSession, source: Location) -> DataFrame
         F.max("fecha_inicio").alias("last_start"),
         F.max_by(F.struct(*RULE_COLUMNS), F.struct(*by_start())).alias("last_row"),
     )
-    filled = fill_reasons(orders.select("*", "last_row.*").drop("last_row"), learn_modes(rows), keys_like=rows)
+    modes = learn_modes(count_reschedules(rows, *RULE_COLUMNS), weight="n")
+    filled = fill_reasons(orders.select("*", "last_row.*").drop("last_row"), modes, keys_like=rows)
     return filled.select(
         "numero_otm",
         "n_reschedules",

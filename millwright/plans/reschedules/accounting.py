@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.operators.imputation import group_modes, tally_votes
 from millwright.operators.lookup import lookup
 from millwright.plans.reschedules.history import (
-    count_reschedules,
     is_maintenance,
     maintenance_rows,
     read_maintenance_rows,
+    reschedule_rows,
+)
+from millwright.plans.reschedules.reasons import (
+    ORIGINS,
+    RULE_COLUMNS,
+    UNRESOLVED,
+    fill_reasons,
+    imputed_reschedules,
+    learn_modes,
 )
-from millwright.plans.reschedules.reasons import LEVELS, ORIGINS, RULE_COLUMNS, UNRESOLVED, imputed_reschedules
 from millwright.plans.reschedules.star import ids_per_order
 from millwright.sources.schemas import ORDER_HISTORY, ORDER_LOOKUP, TEXT, Table
 from millwright.sources.store import Location, open_store, read_table
@@ -30,11 +36,9 @@ def reschedule_load_audit(spark: SparkSession, source: Location) -> DataFrame:
     ``facts = extracted - unresolved - orphans + extra_copies``.
     """
     history = read_table(spark, source, ORDER_HISTORY)
-    rows = maintenance_rows(history)
-    counts = stage(count_reschedules(rows, *RULE_COLUMNS))
-    modes = stage(group_modes(tally_votes(counts, "reason", LEVELS, "n"), "reason"))
+    reschedules = stage(reschedule_rows(maintenance_rows(history)).select("src_id", "numero_otm", *RULE_COLUMNS))
     per_order = (
-        imputed_reschedules(rows, "numero_otm", modes=modes)
+        fill_reasons(reschedules, learn_modes(reschedules))
         .groupBy("numero_otm")
         .agg(*[F.count_if(F.col("origin") == origin).alias(origin) for origin in (*ORIGINS, UNRESOLVED)])
         .withColumn("resolved", F.expr(" + ".join(ORIGINS)))
@@ -52,7 +56,8 @@ def reschedule_load_audit(spark: SparkSession, source: Location) -> DataFrame:
     }
     totals = per_order.agg(*[F.zeroifnull(F.sum(F.expr(part))).alias(name) for name, part in contributions.items()])
     read = history.agg(F.struct(F.count("*").alias("rows"), F.count_if(is_maintenance()).alias("kept"))).scalar()
-    metrics = totals.withColumns({"read": read, "reasons": counts.agg(F.count_distinct("reason")).scalar()}).selectExpr(
+    reasons = reschedules.agg(F.count_distinct("reason")).scalar()
+    metrics = totals.withColumns({"read": read, "reasons": reasons}).selectExpr(
         "read.rows AS source",
         "read.rows - read.kept AS other_orders",
         "read.kept - extracted AS first_rows",

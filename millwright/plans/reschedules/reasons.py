@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from millwright.functions.dates import month_of
 from millwright.operators.grouping import standing, top_per_group, total
-from millwright.operators.imputation import GROUP_KEY, Levels, fill_missing, group_modes, tally_votes, with_groups
+from millwright.operators.imputation import (
+    GROUP_KEY,
+    Levels,
+    fill_missing,
+    group_modes,
+    key_columns,
+    tally_votes,
+    with_groups,
+)
 from millwright.plans.reschedules.history import count_reschedules, read_maintenance_rows, reschedule_rows
 from millwright.sources.store import Location
 from millwright.workspace import stage
@@ -32,15 +40,15 @@ def origin_of(level: str) -> Column:
     return F.coalesce(F.get(F.lit(list(ORIGINS)), level), F.lit(UNRESOLVED))
 
 
-def tally_reasons(rows: DataFrame, levels: Levels = LEVELS) -> DataFrame:
+def tally_reasons(rows: DataFrame) -> DataFrame:
     """The votes of the reschedules among ``rows``, per group and reason."""
-    keys = dict.fromkeys(key for level in levels for key in level)
-    return tally_votes(count_reschedules(rows, *keys, "reason"), "reason", levels, "n")
+    return tally_votes(count_reschedules(rows, *RULE_COLUMNS), "reason", LEVELS, "n")
 
 
-def learn_modes(rows: DataFrame, levels: Levels = LEVELS) -> DataFrame:
-    """The most frequent reason of each group, staged for lookups."""
-    return stage(group_modes(tally_reasons(rows, levels), "reason"))
+def learn_modes(reschedules: DataFrame, levels: Levels = LEVELS, weight: str | None = None) -> DataFrame:
+    """The most frequent reason of each group, staged for lookups. A row may stand for ``weight`` reschedules."""
+    counts = reschedules.groupBy(*key_columns(levels), "reason").agg(F.sum(weight or F.lit(1)).alias("n"))
+    return stage(group_modes(tally_votes(counts, "reason", levels, "n"), "reason"))
 
 
 def fill_reasons(reschedules: DataFrame, modes: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
@@ -49,19 +57,16 @@ def fill_reasons(reschedules: DataFrame, modes: DataFrame, keys_like: DataFrame
     return filled.withColumn("origin", origin_of("fill_level")).drop("fill_level", "votes")
 
 
-def fill_counted_reasons(counts: DataFrame) -> DataFrame:
-    """:func:`fill_reasons` for a staged count of all reschedules, which is also the source of the votes."""
-    return fill_reasons(counts, stage(group_modes(tally_votes(counts, "reason", LEVELS, "n"), "reason")))
-
-
 def imputed_reschedules(rows: DataFrame, *columns: str, modes: DataFrame | None = None) -> DataFrame:
     """The reschedules among ``rows`` with their ``columns``, their given or filled ``reason`` and its ``origin``.
 
     The ``modes`` are learned from the same rows unless they are passed in.
     """
     reschedules = reschedule_rows(rows).select(*dict.fromkeys(["src_id", *columns, *RULE_COLUMNS]))
-    filled = fill_reasons(reschedules, learn_modes(rows) if modes is None else modes, keys_like=rows)
-    return filled.select(*columns, "reason", "origin")
+    if modes is None:
+        reschedules = stage(reschedules)
+        modes = learn_modes(reschedules)
+    return fill_reasons(reschedules, modes, keys_like=rows).select(*columns, "reason", "origin")
 
 
 def describe_modes(modes: DataFrame) -> DataFrame:
@@ -88,9 +93,8 @@ def impute_reasons(spark: SparkSession, source: Location) -> DataFrame:
 def impute_fallback_chain(spark: SparkSession, source: Location, levels: Levels = DETAILED_LEVELS) -> DataFrame:
     """Fill reasons through any list of ``levels``, showing which level decided and with how many votes."""
     rows = read_maintenance_rows(spark, source)
-    keys = dict.fromkeys(key for level in levels for key in level)
-    reschedules = reschedule_rows(rows).select("src_id", *keys, "reason")
-    filled = fill_missing(reschedules, "reason", levels, learn_modes(rows, levels), keys_like=rows)
+    reschedules = stage(reschedule_rows(rows).select("src_id", *key_columns(levels), "reason"))
+    filled = fill_missing(reschedules, "reason", levels, learn_modes(reschedules, levels))
     return filled.select("src_id", "reason", "fill_level", "votes")
 
 
@@ -121,7 +125,7 @@ def imputation_shift(spark: SparkSession, source: Location) -> DataFrame:
     counts = stage(count_reschedules(read_maintenance_rows(spark, source), *RULE_COLUMNS))
     names = ("n_given", "n_from_activity", "n_from_status")
     by_origin = [F.sum(_n_where(F.col("origin") == origin)).alias(name) for origin, name in zip(ORIGINS, names)]
-    resolved = fill_counted_reasons(counts).where("reason IS NOT NULL")
+    resolved = fill_reasons(counts, learn_modes(counts, weight="n")).where("reason IS NOT NULL")
     reasons = stage(resolved.groupBy("reason").agg(*by_origin, F.sum("n").alias("n")))
     return reasons.select(
         "reason",

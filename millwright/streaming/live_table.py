@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millwright.sources.schemas import Table
 from millwright.sources.store import Folder
-from millwright.workspace import finished_outputs, is_folder, scratch_folder
+from millwright.workspace import finished_outputs, is_folder, scratch_folder, staging_scope
 
 # The files that are there when a stream starts are taken in about this many batches.
 CATCH_UP_BATCHES = 3
@@ -45,7 +45,7 @@ class LiveTable(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow ``stream`` at an ``interval`` such as ``"5 minutes"``, or without one until it has no more rows."""
-        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self.store)
+        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._take_in)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
@@ -54,6 +54,10 @@ class LiveTable(ABC):
         self.start(stream_table(self.spark, source, table, self.folder)).awaitTermination()
         return self.read()
 
+    def _take_in(self, rows: DataFrame, batch: int) -> None:
+        with staging_scope(self.spark):
+            self.store(rows, batch)
+
 
 def stream_table(
     spark: SparkSession, source: str, table: Table, work_folder: str, batches: int = CATCH_UP_BATCHES

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -11,24 +14,41 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_run_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+
+def scratch_folder(spark: SparkSession) -> str:
+    """The path of a new folder within the shared one. It goes away when the Spark application exits.
+
+    The shared folder is the one that ``spark.checkpoint.dir`` names. Only a local session may do without it.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="millwright-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        shared = tempfile.gettempdir()
+    if shared not in _run_folders:
+        folder = f"{shared.rstrip('/')}/millwright-{uuid.uuid4().hex}"
+        file_system, path = _resolve(spark, folder)
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+        _run_folders[shared] = folder
+    return f"{_run_folders[shared]}/{uuid.uuid4().hex}"
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now and cut its lineage, for a result that is read more than once."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute ``frame`` now and cut its lineage, for a result that is read more than once.
+
+    A written table suits this better than a checkpoint: later passes read only the columns they need, and the
+    planner sees the true size instead of an estimate that grows with every join behind it.
+    """
+    spark = frame.sparkSession
+    scope = _scope_folder.get()
+    folder = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark)
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 def stage_with_ids(frame: DataFrame) -> DataFrame:
@@ -36,13 +56,17 @@ def stage_with_ids(frame: DataFrame) -> DataFrame:
     return stage(frame.withColumn("id", F.monotonically_increasing_id()))
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in the shared one. It goes away when the Spark application exits."""
-    folder = f"{shared_folder(spark)}/millwright-{uuid.uuid4().hex}"
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged within the block at its end, so that a job which runs for months does not pile it up."""
+    folder = scratch_folder(spark)
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
 
 
 def is_folder(spark: SparkSession, location: str) -> bool:
