@@ -59,6 +59,7 @@ def _blank_two_parts(texts: DataFrame, level: int) -> DataFrame:
         for first, second in combinations(range(_PARTS), 2)
         for grown, also_grown in _GROWTHS
     )
+    kept = [_span("0", "start_i"), _span("end_i", "start_j"), _span("end_j", "size")]
     return (
         texts.selectExpr("*", "length(rest) AS size")
         .selectExpr("*", f"inline(array({cuts}))")
@@ -74,9 +75,7 @@ def _blank_two_parts(texts: DataFrame, level: int) -> DataFrame:
         .select(
             "id",
             "text",
-            F.xxhash64(
-                "bucket", "anchor_size", "i", "j", _span("0", "start_i"), _span("end_i", "start_j"), _span("end_j", "size")
-            ).alias("bucket"),
+            F.xxhash64("bucket", "anchor_size", "i", "j", *kept).alias("bucket"),
             F.concat(_span("start_i", "end_i"), F.lit(chr(_EDIT + level)), _span("start_j", "end_j")).alias("rest"),
             F.expr("grow_i = 0 AND grow_j = 0").alias("is_anchor"),
         )

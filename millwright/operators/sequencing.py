@@ -135,6 +135,6 @@ def _cut_into_pieces(frame: DataFrame, hot: HotGroups, order: Sequence[Column |
     piece, position = F.col(_PIECE), F.col(_POSITION)
     placed = placed.withColumn(_PIECE, F.lit(0))
     for power in reversed(range(count.bit_length())):
-        further = piece + 2**power
-        placed = placed.withColumn(_PIECE, F.when(position >= F.try_element_at(cuts, further), further).otherwise(piece))
+        probe = piece + 2**power
+        placed = placed.withColumn(_PIECE, F.when(position >= F.try_element_at(cuts, probe), probe).otherwise(piece))
     return placed

@@ -22,7 +22,7 @@ UNSETTLED_WEIGHT = 0.1
 
 
 def opened_orders(rows: DataFrame, cutoff: date) -> DataFrame:
-    """Each order with the ``traits`` of its opening row, and its ``outcome`` in the end and as ``known`` by ``cutoff``."""
+    """Each order with the ``traits`` of its opening row, its ``outcome``, and that as ``known`` at ``cutoff``."""
     openings = first_per_group(
         rows.drop("motivo_no_cumplimiento", "reason"),
         ["numero_otm"],

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.functions import normalization
+from millwright.functions.dates import month_of
 from millwright.functions.terms import first_term, tokens
 from millwright.functions.text import is_word
 from millwright.operators.grouping import top_per_group
-from millwright.operators.projection import compute_once, constant_table
+from millwright.operators.lookup import lookup
+from millwright.operators.projection import constant_table
 from millwright.plans.purchases.texts import (
     ITEM,
     KINDS,
     TEXT_COLUMNS,
+    interpret,
     per_kind,
     read_interpreted_texts,
     read_labels,
@@ -26,6 +29,7 @@ from millwright.plans.purchases.texts import (
     with_item_term,
 )
 from millwright.sources.store import Location
+from millwright.workspace import stage
 
 # How a token can miss a term. The first that applies is reported.
 RELATIONS = ("plural", "cut_off", "typo")
@@ -67,6 +71,34 @@ def unmatched_token_ranking(spark: SparkSession, source: Location, top: int = 20
     return top_per_group(words, ["kind"], [F.desc("n_lines"), "token"], top, "token_rank")
 
 
+def emerging_purchase_words(spark: SparkSession, source: Location, min_lines: int = 5) -> DataFrame:
+    """Words of termless texts that are new: common since their ``first_month``, yet never seen before it.
+
+    ``expected_before`` is how many earlier lines would hold the word had it always been as common. Both that and
+    ``n_lines`` must reach ``min_lines``, which tells a new kind of purchase from a word that is merely rare.
+    """
+    lines = read_lines(spark, source, "requested_at", *TEXT_COLUMNS).where("requested_at IS NOT NULL")
+    monthly = stack_texts(lines).groupBy("kind", "raw_text", month_of("requested_at").alias("first_month")).count()
+    texts = stage(interpret(monthly).where("term IS NULL").drop("raw_text"))
+    # The window holds one row per month.
+    calendar = Window.partitionBy("kind").orderBy("first_month")
+    volumes = texts.groupBy("kind", "first_month").agg(
+        F.sum(F.sum("count")).over(calendar.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.sum(F.sum("count")).over(calendar.rowsBetween(0, Window.unboundedFollowing)).alias("since"),
+    )
+    words = (
+        _words(texts, MIN_CANDIDATE_LENGTH)
+        .groupBy("kind", "token")
+        .agg(F.min("first_month").alias("first_month"), F.sum("count").alias("n_lines"))
+        .where(F.col("n_lines") >= min_lines)
+    )
+    return (
+        lookup(words, volumes, ["kind", "first_month"], "inner")
+        .selectExpr(*words.columns, "double(n_lines) * before / since AS expected_before")
+        .where(F.col("expected_before") >= min_lines)
+    )
+
+
 def vocabulary_coverage(spark: SparkSession, source: Location) -> DataFrame:
     """For every term, the lines where it is chosen, hidden behind an earlier term, or typed in the other text."""
     vocabulary = vocabulary_table(spark)
@@ -140,9 +172,13 @@ def _each_token() -> Column:
     return F.explode(F.array_distinct(tokens("expanded")))
 
 
+def _words(texts: DataFrame, min_length: int) -> DataFrame:
+    return texts.withColumn("token", _each_token()).where(is_word(F.col("token"), min_length))
+
+
 def _termless_words(texts: DataFrame, min_length: int) -> DataFrame:
     """Each ``token`` of the termless texts that is a word, with the number of lines that hold it."""
-    words = texts.where("term IS NULL").withColumn("token", _each_token()).where(is_word(F.col("token"), min_length))
+    words = _words(texts.where("term IS NULL"), min_length)
     return words.groupBy("kind", "token").agg(F.sum("n_lines").alias("n_lines"))
 
 
