@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -45,7 +46,14 @@ class LiveTable(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow ``stream`` at an ``interval`` such as ``"5 minutes"``, or without one until it has no more rows."""
-        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._take_in)
+        taken_in = count()
+
+        def take_in(rows: DataFrame, batch: int) -> None:
+            with staging_scope(self.spark):
+                # The first batch may be a repeat that the tables skip. Spark's own state still needs it computed.
+                self.store(rows if next(taken_in) else stage(rows), batch)
+
+        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(take_in)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
@@ -54,10 +62,6 @@ class LiveTable(ABC):
         self.start(stream_table(self.spark, source, table, self.folder)).awaitTermination()
         return self.read()
 
-    def _take_in(self, rows: DataFrame, batch: int) -> None:
-        with staging_scope(self.spark):
-            self.store(rows, batch)
-
 
 def stream_table(
     spark: SparkSession, source: str, table: Table, work_folder: str, batches: int = CATCH_UP_BATCHES

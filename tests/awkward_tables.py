@@ -92,6 +92,8 @@ def _fields(pick: random.Random) -> dict:
 
 def _history(pick: random.Random) -> list[dict]:
     rows = [{**_fields(pick), "recorded_at": pick.choice(MOMENTS)} for _ in range(450)]
+    for recent in rows[-25:]:
+        recent.update(numero_otm=f"M00009{pick.randrange(10, 25)}", recorded_at=pick.choice(MOMENTS[-2:]))
     rows += pick.choices(rows, k=30) + [{**rows[0], "numero_otm": STANDING_ORDER}] * 120
     return [{**row, "src_id": src_id} for row, src_id in zip(rows, pick.sample(range(-50, 900), len(rows)))]
 

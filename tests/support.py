@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from millwright.plain_sql import statement
 from millwright.sources import schemas
+from millwright.sources.batch_table import BatchTable
 
 SOURCE_TABLES = (
     schemas.ORDER_HISTORY,
@@ -98,6 +101,32 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert not surplus and not lacking, f"{len(surplus)} surplus: {surplus[:5]}\n{len(lacking)} lacking: {lacking[:5]}"
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_before_writing(table: str, batch: int | None = None) -> AbstractContextManager:
+    """Stop a job as it is about to write ``batch``, or any batch, to the batch table of that name."""
+    return _stop_at(table, batch, lambda *_, **__: None)
+
+
+def stop_after_writing(table: str) -> AbstractContextManager:
+    """Stop a job right after it has written to the batch table of that name."""
+    return _stop_at(table, None, BatchTable.write)
+
+
+def _stop_at(table: str, batch: int | None, last_act: Callable) -> AbstractContextManager:
+    write = BatchTable.write
+
+    def write_or_stop(stored: BatchTable, number: int, *arguments, **options) -> None:
+        if stored.table.name == table and batch in (None, number):
+            last_act(stored, number, *arguments, **options)
+            raise Stopped
+        write(stored, number, *arguments, **options)
+
+    return patch.object(BatchTable, "write", write_or_stop)
+
+
 def groups_of(links: Iterable[tuple]) -> set[frozenset]:
     """The sets of two or more nodes that links connect."""
     groups = {}
