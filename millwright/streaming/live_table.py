@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millwright.sources.schemas import Table
 from millwright.sources.store import Folder
-from millwright.workspace import finished_outputs, is_folder, scratch_folder, staging_scope
+from millwright.workspace import finished_outputs, is_folder, scratch_folder, stage, staging_scope
 
 # The files that are there when a stream starts are taken in about this many batches.
 CATCH_UP_BATCHES = 3
