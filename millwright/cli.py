@@ -81,7 +81,7 @@ def _refresh(options: argparse.Namespace) -> int:
 def _run(options: argparse.Namespace) -> int:
     configuration = _configuration(options, "source")
     job = JOBS[options.job]
-    accepted = inspect.signature(job).parameters
+    accepted = inspect.signature(job, eval_str=True).parameters
     try:
         parameters = tomllib.loads("\n".join(options.set))
     except tomllib.TOMLDecodeError as error:
@@ -90,9 +90,12 @@ def _run(options: argparse.Namespace) -> int:
         raise ConfigurationError(f"{options.job} has no parameter {', '.join(unknown)}")
 
     spark = _session(options, configuration)
-    if configuration.destination and "destination" in accepted:
-        parameters["destination"] = locate(spark, configuration.destination)
-    result = job(spark, locate(spark, configuration.source), **parameters)
+    for name in ("source", "destination"):
+        if name in accepted and (section := getattr(configuration, name)):
+            parameters[name] = locate(spark, section)
+            if not isinstance(parameters[name], accepted[name].annotation):
+                raise ConfigurationError(f"{options.job} cannot use that kind of {name}")
+    result = job(spark, **parameters)
     if options.output:
         result.write.parquet(options.output)
     else:

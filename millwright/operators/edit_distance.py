@@ -10,19 +10,22 @@ are all within two edits of each other, and linking them to one of their number
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations, count
+from itertools import combinations, count, product
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.operators.lookup import lookup
+from millwright.operators.skew import spread
 from millwright.workspace import stage
 
-MAX_EDITS = 2
 CROWD = 256
 
+_MAX_EDITS = 2
 _PARTS = 5
 _SPELLED_OUT_LENGTH = 12
+_SHORT_BYTES = 200
 
 # Private-use characters stand for an edit and, one per level of the search, for text that a bucket has in common.
 _EDIT = 0xE000
@@ -31,6 +34,9 @@ _PRIVATE_USE = r"\p{Co}"
 # How much longer the two blanked parts can be in the longer text.
 _GROWTHS = ((0, 0), (1, 0), (2, 0), (0, 1), (0, 2), (1, 1), (1, -1), (-1, 1))
 
+# How many characters a substitution, a deletion and an insertion take from each of two texts.
+_EDIT_WIDTHS = ((1, 1), (1, 0), (0, 1))
+
 
 def link_close_texts(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Links ``one`` to ``other`` that connect exactly the texts which chains of close texts connect.
@@ -42,24 +48,28 @@ def link_close_texts(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     links = []
     unsettled = texts.select("id", "text", F.lit(0).alias("bucket"), F.col("text").alias("rest"))
     for level in count(1):
-        members = stage(_shared_buckets(_blank_two_parts(unsettled, level)))
+        members = stage(_shared_buckets(_blank_two_parts(spread(unsettled, "id"), level)))
         links.append(_compare(members.where(F.col("n_anchors") <= crowd)))
         crowded = members.where(F.col("n_anchors") > crowd).select(*unsettled.columns)
         if crowded.isEmpty():
             break
-        links.append(_link_by_spelling(crowded.where(F.length("rest") <= _SPELLED_OUT_LENGTH + MAX_EDITS)))
+        crowded = stage(_narrowed(crowded))
+        links.append(_link_by_spelling(crowded.where(F.length("rest") <= _SPELLED_OUT_LENGTH + _MAX_EDITS)))
         unsettled = crowded.where(F.length("rest") > _SPELLED_OUT_LENGTH)
     return reduce(DataFrame.unionByName, links)
 
 
 def _blank_two_parts(texts: DataFrame, level: int) -> DataFrame:
     """Every bucket of each text, with the ``rest`` that was blanked. An anchor is cut by its own length."""
+    # Two neighbouring parts are one stretch, in which it does not matter which of them has grown.
     cuts = ", ".join(
-        f"struct({first} AS i, {second} AS j, {grown} AS grow_i, {also_grown} AS grow_j)"
-        for first, second in combinations(range(_PARTS), 2)
-        for grown, also_grown in _GROWTHS
+        f"struct({i} AS i, {j} AS j, {grow_i} AS grow_i, {grow_j} AS grow_j)"
+        for i, j in combinations(range(_PARTS), 2)
+        for grow_i, grow_j in _GROWTHS
+        if j > i + 1 or grow_j == 0
     )
     kept = [_span("0", "start_i"), _span("end_i", "start_j"), _span("end_j", "size")]
+    between = F.when(F.expr("j > i + 1"), chr(_EDIT + level)).otherwise("")
     return (
         texts.selectExpr("*", "length(rest) AS size")
         .selectExpr("*", f"inline(array({cuts}))")
@@ -76,7 +86,7 @@ def _blank_two_parts(texts: DataFrame, level: int) -> DataFrame:
             "id",
             "text",
             F.xxhash64("bucket", "anchor_size", "i", "j", *kept).alias("bucket"),
-            F.concat(_span("start_i", "end_i"), F.lit(chr(_EDIT + level)), _span("start_j", "end_j")).alias("rest"),
+            F.concat(_span("start_i", "end_i"), between, _span("start_j", "end_j")).alias("rest"),
             F.expr("grow_i = 0 AND grow_j = 0").alias("is_anchor"),
         )
     )
@@ -91,20 +101,37 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
     buckets = members.groupBy("bucket").agg(
         F.count_if("is_anchor").alias("n_anchors"), (F.min("id") < F.max("id")).alias("is_shared")
     )
-    return lookup(members, stage(buckets.where("is_shared AND n_anchors > 0").drop("is_shared")), "bucket", "inner")
+    shared = stage(buckets.where("is_shared AND n_anchors > 0").drop("is_shared"))
+    return lookup(members, shared, "bucket", "inner", exploded=True)
+
+
+def _narrowed(members: DataFrame) -> DataFrame:
+    """Drop the start and end that all rests of a bucket share, and keep one of the buckets that become alike.
+
+    A crowd that differs in one spot, such as a note with changing ticket numbers, fills several buckets at every
+    level. This takes it to that spot at once, in a single bucket.
+    """
+    backwards = F.reverse("rest")
+    margins = _margins(F.min("rest"), F.max("rest"), F.min(backwards), F.max(backwards), F.min(F.length("rest")))
+    trimmed = lookup(members, stage(members.groupBy("bucket").agg(margins.alias("margins"))), "bucket", "inner")
+    trimmed = stage(trimmed.withColumn("rest", _inside(F.col("rest"), F.col("margins.front"), F.col("margins.back"))))
+    fingerprint = F.xxhash64(F.sum(F.xxhash64("id", "rest").cast("decimal(20)")))
+    contents = stage(trimmed.groupBy("bucket").agg(fingerprint.alias("content")))
+    return lookup(trimmed, contents, "bucket", "inner").selectExpr("id", "text", "content AS bucket", "rest").distinct()
 
 
 def _compare(members: DataFrame) -> DataFrame:
+    """Link each member to the anchors of its bucket that are close to it."""
     anchors = members.where("is_anchor").selectExpr("bucket", "id AS other", "text AS other_text")
     pairs = lookup(members.selectExpr("bucket", "id AS one", "text", "is_anchor"), anchors, "bucket", "inner")
-    close = F.levenshtein("text", "other_text", MAX_EDITS) >= 0
+    close = _are_close(F.col("text"), F.col("other_text"))
     return pairs.where(F.expr("IF(is_anchor, one < other, one != other)") & close).select("one", "other")
 
 
 def _link_by_spelling(members: DataFrame) -> DataFrame:
     """Link the texts whose rests become equal when two characters or gaps are marked as edited."""
     spellings = members.select("id", "bucket", "rest", F.lit(0).alias("place"))
-    for _ in range(MAX_EDITS):
+    for _ in range(_MAX_EDITS):
         spellings = (
             spellings.withColumn("place", F.expr("explode(sequence(place + 1, length(rest) + 1))"))
             .withColumn("width", F.expr("explode(IF(place > length(rest), array(0), array(0, 1)))"))
@@ -112,5 +139,49 @@ def _link_by_spelling(members: DataFrame) -> DataFrame:
             .select("id", "bucket", F.overlay("rest", F.lit(chr(_EDIT)), "place", "width").alias("rest"), "place")
         )
     hubs = spellings.groupBy("bucket", "rest").agg(F.min("id").alias("other"), F.max("id").alias("last"))
-    linked = lookup(spellings, stage(hubs.where("other < last").drop("last")), ["bucket", "rest"], "inner")
-    return linked.selectExpr("id AS one", "other")
+    shared = stage(hubs.where("other < last").drop("last"))
+    return lookup(spellings, shared, ["bucket", "rest"], "inner", exploded=True).selectExpr("id AS one", "other")
+
+
+def _are_close(one: Column, other: Column) -> Column:
+    """Whether two texts are at most two edits apart.
+
+    Spark's own distance takes quadratic time even with a threshold. So long texts first lose what they share at
+    either end. If much is left, it differs at both ends, and all that lies between those two edits must be equal.
+    """
+
+    def if_short(mine: Column, its: Column) -> Column:
+        return F.when(F.octet_length(mine) <= _SHORT_BYTES, F.levenshtein(mine, its, _MAX_EDITS) >= 0)
+
+    def trimmed(margins: Column) -> Column:
+        return F.array(*[_inside(text, margins["front"], margins["back"]) for text in (one, other)])
+
+    def close_inside(pair: Column) -> Column:
+        mine, its = pair[0], pair[1]
+        equal = [
+            _inside(mine, my_front, my_back) == _inside(its, its_front, its_back)
+            for (my_front, its_front), (my_back, its_back) in product(_EDIT_WIDTHS, repeat=2)
+        ]
+        return if_short(mine, its).otherwise(reduce(or_, equal))
+
+    shared = _margins(one, other, F.reverse(one), F.reverse(other), F.least(F.length(one), F.length(other)))
+    return if_short(one, other).otherwise(F.exists(F.transform(F.array(shared), trimmed), close_inside))
+
+
+def _margins(one: Column, other: Column, one_reversed: Column, other_reversed: Column, shortest: Column) -> Column:
+    """The lengths ``front`` and ``back`` of a shared start and end that do not overlap in the shortest text."""
+    front = _shared_length(one, other, shortest)
+    back = F.least(_shared_length(one_reversed, other_reversed, shortest), shortest - front)
+    return F.struct(front.alias("front"), back.alias("back"))
+
+
+def _shared_length(one: Column, other: Column, limit: Column) -> Column:
+    def bisect(known: Column, step: Column) -> Column:
+        longer = known + step
+        return F.when((longer <= limit) & (F.left(one, longer) == F.left(other, longer)), longer).otherwise(known)
+
+    return F.aggregate(F.expr("transform(sequence(30, 0), power -> shiftleft(1, power))"), F.lit(0), bisect)
+
+
+def _inside(text: Column, front: Column | int, back: Column | int) -> Column:
+    return F.substring(text, 1 + front, F.length(text) - front - back)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.operators.skew import find_hot_groups
@@ -23,6 +23,7 @@ def lookup(
     *,
     null_safe: bool = False,
     keys_like: DataFrame | None = None,
+    exploded: bool = False,
 ) -> DataFrame:
     """Equi-join ``table`` to ``rows`` without sending a hot key of ``rows`` to a single task.
 
@@ -36,21 +37,21 @@ def lookup(
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         null_safe: Whether two null keys match.
         keys_like: A frame with about the same keys as ``rows`` that is cheaper to sample.
+        exploded: Whether a side is multiplied by a generator. Spark's estimates ignore that and are then not used.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     # Within the limit Spark broadcasts by itself. Beyond it the estimate may just be ignoring a filter or a grouping.
-    if _estimated_bytes(table) > limit:
+    if exploded or _estimated_bytes(table) > limit:
         if limit >= 0 and _measured_bytes(table) <= limit:
             table = F.broadcast(table)
-        elif hot := find_hot_groups(rows if keys_like is None else keys_like, keys):
-            pieces = hot.piece_count()
-            # The salt comes from the row's own values, so a retried task sends each row to the same place.
-            rows = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), pieces))
-            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-            keys.append(_SALT)
+        else:
+            table = table.hint("merge") if exploded else table
+            if hot := find_hot_groups(rows if keys_like is None else keys_like, keys):
+                rows, table = _salted(rows, table, hot.piece_count())
+                keys.append(_SALT)
     if not null_safe:
         return rows.join(table, keys, how).drop(_SALT)
     renamed = {key: f"_table_{key}" for key in keys}
@@ -58,6 +59,12 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(_SALT, *renamed.values())
 
 
+def _salted(rows: DataFrame, table: DataFrame, pieces: Column) -> tuple[DataFrame, DataFrame]:
+    # The salt comes from the row's own values, so a retried task sends each row to the same place.
+    own_salt = F.pmod(F.hash(*rows.columns), pieces)
+    return rows.withColumn(_SALT, own_salt), table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 

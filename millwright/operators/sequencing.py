@@ -129,11 +129,12 @@ def _cut_into_pieces(frame: DataFrame, hot: HotGroups, order: Sequence[Column |
     spacing = int(min(_SAMPLES_PER_CUT, hot.piece_rows))
     chosen = sample.selectExpr(f"filter(sort_array(collect_list({_POSITION})), (p, i) -> (i + 1) % {spacing} = 0) cuts")
     text, count = chosen.select(F.to_json("cuts"), F.size("cuts")).first()
-    cuts = F.from_json(F.lit(text), chosen.schema["cuts"].dataType)
+    cuts_type = chosen.schema["cuts"].dataType.toNullable()
+    cuts = F.from_json(F.lit(text), cuts_type)
 
     # A binary search, unrolled into projections so that it is compiled with the scan.
     piece, position = F.col(_PIECE), F.col(_POSITION)
-    placed = placed.withColumn(_PIECE, F.lit(0))
+    placed = placed.withColumns({_POSITION: position.cast(cuts_type.elementType), _PIECE: F.lit(0)})
     for power in reversed(range(count.bit_length())):
         probe = piece + 2**power
         placed = placed.withColumn(_PIECE, F.when(position >= F.try_element_at(cuts, probe), probe).otherwise(piece))

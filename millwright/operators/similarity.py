@@ -13,7 +13,8 @@ from millwright.functions.text import character_grams
 from millwright.operators.grouping import first_per_group
 from millwright.operators.lookup import lookup
 from millwright.operators.projection import compute_once
-from millwright.workspace import stage
+from millwright.operators.skew import spread
+from millwright.workspace import stage, stage_with_ids
 
 GRAM_SIZE = 3
 
@@ -30,35 +31,31 @@ def nearest_texts(texts: DataFrame, min_similarity: float, recall: float) -> Dat
     with probability ``recall``. No bucket is capped, and every similarity that is reported is exact.
 
     Args:
-        texts: Staged, distinct rows of ``id``, ``text`` and ``is_target``.
+        texts: Rows of a distinct ``text`` and ``is_target``.
         min_similarity: The least Jaccard index of a match, above 0.
         recall: The least probability of finding any one match, below 1.
 
     Returns:
-        The columns ``id``, ``text``, ``target_id``, ``target_text`` and ``similarity``.
+        The columns ``text``, ``target_text`` and ``similarity``.
     """
     if not (0 < min_similarity <= 1 and 0 < recall < 1):
         raise ValueError("min_similarity must lie in (0, 1] and recall in (0, 1)")
-    width = max(3, int(math.log10(texts.count() + 1)))
-    chooser = random.Random(_BAND_SEED)
-    bands = ", ".join(
-        f"xxhash64({band}, {', '.join(f'min_{index}' for index in chooser.sample(range(_MIN_HASHES), width))})"
-        for band in range(bands_needed(min_similarity, width, recall))
-    )
-    sketch = ("id", "size", *_BITMAPS)
-    banded = stage(_signatures(texts)).selectExpr("is_target", *sketch, f"explode(array({bands})) AS band")
-    targets = banded.where("is_target").selectExpr("band", *[f"{name} AS target_{name}" for name in sketch])
-
-    # Each differing bit proves a trigram that only one text has, which rules out most meetings inside the join.
-    proven = " + ".join(f"bit_count({name} ^ target_{name})" for name in _BITMAPS)
-    allowed = (1 - min_similarity) / (1 + min_similarity)
-    candidates = (
-        lookup(banded.where("NOT is_target"), targets, "band", "inner")
-        .where(f"greatest({proven}, abs(size - target_size)) <= ceil({allowed}D * (size + target_size))")
-        .select("id", "target_id")
-        .distinct()
+    grams = F.transform(character_grams("text", GRAM_SIZE), lambda gram: F.xxhash64(gram))
+    texts = stage_with_ids(spread(texts, "text").withColumns({"grams": grams, "tie_break": F.xxhash64("text")}))
+    seekers = texts.where("NOT is_target")
+    targets = texts.where("is_target").selectExpr(*[f"{name} AS target_{name}" for name in texts.columns])
+
+    candidates = stage(_candidates(texts, min_similarity, recall))
+    pairs = spread(candidates, "id", "target_id")
+    pairs = lookup(pairs, seekers.select("id", "grams"), "id", keys_like=candidates)
+    pairs = lookup(pairs, targets.drop("target_text"), "target_id", keys_like=candidates)
+    scored = compute_once(pairs, shared=F.size(F.array_intersect("grams", "target_grams"))).selectExpr(
+        "id", "target_id", "target_tie_break", "shared / (size(grams) + size(target_grams) - shared) AS similarity"
     )
-    return _best_by_exact_similarity(stage(candidates), texts, min_similarity)
+    matches = scored.where(F.col("similarity") >= min_similarity)
+    best = stage(first_per_group(matches, ["id"], [-F.col("similarity"), "target_tie_break"]))
+    named = lookup(best, targets.select("target_id", "target_text"), "target_id").join(seekers, "id")
+    return named.select("text", "target_text", "similarity")
 
 
 def bands_needed(similarity: float, width: int, recall: float) -> int:
@@ -78,28 +75,44 @@ def bands_needed(similarity: float, width: int, recall: float) -> int:
     return next(bands for bands in count(1) if sum(chance * miss**bands for chance, miss in cases) <= 1 - recall)
 
 
+def _candidates(texts: DataFrame, min_similarity: float, recall: float) -> DataFrame:
+    """The pairs of ``id`` and ``target_id`` that meet in a band and may reach ``min_similarity``."""
+    width = max(3, int(math.log10(texts.count() + 1)))
+    chooser = random.Random(_BAND_SEED)
+    min_hashes = [f"min_{index}" for index in range(_MIN_HASHES)]
+    bands = ", ".join(
+        f"xxhash64({band}, {', '.join(chooser.sample(min_hashes, width))})"
+        for band in range(bands_needed(min_similarity, width, recall))
+    )
+    sketch = ("id", "size", *_BITMAPS)
+    banded = stage(_signatures(texts)).selectExpr("is_target", *sketch, f"explode(array({bands})) AS band")
+    targets = banded.where("is_target").selectExpr("band", *[f"{name} AS target_{name}" for name in sketch])
+
+    # Each differing bit proves a trigram that only one text has, which rules out most meetings inside the join.
+    proven = " + ".join(f"bit_count({name} ^ target_{name})" for name in _BITMAPS)
+    allowed = (1 - min_similarity) / (1 + min_similarity)
+    return (
+        lookup(banded.where("NOT is_target"), targets, "band", "inner", exploded=True)
+        .where(f"greatest({proven}, abs(size - target_size)) <= ceil({allowed}D * (size + target_size))")
+        .select("id", "target_id")
+        .distinct()
+    )
+
+
 def _signatures(texts: DataFrame) -> DataFrame:
     """Per text: its number of trigrams, a bitmap of them, and its MinHash values."""
-    grams = texts.select("id", "is_target", F.explode(character_grams("text", GRAM_SIZE)).alias("gram"))
     aggregates = [
         "count(*) AS size",
         *[
             f"bit_xor(IF(bit DIV 64 = {index}, shiftleft(1L, bit % 64), 0L)) AS {name}"
             for index, name in enumerate(_BITMAPS)
         ],
-        *[f"min(hash({index}, code)) AS min_{index}" for index in range(_MIN_HASHES)],
+        *[f"min(hash({index}, gram)) AS min_{index}" for index in range(_MIN_HASHES)],
     ]
-    bit = F.pmod(F.hash("gram"), 64 * len(_BITMAPS))
-    coded = grams.withColumns({"code": F.xxhash64("gram"), "bit": bit}).groupBy("id", "is_target")
-    return coded.agg(F.expr(f"struct({', '.join(aggregates)})").alias("all")).select("id", "is_target", "all.*")
-
-
-def _best_by_exact_similarity(candidates: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    targets = texts.where("is_target").selectExpr("id AS target_id", "text AS target_text")
-    pairs = lookup(candidates, targets, "target_id", "inner")
-    pairs = lookup(pairs, texts.where("NOT is_target").select("id", "text"), "id", "inner", keys_like=candidates)
-    grams = compute_once(pairs, own=character_grams("text", GRAM_SIZE), its=character_grams("target_text", GRAM_SIZE))
-    shared = compute_once(grams, shared=F.size(F.array_intersect("own", "its")))
-    scored = shared.selectExpr(*pairs.columns, "shared / (size(own) + size(its) - shared) AS similarity")
-    matches = scored.where(F.col("similarity") >= min_similarity)
-    return first_per_group(matches, ["id"], [-F.col("similarity"), "target_text"])
+    return (
+        spread(texts, "id")
+        .select("id", "is_target", F.explode("grams").alias("gram"))
+        .withColumn("bit", F.pmod("gram", 64 * len(_BITMAPS)).cast("int"))
+        .groupBy("id", "is_target")
+        .agg(*map(F.expr, aggregates))
+    )

@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task."""
+"""Keeping tasks evenly loaded, above all by finding the groups that are too large for one task."""
 
 from __future__ import annotations
 
@@ -44,6 +44,11 @@ def min_piece_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
 
 
+def spread(frame: DataFrame, *unique_columns: str) -> DataFrame:
+    """Deal rows out over all shuffle partitions, ahead of work that is far greater than their size suggests."""
+    return frame.repartition(_shuffle_partitions(frame.sparkSession), *unique_columns)
+
+
 def find_hot_groups(frame: DataFrame, by: Sequence[str]) -> HotGroups:
     """Find the groups of ``frame`` that would overload a shuffle partition.
 
@@ -51,7 +56,7 @@ def find_hot_groups(frame: DataFrame, by: Sequence[str]) -> HotGroups:
     """
     spark = frame.sparkSession
     smallest = min_piece_rows(spark)
-    most_pieces = PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_pieces = PIECES_PER_PARTITION * _shuffle_partitions(spark)
     fraction = min(1.0, SAMPLES_PER_PIECE / smallest)
     fingerprint = F.xxhash64(*by) if by else F.lit(0)
     largest = (
@@ -66,3 +71,7 @@ def find_hot_groups(frame: DataFrame, by: Sequence[str]) -> HotGroups:
     piece_rows = max(smallest, sum(sizes.values()) / most_pieces)
     pieces = {group: math.ceil(rows / piece_rows) for group, rows in sizes.items() if rows > piece_rows}
     return HotGroups(fingerprint, pieces, piece_rows)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

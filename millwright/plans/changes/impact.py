@@ -3,25 +3,27 @@
 A change reaches facts in two ways. It renumbers the order that the row leaves and the order that it joins.
 And it moves votes, which may elect another mode and so refill rows of orders that no change touched. The
 facts of every other order stay as they are and need not be computed.
+
+Most rows of an affected order are the same before and after. So the two states share one table, in which
+``in_old`` and ``in_new`` tell which of them a row belongs to, and each step handles both in one pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.operators.imputation import GROUP_KEY, group_modes, with_groups
+from millwright.operators.imputation import GROUP_KEY, group_modes, tally_votes, with_groups
 from millwright.operators.lookup import lookup
-from millwright.plans.changes.merging import apply_changes, deciding_changes
-from millwright.plans.reschedules.history import is_maintenance, maintenance_rows
-from millwright.plans.reschedules.reasons import LEVELS, tally_reasons
+from millwright.operators.sequencing import scan_groups, sum_before
+from millwright.plans.changes.merging import DELETE, apply_changes, deciding_changes
+from millwright.plans.reschedules.history import by_start, is_maintenance, maintenance_rows, reschedule_rows
+from millwright.plans.reschedules.reasons import LEVELS, RULE_COLUMNS, fill_reasons, tally_reasons
 from millwright.plans.reschedules.star import (
+    FACT_SOURCE_COLUMNS,
     REASON_ID,
     REASON_TEXT,
     build_dimension,
-    number_reschedules,
     order_ids,
     resolved_reschedules,
 )
@@ -29,36 +31,70 @@ from millwright.sources.schemas import HISTORY_CHANGES, ORDER_LOOKUP, ORDER_PLAN
 from millwright.sources.store import Location, read_table
 from millwright.workspace import stage
 
+STATES = ("old", "new")
+
 
 def touched_orders(replaced_rows: DataFrame, changes: DataFrame) -> DataFrame:
     """The maintenance orders that held a changed row before or hold one now."""
     return replaced_rows.select("numero_otm").union(changes.select("numero_otm")).where(is_maintenance()).distinct()
 
 
-def sum_votes(tally: DataFrame, other: DataFrame) -> DataFrame:
-    """Add two tallies, leaving out the reasons whose votes cancel."""
-    return tally.unionByName(other).groupBy(*GROUP_KEY, "reason").agg(F.sum("votes").alias("votes")).where("votes != 0")
+def touched_reschedules(touched_history: DataFrame, changes: DataFrame) -> DataFrame:
+    """The reschedules of the touched orders in both states, given all their rows from before the ``changes``."""
+    replaced = changes.select("src_id", F.lit(False).alias("in_new"))
+    earlier = _needed(touched_history, in_old=True).join(replaced, "src_id", "left").fillna({"in_new": True})
+    rows = stage(earlier.unionByName(_needed(changes.where(F.col("op") != DELETE), in_old=False, in_new=True)))
 
+    first_ids = [F.min_by("src_id", F.when(F.col(f"in_{state}"), F.struct(*by_start()))) for state in STATES]
+    firsts = rows.groupBy("numero_otm").agg(F.array(*first_ids).alias("first_ids"))
+    firsts = firsts.select("first_ids", F.explode(F.array_distinct("first_ids")).alias("src_id"))
+    not_first = {
+        f"in_{state}": F.expr(f"in_{state} AND NOT src_id <=> first_ids[{index}]") for index, state in enumerate(STATES)
+    }
+    return rows.join(firsts, "src_id", "left").withColumns(not_first).drop("first_ids").where("in_old OR in_new")
 
-def vote_changes(touched_history: DataFrame, changes: DataFrame) -> DataFrame:
-    """The votes gained and lost, given all earlier rows of the touched orders."""
-    lost = tally_reasons(maintenance_rows(touched_history)).withColumn("votes", -F.col("votes"))
-    return sum_votes(tally_reasons(maintenance_rows(apply_changes(touched_history, changes))), lost)
 
+def vote_changes(reschedules: DataFrame) -> DataFrame:
+    """The votes that the reschedules which are in only one state bring or take away."""
+    moved = reschedules.where("in_old != in_new").withColumn("n", F.expr("IF(in_new, 1, -1)"))
+    return tally_votes(moved, "reason", LEVELS, "n").where("votes != 0")
 
-def refilled_orders(history: DataFrame, old_modes: DataFrame, new_modes: DataFrame) -> DataFrame:
-    """The orders that have a row without a reason in a group whose mode appears, changes or disappears."""
-    shifted = stage(differences(old_modes, new_modes, GROUP_KEY, ["mode"]).select(*GROUP_KEY))
+
+def refilled_orders(history: DataFrame, touched: DataFrame, old_modes: DataFrame, new_modes: DataFrame) -> DataFrame:
+    """The untouched orders that have a row without a reason in a group whose mode appears, changes or disappears."""
+    old, new = old_modes.select(*GROUP_KEY, "mode"), new_modes.select(*GROUP_KEY, F.col("mode").alias("new_mode"))
+    shifted = stage(old.join(new, list(GROUP_KEY), "full").where("NOT mode <=> new_mode").select(*GROUP_KEY))
     open_rows = with_groups(maintenance_rows(history).where("reason IS NULL"), LEVELS)
     refilled = lookup(open_rows.select("src_id", "numero_otm", *GROUP_KEY), shifted, GROUP_KEY, "left_semi")
-    return refilled.select("numero_otm").distinct()
-
-
-def differences(old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The keys whose ``values`` differ, with the structs ``old`` and ``new``. An absent side is null."""
-    before = old.select(*key, F.struct(*values).alias("old"))
-    after = new.select(*key, F.struct(*values).alias("new"))
-    return before.join(after, list(key), "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    return refilled.select("numero_otm").distinct().join(touched, "numero_otm", "left_anti")
+
+
+def fact_changes(
+    reschedules: DataFrame, refilled_history: DataFrame, old_modes: DataFrame, new_modes: DataFrame
+) -> DataFrame:
+    """Each order number and ``n_reprogramacion`` whose start or reason differs, as the structs ``old`` and ``new``.
+
+    Args:
+        reschedules: The staged :func:`touched_reschedules`.
+        refilled_history: All rows of the :func:`refilled_orders`.
+        old_modes: The stored or staged modes before the changes.
+        new_modes: Those after the changes.
+    """
+    rows = reschedules.unionByName(reschedule_rows(stage(_needed(refilled_history, in_old=True, in_new=True))))
+    rows = rows.withColumnRenamed("reason", "given")
+    for state, modes in zip(STATES, (old_modes, new_modes)):
+        filled = fill_reasons(rows.withColumn("reason", F.col("given")), modes, keys_like=reschedules)
+        rows = filled.select(*rows.columns, F.when(F.col(f"in_{state}"), F.col("reason")).alias(state))
+    numbers = {f"n_{state}": sum_before(F.col(state).isNotNull().cast("long"), start=1) for state in STATES}
+    numbered = scan_groups(stage(rows.select(*FACT_SOURCE_COLUMNS, *STATES)), ["numero_otm"], by_start(), **numbers)
+
+    # A row that keeps its number and its reason is the same fact. The others meet their counterparts by number.
+    facts = numbered.where("NOT (n_old = n_new AND old <=> new)").selectExpr(
+        "numero_otm", "fecha_inicio", "stack(2, 'old', n_old, old, 'new', n_new, new) AS (state, n, reason)"
+    )
+    sides = [F.expr(f"max(struct(fecha_inicio, reason)) FILTER (WHERE state = '{state}') {state}") for state in STATES]
+    paired = facts.where("reason IS NOT NULL").groupBy("numero_otm", F.col("n").alias("n_reprogramacion")).agg(*sides)
+    return paired.where("NOT old <=> new")
 
 
 def reschedule_fact_diff(spark: SparkSession, source: Location) -> DataFrame:
@@ -67,20 +103,16 @@ def reschedule_fact_diff(spark: SparkSession, source: Location) -> DataFrame:
     orders = order_ids(read_table(spark, source, ORDER_LOOKUP))
     changes = stage(deciding_changes(read_table(spark, source, HISTORY_CHANGES)))
     touched = stage(touched_orders(history.join(changes.select("src_id"), "src_id", "left_semi"), changes))
-    touched_history = stage(lookup(history, touched, "numero_otm", "left_semi"))
+    reschedules = stage(touched_reschedules(lookup(history, touched, "numero_otm", "left_semi"), changes))
 
     old_votes = stage(tally_reasons(maintenance_rows(history)))
+    new_votes = old_votes.unionByName(vote_changes(reschedules)).groupBy(*GROUP_KEY, "reason")
     old_modes = stage(group_modes(old_votes, "reason"))
-    new_modes = stage(group_modes(sum_votes(old_votes, vote_changes(touched_history, changes)), "reason"))
-    refilled = stage(refilled_orders(history, old_modes, new_modes).join(touched, "numero_otm", "left_anti"))
-    affected = stage(touched_history.unionByName(lookup(history, refilled, "numero_otm", "left_semi")))
-
-    old = stage(resolved_reschedules(maintenance_rows(affected), old_modes))
-    new = stage(resolved_reschedules(maintenance_rows(apply_changes(affected, changes)), new_modes))
-    changed = differences(
-        number_reschedules(old), number_reschedules(new), ["numero_otm", "n_reprogramacion"], ["fecha_inicio", "reason"]
-    )
-    return lookup(changed, orders, "numero_otm", "inner", keys_like=old.unionByName(new)).selectExpr(
+    new_modes = stage(group_modes(new_votes.agg(F.sum("votes").alias("votes")).where("votes > 0"), "reason"))
+    refilled = stage(refilled_orders(history, touched, old_modes, new_modes))
+
+    changed = fact_changes(reschedules, lookup(history, refilled, "numero_otm", "left_semi"), old_modes, new_modes)
+    return lookup(changed, orders, "numero_otm", "inner", keys_like=reschedules).selectExpr(
         "otm_id",
         "n_reprogramacion",
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_kind",
@@ -107,3 +139,8 @@ def reason_id_remap(spark: SparkSession, source: Location) -> DataFrame:
         .join(new.select(REASON_TEXT, F.col(REASON_ID).alias("new_id")), REASON_TEXT, "full")
         .withColumn("change_kind", change_kind)
     )
+
+
+def _needed(history: DataFrame, **flags: bool) -> DataFrame:
+    marks = [F.lit(value).alias(name) for name, value in flags.items()]
+    return maintenance_rows(history).select(*FACT_SOURCE_COLUMNS, *RULE_COLUMNS, *marks)

@@ -9,20 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.operators.dimensions import new_members
-from millwright.plans.changes.impact import differences, refilled_orders, touched_orders, vote_changes
-from millwright.plans.changes.merging import FIRST_LOAD, StoredHistory, apply_changes, daily_batches
+from millwright.plans.changes.impact import (
+    fact_changes,
+    refilled_orders,
+    touched_orders,
+    touched_reschedules,
+    vote_changes,
+)
+from millwright.plans.changes.merging import FIRST_LOAD, StoredHistory, daily_batches
 from millwright.plans.changes.stored_modes import StoredModes
 from millwright.plans.reschedules.history import maintenance_rows
 from millwright.plans.reschedules.reasons import tally_reasons
 from millwright.plans.reschedules.star import (
+    FACT_SOURCE_COLUMNS,
     REASON_ID,
     REASON_TEXT,
     build_facts,
     by_appearance,
     describe_facts,
     first_appearances,
-    order_ids,
     resolved_reschedules,
+    with_ids,
 )
 from millwright.sources.batch_table import BatchTable
 from millwright.sources.schemas import HISTORY_CHANGES, ORDER_LOOKUP, ORDER_PLANS, REASON_DIMENSION, RESCHEDULE_FACTS
@@ -31,8 +38,6 @@ from millwright.workspace import scratch_folder, stage, staging_scope
 
 logger = logging.getLogger(__name__)
 
-FACT_KEY = ("otm_id", "n_reprogramacion")
-
 
 class IncrementalStar:
     """The star in a folder, together with the history and the votes that it is derived from.
@@ -51,7 +56,7 @@ class IncrementalStar:
         self.history = StoredHistory(spark, folder)
         self.modes = StoredModes(spark, folder)
         self.dimension = BatchTable(spark, folder, REASON_DIMENSION)
-        self.facts = BatchTable(spark, folder, RESCHEDULE_FACTS, key=FACT_KEY)
+        self.facts = BatchTable(spark, folder, RESCHEDULE_FACTS, key=["otm_id", "n_reprogramacion"])
 
     def load(self, history: DataFrame) -> None:
         """Build the star from the whole history, unless that has been done."""
@@ -60,7 +65,8 @@ class IncrementalStar:
         self.history.load(history)
         rows = maintenance_rows(self.history.read(before=FIRST_LOAD + 1))
         self.modes.add_votes(FIRST_LOAD, tally_reasons(rows))
-        self.facts.write(FIRST_LOAD, self._derive_facts(FIRST_LOAD, rows, self.modes.read()))
+        resolved = stage(resolved_reschedules(rows, self.modes.read()))
+        self.facts.write(FIRST_LOAD, build_facts(resolved, self._add_reasons(FIRST_LOAD, resolved), self.orders))
 
     def apply(self, batch: int, feed: DataFrame) -> None:
         """Apply one batch of the feed, unless that has been done. Only the orders it can affect are recomputed."""
@@ -71,33 +77,29 @@ class IncrementalStar:
 
     def read(self) -> DataFrame:
         """The current facts with the text of their reasons."""
-        return describe_facts(self.facts.read(), self.dimension.read())
+        return describe_facts(self.facts.read(), self.dimension.read(), keys_like=self.facts.written_in(FIRST_LOAD))
 
     def _apply(self, batch: int, feed: DataFrame) -> None:
         changes = self.history.merge(batch, feed)
         touched = stage(touched_orders(self.history.read(batch, matching=changes.select("src_id")), changes))
-        touched_history = stage(self.history.read(batch, matching=touched))
-
-        self.modes.add_votes(batch, vote_changes(touched_history, changes))
-        modes = stage(self.modes.read(before=batch + 1))
-        refilled = refilled_orders(self.history.read(batch), self.modes.read(before=batch), modes)
-        refilled = stage(refilled.join(touched, "numero_otm", "left_anti"))
-
-        affected = apply_changes(touched_history, changes).unionByName(self.history.read(batch, matching=refilled))
-        new_facts = self._derive_facts(batch, maintenance_rows(stage(affected)), modes)
-        affected_ids = order_ids(self.orders).join(touched.union(refilled), "numero_otm", "left_semi")
-        old_facts = self.facts.read(batch, matching=affected_ids.select("otm_id"))
-        changed = differences(old_facts, new_facts, FACT_KEY, ["fecha_inicio", REASON_ID])
-        self.facts.write(batch, changed.select("*", "new.*"), delete_where=F.col("new").isNull())
-
-    def _derive_facts(self, batch: int, rows: DataFrame, modes: DataFrame) -> DataFrame:
-        """The facts of the whole orders in ``rows``. Reasons that are new among them are stored first."""
-        resolved = stage(resolved_reschedules(rows, modes))
-        known = self.dimension.read(before=batch)
-        self.dimension.write(
-            batch, new_members(known, first_appearances(resolved), REASON_TEXT, REASON_ID, by_appearance())
-        )
-        return build_facts(resolved, self.dimension.read(before=batch + 1), self.orders)
+        reschedules = stage(touched_reschedules(self.history.read(batch, matching=touched), changes))
+
+        self.modes.add_votes(batch, vote_changes(reschedules))
+        old_modes, new_modes = stage(self.modes.read(before=batch)), stage(self.modes.read(before=batch + 1))
+        # Filling invents no reason, so only a row that has just become a reschedule can bring a new one.
+        arrivals = reschedules.where("NOT in_old AND reason IS NOT NULL").select(*FACT_SOURCE_COLUMNS, "reason")
+        dimension = self._add_reasons(batch, arrivals)
+
+        refilled = stage(refilled_orders(self.history.read(batch), touched, old_modes, new_modes))
+        changed = fact_changes(reschedules, self.history.read(batch, matching=refilled), old_modes, new_modes)
+        facts = with_ids(stage(changed.select("numero_otm", "n_reprogramacion", "new.*")), dimension, self.orders)
+        self.facts.write(batch, facts, delete_where=F.col(REASON_ID).isNull())
+
+    def _add_reasons(self, batch: int, resolved: DataFrame) -> DataFrame:
+        """Store the reasons of ``resolved`` that are new, and return the whole dimension."""
+        known, seen = self.dimension.read(before=batch), first_appearances(resolved)
+        self.dimension.write(batch, new_members(known, seen, REASON_TEXT, REASON_ID, by_appearance()))
+        return self.dimension.read(before=batch + 1)
 
 
 def reschedule_fact_incremental(

@@ -19,7 +19,7 @@ from millwright.plans.reschedules.star import (
 from millwright.sources.batch_table import BatchTable
 from millwright.sources.schemas import INT, LONG, ORDER_HISTORY, REASON_DIMENSION, TEXT, Table
 from millwright.sources.store import Location, read_table
-from millwright.workspace import scratch_folder, stage
+from millwright.workspace import scratch_folder, stage, staging_scope
 
 GROWING_DIMENSION = Table(REASON_DIMENSION.name, **REASON_DIMENSION.types, load_year=INT)
 GROWING_CATALOGS = Table("purchase_catalogs", catalog_name=TEXT, term_id=LONG, term=TEXT, load_year=INT, n_lines=LONG)
@@ -38,9 +38,10 @@ class GrowingDimension:
         """Append the reasons of ``history`` that are not stored yet, unless this load has been done."""
         if batch in self.table.batches():
             return
-        seen = first_appearances(resolved_reschedules(maintenance_rows(history)))
-        added = new_members(self.table.read(before=batch), seen, REASON_TEXT, REASON_ID, by_appearance())
-        self.table.write(batch, added.withColumn("load_year", F.lit(year)))
+        with staging_scope(history.sparkSession):
+            seen = first_appearances(resolved_reschedules(maintenance_rows(history)))
+            added = new_members(self.table.read(before=batch), seen, REASON_TEXT, REASON_ID, by_appearance())
+            self.table.write(batch, added.withColumn("load_year", F.lit(year)))
 
 
 class GrowingCatalogs:

@@ -16,7 +16,7 @@ from millwright.plans.reschedules.history import by_start, maintenance_rows, rea
 from millwright.plans.reschedules.reasons import imputed_reschedules
 from millwright.sources.schemas import ORDER_LOOKUP, ORDER_PLANS, REASON_DIMENSION, RESCHEDULE_FACTS
 from millwright.sources.store import Location, Store, open_store, read_table
-from millwright.workspace import stage
+from millwright.workspace import stage, staging_scope
 
 logger = logging.getLogger(__name__)
 
@@ -57,11 +57,6 @@ def build_dimension(resolved: DataFrame) -> DataFrame:
     return numbered.select(REASON_ID, REASON_TEXT, F.col("src_id").alias("first_src_id"))
 
 
-def number_reschedules(resolved: DataFrame) -> DataFrame:
-    """Count each order's staged, resolved reschedules from 1 in ``n_reprogramacion``."""
-    return scan_groups(resolved, ["numero_otm"], by_start(), n_reprogramacion=row_number()).drop("src_id")
-
-
 def order_ids(orders: DataFrame) -> DataFrame:
     """The order lookup, keyed like the history. A number may have several ids."""
     return orders.select(F.col("otm_desc").alias("numero_otm"), "otm_id").where("numero_otm IS NOT NULL")
@@ -72,27 +67,34 @@ def ids_per_order(orders: DataFrame) -> DataFrame:
     return order_ids(orders).groupBy("numero_otm").agg(F.count("*").alias("n_ids"))
 
 
-def build_facts(resolved: DataFrame, dimension: DataFrame, orders: DataFrame) -> DataFrame:
-    """The facts of staged, resolved reschedules: none for an unknown order, and one for each id of a known one."""
-    reason_ids = dimension.select(F.col(REASON_TEXT).alias("reason"), REASON_ID)
-    facts = lookup(number_reschedules(resolved), reason_ids, "reason", "inner", keys_like=resolved).drop("reason")
-    facts = lookup(facts, order_ids(orders), "numero_otm", "inner", keys_like=resolved)
+def with_ids(rows: DataFrame, dimension: DataFrame, orders: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+    """Replace each reason and order number by its id. An unknown order gives no row, and one with two ids two."""
+    keys_like = rows if keys_like is None else keys_like
+    facts = lookup(rows, dimension.select(F.col(REASON_TEXT).alias("reason"), REASON_ID), "reason", keys_like=keys_like)
+    facts = lookup(facts.drop("reason"), order_ids(orders), "numero_otm", "inner", keys_like=keys_like)
     return facts.select(*RESCHEDULE_FACTS.columns)
 
 
-def describe_facts(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+def build_facts(resolved: DataFrame, dimension: DataFrame, orders: DataFrame) -> DataFrame:
+    """The facts of staged, resolved reschedules, which are counted from 1 within each order."""
+    numbered = scan_groups(resolved, ["numero_otm"], by_start(), n_reprogramacion=row_number())
+    return with_ids(numbered.drop("src_id"), dimension, orders, keys_like=resolved)
+
+
+def describe_facts(facts: DataFrame, dimension: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
     """The facts with the text of their reasons."""
-    return lookup(facts, dimension, REASON_ID).select(*RESCHEDULE_FACTS.columns, REASON_TEXT)
+    return lookup(facts, dimension, REASON_ID, keys_like=keys_like).select(*RESCHEDULE_FACTS.columns, REASON_TEXT)
 
 
 def reload_star(history: DataFrame, orders: DataFrame, destination: Store) -> StarReport:
     """Rebuild the star from the whole ``history``, and replace first the dimension and then the facts."""
-    reschedules = stage(imputed_reschedules(maintenance_rows(history), *FACT_SOURCE_COLUMNS).drop("origin"))
-    extracted, with_reason = reschedules.agg(F.count("*"), F.count("reason")).first()
-    resolved = reschedules.where("reason IS NOT NULL")
-    dimension = stage(build_dimension(resolved))
-    facts = build_facts(resolved, dimension, orders)
-    loaded = destination.replace({REASON_DIMENSION: dimension, RESCHEDULE_FACTS: facts})
+    with staging_scope(history.sparkSession):
+        reschedules = stage(imputed_reschedules(maintenance_rows(history), *FACT_SOURCE_COLUMNS).drop("origin"))
+        extracted, with_reason = reschedules.agg(F.count("*"), F.count("reason")).first()
+        resolved = reschedules.where("reason IS NOT NULL")
+        dimension = stage(build_dimension(resolved))
+        facts = build_facts(resolved, dimension, orders)
+        loaded = destination.replace({REASON_DIMENSION: dimension, RESCHEDULE_FACTS: facts})
     report = StarReport(extracted, extracted - with_reason, loaded[REASON_DIMENSION], loaded[RESCHEDULE_FACTS])
     logger.info("reschedules reloaded: %s", report)
     return report

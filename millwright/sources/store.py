@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,7 @@ from millwright.workspace import scratch_folder
 logger = logging.getLogger(__name__)
 
 
+@runtime_checkable
 class Store(Protocol):
     """What a job needs of its source and its destination."""
 

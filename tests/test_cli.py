@@ -53,9 +53,10 @@ def test_every_job_is_listed_with_a_description(capsys):
         ["run", "no_such_job", "--source", "somewhere"],
         ["run", "reason_modes", "--source", "somewhere", "--set", "top=1"],
         ["run", "reason_modes", "--source", "somewhere", "--set", "top"],
+        ["run", "database_destination_reload", "--source", "somewhere", "--destination", "a-folder"],
     ],
 )
-def test_a_command_that_makes_no_sense_ends_with_status_2(arguments):
+def test_a_command_that_makes_no_sense_ends_with_status_2(spark, arguments):
     with pytest.raises(SystemExit) as ending:
         main(arguments)
     assert ending.value.code == 2

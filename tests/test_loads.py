@@ -167,6 +167,11 @@ def test_purchases_are_loaded_although_reschedules_fail(spark, source, warehouse
     ]
 
 
+def test_a_run_without_any_source_reports_two_failures(spark, tmp_path):
+    outcomes = maintenance_full_run(spark, str(tmp_path)).select("succeeded", "rows_extracted", "rows_loaded")
+    assert rows_of(outcomes) == [(False, None, None)] * 4
+
+
 def test_a_refresh_repairs_one_that_stopped_between_two_tables(spark, source, warehouse):
     broken = refresh_warehouse(source, StoppingFolder(spark, warehouse.path))
     assert broken.exit_status == 1

@@ -52,7 +52,8 @@ def test_components_follow_long_chains_and_hubs(request, session):
 @pytest.mark.parametrize("crowd", [CROWD, 1])
 def test_close_texts_are_linked_exactly(spark, crowd):
     pick = random.Random(crowd)
-    originals = ["".join(pick.choices("abc ", k=length)) for length in [3, 10, 11, 14, 23, 40, 90] * 6]
+    lengths = [3, 10, 11, 14, 23, 40, 90, 199, 700] * 6
+    originals = ["".join(pick.choices("abc ", k=length)) for length in lengths]
     texts = sorted({"", *originals, *[mistype(text, pick) for text in originals for _ in range(4)]})
     links = link_close_texts(frame(spark, "id BIGINT, text STRING", enumerate(texts)), crowd).distinct().collect()
     close = [pair for pair in combinations(range(len(texts)), 2) if within_edits(texts[pair[0]], texts[pair[1]], 2)]
@@ -60,9 +61,10 @@ def test_close_texts_are_linked_exactly(spark, crowd):
     assert groups_of(links) == groups_of(close)
 
 
-def test_a_crowd_of_close_texts_is_linked_without_all_its_pairs(spark):
+@pytest.mark.parametrize("note", ["", "una nota muy larga " * 100], ids=["short", "long"])
+def test_a_crowd_of_close_texts_is_linked_without_all_its_pairs(spark, note):
     letters = [chr(point) for point in range(0x4E00, 0x4E00 + 45)]
-    texts = [f"ticket {first}{second}!" for first, second in product(letters, letters)]
+    texts = [f"{note}ticket {first}{second}!" for first, second in product(letters, letters)]
     links = link_close_texts(frame(spark, "id BIGINT, text STRING", enumerate(texts))).distinct().collect()
     assert [len(group) for group in groups_of(links)] == [len(texts)]
     assert len(links) < len(texts) ** 2 / 20

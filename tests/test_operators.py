@@ -96,6 +96,12 @@ def test_lookup_refuses_joins_that_salting_would_falsify(spark):
         lookup(spark.range(1), spark.range(1), "id", "full")
 
 
+def test_lookup_does_not_broadcast_a_side_that_only_looks_small(spark):
+    many = spark.range(1000).selectExpr("explode(sequence(id * 1000, id * 1000 + 999)) AS key")
+    assert "Broadcast" in physical_plan(many.join(many, "key"))
+    assert "Broadcast" not in physical_plan(lookup(many, many, "key", "inner", exploded=True))
+
+
 def test_no_task_gets_a_group_that_holds_most_rows(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
