@@ -21,7 +21,7 @@ from millwright.sources.schemas import INT, LONG, ORDER_HISTORY, REASON_DIMENSIO
 from millwright.sources.store import Location, read_table
 from millwright.workspace import scratch_folder, stage, staging_scope
 
-GROWING_DIMENSION = Table(REASON_DIMENSION.name, **REASON_DIMENSION.types, load_year=INT)
+GROWING_DIMENSION = Table("reschedule_reasons", **REASON_DIMENSION.types, load_year=INT)
 GROWING_CATALOGS = Table("purchase_catalogs", catalog_name=TEXT, term_id=LONG, term=TEXT, load_year=INT, n_lines=LONG)
 
 # The load of the undated lines comes after that of any year.
@@ -78,7 +78,10 @@ def count_lines_per_term(lines: DataFrame) -> DataFrame:
 
 
 def reason_dimension_upsert(spark: SparkSession, source: Location, destination: str | None = None) -> DataFrame:
-    """Run one load per recording year, each over the history known by its end, and return the stored dimension."""
+    """Run one load per recording year, each over the history known by its end, and return the stored dimension.
+
+    A year is loaded once. For more frequent loads, call :meth:`GrowingDimension.load` with rising batch numbers.
+    """
     history = read_table(spark, source, ORDER_HISTORY)
     dimension = GrowingDimension(spark, destination or scratch_folder(spark))
     for year in sorted(history.agg(F.collect_set(F.year("recorded_at"))).first()[0]):
@@ -87,7 +90,10 @@ def reason_dimension_upsert(spark: SparkSession, source: Location, destination:
 
 
 def purchase_catalog_upsert(spark: SparkSession, source: Location, destination: str | None = None) -> DataFrame:
-    """Run one load per year of request and a last one for undated lines, and return the stored catalogs."""
+    """Run one load per year of request and a last one for undated lines, and return the stored catalogs.
+
+    Lines that arrive afterwards go to :meth:`GrowingCatalogs.load`, with batch numbers above ``UNDATED_LOAD``.
+    """
     counts = stage(count_lines_per_term(read_lines(spark, source, "requested_at", *TEXT_COLUMNS)))
     catalogs = GrowingCatalogs(spark, destination or scratch_folder(spark))
     load = F.coalesce("load_year", F.lit(UNDATED_LOAD))

@@ -25,12 +25,13 @@ class LiveTable(ABC):
 
     Args:
         spark: The session.
-        folder: Where everything is kept. Without one, a new scratch folder is used.
+        folder: A folder that several jobs may share. Without one, a new scratch folder is used.
+        name: The subfolder in which this stream keeps everything.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None, name: str) -> None:
         self.spark = spark
-        self.folder = folder or scratch_folder(spark)
+        self.folder = f"{folder or scratch_folder(spark)}/{name}"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. What it emits or updates in a batch goes to :meth:`store`."""

@@ -40,7 +40,7 @@ class LiveOrderStates(LiveTable):
     """One row per maintenance order, held in Spark's state store and upserted whenever the order gets a row."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "live_order_states")
         self.table = BatchTable(spark, self.folder, ORDER_STATES, key=["numero_otm"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ class LiveIntakeQuality(LiveTable):
     """Counts of faulty rows per site over sliding weeks of recording time, checked against the order lookup."""
 
     def __init__(self, spark: SparkSession, orders: DataFrame, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "live_intake_quality")
         self.known_orders = stage(ids_per_order(orders))
         self.table = BatchTable(spark, self.folder, INTAKE_WINDOWS, key=["window_start", "nombre_faena"])
 

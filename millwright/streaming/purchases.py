@@ -32,7 +32,7 @@ class LiveTaggedLines(LiveTable):
     """Every purchase line with its standard reason and item."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "live_tagged_lines")
         self.table = BatchTable(spark, self.folder, TAGGED_LINES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ class LiveReviewQueue(LiveTable):
     """The texts that are not junk and yet name no term, by their expanded form, with how often and when they came."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "live_review_queue")
         self.table = BatchTable(spark, self.folder, REVIEW_QUEUE, key=["kind", "expanded"])
 
     def transform(self, stream: DataFrame) -> DataFrame:

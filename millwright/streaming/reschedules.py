@@ -26,7 +26,7 @@ class LiveReschedules(LiveTable):
     """Every reschedule with its number within its order. First rows are stored too, as number 0."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "live_reschedules")
         self.table = BatchTable(spark, self.folder, NUMBERED_ROWS, key=["src_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ class LiveReasonModes(LiveTable):
     """The most frequent reason per activity and status. Of the rows, only each order's first is remembered."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "live_reason_modes")
         self.first_rows = BatchTable(spark, self.folder, FIRST_ROWS, key=["numero_otm"])
         self.modes = StoredModes(spark, self.folder)
 

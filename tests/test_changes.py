@@ -99,7 +99,7 @@ def test_the_growing_dimension_adds_nothing_twice(spark, tmp_path):
         plan(3, "M5", 4, reason="never a reschedule", recorded_at=day(400)),
     ]
     source, destination = write_source(tmp_path / "in", order_history=history), str(tmp_path / "out")
-    with stop_before_writing("motivo_reprogramacion", 2025), pytest.raises(Stopped):
+    with stop_before_writing("reschedule_reasons", 2025), pytest.raises(Stopped):
         reason_dimension_upsert(spark, source, destination)
     for _ in range(2):
         dimension = reason_dimension_upsert(spark, source, destination)

@@ -47,6 +47,11 @@ def test_a_stream_follows_a_growing_folder_across_a_stop(spark, tmp_path, job, f
     assert_current()
 
 
+def test_streams_can_share_a_destination(spark, small_source, tmp_path):
+    for job in ("stream_tag_purchases", "stream_order_current_state"):
+        assert_same_rows(JOBS[job](spark, small_source, str(tmp_path)).collect(), run_statement(job, small_source)[1])
+
+
 def test_a_stream_can_keep_running(spark, tmp_path):
     write_rows(tmp_path / "in" / "0.parquet", PURCHASES, [line(1, "camb.", "eje")])
     live = LiveTaggedLines(spark, str(tmp_path / "out"))
