@@ -71,7 +71,7 @@ def scan_groups(frame: DataFrame, by: Sequence[str], order: Sequence[Column | st
 
     Args:
         frame: The rows. They are read several times, so pass a stored or staged table.
-        by: The grouping columns. Without any, the whole table is one group.
+        by: The grouping columns.
         order: Values that order a group's rows without ties, ascending and with nulls first.
         measures: The new columns by name.
     """

@@ -58,7 +58,7 @@ def find_hot_groups(frame: DataFrame, by: Sequence[str]) -> HotGroups:
     smallest = min_piece_rows(spark)
     most_pieces = PIECES_PER_PARTITION * _shuffle_partitions(spark)
     fraction = min(1.0, SAMPLES_PER_PIECE / smallest)
-    fingerprint = F.xxhash64(*by) if by else F.lit(0)
+    fingerprint = F.xxhash64(*by)
     largest = (
         frame.sample(fraction=fraction, seed=SAMPLE_SEED)
         .select(fingerprint.alias("fingerprint"))

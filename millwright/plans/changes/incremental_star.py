@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.operators.dimensions import new_members
+from millwright.operators.numbering import new_members
 from millwright.plans.changes.impact import (
     fact_changes,
     refilled_orders,
@@ -18,14 +18,13 @@ from millwright.plans.changes.impact import (
 )
 from millwright.plans.changes.merging import FIRST_LOAD, StoredHistory, daily_batches
 from millwright.plans.changes.stored_modes import StoredModes
-from millwright.plans.reschedules.history import maintenance_rows
+from millwright.plans.reschedules.history import by_appearance, maintenance_rows
 from millwright.plans.reschedules.reasons import tally_reasons
 from millwright.plans.reschedules.star import (
     FACT_SOURCE_COLUMNS,
     REASON_ID,
     REASON_TEXT,
     build_facts,
-    by_appearance,
     describe_facts,
     first_appearances,
     resolved_reschedules,

@@ -5,17 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millwright.operators.dimensions import new_members
+from millwright.operators.numbering import new_members
 from millwright.plans.purchases.catalogs import with_terms
 from millwright.plans.purchases.texts import TEXT_COLUMNS, per_kind, read_lines, stack_texts
-from millwright.plans.reschedules.history import maintenance_rows
-from millwright.plans.reschedules.star import (
-    REASON_ID,
-    REASON_TEXT,
-    by_appearance,
-    first_appearances,
-    resolved_reschedules,
-)
+from millwright.plans.reschedules.history import by_appearance, maintenance_rows
+from millwright.plans.reschedules.star import REASON_ID, REASON_TEXT, first_appearances, resolved_reschedules
 from millwright.sources.batch_table import BatchTable
 from millwright.sources.schemas import INT, LONG, ORDER_HISTORY, REASON_DIMENSION, TEXT, Table
 from millwright.sources.store import Location, read_table

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from millwright.functions.dates import days_between
 from millwright.operators.grouping import total
 from millwright.operators.lookup import lookup
-from millwright.operators.sequencing import lag, lead, row_number, scan_groups, sum_before
+from millwright.operators.numbering import number_rows
+from millwright.operators.sequencing import lag, lead, scan_groups
 from millwright.plans.reschedules.history import by_start, read_maintenance_rows
 from millwright.plans.reschedules.reasons import RULE_COLUMNS, fill_reasons, learn_modes
 from millwright.plans.reschedules.star import REASON_TEXT, ids_per_order, resolved_reschedules
@@ -42,21 +43,21 @@ def reason_pareto(spark: SparkSession, source: Location) -> DataFrame:
     """The star's reasons ranked by their facts, with the share of all facts that they explain up to each rank."""
     rows = read_maintenance_rows(spark, source)
     per_order = resolved_reschedules(rows).groupBy("reason", "numero_otm").agg(F.count("*").alias("n"))
-    reasons = stage(
+    reasons = (
         lookup(per_order, ids_per_order(read_table(spark, source, ORDER_LOOKUP)), "numero_otm", keys_like=rows)
         .fillna({"n_ids": 0})
         .groupBy("reason")
         .agg(F.expr("sum(n * n_ids) AS n_facts"), F.expr("sum(n_ids) AS n_orders"))
     )
-    n_facts, all_facts = F.col("n_facts"), total(reasons, "n_facts")
-    ranked = scan_groups(reasons, [], [-n_facts, "reason"], reason_rank=row_number(), before=sum_before(n_facts))
+    ranked = number_rows(reasons, "reason_rank", [F.desc("n_facts"), "reason"], facts_so_far="n_facts")
+    all_facts = total(ranked, "n_facts")
     return ranked.select(
         F.col("reason").alias(REASON_TEXT),
         "n_facts",
         "n_orders",
         "reason_rank",
-        F.try_divide(n_facts, all_facts).alias("fact_share"),
-        F.try_divide(F.col("before") + n_facts, all_facts).alias("cumulative_share"),
+        F.try_divide("n_facts", all_facts).alias("fact_share"),
+        F.try_divide("facts_so_far", all_facts).alias("cumulative_share"),
     )
 
 

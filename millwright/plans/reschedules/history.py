@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from millwright.functions.text import blank_to_null
 from millwright.operators.grouping import first_per_group
-from millwright.operators.sequencing import row_number, scan_groups
+from millwright.operators.numbering import number_rows
 from millwright.sources.schemas import ORDER_HISTORY, ORDER_PLANS
 from millwright.sources.store import Location, read_table
-from millwright.workspace import stage
 
 MAINTENANCE_PREFIX = "M"
 
@@ -39,6 +38,11 @@ def by_start() -> list[Column | str]:
     return [F.isnull("fecha_inicio"), "fecha_inicio", "src_id"]
 
 
+def by_appearance() -> list[Column | str]:
+    """The sequence of all rows: by order number, and within an order :func:`by_start`."""
+    return ["numero_otm", *by_start()]
+
+
 def reschedule_count() -> Column:
     """The aggregate ``n_reschedules`` over the rows of one order."""
     return (F.count("*") - 1).alias("n_reschedules")
@@ -77,6 +81,5 @@ def count_reschedules(rows: DataFrame, *columns: str) -> DataFrame:
 
 def extract_reschedules(spark: SparkSession, source: Location) -> DataFrame:
     """Every reschedule with its raw fields under their warehouse names, numbered by order and start."""
-    reschedules = stage(reschedule_rows(read_table(spark, source, ORDER_PLANS).where(is_maintenance())))
-    numbered = scan_groups(reschedules, [], ["numero_otm", *by_start()], sort_pos=row_number())
-    return numbered.withColumnsRenamed(WAREHOUSE_NAMES)
+    reschedules = reschedule_rows(read_table(spark, source, ORDER_PLANS).where(is_maintenance()))
+    return number_rows(reschedules, "sort_pos", by_appearance()).withColumnsRenamed(WAREHOUSE_NAMES)

@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.operators.dimensions import assign_ids
 from millwright.operators.grouping import first_per_group
 from millwright.operators.lookup import lookup
+from millwright.operators.numbering import number_rows
 from millwright.operators.sequencing import row_number, scan_groups
-from millwright.plans.reschedules.history import by_start, maintenance_rows, read_maintenance_rows
+from millwright.plans.reschedules.history import by_appearance, by_start, maintenance_rows, read_maintenance_rows
 from millwright.plans.reschedules.reasons import imputed_reschedules
 from millwright.sources.schemas import ORDER_LOOKUP, ORDER_PLANS, REASON_DIMENSION, RESCHEDULE_FACTS
 from millwright.sources.store import Location, Store, open_store, read_table
@@ -36,11 +36,6 @@ class StarReport:
     facts_loaded: int
 
 
-def by_appearance() -> list[Column | str]:
-    """The sequence of all reschedules, in which reasons get their ids."""
-    return ["numero_otm", *by_start()]
-
-
 def resolved_reschedules(rows: DataFrame, modes: DataFrame | None = None) -> DataFrame:
     """The reschedules that have a given or filled reason."""
     return imputed_reschedules(rows, *FACT_SOURCE_COLUMNS, modes=modes).where("reason IS NOT NULL").drop("origin")
@@ -53,7 +48,7 @@ def first_appearances(resolved: DataFrame) -> DataFrame:
 
 def build_dimension(resolved: DataFrame) -> DataFrame:
     """Number the reasons from 1 by first appearance. Unknown orders count too, so a reason may get no fact."""
-    numbered = assign_ids(first_appearances(resolved), REASON_ID, by_appearance())
+    numbered = number_rows(first_appearances(resolved), REASON_ID, by_appearance())
     return numbered.select(REASON_ID, REASON_TEXT, F.col("src_id").alias("first_src_id"))
 
 
@@ -92,7 +87,7 @@ def reload_star(history: DataFrame, orders: DataFrame, destination: Store) -> St
         reschedules = stage(imputed_reschedules(maintenance_rows(history), *FACT_SOURCE_COLUMNS).drop("origin"))
         extracted, with_reason = reschedules.agg(F.count("*"), F.count("reason")).first()
         resolved = reschedules.where("reason IS NOT NULL")
-        dimension = stage(build_dimension(resolved))
+        dimension = build_dimension(resolved)
         facts = build_facts(resolved, dimension, orders)
         loaded = destination.replace({REASON_DIMENSION: dimension, RESCHEDULE_FACTS: facts})
     report = StarReport(extracted, extracted - with_reason, loaded[REASON_DIMENSION], loaded[RESCHEDULE_FACTS])

@@ -35,6 +35,7 @@ def splitting_spark(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set(MIN_PIECE_ROWS_SETTING, "25")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "2k")
     session.conf.set("spark.sql.session.timeZone", "America/Santiago")
     return session
 

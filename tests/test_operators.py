@@ -9,9 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from millwright.operators import sequencing
-from millwright.operators.dimensions import assign_ids, new_members
 from millwright.operators.grouping import first_per_group, most_frequent, top_per_group
 from millwright.operators.lookup import lookup
+from millwright.operators.numbering import new_members, number_rows
 from millwright.operators.projection import compute_once
 from millwright.operators.skew import find_hot_groups
 from tests.support import assert_same_rows, day, frame, rows_of
@@ -53,7 +53,7 @@ def test_only_the_heavy_keys_are_hot(spark, splitting_spark):
     assert not find_hot_groups(uneven_rows(spark), ["key"])
 
 
-@pytest.mark.parametrize("by", [["key"], ["key", "moment"], []])
+@pytest.mark.parametrize("by", [["key"], ["key", "moment"]])
 def test_scanning_groups_equals_plain_windows(session, by):
     rows, value = uneven_rows(session), F.col("value")
     scanned = sequencing.scan_groups(
@@ -113,9 +113,19 @@ def test_no_task_gets_a_group_that_holds_most_rows(spark):
     assert largest_partition_share(lookup(rows, table, "key")) < 0.3
 
 
+@pytest.mark.parametrize("merge_small_ranges", ["true", "false"])
+def test_numbering_a_whole_table_equals_a_plain_window(spark, merge_small_ranges):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merge_small_ranges)
+    rows, order = uneven_rows(session), ["key", F.desc("moment"), "id"]
+    window = Window.orderBy(*order)
+    plain = rows.select("*", F.row_number().over(window), F.sum("id").over(window))
+    assert_same_rows(number_rows(rows, "number", order, so_far="id").collect(), plain.collect())
+
+
 def test_ids_have_no_gaps_and_continue_from_the_stored_ones(session):
     names = frame(session, "name STRING", [(f"{number:03}",) for number in reversed(range(200))])
-    stored = assign_ids(names.where("name >= '100'"), "id", ["name"])
+    stored = number_rows(names.where("name >= '100'"), "id", ["name"])
     assert rows_of(stored) == [(f"{number}", number - 99) for number in range(100, 200)]
     added = new_members(stored, names, "name", "id", ["name"])
     assert rows_of(added) == [(f"{number:03}", number + 101) for number in range(100)]
