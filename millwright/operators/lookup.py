@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.operators.skew import find_hot_groups
+from millwright.operators.skew import HotGroups, find_hot_groups
 
-_SALT = "_salt"
+_ROW_SALT = "_row_salt"
+_TABLE_SALT = "_table_salt"
 
 # What a row takes in a broadcast hash table besides its values.
 _ROW_OVERHEAD_BYTES = 16
@@ -24,8 +25,9 @@ def lookup(
     null_safe: bool = False,
     keys_like: DataFrame | None = None,
     exploded: bool = False,
+    repeated_keys: bool = False,
 ) -> DataFrame:
-    """Equi-join ``table`` to ``rows`` without sending a hot key of ``rows`` to a single task.
+    """Equi-join ``table`` to ``rows`` without sending a hot key to a single task.
 
     A table that is within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Otherwise the rows of each hot
     key are salted over several tasks, and the table's entries for that key are repeated for each of them.
@@ -38,31 +40,43 @@ def lookup(
         null_safe: Whether two null keys match.
         keys_like: A frame with about the same keys as ``rows`` that is cheaper to sample.
         exploded: Whether a side is multiplied by a generator. Spark's estimates ignore that and are then not used.
+        repeated_keys: Whether a key can be hot in the table too. It is then salted both ways, in an inner join.
     """
-    if how not in ("left", "inner", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be a {how!r} join")
+    if how not in (("inner",) if repeated_keys else ("left", "inner", "left_semi", "left_anti")):
+        raise ValueError(f"salting would change the result of a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     # Within the limit Spark broadcasts by itself. Beyond it the estimate may just be ignoring a filter or a grouping.
-    if exploded or _estimated_bytes(table) > limit:
-        if limit >= 0 and _measured_bytes(table) <= limit:
-            table = F.broadcast(table)
-        else:
-            table = table.hint("merge") if exploded else table
-            if hot := find_hot_groups(rows if keys_like is None else keys_like, keys):
-                rows, table = _salted(rows, table, hot.piece_count())
-                keys.append(_SALT)
+    if not exploded and _estimated_bytes(table) <= limit:
+        return _join(rows, table, keys, how, null_safe)
+    if limit >= 0 and _measured_bytes(table) <= limit:
+        return _join(rows, F.broadcast(table), keys, how, null_safe)
+
+    hot_in_rows = find_hot_groups(rows if keys_like is None else keys_like, keys)
+    hot_in_table = find_hot_groups(table, keys) if repeated_keys else None
+    if hot_in_rows:
+        rows, table = _salted(rows, table, hot_in_rows, _ROW_SALT)
+        keys.append(_ROW_SALT)
+    if hot_in_table:
+        table, rows = _salted(table, rows, hot_in_table, _TABLE_SALT)
+        keys.append(_TABLE_SALT)
+    return _join(rows, table.hint("merge") if exploded else table, keys, how, null_safe).drop(_ROW_SALT, _TABLE_SALT)
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
     if not null_safe:
-        return rows.join(table, keys, how).drop(_SALT)
-    renamed = {key: f"_table_{key}" for key in keys}
+        return rows.join(table, keys, how)
+    renamed = {key: f"_other_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(_SALT, *renamed.values())
+    return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def _salted(rows: DataFrame, table: DataFrame, pieces: Column) -> tuple[DataFrame, DataFrame]:
+def _salted(split: DataFrame, repeated: DataFrame, hot: HotGroups, salt: str) -> tuple[DataFrame, DataFrame]:
+    pieces = hot.piece_count()
     # The salt comes from the row's own values, so a retried task sends each row to the same place.
-    own_salt = F.pmod(F.hash(*rows.columns), pieces)
-    return rows.withColumn(_SALT, own_salt), table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    one_salt = F.pmod(F.hash(*split.columns), pieces)
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    return split.withColumn(salt, one_salt), repeated.withColumn(salt, every_salt)
 
 
 def _estimated_bytes(table: DataFrame) -> int:

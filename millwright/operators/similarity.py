@@ -92,7 +92,7 @@ def _candidates(texts: DataFrame, min_similarity: float, recall: float) -> DataF
     proven = " + ".join(f"bit_count({name} ^ target_{name})" for name in _BITMAPS)
     allowed = (1 - min_similarity) / (1 + min_similarity)
     return (
-        lookup(banded.where("NOT is_target"), targets, "band", "inner", exploded=True)
+        lookup(banded.where("NOT is_target"), targets, "band", "inner", exploded=True, repeated_keys=True)
         .where(f"greatest({proven}, abs(size - target_size)) <= ceil({allowed}D * (size + target_size))")
         .select("id", "target_id")
         .distinct()

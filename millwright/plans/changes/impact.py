@@ -24,8 +24,8 @@ from millwright.plans.reschedules.star import (
     REASON_ID,
     REASON_TEXT,
     build_dimension,
-    order_ids,
     resolved_reschedules,
+    with_order_ids,
 )
 from millwright.sources.schemas import HISTORY_CHANGES, ORDER_LOOKUP, ORDER_PLANS
 from millwright.sources.store import Location, read_table
@@ -100,7 +100,7 @@ def fact_changes(
 def reschedule_fact_diff(spark: SparkSession, source: Location) -> DataFrame:
     """The facts that a reload after the change feed adds, removes or changes. Reason ids are ignored."""
     history = read_table(spark, source, ORDER_PLANS)
-    orders = order_ids(read_table(spark, source, ORDER_LOOKUP))
+    orders = read_table(spark, source, ORDER_LOOKUP)
     changes = stage(deciding_changes(read_table(spark, source, HISTORY_CHANGES)))
     touched = stage(touched_orders(history.join(changes.select("src_id"), "src_id", "left_semi"), changes))
     reschedules = stage(touched_reschedules(lookup(history, touched, "numero_otm", "left_semi"), changes))
@@ -112,7 +112,7 @@ def reschedule_fact_diff(spark: SparkSession, source: Location) -> DataFrame:
     refilled = stage(refilled_orders(history, touched, old_modes, new_modes))
 
     changed = fact_changes(reschedules, lookup(history, refilled, "numero_otm", "left_semi"), old_modes, new_modes)
-    return lookup(changed, orders, "numero_otm", "inner", keys_like=reschedules).selectExpr(
+    return with_order_ids(changed, orders, keys_like=reschedules).selectExpr(
         "otm_id",
         "n_reprogramacion",
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_kind",

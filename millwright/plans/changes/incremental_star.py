@@ -59,7 +59,7 @@ class IncrementalStar:
 
     def load(self, history: DataFrame) -> None:
         """Build the star from the whole history, unless that has been done."""
-        if FIRST_LOAD in self.facts.batches():
+        if self.facts.has(FIRST_LOAD):
             return
         self.history.load(history)
         rows = maintenance_rows(self.history.read(before=FIRST_LOAD + 1))
@@ -69,17 +69,18 @@ class IncrementalStar:
 
     def apply(self, batch: int, feed: DataFrame) -> None:
         """Apply one batch of the feed, unless that has been done. Only the orders it can affect are recomputed."""
-        if batch not in self.facts.batches():
+        if not self.facts.has(batch):
             with staging_scope(feed.sparkSession):
                 self._apply(batch, feed)
             logger.info("batch %d applied to the reschedule star", batch)
 
     def read(self) -> DataFrame:
         """The current facts with the text of their reasons."""
-        return describe_facts(self.facts.read(), self.dimension.read(), keys_like=self.facts.written_in(FIRST_LOAD))
+        return describe_facts(self.facts.read(), self.dimension.read(), keys_like=self.facts.all_versions())
 
     def _apply(self, batch: int, feed: DataFrame) -> None:
-        changes = self.history.merge(batch, feed)
+        self.history.merge(batch, feed)
+        changes = self.history.versions.written_in(batch)
         touched = stage(touched_orders(self.history.read(batch, matching=changes.select("src_id")), changes))
         reschedules = stage(touched_reschedules(self.history.read(batch, matching=touched), changes))
 

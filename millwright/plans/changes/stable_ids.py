@@ -30,7 +30,7 @@ class GrowingDimension:
 
     def load(self, batch: int, history: DataFrame, year: int) -> None:
         """Append the reasons of ``history`` that are not stored yet, unless this load has been done."""
-        if batch in self.table.batches():
+        if self.table.has(batch):
             return
         with staging_scope(history.sparkSession):
             seen = first_appearances(resolved_reschedules(maintenance_rows(history)))

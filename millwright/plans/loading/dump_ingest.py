@@ -42,7 +42,7 @@ class DumpLanding:
             self.quarantine: parsed.where(F.col("outcome") != LOADED),
             self.counts: parsed.groupBy("file_name", "outcome").agg(F.count("*").alias("n_lines")),
         }
-        batch = 1 + max(self.rows.batches(), default=0)
+        batch = (self.rows.last_batch() or 0) + 1
         for table, rows in outputs.items():
             table.write(batch, _of_new_files(rows, table))
         logger.info("dump batch %d loaded; its counts per file and outcome are in %s", batch, self.counts.path)
@@ -65,6 +65,6 @@ def history_dump_ingest(
 
 
 def _of_new_files(rows: DataFrame, table: BatchTable) -> DataFrame:
-    if not table.batches():
+    if table.last_batch() is None:
         return rows
     return lookup(rows, stage(table.read().select("file_name").distinct()), "file_name", "left_anti")

@@ -62,12 +62,16 @@ def ids_per_order(orders: DataFrame) -> DataFrame:
     return order_ids(orders).groupBy("numero_otm").agg(F.count("*").alias("n_ids"))
 
 
+def with_order_ids(rows: DataFrame, orders: DataFrame, keys_like: DataFrame) -> DataFrame:
+    """Add ``otm_id``. A row of an unknown order is dropped, and one of an order with several ids is repeated."""
+    return lookup(rows, order_ids(orders), "numero_otm", "inner", keys_like=keys_like, repeated_keys=True)
+
+
 def with_ids(rows: DataFrame, dimension: DataFrame, orders: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
-    """Replace each reason and order number by its id. An unknown order gives no row, and one with two ids two."""
+    """Turn numbered reschedules into facts, by replacing each reason and order number by its id."""
     keys_like = rows if keys_like is None else keys_like
     facts = lookup(rows, dimension.select(F.col(REASON_TEXT).alias("reason"), REASON_ID), "reason", keys_like=keys_like)
-    facts = lookup(facts.drop("reason"), order_ids(orders), "numero_otm", "inner", keys_like=keys_like)
-    return facts.select(*RESCHEDULE_FACTS.columns)
+    return with_order_ids(facts.drop("reason"), orders, keys_like).select(*RESCHEDULE_FACTS.columns)
 
 
 def build_facts(resolved: DataFrame, dimension: DataFrame, orders: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ class BatchTable:
 
     A batch counts once its write has finished, and writing it again does nothing. A job that computes batch
     ``n`` from ``read(before=n)`` can therefore be stopped anywhere and run again. Every so often the whole
-    table is written as a snapshot, which keeps reads short. Nothing finished is ever deleted.
+    table is written as a snapshot, which keeps reads short. Nothing finished is ever deleted here, but the
+    subfolders before the second-latest snapshot are no longer needed.
 
     Args:
         spark: The session.
@@ -45,9 +46,18 @@ class BatchTable:
         self.batches_per_snapshot = batches_per_snapshot
         self._stored = Table(table.name, **table.types, _batch=LONG, _deleted=T.BooleanType())
 
-    def batches(self) -> list[int]:
-        """The finished batches, ascending."""
-        return self._finished()["batch"]
+    def last_batch(self) -> int | None:
+        """The number of the latest finished batch, if there is one."""
+        return max((number for numbers in self._finished().values() for number in numbers), default=None)
+
+    def has(self, batch: int) -> bool:
+        """Whether ``batch`` is finished. A snapshot vouches for all batches up to its own."""
+        finished = self._finished()
+        return batch in finished["batch"] or any(batch <= snapshot for snapshot in finished["snapshot"])
+
+    def all_versions(self) -> DataFrame:
+        """The rows including replaced and deleted ones, which takes no join and is good enough to sample."""
+        return self._scan(self._folders()).select(*self.table.columns)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows.
@@ -73,11 +83,11 @@ class BatchTable:
 
     def write(self, batch: int, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Store ``rows`` as ``batch``, unless that is finished. Rows that meet ``delete_where`` delete their key."""
-        finished = self.batches()
-        if batch in finished:
+        if self.has(batch):
             return
-        if finished and batch < finished[-1]:
-            raise ValueError(f"{self.table.name} is at batch {finished[-1]} and cannot take batch {batch}")
+        last = self.last_batch()
+        if last is not None and batch < last:
+            raise ValueError(f"{self.table.name} is at batch {last} and cannot take batch {batch}")
         self._save(f"batch-{batch}", batch, rows, F.lit(False) if delete_where is None else delete_where)
         if len(self._folders()) > self.batches_per_snapshot:
             self._save(f"snapshot-{batch}", batch, self.read(), F.lit(False))

@@ -30,7 +30,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
 
     def location(self, table: Table) -> str:
         """Where ``table`` lies."""
@@ -58,7 +58,7 @@ def open_store(spark: SparkSession, location: Location | None) -> Store:
     """The store at ``location``: a path means a Parquet folder, and ``None`` a new scratch folder."""
     if location is None:
         location = scratch_folder(spark)
-    return Folder(spark, location) if isinstance(location, str) else location
+    return location if isinstance(location, Store) else Folder(spark, location)
 
 
 def read_table(spark: SparkSession, source: Location, table: Table) -> DataFrame:

@@ -14,45 +14,8 @@ from millwright.plans.reschedules.reasons import impute_fallback_chain, reason_m
 from millwright.plans.reschedules.star import StarReport, reload_star, reschedule_star_load
 from millwright.sources import schemas
 from millwright.sources.store import Folder
-from tests.support import day, frame, line, plan, rows_of, write_source
-
-HISTORY = [
-    plan(1, "M1", 1, "A", "open", "parts"),  # a first row, which must not vote
-    plan(2, "M1", 2, "A", "open", " parts\t"),
-    plan(3, "M1", 3, "A", "open", "crew"),  # ties with row 2 for the mode of A
-    plan(4, "M1", 4, "A", "done"),  # the activity goes before the status
-    plan(5, "M1", 5, "Z", "void", ""),  # stays without a reason and leaves no gap
-    plan(6, "M1", None, "B", "done", "weather"),  # undated, so last
-    plan(7, "M2", 1, "B", "done", "crew"),
-    plan(8, "M2", 2, "Z", "done", " "),  # falls back to the status
-    plan(9, "M2", 2, None, "open"),  # null is no activity
-    plan(10, "M9", 1, "C", "open", "crew"),
-    plan(11, "M9", 2, "C", "open", "parts"),  # an unknown order, whose vote decides row 9
-    plan(12, "M9", 3, None, None, "audit"),  # adds a reason that no fact uses
-    plan(13, "M3", 1, "A", "open", "parts"),
-    *[plan(14 + start, "R1", start, "A", "open", "parts") for start in range(2)],
-    *[plan(16 + start, "m1", start, "A", "open", "parts") for start in range(2)],
-]
-ORDERS = [{"otm_id": otm_id, "otm_desc": number} for otm_id, number in [(20, "M1"), (10, "M2"), (30, "M3")]]
-PURCHASES = [
-    line(1, "MTTO. 500 HRS", "2 filt. de aceite", numero_otm="M1"),
-    line(1, "MTTO. 500 HRS", "2 filt. de aceite", numero_otm="M1"),
-    line(2, "cambio de motor", "", numero_otm="M9"),
-    line(3, None, "Bomba"),
-    line(4),
-]
-
-DIMENSION = [(1, "parts"), (2, "crew"), (3, "weather"), (4, "audit")]
-FACTS = [
-    (10, 1, day(2), 3),
-    (10, 2, day(2), 1),
-    (20, 1, day(2), 1),
-    (20, 2, day(3), 2),
-    (20, 3, day(4), 2),
-    (20, 4, None, 3),
-]
-CATALOGS = [("item", 1, "bomba"), ("item", 2, "filtro"), ("motivo_compra", 1, "cambio")]
-CATALOGS += [("motivo_compra", 2, "mantenimiento")]
+from tests.support import frame, rows_of, write_source
+from tests.worked_example import CATALOGS, DIMENSION, FACTS, HISTORY, ORDERS, PURCHASES
 
 
 class StoppingFolder(Folder):

@@ -91,6 +91,14 @@ def test_lookup_equals_a_plain_join(session, how, null_safe):
     assert_same_rows(lookup(rows, table, "key", how, null_safe=null_safe).collect(), expected.collect())
 
 
+def test_lookup_with_keys_that_are_hot_on_both_sides_equals_a_plain_join(session):
+    rows = uneven_rows(session).where("id < 1000")
+    keys = ["hot", "cold 7", "unused"] * 60 + ["cold 8", None]
+    table = frame(session, "key STRING, extra INT", [(key, extra) for extra, key in enumerate(keys)])
+    joined = lookup(rows, table, "key", "inner", repeated_keys=True)
+    assert_same_rows(joined.collect(), rows.join(table, "key").collect())
+
+
 def test_lookup_refuses_joins_that_salting_would_falsify(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), "id", "full")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -66,6 +67,18 @@ def test_a_batch_takes_effect_once_and_in_order(spark, tmp_path):
         table.write(2, counts(spark))
 
 
+def test_a_table_does_without_the_folders_before_its_second_latest_snapshot(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), COUNTS, ["name"], batches_per_snapshot=2)
+    for batch in range(5):
+        table.accumulate(batch, counts(spark, ("a", 1)), n=F.sum)
+    for batch in (0, 1):
+        shutil.rmtree(tmp_path / "counts" / f"batch-{batch}")
+    for batch in range(6):
+        table.accumulate(batch, counts(spark, ("a", 1)), n=F.sum)
+    assert rows_of(table.read()) == [("a", 6)]
+    assert rows_of(table.read(before=4)) == [("a", 4)]
+
+
 def test_a_half_written_batch_is_ignored_and_written_anew(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), COUNTS)
     table.write(0, counts(spark, ("half", 1)))

@@ -60,7 +60,7 @@ def test_a_stream_can_keep_running(spark, tmp_path):
         query.processAllAvailable()
         write_rows(tmp_path / "next.parquet", PURCHASES, [line(1, "camb.", "eje"), line(2, "", None)])
         (tmp_path / "in" / "1.parquet").hardlink_to(tmp_path / "next.parquet")
-        while len(live.table.batches()) < 2:
+        while not live.table.has(1):
             query.processAllAvailable()
     finally:
         query.stop()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import sys
 
 import pytest
@@ -11,7 +12,8 @@ from millwright.functions.normalization import normalize
 from millwright.functions.terms import expanded_form, first_phrase, standardize
 from millwright.functions.text import SPACE, WHITE_SPACE, blank_to_null, character_grams
 from millwright.functions.vocabulary import ABBREVIATIONS, ITEM_TERMS, REASON_TERMS
-from tests.support import frame
+from millwright.plans.purchases.cleaning import normalize_purchase_text
+from tests.support import assert_same_rows, frame, line, run_statement, write_source
 
 # Raw text, normalized text, reason term, item term.
 CASES = [
@@ -67,6 +69,15 @@ def test_text_is_normalized_and_reduced_to_its_terms(cleaned, case):
     assert cleaned[case[0]] == case
 
 
+def test_random_keystrokes_are_normalized_as_the_statement_says(spark, tmp_path):
+    pick = random.Random(7)
+    keys = [*"1122--//  akmrÑé_.²\t\n\x85\u0301\u0663\U0001d7d9\U0001d41a", "12", "24", "ca-", "1234567", "1/2/"]
+    texts = ["".join(pick.choices(keys, k=pick.randint(1, 9))) for _ in range(50_000)]
+    source = write_source(tmp_path, purchases=[line(line_id, text) for line_id, text in enumerate(texts)])
+    _, expected = run_statement("normalize_purchase_text", source)
+    assert_same_rows(normalize_purchase_text(spark, source).collect(), expected)
+
+
 def test_default_word_lists_are_complete_and_do_not_overlap():
     assert (len(ABBREVIATIONS), len(set(REASON_TERMS)), len(set(ITEM_TERMS))) == (15, 24, 102)
     assert not set(REASON_TERMS) & set(ITEM_TERMS)
