@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.operators.grouping import most_frequent
-from millwright.operators.lookup import lookup
+from millwright.operators.lookup import lookup_category
 
 Levels = Sequence[Sequence[str]]
 GROUP_KEY = ("level", "group")
@@ -76,7 +76,7 @@ def fill_missing(
     filled = rows.withColumn("_fill", F.when(F.col(value).isNotNull(), known))
     for number, keys in enumerate(levels, start=1):
         offers = level_table(modes, levels, number, *within, F.struct("mode", "level", "mode_votes").alias("_offer"))
-        filled = lookup(filled, offers, [*keys, *within], keys_like=rows if keys_like is None else keys_like)
+        filled = lookup_category(filled, offers, [*keys, *within], rows if keys_like is None else keys_like)
         filled = filled.withColumn("_fill", F.coalesce("_fill", "_offer")).drop("_offer")
     return filled.select(
         *[name for name in rows.columns if name != value],

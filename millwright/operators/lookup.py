@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.operators.skew import HotGroups, find_hot_groups
+from millwright.operators.skew import HotGroups, find_common_groups, find_hot_groups
 
 _ROW_SALT = "_row_salt"
 _TABLE_SALT = "_table_salt"
@@ -45,12 +45,8 @@ def lookup(
     if how not in (("inner",) if repeated_keys else ("left", "inner", "left_semi", "left_anti")):
         raise ValueError(f"salting would change the result of a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    # Within the limit Spark broadcasts by itself. Beyond it the estimate may just be ignoring a filter or a grouping.
-    if not exploded and _estimated_bytes(table) <= limit:
-        return _join(rows, table, keys, how, null_safe)
-    if limit >= 0 and _measured_bytes(table) <= limit:
-        return _join(rows, F.broadcast(table), keys, how, null_safe)
+    if (small := _if_small(table, trust_estimate=not exploded)) is not None:
+        return _join(rows, small, keys, how, null_safe)
 
     hot_in_rows = find_hot_groups(rows if keys_like is None else keys_like, keys)
     hot_in_table = find_hot_groups(table, keys) if repeated_keys else None
@@ -63,6 +59,21 @@ def lookup(
     return _join(rows, table.hint("merge") if exploded else table, keys, how, null_safe).drop(_ROW_SALT, _TABLE_SALT)
 
 
+def lookup_category(rows: DataFrame, table: DataFrame, on: list[str], keys_like: DataFrame | None = None) -> DataFrame:
+    """A left :func:`lookup` for a key that has a few common values and an endless tail, as hand-typed text does.
+
+    The tail makes the table too large to broadcast, yet most rows need only the common entries. Those are
+    broadcast, so only the tail's rows are shuffled. ``rows`` is then read twice and should be cheap to read.
+    """
+    if (small := _if_small(table)) is not None:
+        return rows.join(small, on, "left")
+    is_common, share = find_common_groups(rows if keys_like is None else keys_like, on)
+    common = _if_small(table.where(is_common)) if share > 0.5 else None
+    if common is None:
+        return lookup(rows, table, on, keys_like=keys_like)
+    return rows.where(is_common).join(common, on, "left").union(rows.where(~is_common).join(table, on, "left"))
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
     if not null_safe:
         return rows.join(table, keys, how)
@@ -79,8 +90,13 @@ def _salted(split: DataFrame, repeated: DataFrame, hot: HotGroups, salt: str) ->
     return split.withColumn(salt, one_salt), repeated.withColumn(salt, every_salt)
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def _if_small(table: DataFrame, trust_estimate: bool = True) -> DataFrame | None:
+    """``table`` in a form that Spark will broadcast, or ``None`` if it is beyond the session's limit for that."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if trust_estimate and table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+        return table
+    # An estimate beyond the limit may just be ignoring a filter or a grouping.
+    return F.broadcast(table) if limit >= 0 and _measured_bytes(table) <= limit else None
 
 
 def _measured_bytes(table: DataFrame) -> int:

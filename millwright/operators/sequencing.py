@@ -17,6 +17,7 @@ from millwright.operators.skew import SAMPLE_SEED, HotGroups, find_hot_groups
 _POSITION = "_position"
 _PIECE = "_piece"
 _SAMPLES_PER_CUT = 32
+_FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -128,9 +129,9 @@ def _cut_into_pieces(frame: DataFrame, hot: HotGroups, order: Sequence[Column |
     sample = placed.sample(fraction=min(1.0, _SAMPLES_PER_CUT / hot.piece_rows), seed=SAMPLE_SEED)
     spacing = int(min(_SAMPLES_PER_CUT, hot.piece_rows))
     chosen = sample.selectExpr(f"filter(sort_array(collect_list({_POSITION})), (p, i) -> (i + 1) % {spacing} = 0) cuts")
-    text, count = chosen.select(F.to_json("cuts"), F.size("cuts")).first()
+    text, count = chosen.select(F.to_json("cuts", _FULL_PRECISION), F.size("cuts")).first()
     cuts_type = chosen.schema["cuts"].dataType.toNullable()
-    cuts = F.from_json(F.lit(text), cuts_type)
+    cuts = F.from_json(F.lit(text), cuts_type, _FULL_PRECISION)
 
     # A binary search, unrolled into projections so that it is compiled with the scan.
     piece, position = F.col(_PIECE), F.col(_POSITION)

@@ -16,6 +16,7 @@ DEFAULT_MIN_PIECE_ROWS = 20_000
 PIECES_PER_PARTITION = 4
 SAMPLES_PER_PIECE = 100
 SAMPLE_SEED = 17
+COMMON_GROUPS = 500
 
 
 @dataclass(frozen=True)
@@ -54,24 +55,33 @@ def find_hot_groups(frame: DataFrame, by: Sequence[str]) -> HotGroups:
 
     The number of groups and pieces is bounded by the number of shuffle partitions, whatever the data's size.
     """
-    spark = frame.sparkSession
-    smallest = min_piece_rows(spark)
-    most_pieces = PIECES_PER_PARTITION * _shuffle_partitions(spark)
-    fraction = min(1.0, SAMPLES_PER_PIECE / smallest)
+    most_pieces = PIECES_PER_PARTITION * _shuffle_partitions(frame.sparkSession)
     fingerprint = F.xxhash64(*by)
-    largest = (
-        frame.sample(fraction=fraction, seed=SAMPLE_SEED)
-        .select(fingerprint.alias("fingerprint"))
-        .groupBy("fingerprint")
-        .count()
-        .orderBy(F.desc("count"))
-        .take(most_pieces)
-    )
-    sizes = {group: sampled / fraction for group, sampled in largest}
-    piece_rows = max(smallest, sum(sizes.values()) / most_pieces)
+    sizes, _ = _largest_groups(frame, fingerprint, most_pieces)
+    piece_rows = max(min_piece_rows(frame.sparkSession), sum(sizes.values()) / most_pieces)
     pieces = {group: math.ceil(rows / piece_rows) for group, rows in sizes.items() if rows > piece_rows}
     return HotGroups(fingerprint, pieces, piece_rows)
 
 
+def find_common_groups(frame: DataFrame, by: Sequence[str]) -> tuple[Column, float]:
+    """A test for a bounded number of the largest groups, and roughly what share of the rows passes it."""
+    most_groups = max(COMMON_GROUPS, PIECES_PER_PARTITION * _shuffle_partitions(frame.sparkSession))
+    fingerprint = f"xxhash64({', '.join(f'`{column}`' for column in by)})"
+    sizes, all_rows = _largest_groups(frame, F.expr(fingerprint), most_groups)
+    if not sizes:
+        return F.lit(False), 0.0
+    return F.expr(f"{fingerprint} IN ({', '.join(map(str, sizes))})"), sum(sizes.values()) / all_rows
+
+
+def _largest_groups(frame: DataFrame, fingerprint: Column, limit: int) -> tuple[dict[int, float], float]:
+    """The estimated rows of the ``limit`` largest groups by fingerprint, and of the whole frame."""
+    fraction = min(1.0, SAMPLES_PER_PIECE / min_piece_rows(frame.sparkSession))
+    sample = frame.sample(fraction=fraction, seed=SAMPLE_SEED).select(fingerprint.alias("fingerprint"))
+    largest = sample.rollup("fingerprint").count().orderBy(F.desc("count"), "fingerprint").take(limit + 1)
+    sizes = {group: sampled / fraction for group, sampled in largest}
+    all_rows = sizes.pop(None, 0.0)
+    return sizes, all_rows
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -47,11 +47,12 @@ def touched_reschedules(touched_history: DataFrame, changes: DataFrame) -> DataF
 
     first_ids = [F.min_by("src_id", F.when(F.col(f"in_{state}"), F.struct(*by_start()))) for state in STATES]
     firsts = rows.groupBy("numero_otm").agg(F.array(*first_ids).alias("first_ids"))
-    firsts = firsts.select("first_ids", F.explode(F.array_distinct("first_ids")).alias("src_id"))
+    firsts = firsts.withColumn("src_id", F.explode(F.array_distinct("first_ids")))
     not_first = {
         f"in_{state}": F.expr(f"in_{state} AND NOT src_id <=> first_ids[{index}]") for index, state in enumerate(STATES)
     }
-    return rows.join(firsts, "src_id", "left").withColumns(not_first).drop("first_ids").where("in_old OR in_new")
+    marked = rows.join(firsts, ["numero_otm", "src_id"], "left").withColumns(not_first)
+    return marked.drop("first_ids").where("in_old OR in_new")
 
 
 def vote_changes(reschedules: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from millwright.plans.changes.impact import (
 )
 from millwright.plans.changes.merging import FIRST_LOAD, StoredHistory, daily_batches
 from millwright.plans.changes.stored_modes import StoredModes
-from millwright.plans.reschedules.history import by_appearance, maintenance_rows
-from millwright.plans.reschedules.reasons import tally_reasons
+from millwright.plans.reschedules.history import by_appearance, maintenance_rows, reschedule_rows
+from millwright.plans.reschedules.reasons import RULE_COLUMNS, count_votes, fill_reasons
 from millwright.plans.reschedules.star import (
     FACT_SOURCE_COLUMNS,
     REASON_ID,
@@ -27,8 +27,8 @@ from millwright.plans.reschedules.star import (
     build_facts,
     describe_facts,
     first_appearances,
-    resolved_reschedules,
-    with_ids,
+    with_order_ids,
+    with_reason_ids,
 )
 from millwright.sources.batch_table import BatchTable
 from millwright.sources.schemas import HISTORY_CHANGES, ORDER_LOOKUP, ORDER_PLANS, REASON_DIMENSION, RESCHEDULE_FACTS
@@ -59,13 +59,9 @@ class IncrementalStar:
 
     def load(self, history: DataFrame) -> None:
         """Build the star from the whole history, unless that has been done."""
-        if self.facts.has(FIRST_LOAD):
-            return
-        self.history.load(history)
-        rows = maintenance_rows(self.history.read(before=FIRST_LOAD + 1))
-        self.modes.add_votes(FIRST_LOAD, tally_reasons(rows))
-        resolved = stage(resolved_reschedules(rows, self.modes.read()))
-        self.facts.write(FIRST_LOAD, build_facts(resolved, self._add_reasons(FIRST_LOAD, resolved), self.orders))
+        if not self.facts.has(FIRST_LOAD):
+            with staging_scope(history.sparkSession):
+                self._load(history)
 
     def apply(self, batch: int, feed: DataFrame) -> None:
         """Apply one batch of the feed, unless that has been done. Only the orders it can affect are recomputed."""
@@ -78,6 +74,15 @@ class IncrementalStar:
         """The current facts with the text of their reasons."""
         return describe_facts(self.facts.read(), self.dimension.read(), keys_like=self.facts.all_versions())
 
+    def _load(self, history: DataFrame) -> None:
+        self.history.load(history)
+        rows = maintenance_rows(self.history.read(before=FIRST_LOAD + 1))
+        reschedules = stage(reschedule_rows(rows).select(*FACT_SOURCE_COLUMNS, *RULE_COLUMNS))
+        self.modes.add_votes(FIRST_LOAD, count_votes(reschedules))
+        filled = fill_reasons(reschedules, self.modes.read()).select(*FACT_SOURCE_COLUMNS, "reason")
+        dimension = self._add_reasons(FIRST_LOAD, filled)
+        self.facts.write(FIRST_LOAD, build_facts(stage(with_reason_ids(filled, dimension)), self.orders))
+
     def _apply(self, batch: int, feed: DataFrame) -> None:
         self.history.merge(batch, feed)
         changes = self.history.versions.written_in(batch)
@@ -87,17 +92,18 @@ class IncrementalStar:
         self.modes.add_votes(batch, vote_changes(reschedules))
         old_modes, new_modes = stage(self.modes.read(before=batch)), stage(self.modes.read(before=batch + 1))
         # Filling invents no reason, so only a row that has just become a reschedule can bring a new one.
-        arrivals = reschedules.where("NOT in_old AND reason IS NOT NULL").select(*FACT_SOURCE_COLUMNS, "reason")
-        dimension = self._add_reasons(batch, arrivals)
+        dimension = self._add_reasons(batch, reschedules.where("NOT in_old"))
 
         refilled = stage(refilled_orders(self.history.read(batch), touched, old_modes, new_modes))
         changed = fact_changes(reschedules, self.history.read(batch, matching=refilled), old_modes, new_modes)
-        facts = with_ids(stage(changed.select("numero_otm", "n_reprogramacion", "new.*")), dimension, self.orders)
+        changed = stage(changed.select("numero_otm", "n_reprogramacion", "new.*"))
+        facts = with_order_ids(with_reason_ids(changed, dimension), self.orders, keys_like=changed)
         self.facts.write(batch, facts, delete_where=F.col(REASON_ID).isNull())
 
-    def _add_reasons(self, batch: int, resolved: DataFrame) -> DataFrame:
-        """Store the reasons of ``resolved`` that are new, and return the whole dimension."""
-        known, seen = self.dimension.read(before=batch), first_appearances(resolved)
+    def _add_reasons(self, batch: int, reschedules: DataFrame) -> DataFrame:
+        """Store the reasons of ``reschedules`` that are new, and return the whole dimension."""
+        known = self.dimension.read(before=batch)
+        seen = first_appearances(reschedules.where("reason IS NOT NULL").select(*FACT_SOURCE_COLUMNS, "reason"))
         self.dimension.write(batch, new_members(known, seen, REASON_TEXT, REASON_ID, by_appearance()))
         return self.dimension.read(before=batch + 1)
 

@@ -85,5 +85,6 @@ def unmatched_text_topics(spark: SparkSession, source: Location, topics_per_kind
 def _cluster(points: DataFrame, clusters: int) -> DataFrame:
     if points.isEmpty():
         return points.select("kind", "stem", F.lit(0).alias("topic"))
-    model = KMeans(k=clusters, weightCol="weight", predictionCol="topic", seed=_SEED).fit(points)
+    # Only the row solver copes with fewer distinct points than clusters.
+    model = KMeans(k=clusters, weightCol="weight", predictionCol="topic", solver="row", seed=_SEED).fit(points)
     return model.transform(points).select("kind", "stem", "topic")

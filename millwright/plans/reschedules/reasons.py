@@ -45,10 +45,15 @@ def tally_reasons(rows: DataFrame) -> DataFrame:
     return tally_votes(count_reschedules(rows, *RULE_COLUMNS), "reason", LEVELS, "n")
 
 
-def learn_modes(reschedules: DataFrame, levels: Levels = LEVELS, weight: str | None = None) -> DataFrame:
-    """The most frequent reason of each group, staged for lookups. A row may stand for ``weight`` reschedules."""
+def count_votes(reschedules: DataFrame, levels: Levels = LEVELS, weight: str | None = None) -> DataFrame:
+    """The votes of rows that all are reschedules. A row may stand for as many as its column ``weight`` says."""
     counts = reschedules.groupBy(*key_columns(levels), "reason").agg(F.sum(weight or F.lit(1)).alias("n"))
-    return stage(group_modes(tally_votes(counts, "reason", levels, "n"), "reason"))
+    return tally_votes(counts, "reason", levels, "n")
+
+
+def learn_modes(reschedules: DataFrame, levels: Levels = LEVELS, weight: str | None = None) -> DataFrame:
+    """The winners of :func:`count_votes`, staged for lookups."""
+    return stage(group_modes(count_votes(reschedules, levels, weight), "reason"))
 
 
 def fill_reasons(reschedules: DataFrame, modes: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
@@ -57,16 +62,10 @@ def fill_reasons(reschedules: DataFrame, modes: DataFrame, keys_like: DataFrame
     return filled.withColumn("origin", origin_of("fill_level")).drop("fill_level", "votes")
 
 
-def imputed_reschedules(rows: DataFrame, *columns: str, modes: DataFrame | None = None) -> DataFrame:
-    """The reschedules among ``rows`` with their ``columns``, their given or filled ``reason`` and its ``origin``.
-
-    The ``modes`` are learned from the same rows unless they are passed in.
-    """
-    reschedules = reschedule_rows(rows).select(*dict.fromkeys(["src_id", *columns, *RULE_COLUMNS]))
-    if modes is None:
-        reschedules = stage(reschedules)
-        modes = learn_modes(reschedules)
-    return fill_reasons(reschedules, modes, keys_like=rows).select(*columns, "reason", "origin")
+def imputed_reschedules(rows: DataFrame, *columns: str) -> DataFrame:
+    """The reschedules among ``rows`` with their ``columns``, their given or filled ``reason`` and its ``origin``."""
+    reschedules = stage(reschedule_rows(rows).select(*dict.fromkeys(["src_id", *columns, *RULE_COLUMNS])))
+    return fill_reasons(reschedules, learn_modes(reschedules)).select(*columns, "reason", "origin")
 
 
 def describe_modes(modes: DataFrame) -> DataFrame:

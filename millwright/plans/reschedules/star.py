@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.operators.grouping import first_per_group
-from millwright.operators.lookup import lookup
+from millwright.operators.lookup import lookup, lookup_category
 from millwright.operators.numbering import number_rows
 from millwright.operators.sequencing import row_number, scan_groups
 from millwright.plans.reschedules.history import by_appearance, by_start, maintenance_rows, read_maintenance_rows
@@ -36,9 +36,9 @@ class StarReport:
     facts_loaded: int
 
 
-def resolved_reschedules(rows: DataFrame, modes: DataFrame | None = None) -> DataFrame:
+def resolved_reschedules(rows: DataFrame) -> DataFrame:
     """The reschedules that have a given or filled reason."""
-    return imputed_reschedules(rows, *FACT_SOURCE_COLUMNS, modes=modes).where("reason IS NOT NULL").drop("origin")
+    return imputed_reschedules(rows, *FACT_SOURCE_COLUMNS).where("reason IS NOT NULL").drop("origin")
 
 
 def first_appearances(resolved: DataFrame) -> DataFrame:
@@ -62,38 +62,37 @@ def ids_per_order(orders: DataFrame) -> DataFrame:
     return order_ids(orders).groupBy("numero_otm").agg(F.count("*").alias("n_ids"))
 
 
-def with_order_ids(rows: DataFrame, orders: DataFrame, keys_like: DataFrame) -> DataFrame:
+def with_order_ids(rows: DataFrame, orders: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
     """Add ``otm_id``. A row of an unknown order is dropped, and one of an order with several ids is repeated."""
     return lookup(rows, order_ids(orders), "numero_otm", "inner", keys_like=keys_like, repeated_keys=True)
 
 
-def with_ids(rows: DataFrame, dimension: DataFrame, orders: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
-    """Turn numbered reschedules into facts, by replacing each reason and order number by its id."""
-    keys_like = rows if keys_like is None else keys_like
-    facts = lookup(rows, dimension.select(F.col(REASON_TEXT).alias("reason"), REASON_ID), "reason", keys_like=keys_like)
-    return with_order_ids(facts.drop("reason"), orders, keys_like).select(*RESCHEDULE_FACTS.columns)
+def with_reason_ids(rows: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Replace each ``reason`` by its id, and a missing one by null."""
+    reason_ids = dimension.select(F.col(REASON_TEXT).alias("reason"), REASON_ID)
+    return lookup_category(rows, reason_ids, ["reason"]).drop("reason")
 
 
-def build_facts(resolved: DataFrame, dimension: DataFrame, orders: DataFrame) -> DataFrame:
-    """The facts of staged, resolved reschedules, which are counted from 1 within each order."""
+def build_facts(reschedules: DataFrame, orders: DataFrame) -> DataFrame:
+    """The facts of the staged reschedules that have a reason id, which are counted from 1 within each order."""
+    resolved = reschedules.where(F.col(REASON_ID).isNotNull())
     numbered = scan_groups(resolved, ["numero_otm"], by_start(), n_reprogramacion=row_number())
-    return with_ids(numbered.drop("src_id"), dimension, orders, keys_like=resolved)
+    return with_order_ids(numbered.drop("src_id"), orders, keys_like=resolved).select(*RESCHEDULE_FACTS.columns)
 
 
 def describe_facts(facts: DataFrame, dimension: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
     """The facts with the text of their reasons."""
-    return lookup(facts, dimension, REASON_ID, keys_like=keys_like).select(*RESCHEDULE_FACTS.columns, REASON_TEXT)
+    return lookup_category(facts, dimension, [REASON_ID], keys_like).select(*RESCHEDULE_FACTS.columns, REASON_TEXT)
 
 
 def reload_star(history: DataFrame, orders: DataFrame, destination: Store) -> StarReport:
     """Rebuild the star from the whole ``history``, and replace first the dimension and then the facts."""
     with staging_scope(history.sparkSession):
-        reschedules = stage(imputed_reschedules(maintenance_rows(history), *FACT_SOURCE_COLUMNS).drop("origin"))
-        extracted, with_reason = reschedules.agg(F.count("*"), F.count("reason")).first()
-        resolved = reschedules.where("reason IS NOT NULL")
-        dimension = build_dimension(resolved)
-        facts = build_facts(resolved, dimension, orders)
-        loaded = destination.replace({REASON_DIMENSION: dimension, RESCHEDULE_FACTS: facts})
+        imputed = imputed_reschedules(maintenance_rows(history), *FACT_SOURCE_COLUMNS).drop("origin")
+        dimension = build_dimension(imputed.where("reason IS NOT NULL"))
+        reschedules = stage(with_reason_ids(imputed, dimension))
+        extracted, with_reason = reschedules.agg(F.count("*"), F.count(REASON_ID)).first()
+        loaded = destination.replace({REASON_DIMENSION: dimension, RESCHEDULE_FACTS: build_facts(reschedules, orders)})
     report = StarReport(extracted, extracted - with_reason, loaded[REASON_DIMENSION], loaded[RESCHEDULE_FACTS])
     logger.info("reschedules reloaded: %s", report)
     return report

@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from millwright.plans.changes.impact import reschedule_fact_diff
 from millwright.plans.changes.incremental_star import IncrementalStar, reschedule_fact_incremental
 from millwright.plans.changes.merging import StoredHistory, history_apply_changes
 from millwright.plans.changes.stable_ids import purchase_catalog_upsert, reason_dimension_upsert
@@ -78,6 +79,19 @@ def test_a_new_mode_refills_untouched_orders_and_nothing_else_is_rewritten(spark
     assert rows_of(rewritten.select("otm_id")) == [(1,), (2,), (4,), (5,)]
 
 
+def test_a_first_row_that_moves_to_the_front_of_another_order_changes_both(spark, tmp_path):
+    source = write_source(
+        tmp_path,
+        order_history=[plan(row_id, f"M{row_id // 10}", row_id, reason="crew") for row_id in (11, 12, 21)],
+        orden_man=[{"otm_id": order, "otm_desc": f"M{order}"} for order in (1, 2)],
+        history_changes=[change(1, "U", 1, plan(11, "M2", 11, reason="crew"))],
+    )
+    assert rows_of(reschedule_fact_diff(spark, source)) == [
+        (1, 1, "removed", day(12), None, "crew", None),
+        (2, 1, "added", None, day(21), None, "crew"),
+    ]
+
+
 def test_the_incremental_star_resumes_after_stops(spark, awkward_source, tmp_path):
     for table, batch in [("reprogramacion_otm", 0), ("reason_modes", 20260101), ("reprogramacion_otm", 20260102)]:
         with stop_before_writing(table, batch), pytest.raises(Stopped):

@@ -118,7 +118,14 @@ def test_suggested_synonyms_agree_with_the_hand_given_labels(spark, medium_sourc
     assert len(verdicts) >= 10 and fmean(verdicts) >= 0.8
 
 
-def test_topics_cover_every_termless_line_and_join_words_that_are_used_alike(spark, tmp_path):
+@pytest.mark.parametrize("source", ["small_source", "awkward_source"])
+def test_topics_cover_every_termless_line_once(request, spark, source):
+    folder = request.getfixturevalue(source)
+    termless = [text["kind"] for text in statement_rows("line_texts", folder) if text["expanded"] and not text["term"]]
+    assert dict(rows_of(unmatched_text_topics(spark, folder).groupBy("kind").sum("n_lines"))) == Counter(termless)
+
+
+def test_topics_join_words_that_are_used_alike(spark, tmp_path):
     families = {("foco", "baliza", "bocina"): ("12v", "led"), ("grasa", "aditivo"): ("tambor", "sintetica", "balde")}
     texts = [f"{noun} {quality}" for nouns, qualities in families.items() for noun in nouns for quality in qualities]
     purchases = [line(index, item=text) for index, text in enumerate([*texts * 3, "1/2 x 3", "eje", "n/a"])]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millwright.operators import sequencing
 from millwright.operators.grouping import first_per_group, most_frequent, top_per_group
-from millwright.operators.lookup import lookup
+from millwright.operators.lookup import lookup, lookup_category
 from millwright.operators.numbering import new_members, number_rows
 from millwright.operators.projection import compute_once
 from millwright.operators.skew import find_hot_groups
@@ -99,6 +99,16 @@ def test_lookup_with_keys_that_are_hot_on_both_sides_equals_a_plain_join(session
     assert_same_rows(joined.collect(), rows.join(table, "key").collect())
 
 
+def test_only_the_tail_of_a_category_is_shuffled(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "50000")
+    rows = session.range(100_000).selectExpr("IF(id % 10 < 8, nullif(id % 10, 0), id) AS key", "id")
+    table = session.range(2, 90_000).selectExpr("id AS key", "-id AS extra")
+    joined = lookup_category(rows, table, ["key"])
+    assert "BroadcastHashJoin" in physical_plan(joined) and "SortMergeJoin" in physical_plan(joined)
+    assert_same_rows(joined.collect(), rows.join(table, "key", "left").collect())
+
+
 def test_lookup_refuses_joins_that_salting_would_falsify(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), "id", "full")
@@ -114,7 +124,8 @@ def test_no_task_gets_a_group_that_holds_most_rows(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = session.range(1_000_000).selectExpr("IF(id % 10 < 8, 0, id DIV 10) AS key", "NULL::DATE AS moment", "id")
+    moment = "IF(id % 2 = 0, TIMESTAMP_NTZ '2024-01-01 08:00:00.000001', NULL) AS moment"
+    rows = session.range(1_000_000).selectExpr("IF(id % 10 < 8, 0, id DIV 10) AS key", moment, "id")
     table = session.range(100_000).selectExpr("id AS key", "id AS extra")
     numbered = sequencing.scan_groups(rows, ["key"], ["moment", "id"], extra=sequencing.lag(F.col("id")))
     assert largest_partition_share(numbered) < 0.3
