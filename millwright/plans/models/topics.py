@@ -19,6 +19,9 @@ from millwright.workspace import stage
 
 WORDS_PER_TOPIC = 8
 
+# A stem helps to place the topics if it heads this share of its kind's termless lines.
+MIN_CENTRE_SHARE = 0.005
+
 # Contexts are hashed, with random signs, into this many dimensions, which keeps angles nearly intact.
 _DIMENSIONS = 256
 _OWN_STRENGTH = 0.7
@@ -83,8 +86,11 @@ def unmatched_text_topics(spark: SparkSession, source: Location, topics_per_kind
 
 
 def _cluster(points: DataFrame, clusters: int) -> DataFrame:
-    if points.isEmpty():
+    """Find centres among the frequent stems, where typos cannot draw them, and give every stem its nearest."""
+    all_lines, heaviest = points.agg(F.sum("weight"), F.max("weight")).first()
+    if not all_lines:
         return points.select("kind", "stem", F.lit(0).alias("topic"))
+    frequent = points.where(F.col("weight") >= min(heaviest, MIN_CENTRE_SHARE * all_lines))
     # Only the row solver copes with fewer distinct points than clusters.
-    model = KMeans(k=clusters, weightCol="weight", predictionCol="topic", solver="row", seed=_SEED).fit(points)
-    return model.transform(points).select("kind", "stem", "topic")
+    k_means = KMeans(k=clusters, distanceMeasure="cosine", weightCol="weight", solver="row", seed=_SEED)
+    return k_means.fit(frequent).transform(points).select("kind", "stem", F.col("prediction").alias("topic"))
