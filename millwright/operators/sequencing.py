@@ -57,14 +57,14 @@ def min_before(value: Column) -> Measure:
     return _aggregate_before(value, F.min, F.least)
 
 
-def lag(value: Column) -> Measure:
-    """The ``value`` of the row just before, or null."""
-    return _neighbour(value, F.lag, F.max_by)
+def lag(value: Column, ignore_nulls: bool = False) -> Measure:
+    """The ``value`` of the row just before, or with ``ignore_nulls`` the nearest earlier one that is not null."""
+    return _neighbour(value, "lag", F.max_by, ignore_nulls)
 
 
-def lead(value: Column) -> Measure:
-    """The ``value`` of the row just after, or null."""
-    return _neighbour(value, F.lead, F.min_by)
+def lead(value: Column, ignore_nulls: bool = False) -> Measure:
+    """The ``value`` of the row just after, or with ``ignore_nulls`` the nearest later one that is not null."""
+    return _neighbour(value, "lead", F.min_by, ignore_nulls)
 
 
 def scan_groups(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], **measures: Measure) -> DataFrame:
@@ -113,12 +113,13 @@ def _aggregate_before(
     )
 
 
-def _neighbour(value: Column, shift: Callable[[Column], Column], edge: Callable[[Column, Column], Column]) -> Measure:
+def _neighbour(value: Column, shift: str, edge: Callable[[Column, Column], Column], ignore_nulls: bool) -> Measure:
     # The struct tells a neighbour whose value is null from no neighbour in this piece.
+    wrapped = F.struct(value.alias("value"))
     return Measure(
-        F.struct(value.alias("value")),
-        lambda values, window: shift(values).over(window),
-        edge,
+        F.when(value.isNotNull(), wrapped) if ignore_nulls else wrapped,
+        lambda values, window: F.call_function(shift, values, F.lit(1), F.lit(None), F.lit(ignore_nulls)).over(window),
+        lambda values, position: edge(values, F.when(values.isNotNull(), position)),
         lambda own, carried: F.coalesce(own, carried)["value"],
     )
 

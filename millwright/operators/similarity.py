@@ -1,4 +1,11 @@
-"""Finding each text's most similar partner by the Jaccard index of their character trigrams."""
+"""Finding each text's most similar target by the Jaccard index of their character trigrams.
+
+Texts meet in a bucket wherever a band of their MinHash values agrees. Bands widen as the texts grow in number,
+which keeps chance meetings rare. Near copies still crowd into the same buckets, and pairing them all would take
+quadratic time. So a crowded bucket is sorted by further MinHash values, which puts the most similar texts side
+by side (Bawa, Condie and Ganesan, "LSH Forest", 2005), and each text meets the targets next to it. Only a text
+that has no match after all this is tried against its crowded buckets in full, so crowding never costs a match.
+"""
 
 from __future__ import annotations
 
@@ -13,48 +20,51 @@ from millwright.functions.text import character_grams
 from millwright.operators.grouping import first_per_group
 from millwright.operators.lookup import lookup
 from millwright.operators.projection import compute_once
+from millwright.operators.sequencing import lag, lead, scan_groups
 from millwright.operators.skew import spread
 from millwright.workspace import stage, stage_with_ids
 
 GRAM_SIZE = 3
+CROWD = 512
 
-_MIN_HASHES = 90
+_MIN_HASHES = [f"min_{index}" for index in range(90)]
+_SORTING_HASHES = 16
 _BITMAPS = ("bits_0", "bits_1")
+_SKETCH = ("id", "size", *_BITMAPS)
+_SAMPLES_PER_CROWD = 16
 _BAND_SEED = 3
 
 
-def nearest_texts(texts: DataFrame, min_similarity: float, recall: float) -> DataFrame:
-    """For each text that is not a target, the most similar target that reaches ``min_similarity``.
-
-    Texts meet where a band of their MinHash values agrees. Bands widen as the texts grow in number, which keeps
-    chance meetings rare, and there are as many bands as it takes for a pair of just ``min_similarity`` to meet
-    with probability ``recall``. No bucket is capped, and every similarity that is reported is exact.
+def nearest_texts(texts: DataFrame, min_similarity: float, recall: float, crowd: int = CROWD) -> DataFrame:
+    """For each text that is not a target, the most similar target found that reaches ``min_similarity``.
 
     Args:
         texts: Rows of a distinct ``text`` and ``is_target``.
         min_similarity: The least Jaccard index of a match, above 0.
-        recall: The least probability of finding any one match, below 1.
+        recall: The least probability that a text which has a match gets one, below 1.
+        crowd: About how many targets make a bucket crowded.
 
     Returns:
-        The columns ``text``, ``target_text`` and ``similarity``.
+        The columns ``text``, ``target_text`` and ``similarity``, which is exact.
     """
     if not (0 < min_similarity <= 1 and 0 < recall < 1):
         raise ValueError("min_similarity must lie in (0, 1] and recall in (0, 1)")
     grams = F.transform(character_grams("text", GRAM_SIZE), lambda gram: F.xxhash64(gram))
     texts = stage_with_ids(spread(texts, "text").withColumns({"grams": grams, "tie_break": F.xxhash64("text")}))
-    seekers = texts.where("NOT is_target")
-    targets = texts.where("is_target").selectExpr(*[f"{name} AS target_{name}" for name in texts.columns])
-
-    candidates = stage(_candidates(texts, min_similarity, recall))
-    pairs = spread(candidates, "id", "target_id")
-    pairs = lookup(pairs, seekers.select("id", "grams"), "id", keys_like=candidates)
-    pairs = lookup(pairs, targets.drop("target_text"), "target_id", keys_like=candidates)
-    scored = compute_once(pairs, shared=F.size(F.array_intersect("grams", "target_grams"))).selectExpr(
-        "id", "target_id", "target_tie_break", "shared / (size(grams) + size(target_grams) - shared) AS similarity"
-    )
-    matches = scored.where(F.col("similarity") >= min_similarity)
-    best = stage(first_per_group(matches, ["id"], [-F.col("similarity"), "target_tie_break"]))
-    named = lookup(best, targets.select("target_id", "target_text"), "target_id").join(seekers, "id")
+    width = max(3, int(math.log10(texts.count() + 1)))
+    members = _buckets(stage(_signatures(texts)), width, bands_needed(min_similarity, width, recall))
+
+    crowded = stage(_crowded_buckets(members, crowd))
+    if crowded.isEmpty():
+        best = _best_matches(_all_meetings(members, min_similarity), texts, min_similarity)
+    else:
+        calm = lookup(members.drop("path"), crowded, "bucket", "left_anti")
+        crowds = stage(lookup(members, crowded, "bucket", "left_semi"))
+        best = _best_matches(_all_meetings(calm, min_similarity).union(_neighbours(crowds)), texts, min_similarity)
+        unmatched = crowds.join(best.select("id"), "id", "left_anti")
+        best = best.union(_best_matches(_all_meetings(unmatched, min_similarity), texts, min_similarity))
+
+    named = lookup(best, _as_targets(texts, "id", "text"), "target_id").join(texts, "id")
     return named.select("text", "target_text", "similarity")
 
 
@@ -63,42 +73,19 @@ def bands_needed(similarity: float, width: int, recall: float) -> int:
 
     The bands draw on one shared signature, so the chance is summed over how many of its values agree.
     """
+    size = len(_MIN_HASHES)
     cases = [
         (
-            math.comb(_MIN_HASHES, agreeing) * similarity**agreeing * (1 - similarity) ** (_MIN_HASHES - agreeing),
-            1 - math.comb(agreeing, width) / math.comb(_MIN_HASHES, width),
+            math.comb(size, agreeing) * similarity**agreeing * (1 - similarity) ** (size - agreeing),
+            1 - math.comb(agreeing, width) / math.comb(size, width),
         )
-        for agreeing in range(_MIN_HASHES + 1)
+        for agreeing in range(size + 1)
     ]
     if sum(chance for chance, miss in cases if miss == 1) >= 1 - recall:
         raise ValueError(f"a similarity of {similarity} is too low to be found with a recall of {recall}")
     return next(bands for bands in count(1) if sum(chance * miss**bands for chance, miss in cases) <= 1 - recall)
 
 
-def _candidates(texts: DataFrame, min_similarity: float, recall: float) -> DataFrame:
-    """The pairs of ``id`` and ``target_id`` that meet in a band and may reach ``min_similarity``."""
-    width = max(3, int(math.log10(texts.count() + 1)))
-    chooser = random.Random(_BAND_SEED)
-    min_hashes = [f"min_{index}" for index in range(_MIN_HASHES)]
-    bands = ", ".join(
-        f"xxhash64({band}, {', '.join(chooser.sample(min_hashes, width))})"
-        for band in range(bands_needed(min_similarity, width, recall))
-    )
-    sketch = ("id", "size", *_BITMAPS)
-    banded = stage(_signatures(texts)).selectExpr("is_target", *sketch, f"explode(array({bands})) AS band")
-    targets = banded.where("is_target").selectExpr("band", *[f"{name} AS target_{name}" for name in sketch])
-
-    # Each differing bit proves a trigram that only one text has, which rules out most meetings inside the join.
-    proven = " + ".join(f"bit_count({name} ^ target_{name})" for name in _BITMAPS)
-    allowed = (1 - min_similarity) / (1 + min_similarity)
-    return (
-        lookup(banded.where("NOT is_target"), targets, "band", "inner", exploded=True, repeated_keys=True)
-        .where(f"greatest({proven}, abs(size - target_size)) <= ceil({allowed}D * (size + target_size))")
-        .select("id", "target_id")
-        .distinct()
-    )
-
-
 def _signatures(texts: DataFrame) -> DataFrame:
     """Per text: its number of trigrams, a bitmap of them, and its MinHash values."""
     aggregates = [
@@ -107,12 +94,68 @@ def _signatures(texts: DataFrame) -> DataFrame:
             f"bit_xor(IF(bit DIV 64 = {index}, shiftleft(1L, bit % 64), 0L)) AS {name}"
             for index, name in enumerate(_BITMAPS)
         ],
-        *[f"min(hash({index}, gram)) AS min_{index}" for index in range(_MIN_HASHES)],
+        *[f"min(hash({index}, gram)) AS {name}" for index, name in enumerate(_MIN_HASHES)],
     ]
     return (
         spread(texts, "id")
-        .select("id", "is_target", F.explode("grams").alias("gram"))
+        .withColumn("gram", F.explode("grams"))
         .withColumn("bit", F.pmod("gram", 64 * len(_BITMAPS)).cast("int"))
-        .groupBy("id", "is_target")
+        .groupBy("id", "is_target", "tie_break")
         .agg(*map(F.expr, aggregates))
     )
+
+
+def _buckets(signatures: DataFrame, width: int, bands: int) -> DataFrame:
+    """Each text once per band, with its ``bucket`` and the ``path`` of further values that sorts it within that."""
+    chooser = random.Random(_BAND_SEED)
+    buckets = ", ".join(f"xxhash64({band}, {', '.join(chooser.sample(_MIN_HASHES, width))})" for band in range(bands))
+    path = f"transform(sequence(1, {_SORTING_HASHES}), step -> hashes[pmod(hash(bucket, step), size(hashes))])"
+    kept = ["is_target", "tie_break", *_SKETCH]
+    members = signatures.selectExpr(*kept, f"array({', '.join(_MIN_HASHES)}) hashes", f"array({buckets}) buckets")
+    return members.withColumn("bucket", F.explode("buckets")).selectExpr(*kept, "bucket", f"{path} AS path")
+
+
+def _crowded_buckets(members: DataFrame, crowd: int) -> DataFrame:
+    # The hash of a text picks the same share of targets in every run, so the same buckets count as crowded.
+    share = min(1.0, _SAMPLES_PER_CROWD / crowd)
+    counted = members.where(F.col("is_target") & (F.abs(F.col("tie_break") / 2.0**63) <= share))
+    return counted.groupBy("bucket").count().where(F.col("count") > share * crowd).select("bucket")
+
+
+def _as_targets(frame: DataFrame, *columns: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    return frame.where("is_target").selectExpr(*keep, *[f"{name} AS target_{name}" for name in columns])
+
+
+def _all_meetings(members: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs of ``id`` and ``target_id`` that share a bucket and may reach ``min_similarity``."""
+    seekers = members.where("NOT is_target").select("bucket", *_SKETCH)
+    targets = _as_targets(members, *_SKETCH, keep=("bucket",))
+    # Each differing bit proves a trigram that only one text has, which rules out most meetings inside the join.
+    proven = " + ".join(f"bit_count({name} ^ target_{name})" for name in _BITMAPS)
+    allowed = (1 - min_similarity) / (1 + min_similarity)
+    return (
+        lookup(seekers, targets, "bucket", "inner", exploded=True, repeated_keys=True)
+        .where(f"greatest({proven}, abs(size - target_size)) <= {allowed}D * (size + target_size) + 1e-6")
+        .select("id", "target_id")
+    )
+
+
+def _neighbours(members: DataFrame) -> DataFrame:
+    """Pair each text with the nearest target on either side of it in each of its buckets."""
+    target_id = F.when(F.col("is_target"), F.col("id"))
+    sides = {"before": lag(target_id, ignore_nulls=True), "after": lead(target_id, ignore_nulls=True)}
+    beside = scan_groups(members, ["bucket"], ["path", "tie_break", "id"], **sides)
+    return beside.where("NOT is_target").selectExpr("id", "explode(array(before, after)) AS target_id").dropna()
+
+
+def _best_matches(candidates: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The staged best of each text's candidates by exact similarity, if that is high enough."""
+    candidates = stage(candidates.distinct())
+    pairs = spread(candidates, "id", "target_id")
+    pairs = lookup(pairs, texts.where("NOT is_target").select("id", "grams"), "id", keys_like=candidates)
+    pairs = lookup(pairs, _as_targets(texts, "id", "grams", "tie_break"), "target_id", keys_like=candidates)
+    scored = compute_once(pairs, shared=F.size(F.array_intersect("grams", "target_grams"))).selectExpr(
+        "id", "target_id", "target_tie_break", "shared / (size(grams) + size(target_grams) - shared) AS similarity"
+    )
+    matches = scored.where(F.col("similarity") >= min_similarity)
+    return stage(first_per_group(matches, ["id"], [-F.col("similarity"), "target_tie_break"]))

@@ -10,7 +10,7 @@ import pytest
 
 from millwright.operators.components import connected_components
 from millwright.operators.edit_distance import CROWD, link_close_texts
-from millwright.operators.similarity import bands_needed
+from millwright.operators.similarity import bands_needed, nearest_texts
 from millwright.plans.matching.similar_items import similar_item_texts
 from tests.support import frame, groups_of, run_statement
 
@@ -70,26 +70,42 @@ def test_a_crowd_of_close_texts_is_linked_without_all_its_pairs(spark, note):
     assert len(links) < len(texts) ** 2 / 20
 
 
-@pytest.mark.parametrize("source", ["medium_source", "awkward_source"])
-def test_similar_items_are_nearly_all_found_and_nearly_all_best(request, spark, source):
-    folder = request.getfixturevalue(source)
-    _, texts = run_statement("interpreted_texts", folder)
-    terms = {expanded: term for kind, _, expanded, term in texts if kind == "item" and expanded}
-    grams = {text: trigrams(text) for text in terms}
+def assert_nearly_all_found_and_best(matches, seekers, targets):
+    grams = {text: trigrams(text) for text in [*seekers, *targets]}
 
     def similarity(one, other):
         shared = len(grams[one] & grams[other])
         return shared / (len(grams[one]) + len(grams[other]) - shared)
 
-    tagged = [text for text, term in terms.items() if term]
-    best = {text: max(similarity(text, other) for other in tagged) for text, term in terms.items() if not term}
+    best = {text: max(similarity(text, target) for target in targets) for text in seekers}
+    found = {text: value for text, _, value in matches}
+    assert len(matches) == len(found) >= int(0.95 * sum(value >= 0.6 for value in best.values()))
+    assert sum(best[text] - value <= 0.05 for text, value in found.items()) >= int(0.9 * len(found)) > 0
+    assert all(target in targets and value == similarity(text, target) >= 0.6 for text, target, value in matches)
+
+
+@pytest.mark.parametrize("source", ["medium_source", "awkward_source"])
+def test_similar_items_are_nearly_all_found_and_nearly_all_best(request, spark, source):
+    folder = request.getfixturevalue(source)
+    _, texts = run_statement("interpreted_texts", folder)
+    terms = {expanded: term for kind, _, expanded, term in texts if kind == "item" and expanded}
+    tagged = {text for text, term in terms.items() if term}
     rows = similar_item_texts(spark, folder).collect()
+    assert all(row.term == terms[row.match_text] for row in rows)
+    matches = [(row.expanded, row.match_text, row.similarity) for row in rows]
+    assert_nearly_all_found_and_best(matches, set(terms) - tagged, tagged)
+
 
-    assert len({row.expanded for row in rows}) == len(rows) >= int(0.95 * sum(value >= 0.6 for value in best.values()))
-    assert sum(best[row.expanded] - row.similarity <= 0.05 for row in rows) >= int(0.9 * len(rows)) > 0
-    for row in rows:
-        assert row.term == terms[row.match_text] is not None
-        assert row.similarity == similarity(row.expanded, row.match_text) >= 0.6
+@pytest.mark.parametrize("session", ["spark", "splitting_spark"])
+def test_crowds_of_near_copies_cost_no_matches(request, session):
+    pick = random.Random(3)
+    seekers, targets = (
+        {f"{noun} de aire {brand}{pick.randrange(10**7)}" for brand in ("", "secundario torvanel ") * 400}
+        for noun in ("filtros", "filtro")
+    )
+    rows = [(text, text in targets) for text in sorted(seekers | targets)]
+    texts = frame(request.getfixturevalue(session), "text STRING, is_target BOOLEAN", rows)
+    assert_nearly_all_found_and_best(nearest_texts(texts, 0.6, 0.97, crowd=16).collect(), seekers, targets)
 
 
 def test_wider_bands_and_higher_recall_take_more_bands():

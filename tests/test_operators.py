@@ -56,6 +56,7 @@ def test_only_the_heavy_keys_are_hot(spark, splitting_spark):
 @pytest.mark.parametrize("by", [["key"], ["key", "moment"]])
 def test_scanning_groups_equals_plain_windows(session, by):
     rows, value = uneven_rows(session), F.col("value")
+    rare = F.when(value > 95, value)
     scanned = sequencing.scan_groups(
         rows,
         by,
@@ -66,6 +67,8 @@ def test_scanning_groups_equals_plain_windows(session, by):
         least=sequencing.min_before(value),
         previous=sequencing.lag(value),
         following=sequencing.lead(value),
+        last_rare=sequencing.lag(rare, ignore_nulls=True),
+        next_rare=sequencing.lead(rare, ignore_nulls=True),
     )
     window = Window.partitionBy(*by).orderBy("moment", F.desc("id"))
     before = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -77,6 +80,8 @@ def test_scanning_groups_equals_plain_windows(session, by):
         F.min(value).over(before),
         F.lag(value).over(window),
         F.lead(value).over(window),
+        F.last(rare, ignorenulls=True).over(before),
+        F.first(rare, ignorenulls=True).over(window.rowsBetween(1, Window.unboundedFollowing)),
     )
     assert_same_rows(scanned.collect(), plain.collect())
 
