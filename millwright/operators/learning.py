@@ -20,7 +20,7 @@ MAX_COEFFICIENTS = 500_000
 MAX_ITERATIONS = 30
 
 # Tasks add up gradients in no fixed order. Rounding keeps that noise out of the results.
-_DECIMALS = 6
+_DECIMALS = 3
 
 
 def traits(**values: Column | str) -> Column:

@@ -47,16 +47,9 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if (small := _if_small(table, trust_estimate=not exploded)) is not None:
         return _join(rows, small, keys, how, null_safe)
-
     hot_in_rows = find_hot_groups(rows if keys_like is None else keys_like, keys)
     hot_in_table = find_hot_groups(table, keys) if repeated_keys else None
-    if hot_in_rows:
-        rows, table = _salted(rows, table, hot_in_rows, _ROW_SALT)
-        keys.append(_ROW_SALT)
-    if hot_in_table:
-        table, rows = _salted(table, rows, hot_in_table, _TABLE_SALT)
-        keys.append(_TABLE_SALT)
-    return _join(rows, table.hint("merge") if exploded else table, keys, how, null_safe).drop(_ROW_SALT, _TABLE_SALT)
+    return _join(rows, table.hint("merge") if exploded else table, keys, how, null_safe, hot_in_rows, hot_in_table)
 
 
 def lookup_category(rows: DataFrame, table: DataFrame, on: list[str], keys_like: DataFrame | None = None) -> DataFrame:
@@ -67,19 +60,34 @@ def lookup_category(rows: DataFrame, table: DataFrame, on: list[str], keys_like:
     """
     if (small := _if_small(table)) is not None:
         return rows.join(small, on, "left")
-    is_common, share = find_common_groups(rows if keys_like is None else keys_like, on)
+    sampled = rows if keys_like is None else keys_like
+    is_common, share = find_common_groups(sampled, on)
     common = _if_small(table.where(is_common)) if share > 0.5 else None
     if common is None:
-        return lookup(rows, table, on, keys_like=keys_like)
+        return _join(rows, table, on, "left", null_safe=False, hot_in_rows=find_hot_groups(sampled, on))
     return rows.where(is_common).join(common, on, "left").union(rows.where(~is_common).join(table, on, "left"))
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
+def _join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str,
+    null_safe: bool,
+    hot_in_rows: HotGroups | None = None,
+    hot_in_table: HotGroups | None = None,
+) -> DataFrame:
+    if hot_in_rows:
+        rows, table = _salted(rows, table, hot_in_rows, _ROW_SALT)
+        keys = [*keys, _ROW_SALT]
+    if hot_in_table:
+        table, rows = _salted(table, rows, hot_in_table, _TABLE_SALT)
+        keys = [*keys, _TABLE_SALT]
     if not null_safe:
-        return rows.join(table, keys, how)
+        return rows.join(table, keys, how).drop(_ROW_SALT, _TABLE_SALT)
     renamed = {key: f"_other_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+    return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(_ROW_SALT, _TABLE_SALT, *renamed.values())
 
 
 def _salted(split: DataFrame, repeated: DataFrame, hot: HotGroups, salt: str) -> tuple[DataFrame, DataFrame]:

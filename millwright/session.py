@@ -9,7 +9,11 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    # Text cleaning takes long per byte, so even small shuffles are worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One batch of an incremental load compiles more classes than the default cache keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

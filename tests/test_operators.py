@@ -122,7 +122,8 @@ def test_lookup_refuses_joins_that_salting_would_falsify(spark):
 def test_lookup_does_not_broadcast_a_side_that_only_looks_small(spark):
     many = spark.range(1000).selectExpr("explode(sequence(id * 1000, id * 1000 + 999)) AS key")
     assert "Broadcast" in physical_plan(many.join(many, "key"))
-    assert "Broadcast" not in physical_plan(lookup(many, many, "key", "inner", exploded=True))
+    for side in (many, many.selectExpr("key % 3 AS key")):
+        assert "Broadcast" not in physical_plan(lookup(side, many, "key", "inner", exploded=True))
 
 
 def test_no_task_gets_a_group_that_holds_most_rows(spark):
