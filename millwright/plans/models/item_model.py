@@ -28,7 +28,9 @@ def describe_items(lines: DataFrame) -> DataFrame:
     words = compute_once(lines, words=F.regexp_extract_all(F.coalesce("expanded", F.lit("")), F.lit(r"\p{L}{3,}"), 0))
     first, second = F.get("words", 0), F.get("words", 1)
     described = F.concat(
-        traits(rule="rule_term", first=stem(first), second=stem(second)),
+        traits(rule="rule_term", first=stem(first)),
+        # That a text has only one word says nothing about its item.
+        F.when(second.isNotNull(), traits(second=stem(second))).otherwise(F.array()),
         F.transform("words", stem),
         F.transform(character_grams(F.concat_ws("", F.lit("^"), first), 3), lambda gram: F.concat(F.lit("~"), gram)),
     )
@@ -53,7 +55,9 @@ def learned_item_classifier(spark: SparkSession, source: Location, cutoff: date
             F.col("item_label").alias("label"),
         )
     )
-    examples = describe_items(lines.where("line_role = 'train'"))
+    # A line with a term is also shown without it. Otherwise the model would lean on the term and not learn the words.
+    with_and_without = F.explode(F.array_distinct(F.array("rule_term", F.lit(None))))
+    examples = describe_items(lines.where("line_role = 'train'").withColumn("rule_term", with_and_without))
     training = stage(examples.groupBy("traits", "label").agg(F.count("*").alias("weight")))
     scored = classify(training, describe_items(lines.drop("label")), MAX_LABELS, penalty=1.0)
     return scored.selectExpr("line_id", "line_role", "rule_term", "predicted AS predicted_label")

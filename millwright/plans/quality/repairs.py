@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.terms import standardize
+from millwright.functions.normalization import normalize
+from millwright.functions.terms import first_term, standardize
 from millwright.functions.text import SPACE, strip, whole_word
 from millwright.operators.grouping import first_per_group, most_frequent
 from millwright.operators.lookup import lookup
 from millwright.operators.projection import compute_once
-from millwright.plans.purchases.texts import ITEM, KINDS, REASON, TEXT_COLUMNS, read_lines, tag
+from millwright.plans.purchases.texts import ITEM, KINDS, TEXT_COLUMNS, read_lines
 from millwright.plans.reschedules.history import is_maintenance
 from millwright.plans.reschedules.star import order_ids
 from millwright.sources.schemas import ORDER_LOOKUP, ORDER_PLANS
@@ -44,10 +45,11 @@ def stock_number_items(spark: SparkSession, source: Location, min_votes: int = 2
 
 def swapped_purchase_texts(spark: SparkSession, source: Location) -> DataFrame:
     """Lines whose two texts were typed into each other's field: neither yields a term, but crosswise both do."""
-    lines = tag(read_lines(spark, source, *TEXT_COLUMNS).dropna(), *KINDS)
-    termless = lines.where(F.coalesce(REASON.term_column, ITEM.term_column).isNull())
-    crosswise = termless.select("line_id", *reversed(TEXT_COLUMNS)).toDF("line_id", *TEXT_COLUMNS)
-    return tag(crosswise, *KINDS).dropna().select("line_id", REASON.term_column, ITEM.term_column)
+    lines = read_lines(spark, source, *TEXT_COLUMNS).dropna()
+    normalized = compute_once(lines, **{kind.name: normalize(kind.column) for kind in KINDS})
+    termless = normalized.where(F.coalesce(*[first_term(kind.name, kind.terms) for kind in KINDS]).isNull())
+    crosswise = {kind.term_column: first_term(other.name, kind.terms) for kind, other in zip(KINDS, reversed(KINDS))}
+    return compute_once(termless, **crosswise).select("line_id", *crosswise).dropna()
 
 
 def misfiled_orders(spark: SparkSession, source: Location) -> DataFrame:

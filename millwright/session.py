@@ -6,9 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The streams remember every order and line, which is more than fits on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Text cleaning takes long per byte, so even small shuffles are worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One batch of an incremental load compiles more classes than the default cache keeps for the next.

@@ -64,8 +64,8 @@ class BatchTable:
 
         Args:
             before: Leave out this batch and all later ones.
-            matching: Keep only rows that agree with a row of this staged frame in all of its columns.
-                This happens before versions are compared, so the rest of the table is merely scanned.
+            matching: Keep only rows that agree with a row of this frame in all of its columns.
+                This happens first, so only the versions of those rows are compared.
         """
         folders = self._folders(before)
         versions = self._scan(folders)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.plans.purchases.texts import KINDS, TEXT_COLUMNS, interpret, stack_texts, tag, with_any_text
+from millwright.plans.purchases.texts import KINDS, interpret, stack_texts, tag, with_any_text
 from millwright.sources.batch_table import BatchTable
 from millwright.sources.schemas import LONG, MOMENT, PURCHASES, TEXT, Table
 from millwright.streaming.live_table import LiveTable
@@ -16,16 +16,17 @@ REVIEW_QUEUE = Table(
 )
 
 
-def first_deliveries(purchases: DataFrame) -> DataFrame:
-    """Each line that has a text, in the batch in which it first arrives and never again.
+def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
+    """The row of each ``key`` in the batch in which it first arrives, and never again.
 
-    ``dropDuplicates`` would shuffle every copy of a line to one task. An aggregation merges the copies before
-    the shuffle, and a line is new if it has only ever been seen at one batch's time.
+    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation merges the copies before
+    the shuffle, and a row is new if it has only ever been seen at one batch's time. The row stays in Spark's
+    state, so reduce it to what is needed first.
     """
-    line = F.first(F.struct("requested_at", *TEXT_COLUMNS)).alias("line")
-    deliveries = with_any_text(purchases).withColumn("batch_time", F.current_timestamp())
-    lines = deliveries.groupBy("line_id").agg(line, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return lines.where("is_new").select("line_id", "line.*")
+    row = F.first(F.struct(*[column for column in stream.columns if column not in key])).alias("row")
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*key).agg(row, is_new)
+    return seen.where("is_new").select(*key, "row.*")
 
 
 class LiveTaggedLines(LiveTable):
@@ -36,7 +37,7 @@ class LiveTaggedLines(LiveTable):
         self.table = BatchTable(spark, self.folder, TAGGED_LINES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return tag(first_deliveries(stream), *KINDS).select(*TAGGED_LINES.columns)
+        return first_deliveries(tag(with_any_text(stream), *KINDS).select(*TAGGED_LINES.columns), "line_id")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.table.write(batch, rows)
@@ -53,7 +54,8 @@ class LiveReviewQueue(LiveTable):
         self.table = BatchTable(spark, self.folder, REVIEW_QUEUE, key=["kind", "expanded"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        queued = interpret(stack_texts(first_deliveries(stream))).where("term IS NULL")
+        termless = interpret(stack_texts(stream)).where("term IS NULL")
+        queued = first_deliveries(termless.select("line_id", "kind", "expanded", "requested_at"), "line_id", "kind")
         return queued.selectExpr(
             "kind", "expanded", "1L AS n_lines", "requested_at AS first_requested", "requested_at AS last_requested"
         )

@@ -1,4 +1,7 @@
-"""Learned and estimated results: their accuracy on held-out rows, and that held-out rows never leak into them."""
+"""Learned and estimated results: their accuracy on held-out rows, and that held-out rows never leak into them.
+
+The misspelled texts are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -107,6 +110,45 @@ def test_a_single_training_reason_is_predicted_for_all(spark, tmp_path):
     assert rows_of(learned_reason_imputation(spark, source)) == [(3, None, None, "crew", 1.0)]
 
 
+def test_the_model_learns_a_reason_that_the_rule_cannot_see(spark, tmp_path):
+    reasons = {"Norte": "rain", "Sur": "parts", None: "crew"}
+    sites = [*reasons, "Sur"] * 20
+    history = [plan(row, "M1", row, "A", reason=reasons[site], nombre_faena=site) for row, site in enumerate(sites)]
+    history += [plan(100 + row, "M1", None, "A", nombre_faena=site) for row, site in enumerate([" NORTE", "Sur", None])]
+    predicted = learned_reason_imputation(spark, write_source(tmp_path, order_history=history))
+    assert [row[2:4] for row in rows_of(predicted)] == [("parts", "rain"), ("parts", "parts"), ("parts", "crew")]
+
+
+def test_the_classifier_carries_labels_to_plurals_and_typos(spark, tmp_path):
+    examples = [("goma aro 25", "neumatico"), ("manguera de aire", "manguera"), ("varios", None), (None, None)] * 10
+    unseen = {"2 GOMAS": "neumatico", "mangeura": "manguera", "Varios.": None, "": None}
+    texts = [text for text, _ in examples] + list(unseen)
+    source = write_source(
+        tmp_path,
+        purchases=[line(index, item=text, requested_at=day(1)) for index, text in enumerate(texts)] * 2,
+        purchase_reviews=[
+            {"review_id": index, "line_id": index, "item_label": label} for index, (_, label) in enumerate(examples)
+        ],
+    )
+    predicted = learned_item_classifier(spark, source).where("line_role = 'unlabelled'")
+    assert [row[-1] for row in rows_of(predicted)] == list(unseen.values())
+
+
+def test_jargon_is_suggested_for_the_term_whose_contexts_it_shares(spark, tmp_path):
+    uses = {
+        ("neumatico", "GOMA"): ("aro 25", "radial 7000001"),
+        ("batería", "pila"): ("12v", "sellada 7000002"),
+        ("grasa",): ("en balde", "de litio"),
+    }
+    texts = [f"{noun} {context}" for nouns, contexts in uses.items() for noun in nouns for context in contexts] * 3
+    purchases = [line(index, item=text) for index, text in enumerate([*texts, None, "", "1234567", "goma"])]
+    suggestions = term_synonym_suggestions(spark, write_source(tmp_path, purchases=purchases * 2))
+    assert [row[:4] for row in rows_of(suggestions)] == [
+        ("item", "goma", "neumatico", 7),
+        ("item", "pila", "bateria", 6),
+    ]
+
+
 def test_suggested_synonyms_agree_with_the_hand_given_labels(spark, medium_source):
     labels, labels_by_word = latest_labels(medium_source), defaultdict(Counter)
     for text in statement_rows("line_texts", medium_source):
