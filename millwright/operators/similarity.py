@@ -52,15 +52,17 @@ def nearest_texts(texts: DataFrame, min_similarity: float, recall: float, crowd:
     grams = F.transform(character_grams("text", GRAM_SIZE), lambda gram: F.xxhash64(gram))
     texts = stage_with_ids(spread(texts, "text").withColumns({"grams": grams, "tie_break": F.xxhash64("text")}))
     width = max(3, int(math.log10(texts.count() + 1)))
-    members = _buckets(stage(_signatures(texts)), width, bands_needed(min_similarity, width, recall))
+    signatures = stage(_signatures(texts))
+    members = _buckets(signatures, width, bands_needed(min_similarity, width, recall))
 
     crowded = stage(_crowded_buckets(members, crowd))
     if crowded.isEmpty():
         best = _best_matches(_all_meetings(members, min_similarity), texts, min_similarity)
     else:
-        calm = lookup(members.drop("path"), crowded, "bucket", "left_anti")
+        calm = lookup(members, crowded, "bucket", "left_anti")
         crowds = stage(lookup(members, crowded, "bucket", "left_semi"))
-        best = _best_matches(_all_meetings(calm, min_similarity).union(_neighbours(crowds)), texts, min_similarity)
+        candidates = _all_meetings(calm, min_similarity).union(_neighbours(crowds, signatures))
+        best = _best_matches(candidates, texts, min_similarity)
         unmatched = crowds.join(best.select("id"), "id", "left_anti")
         best = best.union(_best_matches(_all_meetings(unmatched, min_similarity), texts, min_similarity))
 
@@ -106,13 +108,10 @@ def _signatures(texts: DataFrame) -> DataFrame:
 
 
 def _buckets(signatures: DataFrame, width: int, bands: int) -> DataFrame:
-    """Each text once per band, with its ``bucket`` and the ``path`` of further values that sorts it within that."""
+    """Each text once per band, with the ``bucket`` that it falls into."""
     chooser = random.Random(_BAND_SEED)
     buckets = ", ".join(f"xxhash64({band}, {', '.join(chooser.sample(_MIN_HASHES, width))})" for band in range(bands))
-    path = f"transform(sequence(1, {_SORTING_HASHES}), step -> hashes[pmod(hash(bucket, step), size(hashes))])"
-    kept = ["is_target", "tie_break", *_SKETCH]
-    members = signatures.selectExpr(*kept, f"array({', '.join(_MIN_HASHES)}) hashes", f"array({buckets}) buckets")
-    return members.withColumn("bucket", F.explode("buckets")).selectExpr(*kept, "bucket", f"{path} AS path")
+    return signatures.selectExpr("is_target", "tie_break", *_SKETCH, f"explode(array({buckets})) AS bucket")
 
 
 def _crowded_buckets(members: DataFrame, crowd: int) -> DataFrame:
@@ -140,8 +139,11 @@ def _all_meetings(members: DataFrame, min_similarity: float) -> DataFrame:
     )
 
 
-def _neighbours(members: DataFrame) -> DataFrame:
-    """Pair each text with the nearest target on either side of it in each of its buckets."""
+def _neighbours(members: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Sort each bucket by its own choice of MinHash values, and pair each text with the target on either side."""
+    hashes = signatures.selectExpr("id", f"array({', '.join(_MIN_HASHES)}) AS hashes")
+    path = f"transform(sequence(1, {_SORTING_HASHES}), step -> hashes[pmod(hash(bucket, step), size(hashes))]) AS path"
+    members = stage(members.join(hashes, "id").selectExpr("bucket", "id", "is_target", "tie_break", path))
     target_id = F.when(F.col("is_target"), F.col("id"))
     sides = {"before": lag(target_id, ignore_nulls=True), "after": lead(target_id, ignore_nulls=True)}
     beside = scan_groups(members, ["bucket"], ["path", "tie_break", "id"], **sides)

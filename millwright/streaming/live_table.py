@@ -70,15 +70,15 @@ def stream_table(
     """A Parquet table of the folder ``source`` as a stream with its declared schema.
 
     A table that is a folder is followed in place. One that is a single file cannot grow or be read in batches,
-    so its rows are first dealt out over files in ``work_folder``.
+    so it is first cut into several files in ``work_folder``.
     """
     tables = Folder(spark, source)
     stored, location = tables.read(table), tables.location(table)
     if not is_folder(spark, location):
         location = f"{work_folder}/feed"
         if "feed" not in finished_outputs(spark, work_folder):
-            files = batches * spark.sparkContext.defaultParallelism
-            stored.repartition(files).write.mode("overwrite").parquet(location)
+            rows_per_file = math.ceil(stored.count() / (batches * spark.sparkContext.defaultParallelism))
+            stored.write.option("maxRecordsPerFile", rows_per_file).mode("overwrite").parquet(location)
         stored = spark.read.schema(table.schema).parquet(location)
     files_per_batch = max(1, math.ceil(len(stored.inputFiles()) / batches))
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(location)
