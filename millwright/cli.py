@@ -79,9 +79,10 @@ def _refresh(options: argparse.Namespace) -> int:
 
 
 def _run(options: argparse.Namespace) -> int:
-    configuration = _configuration(options, "source")
     job = JOBS[options.job]
     accepted = inspect.signature(job, eval_str=True).parameters
+    required = [name for name, one in accepted.items() if one.default is one.empty and name != "spark"]
+    configuration = _configuration(options, *required)
     try:
         parameters = tomllib.loads("\n".join(options.set))
     except tomllib.TOMLDecodeError as error:

@@ -1,4 +1,4 @@
-"""Every job that can be run by name. Each takes ``(spark, source)`` and returns a DataFrame."""
+"""Every job that can be run by name. Each takes a session and a source first, and returns a DataFrame."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ WITH decoded AS (
         ), ''))) AS fields
     FROM history_dump
 ),
-judged AS (
+classified AS (
     SELECT
         dump_line_id,
         CASE
@@ -31,4 +31,4 @@ SELECT
     dump_line_id, outcome, kept[1] AS nombre_faena, kept[2] AS codigo_interno, kept[3] AS actividad,
     kept[4] AS estado_actividad, kept[5]::TIMESTAMP AS fecha_original, kept[6] AS numero_otm,
     kept[7]::TIMESTAMP AS fecha_inicio, kept[8] AS motivo_no_cumplimiento
-FROM judged
+FROM classified

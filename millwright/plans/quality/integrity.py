@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.plans.loading.refresh import RELOADS, order_lookup
+from millwright.plans.loading.refresh import order_lookup
 from millwright.plans.purchases.texts import KINDS
 from millwright.plans.reschedules.star import REASON_ID
 from millwright.sources.schemas import REASON_DIMENSION, RESCHEDULE_FACTS, Table
@@ -27,13 +27,10 @@ def check_warehouse(warehouse: Store, orders: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, results)
 
 
-def warehouse_integrity_check(spark: SparkSession, source: Location, destination: Location | None = None) -> DataFrame:
-    """Check the warehouse in ``destination`` without changing it. Without one, check a trial load of ``source``."""
-    sources, warehouse = open_store(spark, source), open_store(spark, destination)
-    if destination is None:
-        for job in RELOADS:
-            job.run(sources, warehouse)
-    return check_warehouse(warehouse, order_lookup(sources, warehouse))
+def warehouse_integrity_check(spark: SparkSession, source: Location, destination: Location) -> DataFrame:
+    """Check the ids, numbering and references of the warehouse in ``destination``, without changing it."""
+    warehouse = open_store(spark, destination)
+    return check_warehouse(warehouse, order_lookup(open_store(spark, source), warehouse))
 
 
 def _result(table: Table, rule: str, checked: DataFrame, holds: str) -> DataFrame:

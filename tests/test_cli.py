@@ -53,6 +53,7 @@ def test_every_job_is_listed_with_a_description(capsys):
         ["run", "no_such_job", "--source", "somewhere"],
         ["run", "reason_modes", "--source", "somewhere", "--set", "top=1"],
         ["run", "reason_modes", "--source", "somewhere", "--set", "top"],
+        ["run", "warehouse_integrity_check", "--source", "somewhere"],
         ["run", "database_destination_reload", "--source", "somewhere", "--destination", "a-folder"],
     ],
 )

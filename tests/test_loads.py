@@ -146,6 +146,11 @@ def test_a_refresh_repairs_one_that_stopped_between_two_tables(spark, source, wa
     assert rows_of(read_catalogs(warehouse)) == CATALOGS
 
 
+def test_an_empty_warehouse_breaks_no_rule(spark, empty_source, warehouse):
+    refresh_warehouse(Folder(spark, empty_source), warehouse)
+    assert [check.n_broken for check in warehouse_integrity_check(spark, empty_source, warehouse).collect()] == [0] * 9
+
+
 def test_the_integrity_check_passes_a_load_and_finds_damage(spark, source, warehouse):
     def broken_rules():
         checks = warehouse_integrity_check(spark, source, warehouse).collect()
