@@ -20,7 +20,7 @@ from millwright.plans.models.topics import unmatched_text_topics
 from millwright.plans.models.word_usage import term_synonym_suggestions
 from millwright.plans.reports.dashboard import approx_rescheduled_orders
 from tests.awkward_tables import awkward_tables
-from tests.support import day, line, plan, rows_of, run_statement, write_source
+from tests.support import assert_same_rows, day, line, plan, rows_of, run_statement, write_source
 
 CUTOFF = datetime(2025, 1, 1)
 
@@ -35,6 +35,23 @@ def latest_labels(source):
     return {review["line_id"]: review["item_label"] for review in reviews}
 
 
+@pytest.mark.parametrize(("session", "source"), [("spark", "small_source"), ("splitting_spark", "awkward_source")])
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (learned_reason_imputation, "baseline_reasons"),
+        (learned_item_classifier, "line_roles"),
+        (reschedule_risk_model, "later_order_outcomes"),
+        (order_slip_model, "later_order_outcomes"),
+    ],
+)
+def test_the_rows_and_facts_beside_a_prediction_are_exact(request, session, source, job, statement):
+    folder = request.getfixturevalue(source)
+    result, expected = job(request.getfixturevalue(session), folder), statement_rows(statement, folder)
+    stated = [column for column in result.columns if column in expected[0]]
+    assert_same_rows(result.select(*stated).collect(), [[row[column] for column in stated] for row in expected])
+
+
 def test_learned_reasons_beat_the_standard_rule(spark, medium_source):
     rows = learned_reason_imputation(spark, medium_source).where("given_reason IS NOT NULL").collect()
     accuracy = fmean(row.predicted_reason == row.given_reason for row in rows)
