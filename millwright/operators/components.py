@@ -9,19 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.operators.lookup import lookup
-from millwright.operators.skew import min_piece_rows
 from millwright.workspace import stage
 
+LAST_LINKS_SETTING = "spark.millwright.lastLinks"
+DEFAULT_LAST_LINKS = 20_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to another, with a ``component`` that is one node of its component.
 
     ``links`` has the columns ``one`` and ``other`` and no direction. In each pass every node merges into the
     neighbour with the smallest hash, which shrinks the graph by a constant factor whatever its shape (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020). Once a count shows that the rest is no
-    more than one small task's worth, a union-find finishes it.
+    Brand and Todor, "In-database connected component analysis", 2020). Once a count shows that no more links
+    are left than ``spark.millwright.lastLinks``, one small task finishes them with a union-find.
     """
-    small_enough = min_piece_rows(links.sparkSession)
+    small_enough = int(links.sparkSession.conf.get(LAST_LINKS_SETTING, str(DEFAULT_LAST_LINKS)))
     merges = []
     links = stage(_simplified(links))
     while links.count() > small_enough:

@@ -45,9 +45,14 @@ def min_piece_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many partitions the session deals a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(frame: DataFrame, *unique_columns: str) -> DataFrame:
     """Deal rows out over all shuffle partitions, ahead of work that is far greater than their size suggests."""
-    return frame.repartition(_shuffle_partitions(frame.sparkSession), *unique_columns)
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *unique_columns)
 
 
 def find_hot_groups(frame: DataFrame, by: Sequence[str]) -> HotGroups:
@@ -55,7 +60,7 @@ def find_hot_groups(frame: DataFrame, by: Sequence[str]) -> HotGroups:
 
     The number of groups and pieces is bounded by the number of shuffle partitions, whatever the data's size.
     """
-    most_pieces = PIECES_PER_PARTITION * _shuffle_partitions(frame.sparkSession)
+    most_pieces = PIECES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
     fingerprint = F.xxhash64(*by)
     sizes, _ = _largest_groups(frame, fingerprint, most_pieces)
     piece_rows = max(min_piece_rows(frame.sparkSession), sum(sizes.values()) / most_pieces)
@@ -65,7 +70,7 @@ def find_hot_groups(frame: DataFrame, by: Sequence[str]) -> HotGroups:
 
 def find_common_groups(frame: DataFrame, by: Sequence[str]) -> tuple[Column, float]:
     """A test for a bounded number of the largest groups, and roughly what share of the rows passes it."""
-    most_groups = max(COMMON_GROUPS, PIECES_PER_PARTITION * _shuffle_partitions(frame.sparkSession))
+    most_groups = max(COMMON_GROUPS, PIECES_PER_PARTITION * shuffle_partitions(frame.sparkSession))
     fingerprint = f"xxhash64({', '.join(f'`{column}`' for column in by)})"
     sizes, all_rows = _largest_groups(frame, F.expr(fingerprint), most_groups)
     if not sizes:
@@ -81,7 +86,3 @@ def _largest_groups(frame: DataFrame, fingerprint: Column, limit: int) -> tuple[
     sizes = {group: sampled / fraction for group, sampled in largest}
     all_rows = sizes.pop(None, 0.0)
     return sizes, all_rows
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
+_supplied_applications: set[str] = set()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -69,6 +73,23 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, unless it came as an archive that they have too."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    if context.applicationId in _supplied_applications or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    file_system, path = _resolve(spark, f"{scratch_folder(spark)}.zip")
+    stream = file_system.create(path)
+    stream.write(content.getvalue())
+    stream.close()
+    context.addPyFile(file_system.makeQualified(path).toString())
+    _supplied_applications.add(context.applicationId)
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a folder, on any file system that Spark can read."""
     file_system, path = _resolve(spark, location)

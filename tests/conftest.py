@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from millwright.operators.components import LAST_LINKS_SETTING
 from millwright.operators.skew import MIN_PIECE_ROWS_SETTING
 from millwright.session import build_session
 from tests.awkward_tables import awkward_tables
@@ -34,6 +35,7 @@ def splitting_spark(spark: SparkSession) -> SparkSession:
     """A session that treats small tables like huge ones: groups of a few dozen rows are split, nothing is small."""
     session = spark.newSession()
     session.conf.set(MIN_PIECE_ROWS_SETTING, "25")
+    session.conf.set(LAST_LINKS_SETTING, "25")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "2k")
     session.conf.set("spark.sql.session.timeZone", "America/Santiago")
@@ -41,13 +43,20 @@ def splitting_spark(spark: SparkSession) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_source() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_source() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_source(data_folder: Path) -> str:
+    return str(data_folder / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_source(data_folder: Path) -> str:
+    return str(data_folder / "sf0.01")
 
 
 @pytest.fixture(scope="session")
