@@ -8,8 +8,11 @@ the range of ``doc_id`` and a Bloom filter on it. ``parts`` tells how many ids c
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -29,6 +32,11 @@ _PARTS = "part int, part_start long"
 # The tokenizer's own records take about a hundred bytes per token.
 _BYTES_PER_CALL = 2**17
 
+# Most words are Latin-1 letters and perhaps some closing marks.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '!"#$%&)*,-.:;?'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]+)?")
+
 
 def write_token_store(
     docs: DataFrame,
@@ -124,21 +132,52 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_file(str(tokenizer_file))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo() if word_level else None
+        self._memo = WordMemo(64 * 2**20) if word_level else None
+        self._spellings = _plain_spellings(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._memo is None:
-            return elements_of(self._encode_each(texts.fill_null("").cast(pa.large_binary())))
+            return elements_of(_in_small_calls(self._encode_texts, texts.fill_null("").cast(pa.large_binary())))
         words = Words(texts)
-        offsets, ids = elements_of(self._memo.results(words.distinct, self._encode_each).take(words.ids))
+        per_word = self._memo.results(words.distinct, partial(_in_small_calls, self._encode_words))
+        offsets, ids = elements_of(per_word.take(words.ids))
         return offsets[words.offsets], ids
 
-    def _encode_each(self, values: pa.Array) -> pa.Array:
+    def _encode_texts(self, texts: list[str]) -> list[list[int]]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        parts = []
-        for part in text_slices(values, _BYTES_PER_CALL):
-            texts = [value.decode(errors="replace") for value in values[part].to_numpy(zero_copy_only=False)]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Like :meth:`_encode_texts`, but plain words go straight to the tokenizer's model, in half the time."""
+        tokenize, spellings = self._tokenizer.model.tokenize, self._spellings
+        matches = [spellings and _PLAIN_WORD.fullmatch(word) for word in words]
+        others = iter(self._encode_texts([word for word, plain in zip(words, matches) if not plain]))
+        return [
+            [token.id for part in plain.groups() if part for token in tokenize(part.translate(spellings))]
+            if plain
+            else next(others)
+            for plain in matches
+        ]
+
+
+def _plain_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model sees each character of a plain word. Empty unless it sees just the letters and just the marks."""
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if tokenizer.pre_tokenizer is None or any(set(token) <= set(_LETTERS + _MARKS) for token in added):
+        return {}
+    spellings = {ord(character): "".join(pieces(character)) for character in _LETTERS + _MARKS}
+    return spellings if pieces(_LETTERS + _MARKS) == [part.translate(spellings) for part in (_LETTERS, _MARKS)] else {}
+
+
+def _in_small_calls(encode: Callable[[list[str]], list[list[int]]], values: pa.Array) -> pa.Array:
+    parts = []
+    for part in text_slices(values, _BYTES_PER_CALL):
+        texts = [value.decode(errors="replace") for value in values[part].to_numpy(zero_copy_only=False)]
+        parts.append(pa.array(encode(texts), pa.list_(pa.int32())))
+    return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()

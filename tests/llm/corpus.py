@@ -30,7 +30,7 @@ ODD_ROWS = [
     (-3, None),
     (-2, ""),
     (-1, " \t\r\n\x0b\x0c "),
-    (0, "One"),
+    (0, "One ^"),
     (1, "ÉCOLE école İ ΣΑΣ é ́ no break   wide　 \x1c\x85 zero\x00byte 漢字 🙂 ½²"),
     (2, "It's  2024 --  they'll   pay $3.50!\n\n  <|endoftext|> a<|endoftext|><|endoftext|>  ՘\U00011de0x "),
     (3, prose(3, 60)),
