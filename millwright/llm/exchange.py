@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.arrays import elements_of, list_array, run_starts
-from millwright.llm.batches import Columns, map_groups, map_partitions, text_batches
+from millwright.llm.batches import Columns, map_groups, map_partitions, size_slices, text_batches
 from millwright.workspace import stage
 
 # A row holds the counts of one unit's neighbours: those after it, and from the number of units on, those before.
@@ -36,7 +36,9 @@ def count_neighbours(docs: DataFrame, bigrams: Callable[[pa.Array], Pairs], n_un
         return map(_as_rows, _running_sums(np.unique(one << 32 | other, return_counts=True) for one, other in pairs))
 
     def add_up_and_mirror(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for keys, counts in _running_sums(map(_as_pairs, batches)):
+        limit = _PAIRS_IN_MEMORY // 2
+        parts = (batch[part] for batch in batches for part in size_slices(batch["counts"].value_lengths(), limit))
+        for keys, counts in _running_sums(map(_as_pairs, parts)):
             yield _as_rows((keys, counts))
             yield _as_rows(_summed((keys & _LOW_HALF) << 32 | (keys >> 32) + n_units, counts))
 
