@@ -19,11 +19,6 @@ def tokens(text: Column | str) -> Column:
     return F.split(text, " ")
 
 
-def stem(word: Column | str) -> Column:
-    """The first four letters of a word, which its plural and the workshop's cut-off form of it share."""
-    return F.left(word, F.lit(4))
-
-
 def expand(normalized: Column | str, abbreviations: Mapping[str, str] = ABBREVIATIONS) -> Column:
     """Replace each token that is an abbreviation. An expansion is not expanded again."""
     expansions = string_map(abbreviations)

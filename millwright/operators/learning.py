@@ -1,25 +1,32 @@
-"""Linear models over categorical traits, fitted and applied by MLlib.
+"""Models over categorical traits, whose weights are a table that grows with the traits and labels there are.
 
-A row is described by an array ``traits`` of texts such as ``site=norte``. Training rows also have a ``label``,
-and a ``weight`` that says how many rows they stand for. A trait that training has not seen is ignored, so every
-row gets a prediction.
+A row is described by an array ``traits`` of distinct texts such as ``site=norte``. Training rows also have a
+``label``, and a ``weight`` that says how many rows they stand for. A trait that training has not seen is ignored,
+so every row gets a prediction.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A model is sent to every executor in every iteration, so it keeps only as many traits as fit into this.
-MAX_COEFFICIENTS = 500_000
-MAX_ITERATIONS = 30
+from millwright.operators.grouping import first_per_group, most_frequent
+from millwright.operators.lookup import lookup
+from millwright.operators.skew import spread
+from millwright.workspace import stage, stage_with_ids
 
-# Tasks add up gradients in no fixed order. Rounding keeps that noise out of the results.
+# A trait speaks for its most frequent label and for each that has this share of its rows, so for at most 20.
+TELLING_SHARE = 0.05
+
+# Rows of no label that are added to every trait, so that a rare one counts for less: in votes, and in confidence.
+_VOTE_DOUBT, _CONFIDENCE_DOUBT = 0.3, 3.0
+_RIDGE = 1.0
+
+# Tasks add up in no fixed order. Rounding keeps that noise out of the results.
 _DECIMALS = 3
 
 
@@ -28,52 +35,58 @@ def traits(**values: Column | str) -> Column:
     return F.array(*[F.concat_ws("=", F.lit(name), value) for name, value in values.items()])
 
 
-def classify(training: DataFrame, rows: DataFrame, max_classes: int, penalty: float) -> DataFrame:
-    """Add the most probable training label as ``predicted``, with its probability as ``confidence``.
+def classify(training: DataFrame, cases: DataFrame) -> DataFrame:
+    """Replace the ``traits`` of each case by the label they speak for most, ``predicted``, and a ``confidence``.
 
-    The choice is among the ``max_classes`` most frequent labels, of which null can be one. Without training
-    rows, both columns are null.
+    A trait's vote for a label is the cube of that label's share of its rows, so one decisive trait outweighs many
+    vague ones. Any training label can be predicted, null included. A case without a known trait gets the most
+    frequent label, and without training rows both columns are null.
     """
-    weights = training.groupBy("label").agg(F.sum("weight").alias("weight"))
-    classes = weights.orderBy(F.desc("weight"), "label").take(max_classes)
-    if not classes:
-        return rows.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
-    labels = F.lit([row.label for row in classes]).cast("array<string>")
-    covered = sum(row.weight for row in classes)
-
-    if len(classes) == 1:
-        scored = rows.withColumn("chances", F.lit([1.0]))
-    else:
-        position = F.array_position(F.arrays_zip(labels.alias("label")), F.struct("label"))
-        indexed = training.withColumn("label", position - 1).where("label >= 0")
-        model = LogisticRegression(family="multinomial")
-        scored = _fit_and_apply(model, indexed, rows, penalty / covered, MAX_COEFFICIENTS // len(classes))
-        scored = scored.withColumn("chances", vector_to_array("probability"))
-    best = F.array_max("chances")
-    # The labels that are too rare to be predicted still take their share of the probability.
-    confidence = best * (covered / training.agg(F.sum("weight")).first()[0])
-    return scored.select(
-        *rows.columns,
-        F.element_at(labels, F.array_position("chances", best).cast("int")).alias("predicted"),
+    counts = training.withColumn("trait", F.explode("traits")).groupBy("trait", "label").agg(F.sum("weight").alias("n"))
+    counts = stage(counts)
+    shares = lookup(counts, stage(most_frequent(counts, ["trait"], "label", "n")), "trait", "inner")
+    votes = shares.where(f"n >= {TELLING_SHARE} * total_votes OR label <=> mode").selectExpr(
+        "trait",
+        "label",
+        f"pow(n / (total_votes + {_VOTE_DOUBT}D), 3) AS vote",
+        f"n / (total_votes + {_CONFIDENCE_DOUBT}D) AS chance",
+    )
+
+    cases = stage_with_ids(cases)
+    each = spread(cases, "id").select("id", F.explode("traits").alias("trait"))
+    cast = lookup(each, stage(votes), "trait", "inner", exploded=True).groupBy("id", "label")
+    tallied = cast.agg(F.expr("sum(vote) AS vote"), F.expr("sum(vote * chance) / sum(vote) AS chance"))
+    winners = first_per_group(tallied, ["id"], [-F.round("vote", 12), "label"])
+
+    overall = most_frequent(training.groupBy("label").agg(F.sum("weight").alias("n")), [], "label", "n")
+    usual, usual_share = overall.selectExpr("mode", "mode_votes / total_votes").first()
+    confidence = F.lit(1.0) if usual_share == 1 else F.coalesce("chance", F.lit(usual_share))
+    return cases.drop("traits").join(winners, "id", "left").select(
+        *cases.drop("id", "traits").columns,
+        F.nvl2("vote", "label", F.lit(usual)).alias("predicted"),
         F.round(confidence, _DECIMALS).alias("confidence"),
     )
 
 
-def estimate_probability(training: DataFrame, rows: DataFrame, penalty: float) -> DataFrame:
-    """Add as ``predicted`` the probability that a row's label is 1 rather than 0."""
+def estimate_probability(training: DataFrame, rows: DataFrame, doubt: float) -> DataFrame:
+    """Add as ``predicted`` the probability that a row's label is 1 rather than 0. See :func:`estimate_value`."""
     weight, share, varies = _weighted_mean(training)
     if not varies:
         return rows.withColumn("predicted", F.lit((share * weight + 1) / (weight + 2)))
-    scored = _fit_and_apply(LogisticRegression(), training, rows, penalty / weight, MAX_COEFFICIENTS)
+    scored = _fit_and_apply(LogisticRegression(regParam=_RIDGE / 10 / weight), training, rows, share, doubt)
     return scored.select(*rows.columns, F.round(vector_to_array("probability")[1], _DECIMALS).alias("predicted"))
 
 
-def estimate_value(training: DataFrame, rows: DataFrame, penalty: float) -> DataFrame:
-    """Add as ``predicted`` the least-squares estimate of a row's numeric label, 0 without training rows."""
+def estimate_value(training: DataFrame, rows: DataFrame, doubt: float) -> DataFrame:
+    """Add as ``predicted`` the least-squares estimate of a row's numeric label, 0 without training rows.
+
+    All rows have the same kinds of traits in the same order. A trait's effect is how far the mean label of its
+    rows lies from that of all, with ``doubt`` average rows added to its own. A regression weighs the kinds.
+    """
     weight, mean, varies = _weighted_mean(training)
     if not varies:
         return rows.withColumn("predicted", F.lit(mean))
-    scored = _fit_and_apply(LinearRegression(solver="l-bfgs"), training, rows, penalty / weight, MAX_COEFFICIENTS)
+    scored = _fit_and_apply(LinearRegression(regParam=_RIDGE / weight), training, rows, mean, doubt)
     return scored.select(*rows.columns, F.round("prediction", _DECIMALS).alias("predicted"))
 
 
@@ -84,8 +97,17 @@ def _weighted_mean(training: DataFrame) -> tuple[int, float, bool]:
     return weight or 0, mean or 0.0, bool(varies)
 
 
-def _fit_and_apply(model: Estimator, training: DataFrame, rows: DataFrame, ridge: float, max_traits: int) -> DataFrame:
-    # Without standardization the ridge holds back rare traits most, which is where the noise is.
-    model.setParams(weightCol="weight", regParam=ridge, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
-    indicators = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=max_traits, binary=True)
-    return Pipeline(stages=[indicators, model]).fit(training).transform(rows)
+def _fit_and_apply(model: Estimator, training: DataFrame, rows: DataFrame, mean: float, doubt: float) -> DataFrame:
+    both = training.unionByName(rows, allowMissingColumns=True)
+    both = stage_with_ids(both.withColumn("excess", F.col("weight") * (F.col("label") - mean)))
+    each = both.select("id", "weight", "excess", F.posexplode("traits").alias("kind", "trait"))
+    sums = each.where("weight IS NOT NULL").groupBy("trait")
+    sums = stage(sums.agg(F.sum("weight").alias("all_weight"), F.sum("excess").alias("all_excess")))
+
+    # A training row is left out of its own effects, or the regression would learn to trust the rarest traits most.
+    excess, weight = (F.zeroifnull(f"all_{name}") - F.zeroifnull(name) for name in ("excess", "weight"))
+    effect = F.struct("kind", F.round(excess / (weight + doubt), 6).alias("effect"))
+    features = array_to_vector(F.sort_array(F.collect_list(effect))["effect"]).alias("features")
+    described = stage(both.join(lookup(each, sums, "trait", exploded=True).groupBy("id").agg(features), "id"))
+    fitted = model.setParams(weightCol="weight", standardization=False).fit(described.where("weight IS NOT NULL"))
+    return fitted.transform(described.where("weight IS NULL"))

@@ -4,37 +4,38 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.terms import expanded_form, first_phrase, stem
+from millwright.functions.terms import expanded_form, first_phrase
 from millwright.functions.text import character_grams
 from millwright.operators.learning import classify, traits
+from millwright.operators.lookup import lookup
 from millwright.operators.projection import compute_once
+from millwright.operators.skew import spread
 from millwright.plans.models import DEFAULT_CUTOFF
 from millwright.plans.purchases.texts import ITEM, read_labels, read_lines
 from millwright.sources.store import Location
 from millwright.workspace import stage
 
-MAX_LABELS = 256
-
 
 def describe_items(lines: DataFrame) -> DataFrame:
     """Add the ``traits`` of each line's ``expanded`` text and ``rule_term``.
 
-    Spanish names the thing first, so the opening words count by position and by their trigrams, which carry a
-    plural, a cut-off word or a typo to the right label. Every other word counts by its stem.
+    Every word counts whole and by its runs of four letters, which carry a plural, a cut-off word or a typo to the
+    right label. Spanish names the thing first, so the opening words also count by position, and the first by trigrams.
     """
     words = compute_once(lines, words=F.regexp_extract_all(F.coalesce("expanded", F.lit("")), F.lit(r"\p{L}{3,}"), 0))
     first, second = F.get("words", 0), F.get("words", 1)
     described = F.concat(
-        traits(rule="rule_term", first=stem(first)),
+        traits(rule="rule_term", first=first),
         # That a text has only one word says nothing about its item.
-        F.when(second.isNotNull(), traits(second=stem(second))).otherwise(F.array()),
-        F.transform("words", stem),
-        F.transform(character_grams(F.concat_ws("", F.lit("^"), first), 3), lambda gram: F.concat(F.lit("~"), gram)),
+        F.when(second.isNotNull(), traits(second=second)).otherwise(F.array()),
+        F.transform("words", _marked),
+        F.flatten(F.transform(F.array_distinct("words"), lambda word: character_grams(_marked(word), 4))),
+        character_grams(_marked(first), 3),
     )
-    return words.withColumn("traits", described).drop("words")
+    return words.withColumn("traits", F.array_distinct(described)).drop("words")
 
 
 def learned_item_classifier(spark: SparkSession, source: Location, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -55,9 +56,12 @@ def learned_item_classifier(spark: SparkSession, source: Location, cutoff: date
             F.col("item_label").alias("label"),
         )
     )
-    # A line with a term is also shown without it. Otherwise the model would lean on the term and not learn the words.
-    with_and_without = F.explode(F.array_distinct(F.array("rule_term", F.lit(None))))
-    examples = describe_items(lines.where("line_role = 'train'").withColumn("rule_term", with_and_without))
-    training = stage(examples.groupBy("traits", "label").agg(F.count("*").alias("weight")))
-    scored = classify(training, describe_items(lines.drop("label")), MAX_LABELS, penalty=1.0)
+    text = ["expanded", "rule_term"]
+    examples = lines.where("line_role = 'train'").groupBy(*text, "label").agg(F.count("*").alias("weight"))
+    predictions = classify(describe_items(examples), describe_items(spread(lines.select(*text).distinct(), *text)))
+    scored = lookup(lines, stage(predictions), text, null_safe=True)
     return scored.selectExpr("line_id", "line_role", "rule_term", "predicted AS predicted_label")
+
+
+def _marked(word: Column) -> Column:
+    return F.concat_ws("", F.lit("^"), word, F.lit("$"))

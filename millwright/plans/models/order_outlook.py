@@ -49,7 +49,7 @@ def opened_orders(rows: DataFrame, cutoff: date) -> DataFrame:
 def reschedule_risk_model(spark: SparkSession, source: Location, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """For each order opened from ``cutoff`` on, the predicted risk of a reschedule, and whether there was one."""
     training, later = _split(spark, source, cutoff, F.col("known.was_rescheduled").cast("int"))
-    scored = estimate_probability(training, later, penalty=10.0)
+    scored = estimate_probability(training, later, doubt=30.0)
     return scored.selectExpr("numero_otm", "outcome.was_rescheduled", "predicted AS risk")
 
 
@@ -59,7 +59,7 @@ def order_slip_model(spark: SparkSession, source: Location, cutoff: date = DEFAU
     The model works on logarithms, so that a placeholder date decades away does not outweigh all other orders.
     """
     training, later = _split(spark, source, cutoff, F.log1p("known.moved_days"))
-    scored = estimate_value(training, later, penalty=30.0)
+    scored = estimate_value(training, later, doubt=30.0)
     return scored.selectExpr("numero_otm", "outcome.moved_days", "expm1(greatest(predicted, 0D)) AS predicted_days")
 
 

@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from millwright.functions.dates import day_of, days_between, magnitude
 from millwright.functions.normalization import lowered
 from millwright.operators.learning import classify, traits
+from millwright.operators.lookup import lookup
 from millwright.plans.models import DEFAULT_CUTOFF
 from millwright.plans.reschedules.history import read_maintenance_rows, reschedule_rows
 from millwright.plans.reschedules.reasons import RULE_COLUMNS, fill_reasons, learn_modes
 from millwright.sources.store import Location
 from millwright.workspace import stage
 
-# The usual reasons are a few dozen. The rest is free text that would never be the likeliest answer.
-MAX_REASONS = 32
-
 
 def learned_reason_imputation(spark: SparkSession, source: Location, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Train on the reasons given before ``cutoff``, and predict the reason of every other reschedule.
@@ -41,7 +39,9 @@ def learned_reason_imputation(spark: SparkSession, source: Location, cutoff: dat
     others = reschedules.where("NOT trains").withColumns(
         {"given_reason": F.col("reason"), "reason": F.lit(None).cast("string")}
     )
-    scored = classify(examples, fill_reasons(others, learn_modes(training)), MAX_REASONS, penalty=3.0)
+    predictions = stage(classify(examples, others.select("traits").distinct().withColumn("profile", F.col("traits"))))
+    others = others.withColumnRenamed("traits", "profile")
+    scored = lookup(fill_reasons(others, learn_modes(training)), predictions, "profile", keys_like=others)
     return scored.selectExpr(
         "src_id", "given_reason", "reason AS baseline_reason", "predicted AS predicted_reason", "confidence"
     )

@@ -9,7 +9,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.terms import stem
 from millwright.operators.grouping import standing, top_per_group
 from millwright.operators.lookup import lookup
 from millwright.plans.models.word_usage import read_headed_texts, usage_vectors
@@ -19,39 +18,33 @@ from millwright.workspace import stage
 
 WORDS_PER_TOPIC = 8
 
-# A stem helps to place the topics if it heads this share of its kind's termless lines.
-MIN_CENTRE_SHARE = 0.005
-
 # Contexts are hashed, with random signs, into this many dimensions, which keeps angles nearly intact.
 _DIMENSIONS = 256
-_OWN_STRENGTH = 0.7
+_OWN_STRENGTH = 0.3
 _SEED = 11
 
 
 def assign_topics(texts: DataFrame, topics_per_kind: int) -> DataFrame:
-    """Add a ``topic`` to headed texts by clustering the stems of their heads on how they are used.
+    """Add a ``topic`` to headed texts by clustering their heads on how they are used.
 
     A text without a head has a null topic.
     """
-    stemmed = texts.withColumn("stem", stem("head"))
-    stems = stemmed.where("stem IS NOT NULL").groupBy("kind", "stem").agg(F.sum("n_lines").alias("weight"))
-    # Each stem is also a context of its own, which keeps frequent stems apart where all are used alike.
-    own_context = stems.selectExpr("kind", "stem", "stem AS context", f"{_OWN_STRENGTH}D AS strength")
+    heads = texts.where("head IS NOT NULL").select("kind", "head").distinct()
+    # Each head is also a context of its own, which keeps frequent heads apart where all are used alike.
+    own_context = heads.selectExpr("kind", "head", "head AS context", f"{_OWN_STRENGTH}D AS strength")
     sign = F.when(F.xxhash64("context") < 0, -1).otherwise(1)
     coordinates = F.expr(f"transform(sequence(0, {_DIMENSIONS - 1}), axis -> coalesce(value_at[axis], 0D))")
     points = stage(
-        usage_vectors(stemmed, "stem")
+        usage_vectors(texts, "head")
         .unionByName(own_context)
-        .groupBy("kind", "stem", F.pmod(F.hash("context"), _DIMENSIONS).alias("axis"))
+        .groupBy("kind", "head", F.pmod(F.hash("context"), _DIMENSIONS).alias("axis"))
         .agg(F.sum(sign * F.col("strength")).alias("value"))
-        .groupBy("kind", "stem")
+        .groupBy("kind", "head")
         .agg(F.map_from_entries(F.collect_list(F.struct("axis", "value"))).alias("value_at"))
-        .join(stems, ["kind", "stem"])
-        .select("kind", "stem", "weight", array_to_vector(coordinates).alias("features"))
-        .sortWithinPartitions("kind", "stem")
+        .select("kind", "head", array_to_vector(coordinates).alias("features"))
     )
-    clusters = [_cluster(points.where(F.col("kind") == kind.name), topics_per_kind) for kind in KINDS]
-    return lookup(stemmed, stage(reduce(DataFrame.union, clusters)), ["kind", "stem"]).drop("stem")
+    clusters = [_cluster(points.where(F.col("kind") == kind.name), texts, topics_per_kind) for kind in KINDS]
+    return lookup(texts, stage(reduce(DataFrame.union, clusters)), ["kind", "head"])
 
 
 def unmatched_text_topics(spark: SparkSession, source: Location, topics_per_kind: int = 16) -> DataFrame:
@@ -85,12 +78,13 @@ def unmatched_text_topics(spark: SparkSession, source: Location, topics_per_kind
     )
 
 
-def _cluster(points: DataFrame, clusters: int) -> DataFrame:
-    """Find centres among the frequent stems, where typos cannot draw them, and give every stem its nearest."""
-    all_lines, heaviest = points.agg(F.sum("weight"), F.max("weight")).first()
-    if not all_lines:
-        return points.select("kind", "stem", F.lit(0).alias("topic"))
-    frequent = points.where(F.col("weight") >= min(heaviest, MIN_CENTRE_SHARE * all_lines))
+def _cluster(points: DataFrame, texts: DataFrame, clusters: int) -> DataFrame:
+    """Find centres among all heads, weighted by their lines, and give every head its nearest."""
+    if points.isEmpty():
+        return points.select("kind", "head", F.lit(0).alias("topic"))
+    # K-means draws its first centres without regard to weights. With a row per text, typos are seldom drawn.
+    uses = lookup(texts.select("kind", "head", "n_lines"), points, ["kind", "head"], "inner")
     # Only the row solver copes with fewer distinct points than clusters.
-    k_means = KMeans(k=clusters, distanceMeasure="cosine", weightCol="weight", solver="row", seed=_SEED)
-    return k_means.fit(frequent).transform(points).select("kind", "stem", F.col("prediction").alias("topic"))
+    k_means = KMeans(k=clusters, distanceMeasure="cosine", weightCol="n_lines", solver="row", seed=_SEED)
+    model = k_means.fit(uses.sortWithinPartitions("head", "n_lines"))
+    return model.transform(points).select("kind", "head", F.col("prediction").alias("topic"))

@@ -6,9 +6,11 @@ The misspelled texts are made up for the tests.
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import datetime
 from statistics import fmean, pvariance
+from string import ascii_lowercase
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,8 +18,8 @@ import pytest
 from millwright.plans.models.item_model import learned_item_classifier
 from millwright.plans.models.order_outlook import order_slip_model, reschedule_risk_model
 from millwright.plans.models.reason_model import learned_reason_imputation
-from millwright.plans.models.topics import unmatched_text_topics
-from millwright.plans.models.word_usage import term_synonym_suggestions
+from millwright.plans.models.topics import assign_topics, unmatched_text_topics
+from millwright.plans.models.word_usage import read_headed_texts, term_synonym_suggestions
 from millwright.plans.reports.dashboard import approx_rescheduled_orders
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, day, line, plan, rows_of, run_statement, write_source
@@ -151,6 +153,42 @@ def test_the_classifier_carries_labels_to_plurals_and_typos(spark, tmp_path):
     assert [row[-1] for row in rows_of(predicted)] == list(unseen.values())
 
 
+def invented_words(n_words, seed):
+    chance = random.Random(seed)
+    return ["".join(chance.choices(ascii_lowercase, k=9)) for _ in range(n_words)]
+
+
+def test_every_one_of_many_reasons_can_be_predicted(spark, tmp_path):
+    history = [
+        plan(row, "M1", row, f"task {row % 120}", reason=f"reason {row % 120}", recorded_at=day(1 + row // 2))
+        for row in range(1000)
+    ]
+    rows = learned_reason_imputation(spark, write_source(tmp_path, order_history=history)).collect()
+    assert all(row.predicted_reason == row.given_reason for row in rows)
+    assert len({row.predicted_reason for row in rows}) == 120
+
+
+def test_every_one_of_many_labels_can_be_predicted_from_words_that_begin_alike(spark, tmp_path):
+    labels = [f"comp{word}" for word in invented_words(400, seed=1)]
+    reviewed = [line(index, item=f"pieza de {label}", requested_at=day(1)) for index, label in enumerate(labels)]
+    source = write_source(
+        tmp_path,
+        purchases=reviewed + [line(1000 + index, item=f"otra pieza {label}s") for index, label in enumerate(labels)],
+        purchase_reviews=[{"review_id": n, "line_id": n, "item_label": label} for n, label in enumerate(labels)],
+    )
+    assert [row[-1] for row in rows_of(learned_item_classifier(spark, source))] == labels * 2
+
+
+def test_ten_families_of_rare_words_come_out_apart(spark, tmp_path):
+    nouns, qualities = invented_words(300, seed=2), invented_words(30, seed=3)
+    texts = [f"{noun} {quality}" for index, noun in enumerate(nouns) for quality in qualities[index % 10 :: 10]]
+    source = write_source(tmp_path, purchases=[line(index, item=text) for index, text in enumerate(texts)])
+    families = defaultdict(set)
+    for text in assign_topics(read_headed_texts(spark, source), topics_per_kind=16).collect():
+        families[text.topic].add(nouns.index(text.head) % 10)
+    assert len(families) >= 10 and all(len(found) == 1 for found in families.values())
+
+
 def test_jargon_is_suggested_for_the_term_whose_contexts_it_shares(spark, tmp_path):
     uses = {
         ("neumatico", "GOMA"): ("aro 25", "radial 7000001"),
