@@ -48,7 +48,8 @@ def link_close_texts(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     links = []
     unsettled = texts.select("id", "text", F.lit(0).alias("bucket"), F.col("text").alias("rest"))
     for level in count(1):
-        members = stage(_shared_buckets(_blank_two_parts(spread(unsettled, "id"), level)))
+        searched = stage(spread(unsettled, "id").withColumn("entry", F.monotonically_increasing_id()))
+        members = stage(_blanked(searched, _shared_buckets(_cuts(searched)), level))
         links.append(_compare(members.where(F.col("n_anchors") <= crowd)))
         crowded = members.where(F.col("n_anchors") > crowd).select(*unsettled.columns)
         if crowded.isEmpty():
@@ -59,8 +60,8 @@ def link_close_texts(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     return reduce(DataFrame.unionByName, links)
 
 
-def _blank_two_parts(texts: DataFrame, level: int) -> DataFrame:
-    """Every bucket of each text, with the ``rest`` that was blanked. An anchor is cut by its own length."""
+def _cuts(texts: DataFrame) -> DataFrame:
+    """Every bucket of each text, with where the two blanked parts lie. An anchor is cut by its own length."""
     # Two neighbouring parts are one stretch, in which it does not matter which of them has grown.
     cuts = ", ".join(
         f"struct({i} AS i, {j} AS j, {grow_i} AS grow_i, {grow_j} AS grow_j)"
@@ -69,7 +70,6 @@ def _blank_two_parts(texts: DataFrame, level: int) -> DataFrame:
         if j > i + 1 or grow_j == 0
     )
     kept = [_span("0", "start_i"), _span("end_i", "start_j"), _span("end_j", "size")]
-    between = F.when(F.expr("j > i + 1"), chr(_EDIT + level)).otherwise("")
     return (
         texts.selectExpr("*", "length(rest) AS size")
         .selectExpr("*", f"inline(array({cuts}))")
@@ -83,15 +83,22 @@ def _blank_two_parts(texts: DataFrame, level: int) -> DataFrame:
         )
         .where("anchor_size >= 0 AND start_i <= end_i AND start_j <= end_j")
         .select(
-            "id",
-            "text",
+            *["entry", "id", "start_i", "end_i", "start_j", "end_j"],
             F.xxhash64("bucket", "anchor_size", "i", "j", *kept).alias("bucket"),
-            F.concat(_span("start_i", "end_i"), between, _span("start_j", "end_j")).alias("rest"),
+            F.expr("j > i + 1").alias("are_apart"),
             F.expr("grow_i = 0 AND grow_j = 0").alias("is_anchor"),
         )
     )
 
 
+def _blanked(texts: DataFrame, cuts: DataFrame, level: int) -> DataFrame:
+    """Fetch the text of each cut, and the ``rest`` that it blanks. Few cuts get here, and the others carry no text."""
+    between = F.when(F.col("are_apart"), chr(_EDIT + level)).otherwise("")
+    rest = F.concat(_span("start_i", "end_i"), between, _span("start_j", "end_j")).alias("rest")
+    fetched = texts.drop("id", "bucket").join(cuts, "entry")
+    return fetched.select("id", "text", "bucket", rest, "is_anchor", "n_anchors")
+
+
 def _span(start: str, end: str) -> Column:
     return F.expr(f"substring(rest, {start} + 1, {end} - {start})")
 

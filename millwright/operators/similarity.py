@@ -1,17 +1,14 @@
 """Finding each text's most similar target by the Jaccard index of their character trigrams.
 
-Texts meet in a bucket wherever a band of their MinHash values agrees. Bands widen as the texts grow in number,
-which keeps chance meetings rare. Near copies still crowd into the same buckets, and pairing them all would take
-quadratic time. So a crowded bucket is sorted by further MinHash values, which puts the most similar texts side
-by side (Bawa, Condie and Ganesan, "LSH Forest", 2005), and each text meets the targets next to it. Only a text
-that has no match after all this is tried against its crowded buckets in full, so crowding never costs a match.
+The texts are sorted many times, each time by another choice of their MinHash values, which tends to put the most
+similar ones side by side (Bawa, Condie and Ganesan, "LSH Forest", 2005). In each of these trees a text meets the
+nearest target on either side. The work per text is therefore the same at any size, among near copies too.
 """
 
 from __future__ import annotations
 
-import math
+import json
 import random
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,67 +22,60 @@ from millwright.operators.skew import spread
 from millwright.workspace import stage, stage_with_ids
 
 GRAM_SIZE = 3
-CROWD = 512
+TREES = 48
 
 _MIN_HASHES = [f"min_{index}" for index in range(90)]
-_SORTING_HASHES = 16
+# In a tree, texts meet only if their first values agree, and are sorted by one byte of each further value.
+_BUCKET_HASHES, _PATH_LONGS = 2, 2
 _BITMAPS = ("bits_0", "bits_1")
 _SKETCH = ("id", "size", *_BITMAPS)
-_SAMPLES_PER_CROWD = 16
-_BAND_SEED = 3
+_TREE_SEED = 3
 
 
-def nearest_texts(texts: DataFrame, min_similarity: float, recall: float, crowd: int = CROWD) -> DataFrame:
+def nearest_texts(texts: DataFrame, min_similarity: float, trees: int = TREES) -> DataFrame:
     """For each text that is not a target, the most similar target found that reaches ``min_similarity``.
 
     Args:
         texts: Rows of a distinct ``text`` and ``is_target``.
         min_similarity: The least Jaccard index of a match, above 0.
-        recall: The least probability that a text which has a match gets one, below 1.
-        crowd: About how many targets make a bucket crowded.
+        trees: How often the texts are sorted. More find more of the matches that hardly stand out from other targets.
 
     Returns:
         The columns ``text``, ``target_text`` and ``similarity``, which is exact.
     """
-    if not (0 < min_similarity <= 1 and 0 < recall < 1):
-        raise ValueError("min_similarity must lie in (0, 1] and recall in (0, 1)")
-    grams = F.transform(character_grams("text", GRAM_SIZE), lambda gram: F.xxhash64(gram))
-    texts = stage_with_ids(spread(texts, "text").withColumns({"grams": grams, "tie_break": F.xxhash64("text")}))
-    width = max(3, int(math.log10(texts.count() + 1)))
-    signatures = stage(_signatures(texts))
-    members = _buckets(signatures, width, bands_needed(min_similarity, width, recall))
-
-    crowded = stage(_crowded_buckets(members, crowd))
-    if crowded.isEmpty():
-        best = _best_matches(_all_meetings(members, min_similarity), texts, min_similarity)
-    else:
-        calm = lookup(members, crowded, "bucket", "left_anti")
-        crowds = stage(lookup(members, crowded, "bucket", "left_semi"))
-        candidates = _all_meetings(calm, min_similarity).union(_neighbours(crowds, signatures))
-        best = _best_matches(candidates, texts, min_similarity)
-        unmatched = crowds.join(best.select("id"), "id", "left_anti")
-        best = best.union(_best_matches(_all_meetings(unmatched, min_similarity), texts, min_similarity))
-
+    if not (0 < min_similarity <= 1 and trees > 0):
+        raise ValueError("min_similarity must lie in (0, 1], and at least one tree is needed")
+    texts = with_grams(texts)
+    best = _best_matches(_may_reach(meetings(texts, trees), min_similarity), texts, min_similarity)
     named = lookup(best, _as_targets(texts, "id", "text"), "target_id").join(texts, "id")
     return named.select("text", "target_text", "similarity")
 
 
-def bands_needed(similarity: float, width: int, recall: float) -> int:
-    """How many bands of ``width`` values make two texts of this ``similarity`` meet with probability ``recall``.
-
-    The bands draw on one shared signature, so the chance is summed over how many of its values agree.
-    """
-    size = len(_MIN_HASHES)
-    cases = [
-        (
-            math.comb(size, agreeing) * similarity**agreeing * (1 - similarity) ** (size - agreeing),
-            1 - math.comb(agreeing, width) / math.comb(size, width),
-        )
-        for agreeing in range(size + 1)
-    ]
-    if sum(chance for chance, miss in cases if miss == 1) >= 1 - recall:
-        raise ValueError(f"a similarity of {similarity} is too low to be found with a recall of {recall}")
-    return next(bands for bands in count(1) if sum(chance * miss**bands for chance, miss in cases) <= 1 - recall)
+def with_grams(texts: DataFrame) -> DataFrame:
+    """The texts staged with an ``id``, their hashed trigrams as ``grams``, and a ``tie_break``."""
+    grams = F.transform(character_grams("text", GRAM_SIZE), lambda gram: F.xxhash64(gram))
+    return stage_with_ids(spread(texts, "text").withColumns({"grams": grams, "tie_break": F.xxhash64("text")}))
+
+
+def meetings(texts: DataFrame, trees: int) -> DataFrame:
+    """Sketches ``own`` and ``target`` of each text of :func:`with_grams` and the targets beside it in each tree."""
+    chooser = random.Random(_TREE_SEED)
+    picks = [chooser.sample(range(len(_MIN_HASHES)), _BUCKET_HASHES + 8 * _PATH_LONGS) for _ in range(trees)]
+    picked = (f"hashes[picks[{place}]]" for place in range(len(picks[0])))
+    bucket = f"xxhash64(tree, {', '.join(next(picked) for _ in range(_BUCKET_HASHES))}) AS bucket"
+    paths = {
+        f"path_{part}": " | ".join(f"shiftleft({next(picked)} & 255L, {shift})" for shift in range(56, -8, -8))
+        for part in range(_PATH_LONGS)
+    }
+    members = (
+        stage(_signatures(texts))
+        .select("*", F.posexplode(F.from_json(F.lit(json.dumps(picks)), "array<array<int>>")).alias("tree", "picks"))
+        .selectExpr("is_target", "tie_break", "own", bucket, *[f"{path} AS {name}" for name, path in paths.items()])
+    )
+    target = F.when(F.col("is_target"), F.col("own"))
+    sides = {"before": lag(target, ignore_nulls=True), "after": lead(target, ignore_nulls=True)}
+    beside = scan_groups(members, ["bucket"], [*paths, "tie_break"], **sides)
+    return beside.where("NOT is_target").selectExpr("own", "explode(array(before, after)) AS target").dropna()
 
 
 def _signatures(texts: DataFrame) -> DataFrame:
@@ -104,50 +94,20 @@ def _signatures(texts: DataFrame) -> DataFrame:
         .withColumn("bit", F.pmod("gram", 64 * len(_BITMAPS)).cast("int"))
         .groupBy("id", "is_target", "tie_break")
         .agg(*map(F.expr, aggregates))
+        .select("is_target", "tie_break", F.struct(*_SKETCH).alias("own"), F.array(*_MIN_HASHES).alias("hashes"))
     )
 
 
-def _buckets(signatures: DataFrame, width: int, bands: int) -> DataFrame:
-    """Each text once per band, with the ``bucket`` that it falls into."""
-    chooser = random.Random(_BAND_SEED)
-    buckets = ", ".join(f"xxhash64({band}, {', '.join(chooser.sample(_MIN_HASHES, width))})" for band in range(bands))
-    return signatures.selectExpr("is_target", "tie_break", *_SKETCH, f"explode(array({buckets})) AS bucket")
-
-
-def _crowded_buckets(members: DataFrame, crowd: int) -> DataFrame:
-    # The hash of a text picks the same share of targets in every run, so the same buckets count as crowded.
-    share = min(1.0, _SAMPLES_PER_CROWD / crowd)
-    counted = members.where(F.col("is_target") & (F.abs(F.col("tie_break") / 2.0**63) <= share))
-    return counted.groupBy("bucket").count().where(F.col("count") > share * crowd).select("bucket")
-
-
-def _as_targets(frame: DataFrame, *columns: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    return frame.where("is_target").selectExpr(*keep, *[f"{name} AS target_{name}" for name in columns])
-
-
-def _all_meetings(members: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs of ``id`` and ``target_id`` that share a bucket and may reach ``min_similarity``."""
-    seekers = members.where("NOT is_target").select("bucket", *_SKETCH)
-    targets = _as_targets(members, *_SKETCH, keep=("bucket",))
-    # Each differing bit proves a trigram that only one text has, which rules out most meetings inside the join.
-    proven = " + ".join(f"bit_count({name} ^ target_{name})" for name in _BITMAPS)
-    allowed = (1 - min_similarity) / (1 + min_similarity)
-    return (
-        lookup(seekers, targets, "bucket", "inner", exploded=True, repeated_keys=True)
-        .where(f"greatest({proven}, abs(size - target_size)) <= {allowed}D * (size + target_size) + 1e-6")
-        .select("id", "target_id")
-    )
+def _may_reach(met: DataFrame, min_similarity: float) -> DataFrame:
+    """Each differing bit of two sketches proves a trigram that only one text has, which rules out most meetings."""
+    proven = " + ".join(f"bit_count(own.{name} ^ target.{name})" for name in _BITMAPS)
+    allowed = f"{(1 - min_similarity) / (1 + min_similarity)}D * (own.size + target.size) + 1e-6"
+    close = met.where(f"greatest({proven}, abs(own.size - target.size)) <= {allowed}")
+    return close.selectExpr("own.id", "target.id AS target_id")
 
 
-def _neighbours(members: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Sort each bucket by its own choice of MinHash values, and pair each text with the target on either side."""
-    hashes = signatures.selectExpr("id", f"array({', '.join(_MIN_HASHES)}) AS hashes")
-    path = f"transform(sequence(1, {_SORTING_HASHES}), step -> hashes[pmod(hash(bucket, step), size(hashes))]) AS path"
-    members = stage(members.join(hashes, "id").selectExpr("bucket", "id", "is_target", "tie_break", path))
-    target_id = F.when(F.col("is_target"), F.col("id"))
-    sides = {"before": lag(target_id, ignore_nulls=True), "after": lead(target_id, ignore_nulls=True)}
-    beside = scan_groups(members, ["bucket"], ["path", "tie_break", "id"], **sides)
-    return beside.where("NOT is_target").selectExpr("id", "explode(array(before, after)) AS target_id").dropna()
+def _as_targets(frame: DataFrame, *columns: str) -> DataFrame:
+    return frame.where("is_target").selectExpr(*[f"{name} AS target_{name}" for name in columns])
 
 
 def _best_matches(candidates: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:

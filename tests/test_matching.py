@@ -10,7 +10,7 @@ import pytest
 
 from millwright.operators.components import connected_components
 from millwright.operators.edit_distance import CROWD, link_close_texts
-from millwright.operators.similarity import bands_needed, nearest_texts
+from millwright.operators.similarity import meetings, nearest_texts, with_grams
 from millwright.plans.matching.similar_items import similar_item_texts
 from tests.support import frame, groups_of, run_statement
 
@@ -105,10 +105,14 @@ def test_crowds_of_near_copies_cost_no_matches(request, session):
     )
     rows = [(text, text in targets) for text in sorted(seekers | targets)]
     texts = frame(request.getfixturevalue(session), "text STRING, is_target BOOLEAN", rows)
-    assert_nearly_all_found_and_best(nearest_texts(texts, 0.6, 0.97, crowd=16).collect(), seekers, targets)
+    assert_nearly_all_found_and_best(nearest_texts(texts, 0.6).collect(), seekers, targets)
 
 
-def test_wider_bands_and_higher_recall_take_more_bands():
-    assert bands_needed(0.6, 4, 0.9) < bands_needed(0.6, 4, 0.97) < bands_needed(0.6, 6, 0.97)
-    with pytest.raises(ValueError, match="too low"):
-        bands_needed(0.01, 6, 0.97)
+def test_meetings_grow_in_proportion_to_a_crowd_in_which_nearly_nothing_matches(spark):
+    def count_meetings(size):
+        numbers = random.Random(size).sample(range(10**7), size)
+        rows = [(f"{'filtro' if n % 2 else 'filtros'} de aire {n}", n % 2 == 1) for n in numbers]
+        return meetings(with_grams(frame(spark, "text STRING, is_target BOOLEAN", rows)), trees=8).count()
+
+    few, many = count_meetings(2000), count_meetings(8000)
+    assert few < many <= min(5.5 * few, 2 * 8 * 8000)
