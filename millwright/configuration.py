@@ -31,7 +31,7 @@ from millwright.sources.store import Location
 
 Section = dict[str, Any]
 
-_DATABASE_FIELDS = {"url", "properties", "table_names", "connections", "cascade"}
+_DATABASE_FIELDS = {"url", "properties", "table_names", "connections", "split_by", "cascade"}
 
 
 class ConfigurationError(ValueError):

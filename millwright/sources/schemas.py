@@ -79,6 +79,7 @@ EXTRA_ABBREVIATIONS = Table("extra_abbreviations", abbreviation=TEXT, expansion=
 
 # The full reloads need less of their sources than the reports do.
 ORDER_PLANS = Table("order_history", src_id=LONG, **PLAN_FIELDS)
+HISTORY_VIEW = Table("order_history", **PLAN_FIELDS)
 PURCHASE_TEXTS = Table("purchases", motivo_compra=TEXT, item_material_o_servicio=TEXT)
 
 REASON_DIMENSION = Table("motivo_reprogramacion", motivo_reprogramacion_id=LONG, motivo_reprogramacion_desc=TEXT)

@@ -6,10 +6,11 @@ import logging
 from collections.abc import Mapping
 from typing import Protocol, runtime_checkable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from millwright.sources.schemas import Table
-from millwright.workspace import scratch_folder
+from millwright.workspace import scratch_folder, stage, staging_scope
 
 logger = logging.getLogger(__name__)
 
@@ -18,6 +19,8 @@ logger = logging.getLogger(__name__)
 class Store(Protocol):
     """What a job needs of its source and its destination."""
 
+    spark: SparkSession
+
     def read(self, table: Table) -> DataFrame:
         """The table's declared columns. Fails at once if one is missing."""
 
@@ -42,12 +45,18 @@ class Folder:
         return self.spark.read.schema(table.schema).parquet(self.location(table))
 
     def replace(self, contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
-        """Replace the rows of each table, in the given order, and return how many each then holds."""
+        """Replace the rows of each table, in the given order, and return how many each then holds.
+
+        All rows are computed before the first table is touched, so a job that fails leaves the old ones together.
+        """
         loaded = {}
-        for table, frame in contents.items():
-            table.conform(frame).write.mode("overwrite").parquet(self.location(table))
-            loaded[table] = self.spark.read.schema(table.schema).parquet(self.location(table)).count()
-            logger.info("%s: %d rows loaded", table.name, loaded[table])
+        with staging_scope(self.spark):
+            finished = {table: stage(table.conform(frame)) for table, frame in contents.items()}
+            for table, frame in finished.items():
+                written = Observation()
+                frame.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(self.location(table))
+                loaded[table] = written.get["rows"]
+                logger.info("%s: %d rows loaded", table.name, loaded[table])
         return loaded
 
 
