@@ -61,10 +61,14 @@ def vote_changes(reschedules: DataFrame) -> DataFrame:
     return tally_votes(moved, "reason", LEVELS, "n").where("votes != 0")
 
 
-def refilled_orders(history: DataFrame, touched: DataFrame, old_modes: DataFrame, new_modes: DataFrame) -> DataFrame:
-    """The untouched orders that have a row without a reason in a group whose mode appears, changes or disappears."""
+def shifted_groups(old_modes: DataFrame, new_modes: DataFrame) -> DataFrame:
+    """The staged groups whose mode appears, changes or disappears."""
     old, new = old_modes.select(*GROUP_KEY, "mode"), new_modes.select(*GROUP_KEY, F.col("mode").alias("new_mode"))
-    shifted = stage(old.join(new, list(GROUP_KEY), "full").where("NOT mode <=> new_mode").select(*GROUP_KEY))
+    return stage(old.join(new, list(GROUP_KEY), "full").where("NOT mode <=> new_mode").select(*GROUP_KEY))
+
+
+def refilled_orders(history: DataFrame, touched: DataFrame, shifted: DataFrame) -> DataFrame:
+    """The untouched orders that have a row without a reason in one of the :func:`shifted_groups`."""
     open_rows = with_groups(maintenance_rows(history).where("reason IS NULL"), LEVELS)
     refilled = lookup(open_rows.select("src_id", "numero_otm", *GROUP_KEY), shifted, GROUP_KEY, "left_semi")
     return refilled.select("numero_otm").distinct().join(touched, "numero_otm", "left_anti")
@@ -110,7 +114,7 @@ def reschedule_fact_diff(spark: SparkSession, source: Location) -> DataFrame:
     new_votes = old_votes.unionByName(vote_changes(reschedules)).groupBy(*GROUP_KEY, "reason")
     old_modes = stage(group_modes(old_votes, "reason"))
     new_modes = stage(group_modes(new_votes.agg(F.sum("votes").alias("votes")).where("votes > 0"), "reason"))
-    refilled = stage(refilled_orders(history, touched, old_modes, new_modes))
+    refilled = stage(refilled_orders(history, touched, shifted_groups(old_modes, new_modes)))
 
     changed = fact_changes(reschedules, lookup(history, refilled, "numero_otm", "left_semi"), old_modes, new_modes)
     return with_order_ids(changed, orders, keys_like=reschedules).selectExpr(

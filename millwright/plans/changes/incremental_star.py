@@ -12,11 +12,12 @@ from millwright.operators.numbering import new_members
 from millwright.plans.changes.impact import (
     fact_changes,
     refilled_orders,
+    shifted_groups,
     touched_orders,
     touched_reschedules,
     vote_changes,
 )
-from millwright.plans.changes.merging import FIRST_LOAD, StoredHistory, daily_batches
+from millwright.plans.changes.merging import FIRST_LOAD, StoredHistory, daily_batches, read_feed
 from millwright.plans.changes.stored_modes import StoredModes
 from millwright.plans.reschedules.history import by_appearance, maintenance_rows, reschedule_rows
 from millwright.plans.reschedules.reasons import RULE_COLUMNS, count_votes, fill_reasons
@@ -31,7 +32,7 @@ from millwright.plans.reschedules.star import (
     with_reason_ids,
 )
 from millwright.sources.batch_table import BatchTable
-from millwright.sources.schemas import HISTORY_CHANGES, ORDER_LOOKUP, ORDER_PLANS, REASON_DIMENSION, RESCHEDULE_FACTS
+from millwright.sources.schemas import ORDER_LOOKUP, ORDER_PLANS, REASON_DIMENSION, RESCHEDULE_FACTS
 from millwright.sources.store import Location, read_table
 from millwright.workspace import scratch_folder, stage, staging_scope
 
@@ -42,7 +43,7 @@ class IncrementalStar:
     """The star in a folder, together with the history and the votes that it is derived from.
 
     Every batch writes history, votes, modes, new reasons and facts in that order. The facts come last, so their
-    batches are the record of what is finished, and a batch that was stopped halfway is simply run again.
+    batches are the record of what is finished, and a batch that was stopped halfway is completed by the next run.
 
     Args:
         spark: The session.
@@ -63,12 +64,13 @@ class IncrementalStar:
             with staging_scope(history.sparkSession):
                 self._load(history)
 
-    def apply(self, batch: int, feed: DataFrame) -> None:
-        """Apply one batch of the feed, unless that has been done. Only the orders it can affect are recomputed."""
-        if not self.facts.has(batch):
-            with staging_scope(feed.sparkSession):
-                self._apply(batch, feed)
-            logger.info("batch %d applied to the reschedule star", batch)
+    def apply(self, feed: DataFrame) -> None:
+        """Apply the changes of ``feed`` that are new, one batch per day. Only orders they can affect are recomputed."""
+        with staging_scope(feed.sparkSession):
+            self._catch_up()
+            for changes in daily_batches(self.history.sift(feed)):
+                self.history.merge(changes)
+                self._catch_up()
 
     def read(self) -> DataFrame:
         """The current facts with the text of their reasons."""
@@ -83,10 +85,17 @@ class IncrementalStar:
         dimension = self._add_reasons(FIRST_LOAD, filled)
         self.facts.write(FIRST_LOAD, build_facts(stage(with_reason_ids(filled, dimension)), self.orders))
 
-    def _apply(self, batch: int, feed: DataFrame) -> None:
-        self.history.merge(batch, feed)
+    def _catch_up(self) -> None:
+        for batch in range(self.facts.next_batch(), self.history.versions.next_batch()):
+            with staging_scope(self.orders.sparkSession):
+                self._follow(batch)
+            logger.info("batch %d applied to the reschedule star", batch)
+
+    def _follow(self, batch: int) -> None:
         changes = self.history.versions.written_in(batch)
-        touched = stage(touched_orders(self.history.read(batch, matching=changes.select("src_id")), changes))
+        # An order too many costs only time, so orders are looked for among all versions, which takes no join.
+        versions = self.history.versions.all_versions()
+        touched = stage(touched_orders(versions.join(changes.select("src_id"), "src_id", "left_semi"), changes))
         reschedules = stage(touched_reschedules(self.history.read(batch, matching=touched), changes))
 
         self.modes.add_votes(batch, vote_changes(reschedules))
@@ -94,8 +103,10 @@ class IncrementalStar:
         # Filling invents no reason, so only a row that has just become a reschedule can bring a new one.
         dimension = self._add_reasons(batch, reschedules.where("NOT in_old"))
 
-        refilled = stage(refilled_orders(self.history.read(batch), touched, old_modes, new_modes))
-        changed = fact_changes(reschedules, self.history.read(batch, matching=refilled), old_modes, new_modes)
+        refilled = changes.limit(0)
+        if not (shifted := shifted_groups(old_modes, new_modes)).isEmpty():
+            refilled = self.history.read(batch, matching=stage(refilled_orders(versions, touched, shifted)))
+        changed = fact_changes(reschedules, refilled, old_modes, new_modes)
         changed = stage(changed.select("numero_otm", "n_reprogramacion", "new.*"))
         facts = with_order_ids(with_reason_ids(changed, dimension), self.orders, keys_like=changed)
         self.facts.write(batch, facts, delete_where=F.col(REASON_ID).isNull())
@@ -112,9 +123,8 @@ def reschedule_fact_incremental(
     spark: SparkSession, source: Location, destination: str | None = None, until: date | None = None
 ) -> DataFrame:
     """Load the star into ``destination``, apply the change feed day by day, and return the final facts."""
-    feed = read_table(spark, source, HISTORY_CHANGES)
+    feed = read_feed(spark, source, until)
     star = IncrementalStar(spark, destination or scratch_folder(spark), read_table(spark, source, ORDER_LOOKUP))
     star.load(read_table(spark, source, ORDER_PLANS))
-    for batch, changes in daily_batches(feed, until):
-        star.apply(batch, changes)
+    star.apply(feed)
     return star.read()

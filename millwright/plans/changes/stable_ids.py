@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import dropwhile
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.operators.numbering import new_members
@@ -16,48 +18,72 @@ from millwright.sources.store import Location, read_table
 from millwright.workspace import scratch_folder, stage, staging_scope
 
 GROWING_DIMENSION = Table("reschedule_reasons", **REASON_DIMENSION.types, load_year=INT)
-GROWING_CATALOGS = Table("purchase_catalogs", catalog_name=TEXT, term_id=LONG, term=TEXT, load_year=INT, n_lines=LONG)
-
-# The load of the undated lines comes after that of any year.
-UNDATED_LOAD = 1_000_000
+LOADED_YEARS = Table("loaded_years", load_year=INT, n_rows=LONG, fingerprint=LONG)
+GROWING_CATALOGS = Table(
+    "purchase_catalogs", catalog_name=TEXT, term_id=LONG, term=TEXT, load_year=INT, request_year=INT, n_lines=LONG
+)
 
 
 class GrowingDimension:
-    """A reason dimension in a folder, to which loads only ever append."""
+    """A reason dimension in a folder, to which loads only ever append, and what each year held when it was loaded."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = BatchTable(spark, folder, GROWING_DIMENSION)
+        self.loaded_years = BatchTable(spark, folder, LOADED_YEARS, key=["load_year"])
 
-    def load(self, batch: int, history: DataFrame, year: int) -> None:
-        """Append the reasons of ``history`` that are not stored yet, unless this load has been done."""
-        if self.table.has(batch):
-            return
+    def load(self, history: DataFrame, year: int) -> None:
+        """Append the reasons of ``history`` that are not stored yet."""
         with staging_scope(history.sparkSession):
             seen = first_appearances(resolved_reschedules(maintenance_rows(history)))
-            added = new_members(self.table.read(before=batch), seen, REASON_TEXT, REASON_ID, by_appearance())
-            self.table.write(batch, added.withColumn("load_year", F.lit(year)))
+            added = new_members(self.table.read(), seen, REASON_TEXT, REASON_ID, by_appearance())
+            self.table.write(self.table.next_batch(), added.withColumn("load_year", F.lit(year)))
+
+    def catch_up(self, history: DataFrame) -> None:
+        """Load every year from the first whose rows are not those it had when it was last loaded."""
+        year = F.year("recorded_at")
+        contents = [F.count("*").alias("n_rows"), F.bit_xor(F.xxhash64(*history.columns)).alias("fingerprint")]
+        with staging_scope(history.sparkSession):
+            years = stage(history.groupBy(year.alias("load_year")).agg(*contents))
+            loaded = self.loaded_years.read().collect()
+            pending = list(dropwhile(lambda row: row in loaded, sorted(years.collect())))
+            for row in pending:
+                self.load(history.where(year <= row.load_year), row.load_year)
+            if pending:
+                self.loaded_years.write(self.loaded_years.next_batch(), years)
 
 
 class GrowingCatalogs:
-    """Both purchase catalogs in one table, so that a load changes both or neither, with line counts per term."""
+    """Both purchase catalogs in one table, so that a load changes both or neither.
+
+    A term has one row per year of request, so a load that is repeated replaces its own counts and no others.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = BatchTable(spark, folder, GROWING_CATALOGS, key=["catalog_name", "term"])
+        self.table = BatchTable(spark, folder, GROWING_CATALOGS, key=["catalog_name", "term", "request_year"])
 
-    def load(self, batch: int, term_counts: DataFrame) -> None:
-        """Insert the new terms of one load's :func:`count_lines_per_term` and add its counts, unless done."""
-        seen = term_counts.withColumnsRenamed({"load_year": "this_year", "n_lines": "new_lines"})
+    def load(self, year: int | None, term_counts: DataFrame) -> None:
+        """Insert the new terms of one year's :func:`count_lines_per_term`, and store the counts that differ."""
+        this_year = F.lit(year).cast("int")
+        stored_lines = F.sum(F.when(F.col("request_year").eqNullSafe(this_year), F.col("n_lines")))
+        stored = self._terms().agg(stored_lines.alias("stored_lines"))
         # The window holds one vocabulary at most. Stored terms come first and keep their gapless ids.
         catalog = Window.partitionBy("catalog_name").orderBy(F.asc_nulls_last("term_id"), "term")
-        merged = self.table.read(before=batch).join(seen, self.table.key, "full")
-        updated = merged.withColumns(
+        merged = stored.join(term_counts.drop("load_year"), ["catalog_name", "term"], "full").withColumns(
             {
                 "term_id": F.row_number().over(catalog),
-                "load_year": F.nvl2("term_id", "load_year", "this_year"),
-                "n_lines": F.zeroifnull("n_lines") + F.col("new_lines"),
+                "load_year": F.nvl2("term_id", "load_year", this_year),
+                "request_year": this_year,
+                "n_lines": F.zeroifnull("n_lines"),
             }
         )
-        self.table.write(batch, updated.where("new_lines IS NOT NULL"))
+        self.table.write(self.table.next_batch(), merged.where("n_lines != zeroifnull(stored_lines)"))
+
+    def read(self) -> DataFrame:
+        """Every term with its id, the year of the load that added it, and its lines over all loads."""
+        return self._terms().agg(F.sum("n_lines").alias("n_lines"))
+
+    def _terms(self) -> GroupedData:
+        return self.table.read().groupBy("catalog_name", "term_id", "term", "load_year")
 
 
 def count_lines_per_term(lines: DataFrame) -> DataFrame:
@@ -74,23 +100,22 @@ def count_lines_per_term(lines: DataFrame) -> DataFrame:
 def reason_dimension_upsert(spark: SparkSession, source: Location, destination: str | None = None) -> DataFrame:
     """Run one load per recording year, each over the history known by its end, and return the stored dimension.
 
-    A year is loaded once. For more frequent loads, call :meth:`GrowingDimension.load` with rising batch numbers.
+    A year that has gained rows since an earlier run is loaded again, and so are the years after it.
     """
-    history = read_table(spark, source, ORDER_HISTORY)
     dimension = GrowingDimension(spark, destination or scratch_folder(spark))
-    for year in sorted(history.agg(F.collect_set(F.year("recorded_at"))).first()[0]):
-        dimension.load(year, history.where(F.year("recorded_at") <= year), year)
+    dimension.catch_up(read_table(spark, source, ORDER_HISTORY))
     return dimension.table.read()
 
 
 def purchase_catalog_upsert(spark: SparkSession, source: Location, destination: str | None = None) -> DataFrame:
     """Run one load per year of request and a last one for undated lines, and return the stored catalogs.
 
-    Lines that arrive afterwards go to :meth:`GrowingCatalogs.load`, with batch numbers above ``UNDATED_LOAD``.
+    A later run takes in the lines that have arrived since, of whatever year.
     """
-    counts = stage(count_lines_per_term(read_lines(spark, source, "requested_at", *TEXT_COLUMNS)))
     catalogs = GrowingCatalogs(spark, destination or scratch_folder(spark))
-    load = F.coalesce("load_year", F.lit(UNDATED_LOAD))
-    for batch in sorted(counts.agg(F.collect_set(load)).first()[0]):
-        catalogs.load(batch, counts.where(load == batch))
-    return catalogs.table.read()
+    with staging_scope(spark):
+        counts = stage(count_lines_per_term(read_lines(spark, source, "requested_at", *TEXT_COLUMNS)))
+        years = [year for (year,) in counts.select("load_year").distinct().collect()]
+        for year in sorted(years, key=lambda year: (year is None, year)):
+            catalogs.load(year, counts.where(F.col("load_year").eqNullSafe(year)))
+    return catalogs.read()

@@ -9,7 +9,7 @@ from millwright.operators.sequencing import lag, lead, row_number, scan_groups
 from millwright.plans.reschedules.history import read_maintenance_rows
 from millwright.sources.schemas import LONG, MOMENT, TEXT, Table
 from millwright.sources.store import Location, open_store
-from millwright.workspace import stage
+from millwright.workspace import stage, staging_scope
 
 SCHEDULE_VERSIONS = Table(
     "order_schedule_versions",
@@ -22,15 +22,17 @@ SCHEDULE_VERSIONS = Table(
 )
 
 
-def schedule_versions(rows: DataFrame) -> DataFrame:
+def schedule_versions(rows: DataFrame, *carried: str) -> DataFrame:
     """One row per stretch of time in which an order's start and status stay the same. The last is open-ended.
 
-    Of rows recorded at one moment, the one with the greatest id counts.
+    Of rows recorded at one moment, the one with the greatest id counts. A version also has the ``carried``
+    columns of the row that begins it.
     """
-    plan = F.max_by(F.struct("fecha_inicio", "estado_actividad"), "src_id").alias("plan")
-    saves = stage(rows.groupBy("numero_otm", F.col("recorded_at").alias("valid_from")).agg(plan))
+    saved = F.max_by(F.struct(F.struct("fecha_inicio", "estado_actividad").alias("plan"), *carried), "src_id")
+    saves = rows.groupBy("numero_otm", F.col("recorded_at").alias("valid_from")).agg(saved.alias("saved"))
+    saves = stage(saves.select("numero_otm", "valid_from", "saved.*"))
     compared = scan_groups(saves, ["numero_otm"], ["valid_from"], previous=lag(F.col("plan")))
-    changes = stage(compared.where("NOT plan <=> previous").select("numero_otm", "valid_from", "plan.*"))
+    changes = stage(compared.where("NOT plan <=> previous").select("numero_otm", "valid_from", "plan.*", *carried))
     return scan_groups(
         changes, ["numero_otm"], ["valid_from"], version_no=row_number(), valid_to=lead(F.col("valid_from"))
     )
@@ -39,5 +41,6 @@ def schedule_versions(rows: DataFrame) -> DataFrame:
 def order_schedule_versions(spark: SparkSession, source: Location, destination: Location | None = None) -> DataFrame:
     """Write the dated versions of every maintenance order's plan to ``destination``, and return them."""
     warehouse = open_store(spark, destination)
-    warehouse.replace({SCHEDULE_VERSIONS: schedule_versions(read_maintenance_rows(spark, source))})
+    with staging_scope(spark):
+        warehouse.replace({SCHEDULE_VERSIONS: schedule_versions(read_maintenance_rows(spark, source))})
     return warehouse.read(SCHEDULE_VERSIONS)

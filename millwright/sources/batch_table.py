@@ -50,6 +50,11 @@ class BatchTable:
         """The number of the latest finished batch, if there is one."""
         return max((number for numbers in self._finished().values() for number in numbers), default=None)
 
+    def next_batch(self) -> int:
+        """The number after that of the latest finished batch, or 0."""
+        last = self.last_batch()
+        return 0 if last is None else last + 1
+
     def has(self, batch: int) -> bool:
         """Whether ``batch`` is finished. A snapshot vouches for all batches up to its own."""
         finished = self._finished()

@@ -9,7 +9,9 @@ import pytest
 from millwright.plans.changes.impact import reschedule_fact_diff
 from millwright.plans.changes.incremental_star import IncrementalStar, reschedule_fact_incremental
 from millwright.plans.changes.merging import StoredHistory, history_apply_changes
+from millwright.plans.changes.snapshots import history_snapshot_changes
 from millwright.plans.changes.stable_ids import purchase_catalog_upsert, reason_dimension_upsert
+from millwright.sources.schemas import HISTORY_VIEW, ORDER_HISTORY
 from tests.support import (
     Stopped,
     assert_same_rows,
@@ -19,6 +21,7 @@ from tests.support import (
     rows_of,
     run_statement,
     stop_before_writing,
+    write_rows,
     write_source,
 )
 
@@ -75,7 +78,7 @@ def test_a_new_mode_refills_untouched_orders_and_nothing_else_is_rewritten(spark
     destination = str(tmp_path / "out")
     facts = reschedule_fact_incremental(spark, source, destination)
     assert rows_of(facts) == [(1, 1, day(2), 4, "audit"), (2, 1, day(2), 4, "audit"), (3, 1, day(2), 2, "crew")]
-    rewritten = IncrementalStar(spark, destination, facts).facts.written_in(20240101)
+    rewritten = IncrementalStar(spark, destination, facts).facts.written_in(1)
     assert rows_of(rewritten.select("otm_id")) == [(1,), (2,), (4,), (5,)]
 
 
@@ -93,7 +96,7 @@ def test_a_first_row_that_moves_to_the_front_of_another_order_changes_both(spark
 
 
 def test_the_incremental_star_resumes_after_stops(spark, awkward_source, tmp_path):
-    for table, batch in [("reprogramacion_otm", 0), ("reason_modes", 20260101), ("reprogramacion_otm", 20260102)]:
+    for table, batch in [("reprogramacion_otm", 0), ("reason_modes", 1), ("reprogramacion_otm", 2)]:
         with stop_before_writing(table, batch), pytest.raises(Stopped):
             reschedule_fact_incremental(spark, awkward_source, str(tmp_path))
     facts = rows_of(reschedule_fact_incremental(spark, awkward_source, str(tmp_path)))
@@ -113,7 +116,7 @@ def test_the_growing_dimension_adds_nothing_twice(spark, tmp_path):
         plan(3, "M5", 4, reason="never a reschedule", recorded_at=day(400)),
     ]
     source, destination = write_source(tmp_path / "in", order_history=history), str(tmp_path / "out")
-    with stop_before_writing("reschedule_reasons", 2025), pytest.raises(Stopped):
+    with stop_before_writing("reschedule_reasons", 1), pytest.raises(Stopped):
         reason_dimension_upsert(spark, source, destination)
     for _ in range(2):
         dimension = reason_dimension_upsert(spark, source, destination)
@@ -128,7 +131,7 @@ def test_the_growing_catalogs_count_nothing_twice(spark, tmp_path):
         line(4, "lavado", "bomba"),
     ]
     source, destination = write_source(tmp_path / "in", purchases=purchases), str(tmp_path / "out")
-    with stop_before_writing("purchase_catalogs", 2025), pytest.raises(Stopped):
+    with stop_before_writing("purchase_catalogs", 1), pytest.raises(Stopped):
         purchase_catalog_upsert(spark, source, destination)
     for _ in range(2):
         assert rows_of(purchase_catalog_upsert(spark, source, destination)) == [
@@ -137,3 +140,58 @@ def test_the_growing_catalogs_count_nothing_twice(spark, tmp_path):
             ("item", 3, "bomba", None, 1),
             ("motivo_compra", 1, "lavado", None, 1),
         ]
+
+
+def test_changes_that_arrive_for_a_day_already_applied_are_not_lost(spark, tmp_path):
+    tables = {
+        "order_history": [plan(row_id, "M1", row_id, reason="crew") for row_id in (1, 2)],
+        "orden_man": [{"otm_id": 7, "otm_desc": "M1"}],
+    }
+    morning = [change(1, "I", 2, plan(3, "M1", 3, reason="rain")), change(2, "?", 2, {})]
+    later = [change(3, "D", 2, {"src_id": 2}), change(4, None, 1, {}), change(5, "I", 3, plan(4, "M1", 4, reason="ice"))]
+    for number, feed in enumerate([morning, morning + later]):
+        source = write_source(tmp_path / f"in-{number}", history_changes=feed, **tables)
+        merged = history_apply_changes(spark, source, str(tmp_path / "history"))
+        facts = reschedule_fact_incremental(spark, source, str(tmp_path / "star"))
+    assert rows_of(merged.select("src_id")) == [(1,), (3,), (4,)]
+    assert rows_of(facts) == [(7, 1, day(3), 2, "rain"), (7, 2, day(4), 3, "ice")]
+    assert rows_of(StoredHistory(spark, str(tmp_path / "star")).quarantine.read().select("change_id")) == [(2,), (4,)]
+
+
+def test_the_dimension_takes_in_the_rest_of_a_year_that_was_loaded_early(spark, tmp_path):
+    spring = [plan(1, "M1", 1), plan(2, "M1", 5, reason="parts")]
+    later = [plan(3, "M1", 2, reason="crew", recorded_at=day(300)), plan(4, "M1", 3, reason="ice", recorded_at=day(400))]
+    for number, history in enumerate([spring, spring + later]):
+        source = write_source(tmp_path / f"in-{number}", order_history=history)
+        dimension = reason_dimension_upsert(spark, source, str(tmp_path / "out"))
+    assert rows_of(dimension) == [(1, "parts", 2024), (2, "crew", 2024), (3, "ice", 2025)]
+
+
+def test_the_catalogs_take_in_an_old_and_a_new_year_after_the_undated_lines(spark, tmp_path):
+    first = [line(1, item="turbo", requested_at=day(1)), line(2, item="kit")]
+    later = [line(3, item="turbo", requested_at=day(2)), line(4, item="eje", requested_at=day(3))]
+    later += [line(5, item="bomba", requested_at=day(400)), line(6, item="turbo")]
+    for number, purchases in enumerate([first, first + later]):
+        source = write_source(tmp_path / f"in-{number}", purchases=purchases)
+        catalogs = purchase_catalog_upsert(spark, source, str(tmp_path / "out"))
+    assert rows_of(catalogs.drop("catalog_name")) == [
+        (1, "turbo", 2024, 3),
+        (2, "kit", None, 1),
+        (3, "eje", 2024, 1),
+        (4, "bomba", 2025, 1),
+    ]
+
+
+def test_a_feed_derived_from_an_extract_turns_the_history_into_that_extract(spark, tmp_path):
+    history = [*[plan(row_id, "M1", 1) for row_id in (5, 9, 7)], plan(2, None, None), plan(3, "R1", 1, reason="")]
+    fresh = [plan(0, None, None), plan(0, "M1", 1), *[plan(0, "R1", 1)] * 2]
+    source, extract, feed = write_source(tmp_path / "in", order_history=history), tmp_path / "extract", tmp_path / "feed"
+    write_rows(extract / "order_history.parquet", HISTORY_VIEW, fresh)
+    for _ in range(2):
+        changes = history_snapshot_changes(spark, source, str(feed), str(extract))
+    deletes, inserts = [("D", row_id, None) for row_id in (3, 7, 9)], [("I", None, row_id) for row_id in (10, 11)]
+    assert [row[:3] for row in rows_of(changes)] == deletes + inserts
+
+    write_rows(feed / "order_history.parquet", ORDER_HISTORY, history)
+    merged = history_apply_changes(spark, str(feed)).drop("src_id")
+    assert rows_of(merged) == rows_of(spark.read.parquet(str(extract / "order_history.parquet")))
