@@ -12,7 +12,7 @@ from millwright.sources.batch_table import BatchTable
 from millwright.sources.dump import LOADED, parse_dump, read_dump_files
 from millwright.sources.schemas import HISTORY_DUMP, LONG, PLAN_FIELDS, TEXT, Table
 from millwright.sources.store import Location, read_table
-from millwright.workspace import scratch_folder, stage
+from millwright.workspace import scratch_folder, stage, staging_scope
 
 logger = logging.getLogger(__name__)
 
@@ -48,6 +48,11 @@ class DumpLanding:
         logger.info("dump batch %d loaded; its counts per file and outcome are in %s", batch, self.counts.path)
         return self.counts.written_in(batch)
 
+    def next_line_id(self) -> int:
+        """An id above that of every line loaded or quarantined so far."""
+        greatest = self.read().agg(F.max("dump_line_id")).first()[0]
+        return 0 if greatest is None else greatest + 1
+
     def read(self) -> DataFrame:
         """Every line loaded or quarantined so far, with its outcome and, if loaded, its values."""
         loaded = self.rows.read().withColumn("outcome", F.lit(LOADED))
@@ -60,7 +65,11 @@ def history_dump_ingest(
 ) -> DataFrame:
     """Load the dump lines of ``source``, or else the files of ``text_folder``, and return every line's outcome."""
     landing = DumpLanding(spark, destination or scratch_folder(spark))
-    landing.ingest(read_dump_files(spark, text_folder) if text_folder else read_table(spark, source, HISTORY_DUMP))
+    with staging_scope(spark):
+        if text_folder:
+            landing.ingest(read_dump_files(spark, text_folder, landing.next_line_id()))
+        else:
+            landing.ingest(read_table(spark, source, HISTORY_DUMP))
     return landing.read()
 
 

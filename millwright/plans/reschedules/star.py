@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.operators.grouping import first_per_group
@@ -90,8 +90,9 @@ def reload_star(history: DataFrame, orders: DataFrame, destination: Store) -> St
     with staging_scope(history.sparkSession):
         imputed = imputed_reschedules(maintenance_rows(history), *FACT_SOURCE_COLUMNS).drop("origin")
         dimension = build_dimension(imputed.where("reason IS NOT NULL"))
-        reschedules = stage(with_reason_ids(imputed, dimension))
-        extracted, with_reason = reschedules.agg(F.count("*"), F.count(REASON_ID)).first()
+        counts, tallies = Observation(), [F.count("*").alias("extracted"), F.count(REASON_ID).alias("with_reason")]
+        reschedules = stage(with_reason_ids(imputed, dimension).observe(counts, *tallies))
+        extracted, with_reason = counts.get["extracted"], counts.get["with_reason"]
         loaded = destination.replace({REASON_DIMENSION: dimension, RESCHEDULE_FACTS: build_facts(reschedules, orders)})
     report = StarReport(extracted, extracted - with_reason, loaded[REASON_DIMENSION], loaded[RESCHEDULE_FACTS])
     logger.info("reschedules reloaded: %s", report)

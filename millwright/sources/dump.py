@@ -15,10 +15,10 @@ TIMESTAMP_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{
 LOADED = "loaded"
 
 
-def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the text files in ``folder``, with their file's name and an id that is unique within this read."""
+def read_dump_files(spark: SparkSession, folder: str, first_id: int = 0) -> DataFrame:
+    """The lines of the text files in ``folder``, with their file's name and distinct ids from ``first_id`` on."""
     return spark.read.text(folder).select(
-        F.monotonically_increasing_id().alias("dump_line_id"),
+        (F.monotonically_increasing_id() + first_id).alias("dump_line_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("raw_line"),
     )

@@ -8,12 +8,14 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from millwright.plans.loading.dump_ingest import DumpLanding, history_dump_ingest
 from millwright.sources.batch_table import BatchTable
 from millwright.sources.dump import read_dump_files
 from millwright.sources.schemas import LONG, PLAN_FIELDS, TEXT, Table
+from millwright.sources.store import Folder
 from millwright.workspace import scratch_folder, stage, staging_scope
 from tests.support import Stopped, day, frame, rows_of, stop_before_writing
 
@@ -100,6 +102,7 @@ def test_dump_files_are_loaded_once_whatever_happens_in_between(spark, tmp_path)
     for _ in range(2):
         assert history_dump_ingest(spark, "unused", destination, text_folder=str(files)).count() == 7
 
+    assert landing.read().select("dump_line_id").distinct().count() == 7
     values = ("Norte", None, "", "Borrador", day(1), "M1", None, "una\tdos\\n\\x")
     assert rows_of(landing.rows.read().select(*PLAN_FIELDS)) == [values] * 3
     assert ("enero.tsv", BAD_LINE, "bad_timestamp") in rows_of(landing.quarantine.read().drop("dump_line_id"))
@@ -111,3 +114,19 @@ def test_dump_files_are_loaded_once_whatever_happens_in_between(spark, tmp_path)
         ("febrero.tsv", "field_count", 1),
         ("febrero.tsv", "loaded", 1),
     ]
+
+
+def test_the_lines_of_a_later_dump_file_get_new_ids(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    for month in ("enero", "febrero"):
+        (tmp_path / "files" / f"{month}.tsv").write_text(f"{GOOD_LINE}\n{BAD_LINE}\n" * len(month))
+        lines = history_dump_ingest(spark, "unused", str(tmp_path / "out"), text_folder=str(tmp_path / "files"))
+    assert lines.count() == lines.select("dump_line_id").distinct().count() == 24
+
+
+def test_a_folder_keeps_all_its_old_tables_if_one_new_one_cannot_be_computed(spark, tmp_path):
+    folder, more = Folder(spark, str(tmp_path)), Table("more", **COUNTS.types)
+    folder.replace({COUNTS: counts(spark, ("old", 1)), more: counts(spark, ("old", 1))})
+    with pytest.raises(PySparkException, match="broken"):
+        folder.replace({COUNTS: counts(spark), more: counts(spark, ("", 1)).withColumn("n", F.raise_error("broken"))})
+    assert rows_of(folder.read(COUNTS)) == rows_of(folder.read(more)) == [("old", 1)]
