@@ -6,7 +6,8 @@ import math
 from abc import ABC, abstractmethod
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright.sources.schemas import Table
@@ -70,15 +71,22 @@ def stream_table(
     """A Parquet table of the folder ``source`` as a stream with its declared schema.
 
     A table that is a folder is followed in place. One that is a single file cannot grow or be read in batches,
-    so it is first cut into several files in ``work_folder``.
+    so it is first cut into several files in ``work_folder``. It is an error if it holds other rows the next time.
     """
     tables = Folder(spark, source)
     stored, location = tables.read(table), tables.location(table)
     if not is_folder(spark, location):
         location = f"{work_folder}/feed"
-        if "feed" not in finished_outputs(spark, work_folder):
+        if "feed" in finished_outputs(spark, work_folder):
+            if _digest(stored) != _digest(spark.read.schema(table.schema).parquet(location)):
+                raise ValueError(f"{tables.location(table)} was replaced: a stream can only follow a folder of files")
+        else:
             rows_per_file = math.ceil(stored.count() / (batches * spark.sparkContext.defaultParallelism))
             stored.write.option("maxRecordsPerFile", rows_per_file).mode("overwrite").parquet(location)
         stored = spark.read.schema(table.schema).parquet(location)
     files_per_batch = max(1, math.ceil(len(stored.inputFiles()) / batches))
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(location)
+
+
+def _digest(rows: DataFrame) -> Row:
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)"))).first()

@@ -15,18 +15,17 @@ REVIEW_QUEUE = Table(
     "review_queue", kind=TEXT, expanded=TEXT, n_lines=LONG, first_requested=MOMENT, last_requested=MOMENT
 )
 
+_SALTS = 256
+
 
 def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
     """The row of each ``key`` in the batch in which it first arrives, and never again.
 
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation merges the copies before
-    the shuffle, and a row is new if it has only ever been seen at one batch's time. The row stays in Spark's
-    state, so reduce it to what is needed first.
+    Spark's state holds only keys. The copies of a row are first thinned out in several places, so that no task
+    gets them all.
     """
-    row = F.first(F.struct(*[column for column in stream.columns if column not in key])).alias("row")
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*key).agg(row, is_new)
-    return seen.where("is_new").select(*key, "row.*")
+    thinned = stream.withColumn("salt", F.spark_partition_id() % _SALTS).dropDuplicates([*key, "salt"])
+    return thinned.drop("salt").dropDuplicates(list(key))
 
 
 class LiveTaggedLines(LiveTable):

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright.operators.lookup import lookup
 from millwright.operators.sequencing import row_number, scan_groups
 from millwright.plans.changes.stored_modes import StoredModes
 from millwright.plans.reschedules.history import by_start, first_rows, maintenance_rows
@@ -33,12 +34,20 @@ class LiveReschedules(LiveTable):
         return maintenance_rows(stream).select(*_ROW)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        """Number the batch's orders anew, and write the rows that are new or whose number has changed."""
-        known = self.table.read(before=batch, matching=rows.select("numero_otm").distinct())
-        known = known.withColumnRenamed("reschedule_no", "stored_no")
-        orders = stage(known.unionByName(rows, allowMissingColumns=True))
-        numbered = scan_groups(orders, ["numero_otm"], by_start(), reschedule_no=row_number(start=0))
-        self.table.write(batch, numbered.where("NOT reschedule_no <=> stored_no"))
+        """Number each order on from its earliest new row, and write that row and those after it.
+
+        The stored rows before it keep their numbers. They are counted, but neither copied nor sorted.
+        """
+        rows = stage(rows)
+        place = F.struct(F.isnull("fecha_inicio").alias("undated"), "fecha_inicio", "src_id")
+        earliest = stage(rows.groupBy("numero_otm").agg(F.min(place).alias("earliest")))
+        stored = self.table.read(before=batch, matching=earliest.select("numero_otm"))
+        stored = lookup(stored, earliest, "numero_otm", "inner", keys_like=self.table.all_versions())
+        settled = stage(stored.where(place < F.col("earliest")).groupBy("numero_otm").count())
+        moving = stage(rows.unionByName(stored.where(place > F.col("earliest")).select(*_ROW)))
+        numbered = scan_groups(moving, ["numero_otm"], by_start(), place=row_number(start=0))
+        numbered = lookup(numbered, settled, "numero_otm", keys_like=moving)
+        self.table.write(batch, numbered.withColumn("reschedule_no", F.col("place") + F.zeroifnull("count")))
 
     def read(self) -> DataFrame:
         return self.table.read().where("reschedule_no > 0")

@@ -65,3 +65,13 @@ def test_a_stream_can_keep_running(spark, tmp_path):
     finally:
         query.stop()
     assert rows_of(live.read()) == [(1, None, "cambio", "eje"), (2, None, None, None)]
+
+
+def test_a_stream_refuses_a_single_file_that_was_replaced(spark, tmp_path):
+    def run(*lines):
+        write_rows(tmp_path / "in" / "purchases.parquet", PURCHASES, lines)
+        return rows_of(JOBS["stream_tag_purchases"](spark, str(tmp_path / "in"), str(tmp_path / "out")))
+
+    assert run(line(1, item="eje")) == run(line(1, item="eje")) == [(1, None, None, "eje")]
+    with pytest.raises(ValueError, match="was replaced"):
+        run(line(1, reason="eje"))
