@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from millwright.plans.changes import impact, incremental_star, merging, stable_ids, versions
+from millwright.plans.changes import impact, incremental_star, merging, snapshots, stable_ids, versions
 from millwright.plans.loading import database_jobs, dump_ingest, refresh
 from millwright.plans.matching import linked_orders, reason_variants, similar_items
 from millwright.plans.models import item_model, order_outlook, reason_model, topics, word_usage
 from millwright.plans.purchases import catalogs, cleaning, mentions, retagging
 from millwright.plans.quality import history_checks, integrity, profile, repairs, text_checks
-from millwright.plans.reports import causes, dashboard, demand, orders, parts
-from millwright.plans.reschedules import accounting, history, reasons, star
+from millwright.plans.reports import causes, dashboard, demand, orders, parts, timelines
+from millwright.plans.reschedules import accounting, activities, history, reasons, star
 from millwright.streaming import orders as live_orders
 from millwright.streaming import purchases as live_purchases
 from millwright.streaming import reschedules as live_reschedules
@@ -21,6 +21,7 @@ from millwright.streaming import reschedules as live_reschedules
 _FUNCTIONS = (
     database_jobs.database_source_extract,
     database_jobs.database_destination_reload,
+    database_jobs.database_warehouse_refresh,
     dump_ingest.history_dump_ingest,
     refresh.maintenance_full_run,
     accounting.reschedule_load_audit,
@@ -32,6 +33,7 @@ _FUNCTIONS = (
     reasons.impute_point_in_time,
     reasons.imputation_backtest,
     reasons.imputation_shift,
+    activities.canonical_activities,
     star.reason_dimension,
     star.reschedule_star_load,
     catalogs.cleaning_yield,
@@ -50,6 +52,7 @@ _FUNCTIONS = (
     impact.reason_id_remap,
     incremental_star.reschedule_fact_incremental,
     merging.history_apply_changes,
+    snapshots.history_snapshot_changes,
     stable_ids.reason_dimension_upsert,
     stable_ids.purchase_catalog_upsert,
     versions.order_schedule_versions,
@@ -84,6 +87,9 @@ _FUNCTIONS = (
     parts.purchase_before_reschedule,
     parts.item_reschedule_impact,
     parts.repeat_item_purchases,
+    timelines.order_plan_as_of,
+    timelines.order_completion_curve,
+    timelines.repairs_while_postponed,
     linked_orders.linked_order_groups,
     reason_variants.reason_variant_clusters,
     similar_items.similar_item_texts,

@@ -71,31 +71,33 @@ def unmatched_token_ranking(spark: SparkSession, source: Location, top: int = 20
     return top_per_group(words, ["kind"], [F.desc("n_lines"), "token"], top, "token_rank")
 
 
-def emerging_purchase_words(spark: SparkSession, source: Location, min_lines: int = 5) -> DataFrame:
+def emerging_purchase_words(spark: SparkSession, source: Location, false_alarms: float = 0.05) -> DataFrame:
     """Words of termless texts that are new: common since their ``first_month``, yet never seen before it.
 
-    ``expected_before`` is how many earlier lines would hold the word had it always been as common. Both that and
-    ``n_lines`` must reach ``min_lines``, which tells a new kind of purchase from a word that is merely rare.
+    The lines of one request, which share order and time, mostly share their text too, so requests are what counts.
+    ``expected_before`` is how many earlier requests would hold the word had it always been as common. A word is
+    reported if all its requests coming so late is unlikely enough that, of all the words tested in data without
+    any trend, only ``false_alarms`` would be.
     """
-    lines = read_lines(spark, source, "requested_at", *TEXT_COLUMNS).where("requested_at IS NOT NULL")
-    monthly = stack_texts(lines).groupBy("kind", "raw_text", month_of("requested_at").alias("first_month")).count()
-    texts = stage(interpret(monthly).where("term IS NULL").drop("raw_text"))
+    request = ["numero_otm", "requested_at"]
+    lines = read_lines(spark, source, *request, *TEXT_COLUMNS).where("requested_at IS NOT NULL")
+    texts = interpret(stack_texts(lines).groupBy("kind", "raw_text", *request).count()).where("term IS NULL")
+    texts = stage(texts.withColumn("first_month", month_of("requested_at")).drop("raw_text"))
+    n_requests = F.count_distinct(F.struct(*request)).alias("n_requests")
     # The window holds one row per month.
     calendar = Window.partitionBy("kind").orderBy("first_month")
-    volumes = texts.groupBy("kind", "first_month").agg(
-        F.sum(F.sum("count")).over(calendar.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-        F.sum(F.sum("count")).over(calendar.rowsBetween(0, Window.unboundedFollowing)).alias("since"),
-    )
-    words = (
+    before = F.sum("n_requests").over(calendar.rowsBetween(Window.unboundedPreceding, -1)).alias("before")
+    since = F.sum("n_requests").over(calendar.rowsBetween(0, Window.unboundedFollowing)).alias("since")
+    volumes = texts.groupBy("kind", "first_month").agg(n_requests).select("kind", "first_month", before, since)
+    words = stage(
         _words(texts, MIN_CANDIDATE_LENGTH)
         .groupBy("kind", "token")
-        .agg(F.min("first_month").alias("first_month"), F.sum("count").alias("n_lines"))
-        .where(F.col("n_lines") >= min_lines)
+        .agg(F.min("first_month").alias("first_month"), F.sum("count").alias("n_lines"), n_requests)
     )
     return (
         lookup(words, volumes, ["kind", "first_month"], "inner")
-        .selectExpr(*words.columns, "double(n_lines) * before / since AS expected_before")
-        .where(F.col("expected_before") >= min_lines)
+        .where(F.expr("pow(since / (before + since), n_requests)") * words.count() <= false_alarms)
+        .selectExpr(*words.columns, "double(n_requests) * before / since AS expected_before")
     )
 
 
