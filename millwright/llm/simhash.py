@@ -7,6 +7,7 @@ false negatives", 2016).
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import count, cycle
@@ -23,7 +24,7 @@ from millwright.llm.words import NOT_SPACE, Words, in_class
 from millwright.operators.components import connected_components
 from millwright.operators.grouping import first_per_group, top_per_group
 from millwright.operators.lookup import lookup
-from millwright.operators.projection import constant_table
+from millwright.operators.skew import spread
 from millwright.workspace import stage
 
 HASH_SEED = 42
@@ -84,13 +85,13 @@ def near_links(fingerprints: DataFrame, radius: int, bucket_limit: int = 4096) -
     A bucket yields a spanning forest and never its pairs. One with more than ``bucket_limit`` members is not
     gathered, but bucketed again with covering masks over the bits in which its members may still differ.
     """
-    spark = fingerprints.sparkSession
     is_crowded = F.col("count") > max(bucket_limit, 2**radius)
     members, fixed_masks, links = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("fixed")), [0], []
     while fixed_masks:
-        # One row per mask of the round before, whose number depends on the radius alone.
-        masks = constant_table(spark, ["fixed", "masks"], [(one, covering_masks(radius, one)) for one in fixed_masks])
-        entries = lookup(members, masks, "fixed", "inner").select("fingerprint", F.explode("masks").alias("mask"))
+        # One family per mask of the round before, whose number the radius alone bounds.
+        families = json.dumps({fixed: covering_masks(radius, fixed) for fixed in fixed_masks})
+        masks = F.from_json(F.lit(families), "map<string, array<long>>")[F.col("fixed").cast("string")]
+        entries = spread(members, "fingerprint").select("fingerprint", F.explode(masks).alias("mask"))
         entries = entries.withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
         shared = stage(entries.groupBy("mask", "bucket").count().where("count > 1"))
         entries = lookup(entries, shared, ["mask", "bucket"], "inner", exploded=True)
