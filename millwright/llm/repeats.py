@@ -44,11 +44,10 @@ from millwright.operators.skew import PIECES_PER_PARTITION, shuffle_partitions
 
 _KEYS = "bucket int, chunk int, are_anchors boolean, keys array<int>"
 _HITS = "chunk int, keys array<long>, crowded array<boolean>"
-_CONTEXTS = "bucket int, chunk int, context int, first_anchor long, last_holder long, lead int, words binary"
-_SOURCES = "chunk int, context int, sources array<long>"
+_CONTEXTS = "bucket int, chunk int, context int, holder long, lead int, words binary"
+_EXTENTS = "chunk int, context int, start int, end int"
 _ADDED = {"n_words": "long", "n_removed": "long", "removed_spans": SPANS}
 
-_NO_DOCUMENT = np.iinfo(np.int64).max
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = 2**32 - 1
 _ROW_OVERHEAD_BYTES = 32
@@ -89,7 +88,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, *, chunk_bytes: int = BATC
     )
     hits = map_groups(map_groups(chunks, "chunk", search.index, _KEYS), "bucket", search.probe, _HITS)
     contexts = map_groups(chunks, "chunk", search.contexts, _CONTEXTS, beside=hits)
-    findings = hits.unionByName(map_groups(contexts, "bucket", search.extend, _SOURCES), allowMissingColumns=True)
+    findings = hits.unionByName(map_groups(contexts, "bucket", search.extend, _EXTENTS), allowMissingColumns=True)
     fields = ", ".join([chunks.select("others", "text").schema.toDDL(), *map(" ".join, _ADDED.items())])
     cut = map_groups(chunks, "chunk", search.cut, fields, beside=findings)
 
@@ -115,7 +114,6 @@ class _Hits(NamedTuple):
     starts: np.ndarray
     lengths: np.ndarray
     lead: np.ndarray
-    is_anchor: np.ndarray
     route: np.ndarray
     doc_ids: np.ndarray
     context: np.ndarray
@@ -138,9 +136,14 @@ class _Search:
     def index(self, docs: Rows) -> Columns:
         """A chunk's anchor keys and probe keys, as one row of each per bucket."""
         blocks = self._blocks(docs)
-        anchors, probes = np.sort(blocks.keys[blocks.is_anchor]), blocks.keys[~blocks.is_anchor]
-        is_first = run_starts(anchors)
-        anchors, probes = anchors[is_first], np.sort(np.concatenate([probes, anchors[~is_first]]))
+        anchors = np.sort(blocks.keys[blocks.is_anchor])
+        anchors = anchors[run_starts(anchors)]
+        # An anchor is also a probe only if a second document has its key. A text that repeats itself is no hit.
+        slots = _slots(blocks.keys, pa.array(anchors))
+        is_probe, matched = slots < 0, np.flatnonzero(slots >= 0)
+        owners = blocks.words.owners[blocks.starts[matched]]
+        is_probe[matched] = owners > _least(slots[matched], owners)[slots[matched]]
+        probes = np.sort(blocks.keys[is_probe])
         keys = np.concatenate([anchors, probes[run_starts(probes)]])
         opens = run_starts(keys >> 32)
         opens[len(anchors) : len(anchors) + 1] = True
@@ -172,7 +175,7 @@ class _Search:
         }
 
     def contexts(self, docs: Rows, found: Rows) -> Columns:
-        """Each different context of a chunk's hits once, with the first document in which it surrounds an anchor."""
+        """Each different context of a chunk's hits once, with the first document there that holds it."""
         blocks = self._blocks(_in_fixed_order(docs))
         hits = self._hits(blocks, found)
         contexts, first = np.unique(hits.context, return_index=True)
@@ -182,42 +185,45 @@ class _Search:
             "bucket": hits.route[first] % np.uint64(PIECES_PER_PARTITION * self.n_buckets),
             "chunk": pa.repeat(docs["chunk"][0], len(first)),
             "context": contexts,
-            "first_anchor": _least(hits.context, np.where(hits.is_anchor, hits.doc_ids, _NO_DOCUMENT)),
-            "last_holder": ~_least(hits.context, ~hits.doc_ids),
+            "holder": _least(hits.context, hits.doc_ids),
             "lead": hits.lead[first],
             "words": pc.binary_join(list_array(offsets_of(lengths), words), pa.scalar(b" ", words.type)),
         }
 
     def extend(self, contexts: Rows) -> Columns:
-        """For every window within a context, from the leftmost on, the first document that has it around an anchor."""
+        """The range of each context's words over which its block extends to a repeat of an earlier document."""
         words, lead = Words(contexts["words"].cast(pa.binary()).view(pa.string())), contexts["lead"].to_numpy()
         columns = self._aligned(words, words.offsets[:-1], words.counts, lead)
         same_block = reduce(_split_by, columns[self.flank : self.window], np.zeros(len(lead), np.int64))
         same_left = list(accumulate(reversed(columns[: self.flank]), _split_by, initial=same_block))
         same_right = accumulate(columns[self.window :], _split_by, initial=same_block)
 
-        sources = np.full((len(lead), self.flank + 1), _NO_DOCUMENT)
+        holders = contexts["holder"].to_numpy()
+        repeats = np.zeros((self.flank + 1, len(lead)), bool)
         for shift, (left, right) in enumerate(zip(reversed(same_left), same_right)):
             same = _split_by(left, right)
             is_whole = (columns[shift] > 0) & (columns[shift + self.window - 1] > 0)
-            sources[is_whole, shift] = _least(same, contexts["first_anchor"].to_numpy())[same[is_whole]]
-        useful = np.flatnonzero(sources.min(axis=1) < contexts["last_holder"].to_numpy())
+            repeats[shift] = is_whole & (_least(same, holders)[same] < holders)
+        found = np.flatnonzero(repeats.any(axis=0))
         return {
-            "chunk": contexts["chunk"].take(useful),
-            "context": contexts["context"].take(useful),
-            "sources": list_array(np.arange(len(useful) + 1) * (self.flank + 1), sources[useful].ravel()),
+            "chunk": contexts["chunk"].take(found),
+            "context": contexts["context"].take(found),
+            "start": lead[found] - self.flank + repeats[:, found].argmax(axis=0),
+            "end": lead[found] + self.window - repeats[::-1, found].argmax(axis=0),
         }
 
     def cut(self, docs: Rows, found: Rows) -> Columns:
-        """A chunk's documents without the windows whose source is an earlier document."""
+        """A chunk's documents without the extents of their hits."""
         docs = _in_fixed_order(docs)
         blocks = self._blocks(docs)
         words, hits = blocks.words, self._hits(blocks, found)
-        sources = np.full((hits.context.max(initial=-1) + 1, self.flank + 1), _NO_DOCUMENT)
-        sources[found["context"].drop_null().to_numpy()] = elements_of(found["sources"])[1].reshape(-1, self.flank + 1)
-        hit, shift = np.nonzero(sources[hits.context] < hits.doc_ids[:, None])
-        starts = hits.starts[hit] + hits.lead[hit] - self.flank + shift
-        removed = covered(starts, starts + self.window, len(words))
+        extents = np.zeros((2, hits.context.max(initial=-1) + 1), np.int64)
+        contexts, *bounds = (found[name].drop_null().to_numpy() for name in ("context", "start", "end"))
+        extents[:, contexts] = bounds
+        # The extents are those of a context's first holder. For any later one all of it is a repeat.
+        is_later = hits.doc_ids > _least(hits.context, hits.doc_ids)[hits.context]
+        starts, ends = np.where(is_later, [np.zeros_like(hits.lengths), hits.lengths], extents[:, hits.context])
+        removed = covered(hits.starts + starts, hits.starts + ends, len(words))
         spans, rest = words.cut(removed)
         return {
             "others": docs["others"],
@@ -246,27 +252,22 @@ class _Search:
 
     def _hits(self, blocks: _Blocks, found: Rows) -> _Hits:
         words = blocks.words
-        slots = pc.index_in(blocks.keys, value_set=found["keys"].flatten()).fill_null(-1).to_numpy()
-        places, is_anchor = blocks.starts[slots >= 0], blocks.is_anchor[slots >= 0]
-        crowded = elements_of(found["crowded"])[1][slots[slots >= 0]]
+        slots = _slots(blocks.keys, found["keys"].flatten())
+        places, crowded = blocks.starts[slots >= 0], elements_of(found["crowded"])[1][slots[slots >= 0]]
         owners = words.owners[places]
         starts = np.maximum(places - self.flank, words.offsets[owners])
         ends = np.minimum(places + self.window, words.offsets[owners + 1])
 
         # A crowded block's hits travel as their single windows, each to the bucket of its own hash.
-        def windows_of(chosen: np.ndarray) -> np.ndarray:
-            return covered(starts[chosen], ends[chosen] - self.window + 1, len(words))
-
-        windows = np.flatnonzero(windows_of(crowded))
+        windows = np.flatnonzero(covered(starts[crowded], ends[crowded] - self.window + 1, len(words)))
 
         def both(of_hits: np.ndarray, of_windows: np.ndarray | int) -> np.ndarray:
             return np.concatenate([of_hits[~crowded], np.broadcast_to(of_windows, len(windows))])
 
-        is_anchor = both(is_anchor, windows_of(crowded & is_anchor)[windows])
         route = both(blocks.hashes[places], blocks.hashes[windows] * _MULTIPLIER ^ blocks.hashes[windows + self.flank])
         first, lengths, lead = both(starts, windows), both(ends - starts, self.window), both(places - starts, 0)
         context = reduce(_split_by, self._aligned(words, first, lengths, lead), group_numbers(route))
-        return _Hits(first, lengths, lead, is_anchor, route, blocks.doc_ids[words.owners[first]], context)
+        return _Hits(first, lengths, lead, route, blocks.doc_ids[words.owners[first]], context)
 
     def _aligned(self, words: Words, starts: np.ndarray, lengths: np.ndarray, lead: np.ndarray) -> list[np.ndarray]:
         """The contexts' words from left to right with their blocks aligned, as positive ids, or 0 for no word."""
@@ -284,11 +285,15 @@ def _in_fixed_order(docs: Rows) -> Rows:
     return {name: values.take(order) for name, values in docs.items()}
 
 
+def _slots(keys: np.ndarray, wanted: pa.Array) -> np.ndarray:
+    return pc.index_in(keys, value_set=wanted).fill_null(-1).to_numpy()
+
+
 def _split_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     return group_numbers(groups << 32 | values)
 
 
 def _least(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    least = np.full(groups.max(initial=-1) + 1, _NO_DOCUMENT)
+    least = np.full(groups.max(initial=-1) + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, groups, values)
     return least
