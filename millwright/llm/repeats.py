@@ -51,11 +51,13 @@ _ADDED = {"n_words": "long", "n_removed": "long", "removed_spans": SPANS}
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = 2**32 - 1
 _ROW_OVERHEAD_BYTES = 32
+# A chunk sends a key once, and once more for every so many further probes, which tells how crowded it is.
+_PROBES_PER_ENTRY = 8
 
 Rows = Mapping[str, pa.Array]
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, *, chunk_bytes: int = BATCH_BYTES, crowd: int = 128) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 13, *, chunk_bytes: int = BATCH_BYTES, crowd: int = 400) -> DataFrame:
     """Cut from ``text`` every run of ``window`` or more words that a document with a smaller ``doc_id`` holds too.
 
     Words are separated by ASCII white space and compared as they are. Repeats are judged on the input, and all
@@ -69,7 +71,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, *, chunk_bytes: int = BATC
         docs: ``doc_id`` and ``text``.
         window: The fewest words of a repeat.
         chunk_bytes: About how much text a task handles at a time. It does not affect the result.
-        crowd: The hits of a block that more chunks hold are dealt out over many tasks. Nor does this.
+        crowd: The hits of a block that is sent more often are dealt out over many tasks. Nor does this.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
@@ -144,7 +146,9 @@ class _Search:
         owners = blocks.words.owners[blocks.starts[matched]]
         is_probe[matched] = owners > _least(slots[matched], owners)[slots[matched]]
         probes = np.sort(blocks.keys[is_probe])
-        keys = np.concatenate([anchors, probes[run_starts(probes)]])
+        is_sent = run_starts(probes)
+        is_sent[::_PROBES_PER_ENTRY] = True
+        keys = np.concatenate([anchors, probes[is_sent]])
         opens = run_starts(keys >> 32)
         opens[len(anchors) : len(anchors) + 1] = True
         rows = np.flatnonzero(opens)
@@ -255,17 +259,20 @@ class _Search:
         slots = _slots(blocks.keys, found["keys"].flatten())
         places, crowded = blocks.starts[slots >= 0], elements_of(found["crowded"])[1][slots[slots >= 0]]
         owners = words.owners[places]
-        starts = np.maximum(places - self.flank, words.offsets[owners])
-        ends = np.minimum(places + self.window, words.offsets[owners + 1])
-
+        earliest = np.maximum(places - self.flank, words.offsets[owners])
+        latest = np.minimum(places, words.offsets[owners + 1] - self.window)
+        windows = np.flatnonzero(covered(earliest, latest + 1, len(words)))
+
+        # Equal windows hold the same hits, so of several only one is extended over a window: that of least hash.
+        priority, is_crowded = np.full(len(words), np.iinfo(np.uint64).max, np.uint64), np.zeros(len(words), bool)
+        priority[places], is_crowded[places] = blocks.hashes[places] >> np.uint64(1), crowded
+        chosen = windows + np.argmin([priority[windows + shift] for shift in range(self.flank + 1)], axis=0)
         # A crowded block's hits travel as their single windows, each to the bucket of its own hash.
-        windows = np.flatnonzero(covered(starts[crowded], ends[crowded] - self.window + 1, len(words)))
-
-        def both(of_hits: np.ndarray, of_windows: np.ndarray | int) -> np.ndarray:
-            return np.concatenate([of_hits[~crowded], np.broadcast_to(of_windows, len(windows))])
-
-        route = both(blocks.hashes[places], blocks.hashes[windows] * _MULTIPLIER ^ blocks.hashes[windows + self.flank])
-        first, lengths, lead = both(starts, windows), both(ends - starts, self.window), both(places - starts, 0)
+        opens = run_starts(chosen) | is_crowded[chosen]
+        first, hit = windows[opens], chosen[opens]
+        lengths, lead = windows[np.roll(opens, -1)] + self.window - first, hit - first
+        of_window = blocks.hashes[first] * _MULTIPLIER ^ blocks.hashes[first + self.flank]
+        route = np.where(is_crowded[hit], of_window, blocks.hashes[hit])
         context = reduce(_split_by, self._aligned(words, first, lengths, lead), group_numbers(route))
         return _Hits(first, lengths, lead, route, blocks.doc_ids[words.owners[first]], context)
 
