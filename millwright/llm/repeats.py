@@ -90,7 +90,10 @@ def remove_repeats(docs: DataFrame, window: int = 13, *, chunk_bytes: int = BATC
     )
     hits = map_groups(map_groups(chunks, "chunk", search.index, _KEYS), "bucket", search.probe, _HITS)
     contexts = map_groups(chunks, "chunk", search.contexts, _CONTEXTS, beside=hits)
-    findings = hits.unionByName(map_groups(contexts, "bucket", search.extend, _EXTENTS), allowMissingColumns=True)
+    # Spark takes quadratic time to hand a run of null lists to Arrow, so these rows get empty ones.
+    no_hits = {name: F.array().cast(hits.schema[name].dataType) for name in ("keys", "crowded")}
+    extents = map_groups(contexts, "bucket", search.extend, _EXTENTS).withColumns(no_hits)
+    findings = hits.unionByName(extents, allowMissingColumns=True)
     fields = ", ".join([chunks.select("others", "text").schema.toDDL(), *map(" ".join, _ADDED.items())])
     cut = map_groups(chunks, "chunk", search.cut, fields, beside=findings)
 
