@@ -67,7 +67,7 @@ def decode_ids(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
         for part in size_slices(lists.value_lengths(), _IDS_PER_BATCH):
             yield {"decoded": codec.value.decode(*elements_of(lists[part]))}
 
-    return with_results(tokens, F.array_compact("ids"), decode, "decoded string")
+    return with_results(tokens, F.array_compact(F.coalesce("ids", F.array())), decode, "decoded string")
 
 
 class ByteCodec:
