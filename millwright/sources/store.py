@@ -6,8 +6,7 @@ import logging
 from collections.abc import Mapping
 from typing import Protocol, runtime_checkable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from millwright.sources.schemas import Table
 from millwright.workspace import scratch_folder, stage, staging_scope
@@ -53,9 +52,9 @@ class Folder:
         with staging_scope(self.spark):
             finished = {table: stage(table.conform(frame)) for table, frame in contents.items()}
             for table, frame in finished.items():
-                written = Observation()
-                frame.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(self.location(table))
-                loaded[table] = written.get["rows"]
+                frame.write.mode("overwrite").parquet(self.location(table))
+                # An Observation would spare this count, but in Spark 4.1 it breaks the session's later MLlib models.
+                loaded[table] = frame.count()
                 logger.info("%s: %d rows loaded", table.name, loaded[table])
         return loaded
 

@@ -148,7 +148,8 @@ def test_changes_that_arrive_for_a_day_already_applied_are_not_lost(spark, tmp_p
         "orden_man": [{"otm_id": 7, "otm_desc": "M1"}],
     }
     morning = [change(1, "I", 2, plan(3, "M1", 3, reason="rain")), change(2, "?", 2, {})]
-    later = [change(3, "D", 2, {"src_id": 2}), change(4, None, 1, {}), change(5, "I", 3, plan(4, "M1", 4, reason="ice"))]
+    later = [change(3, "D", 2, {"src_id": 2}), change(4, None, 1, {})]
+    later += [change(5, "I", 3, plan(4, "M1", 4, reason="ice"))]
     for number, feed in enumerate([morning, morning + later]):
         source = write_source(tmp_path / f"in-{number}", history_changes=feed, **tables)
         merged = history_apply_changes(spark, source, str(tmp_path / "history"))
@@ -160,7 +161,8 @@ def test_changes_that_arrive_for_a_day_already_applied_are_not_lost(spark, tmp_p
 
 def test_the_dimension_takes_in_the_rest_of_a_year_that_was_loaded_early(spark, tmp_path):
     spring = [plan(1, "M1", 1), plan(2, "M1", 5, reason="parts")]
-    later = [plan(3, "M1", 2, reason="crew", recorded_at=day(300)), plan(4, "M1", 3, reason="ice", recorded_at=day(400))]
+    later = [plan(3, "M1", 2, reason="crew", recorded_at=day(300))]
+    later += [plan(4, "M1", 3, reason="ice", recorded_at=day(400))]
     for number, history in enumerate([spring, spring + later]):
         source = write_source(tmp_path / f"in-{number}", order_history=history)
         dimension = reason_dimension_upsert(spark, source, str(tmp_path / "out"))
@@ -185,7 +187,8 @@ def test_the_catalogs_take_in_an_old_and_a_new_year_after_the_undated_lines(spar
 def test_a_feed_derived_from_an_extract_turns_the_history_into_that_extract(spark, tmp_path):
     history = [*[plan(row_id, "M1", 1) for row_id in (5, 9, 7)], plan(2, None, None), plan(3, "R1", 1, reason="")]
     fresh = [plan(0, None, None), plan(0, "M1", 1), *[plan(0, "R1", 1)] * 2]
-    source, extract, feed = write_source(tmp_path / "in", order_history=history), tmp_path / "extract", tmp_path / "feed"
+    source = write_source(tmp_path / "in", order_history=history)
+    extract, feed = tmp_path / "extract", tmp_path / "feed"
     write_rows(extract / "order_history.parquet", HISTORY_VIEW, fresh)
     for _ in range(2):
         changes = history_snapshot_changes(spark, source, str(feed), str(extract))

@@ -21,6 +21,7 @@ from millwright.plans.models.reason_model import learned_reason_imputation
 from millwright.plans.models.topics import assign_topics, unmatched_text_topics
 from millwright.plans.models.word_usage import read_headed_texts, term_synonym_suggestions
 from millwright.plans.reports.dashboard import approx_rescheduled_orders
+from millwright.plans.reschedules.star import reschedule_star_load
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, day, line, plan, rows_of, run_statement, write_source
 
@@ -115,6 +116,11 @@ def test_what_happens_after_the_cutoff_changes_no_prediction(spark, awkward_sour
     assert {key: after[key] for key in before} == before
 
 
+def test_a_model_can_be_applied_in_a_session_that_has_loaded_the_star(spark, small_source):
+    reschedule_star_load(spark, small_source)
+    assert reschedule_risk_model(spark, small_source).collect()
+
+
 def test_models_answer_without_any_training_rows(spark, tmp_path):
     history = [plan(row_id, "M1", row_id, reason="parts", recorded_at=CUTOFF) for row_id in (1, 4)]
     source = write_source(tmp_path, order_history=history, purchases=[line(1, item="eje")])
