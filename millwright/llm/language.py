@@ -39,7 +39,7 @@ MOST_LANGUAGES = 256
 _WORD_BYTES = byte_class(rb"[A-Za-z\x80-\xFF]")
 # A passage has 80 characters and the rest of its last word, and at most 120.
 _PASSAGE = r"(?s).{1,80}\S{0,40}"
-_SAMPLE_TEXTS = 1000
+_SAMPLE_TEXTS, _STRATA = 1000, 250
 _LONGEST_GRAM, _LONGEST_AFFIX = 3, 4
 _HASH_BITS = 18
 _FEATURE_BATCH_BYTES = 2**16
@@ -178,13 +178,20 @@ def _lexicon(counts: DataFrame, languages: list[str], least_counts: list[float])
 
 
 def _sample(labelled: DataFrame, per_language: int) -> pa.Table:
-    """At most ``per_language`` passages of each language, from its texts with the smallest hashes."""
+    """At most ``per_language`` passages of each language, from a bounded number of its texts."""
     hashed = labelled.withColumn("hash", F.xxhash64("text"))
-    firsts = top_per_group(hashed.select("lang", "hash").distinct(), ["lang"], ["hash"], _SAMPLE_TEXTS, "rank")
-    texts = hashed.join(F.broadcast(firsts), ["lang", "hash"], "left_semi").distinct()
+    chosen = _least_hashes(hashed.select("lang", "hash").distinct(), _SAMPLE_TEXTS)
+    texts = hashed.join(F.broadcast(chosen), ["lang", "hash"], "left_semi").distinct()
     passages = texts.select("lang", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("text"))
-    chosen = top_per_group(passages, ["lang"], [F.xxhash64("text"), "text"], per_language, "rank")
-    return chosen.toArrow().sort_by([("rank", "ascending"), ("lang", "ascending")])
+    sample = _least_hashes(passages.withColumn("hash", F.xxhash64("text")), per_language)
+    return sample.toArrow().sort_by([("hash", "ascending"), ("lang", "ascending")])
+
+
+def _least_hashes(rows: DataFrame, per_language: int) -> DataFrame:
+    """At most so many rows of each language: a few from each of many strata, so that no task gets a whole language."""
+    strata = min(_STRATA, per_language)
+    stratified = rows.withColumn("stratum", F.pmod("hash", F.lit(strata)))
+    return top_per_group(stratified, ["lang", "stratum"], ["hash"], per_language // strata, "rank")
 
 
 def _spliced(
