@@ -81,7 +81,8 @@ def document_shards(spark: SparkSession, source: str, destination: str | None =
     """
     folder = destination or scratch_folder(spark)
     docs = read_corpus_table(spark, source, DOCUMENTS).withColumn("size", F.octet_length(_text()).cast("long") + 1)
-    write_shards(docs, folder, dimensions=["lang", "source", "size"], ties=["text", "doc_id"], n_shards=n_shards)
+    dimensions = ["lang", "source", "size"]
+    write_shards(docs, folder, dimensions, ties=["text", "doc_id"], n_shards=n_shards, row_bytes=F.col("size"))
     return read_shards(spark, folder).select(
         "doc_id",
         "size",

@@ -21,9 +21,18 @@ from millwright.operators.numbering import number_rows
 from millwright.operators.skew import shuffle_partitions
 from millwright.workspace import stage, staging_scope
 
+# What a row takes in a sort besides its values.
+_ROW_OVERHEAD_BYTES = 128
+
 
 def write_shards(
-    frame: DataFrame, folder: str, dimensions: Sequence[str], ties: Sequence[str], n_shards: int, bits: int = 8
+    frame: DataFrame,
+    folder: str,
+    dimensions: Sequence[str],
+    ties: Sequence[str],
+    n_shards: int,
+    bits: int = 8,
+    row_bytes: Column | None = None,
 ) -> None:
     """Write all rows as a new shard set, adding ``hilbert_index``, ``shard`` and the gapless ``slot`` within it.
 
@@ -38,23 +47,28 @@ def write_shards(
         ties: Columns that tell rows of one cell apart. Rows that agree in the first become neighbours.
         n_shards: The number of shards.
         bits: Each dimension is cut into at most ``2 ** bits`` ranges of about equally many rows.
+        row_bytes: Roughly each row's size, with null as none. The curve brings rows of a kind together, the large
+            ones too, so the sort is divided among tasks by bytes. This moves no row to another shard or slot.
     """
     if n_shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("at least one shard and dimension are needed, and all dimensions must fit into 63 bits")
     spark, n_runs = frame.sparkSession, shuffle_partitions(frame.sparkSession)
-    tie, key, cut, run, rank = (unused_name() for _ in range(5))
+    tie, key, cut, run, rank, weight = (unused_name() for _ in range(6))
     frame = frame.withColumn(tie, F.concat(*[_hex(F.xxhash64(column_named(name))) for name in ties]))
 
     with staging_scope(spark):
-        narrow = stage(frame.select(tie, *map(column_named, dimensions)))
-        n_rows = max(1, narrow.count())
-        cells = [_equal_ranges(narrow, name, 2**bits, n_rows)(column_named(name))["number"] for name in dimensions]
+        load = F.greatest(F.lit(row_bytes).cast("long"), F.lit(0)) + _ROW_OVERHEAD_BYTES
+        narrow = stage(frame.select(tie, load.alias(weight), *map(column_named, dimensions)))
+        n_rows, n_bytes = (total or 1 for total in narrow.agg(F.count("*"), F.sum(weight)).first())
+        cells = [
+            _equal_ranges(narrow, name, 2**bits, F.lit(1), n_rows)(column_named(name))["number"] for name in dimensions
+        ]
 
         def with_key(rows: DataFrame) -> DataFrame:
             indexed = with_results(rows, F.array(*cells), partial(_indexes, len(cells), bits), "hilbert_index long")
             return indexed.withColumn(key, F.concat(_hex(F.col("hilbert_index")), tie))
 
-        run_of = _equal_ranges(with_key(narrow), key, n_runs, n_rows)
+        run_of = _equal_ranges(with_key(narrow), key, n_runs, F.col(weight), n_bytes)
 
     runs = with_key(frame).withColumn(cut, run_of(F.col(key))).withColumn(run, F.col(cut)["number"])
     place_in_run = F.row_number().over(Window.partitionBy(run).orderBy(key)) - 1
@@ -114,16 +128,16 @@ def _indexes(n_dimensions: int, bits: int, cells: pa.Array) -> Iterator[Columns]
     yield {"hilbert_index": hilbert_index(elements_of(cells)[1].reshape(-1, n_dimensions), bits)}
 
 
-def _equal_ranges(frame: DataFrame, name: str, n_ranges: int, n_rows: int) -> Callable[[Column], Column]:
-    """Cut a column's values into ranges of about equally many rows, from exact counts.
+def _equal_ranges(frame: DataFrame, name: str, n_ranges: int, weight: Column, total: int) -> Callable[[Column], Column]:
+    """Cut a column's values into ranges that share the ``total`` of the rows' ``weight`` about equally.
 
     Returns a function that gives a value's range as a struct of its ``number`` and the ``rows_before`` it. A value
     that fills several ranges takes the first, and the numbers of the others stay unused.
     """
-    tally = frame.groupBy(column_named(name).alias("value")).count()
-    ranked = number_rows(tally, "place", ["value"], through="count").selectExpr("value", "through - count AS before")
-    ranges = ranked.groupBy(F.expr(f"int(before * {n_ranges} div {n_rows})").alias("number"))
-    ranges = ranges.agg(F.min("before").alias("rows_before"), F.min("value").alias("first"))
+    tally = frame.groupBy(column_named(name).alias("value")).agg(F.count("*").alias("n"), F.sum(weight).alias("load"))
+    ranked = number_rows(tally, "place", ["value"], n_through="n", load_through="load")
+    number = F.expr(f"int(CAST(load_through - load AS DECIMAL(19)) * {n_ranges} div {total})").alias("number")
+    ranges = ranked.groupBy(number).agg(F.expr("min(n_through - n) AS rows_before"), F.min("value").alias("first"))
     listed = ranges.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("ranges"))
     table = F.from_json(F.lit(listed.select(F.to_json("ranges")).first()[0]), listed.dtypes[0][1])
     steps = F.lit([2**power for power in reversed(range(n_ranges.bit_length()))])

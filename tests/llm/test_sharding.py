@@ -8,6 +8,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from millwright.llm.queries import document_shards
 from millwright.llm.sharding import hilbert_index, read_shards, write_shards
@@ -49,6 +50,19 @@ def test_a_hot_cell_is_cut_evenly_and_a_box_opens_few_files(spark, tmp_path):
     assert read_shards(spark, str(tmp_path), {"value": ("t", "u")}).collect() == []
 
 
+def test_tasks_sort_about_equal_bytes_and_rows_keep_their_places(spark, tmp_path):
+    rows = [(number, 100_000 if number % 10 == 0 else number) for number in range(800)]
+    table = frame(spark, "id long, size long", [*rows, (-1, None), (-2, -5)])
+    write_shards(table, str(tmp_path / "plain"), ["size"], ["id"], n_shards=3)
+    write_shards(table, str(tmp_path / "weighed"), ["size"], ["id"], n_shards=3, row_bytes=F.col("size"))
+    plain, weighed = (read_shards(spark, str(tmp_path / name)) for name in ("plain", "weighed"))
+    assert_same_rows(weighed.collect(), plain.collect())
+
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task")
+    loads = [load for _, load in weighed.select(task, "size").groupBy("task").sum("size").collect()]
+    assert max(loads) < 1.2 * sum(loads) / 8
+
+
 def test_fewer_odd_documents_than_shards_are_all_placed(spark, odd_corpus):
     rows = document_shards(spark, odd_corpus, n_shards=20).collect()
     encoded = [(key, (text or "").encode()) for key, text in ODD_ROWS]
