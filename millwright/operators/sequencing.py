@@ -67,24 +67,33 @@ def lead(value: Column, ignore_nulls: bool = False) -> Measure:
     return _neighbour(value, "lead", F.min_by, ignore_nulls)
 
 
-def scan_groups(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], **measures: Measure) -> DataFrame:
+def scan_groups(
+    frame: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    same_rows: DataFrame | None = None,
+    **measures: Measure,
+) -> DataFrame:
     """Add one column per measure, computed over the rows of each group in the given order.
 
     Args:
         frame: The rows. They are read several times, so pass a stored or staged table.
         by: The grouping columns.
         order: Values that order a group's rows without ties, ascending and with nulls first.
+        same_rows: A stored table of exactly the rows of ``frame``, with the columns that group, order and are
+            measured. It is then what is read several times, and ``frame`` is read once.
         measures: The new columns by name.
     """
-    hot = find_hot_groups(frame, by)
+    same_rows = frame if same_rows is None else same_rows
+    hot = find_hot_groups(same_rows, by)
     if not hot:
         group = Window.partitionBy(*by).orderBy(*order)
         return frame.withColumns({name: m.merge(m.scan(m.value, group), F.lit(None)) for name, m in measures.items()})
 
-    pieces = _cut_into_pieces(frame, hot, order)
+    in_pieces = _cutter(same_rows, hot, order)
     group = Window.partitionBy(*by).orderBy(_PIECE)
     carried = (
-        pieces.where(hot.holds_row())
+        in_pieces(same_rows.where(hot.holds_row()))
         .groupBy(*by, _PIECE)
         .agg(*[m.summarize(m.value, F.col(_POSITION)).alias(name) for name, m in measures.items()])
         .select(
@@ -94,7 +103,8 @@ def scan_groups(frame: DataFrame, by: Sequence[str], order: Sequence[Column | st
     )
     piece = Window.partitionBy(*by, _PIECE).orderBy(*order)
     return (
-        pieces.withColumns({name: m.scan(m.value, piece) for name, m in measures.items()})
+        in_pieces(frame)
+        .withColumns({name: m.scan(m.value, piece) for name, m in measures.items()})
         # One row per piece of a hot group, of which there are at most a few per shuffle partition.
         .join(F.broadcast(carried), F.struct(*by, _PIECE) == F.col("_carried_to"), "left")
         .withColumns({name: m.merge(F.col(name), F.col("_carried")[name]) for name, m in measures.items()})
@@ -124,9 +134,10 @@ def _neighbour(value: Column, shift: str, edge: Callable[[Column, Column], Colum
     )
 
 
-def _cut_into_pieces(frame: DataFrame, hot: HotGroups, order: Sequence[Column | str]) -> DataFrame:
-    """Add each hot row's position, and as its piece how many of a fixed list of evenly spaced cuts it has passed."""
-    placed = frame.withColumn(_POSITION, F.when(hot.holds_row(), F.struct(hot.fingerprint, *order)))
+def _cutter(frame: DataFrame, hot: HotGroups, order: Sequence[Column | str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds each hot row's position, and as its piece how many evenly spaced cuts it has passed."""
+    place = F.when(hot.holds_row(), F.struct(hot.fingerprint, *order))
+    placed = frame.withColumn(_POSITION, place)
     sample = placed.sample(fraction=min(1.0, _SAMPLES_PER_CUT / hot.piece_rows), seed=SAMPLE_SEED)
     spacing = int(min(_SAMPLES_PER_CUT, hot.piece_rows))
     chosen = sample.selectExpr(f"filter(sort_array(collect_list({_POSITION})), (p, i) -> (i + 1) % {spacing} = 0) cuts")
@@ -134,10 +145,13 @@ def _cut_into_pieces(frame: DataFrame, hot: HotGroups, order: Sequence[Column |
     cuts_type = chosen.schema["cuts"].dataType.toNullable()
     cuts = F.from_json(F.lit(text), cuts_type, _FULL_PRECISION)
 
-    # A binary search, unrolled into projections so that it is compiled with the scan.
-    piece, position = F.col(_PIECE), F.col(_POSITION)
-    placed = placed.withColumns({_POSITION: position.cast(cuts_type.elementType), _PIECE: F.lit(0)})
-    for power in reversed(range(count.bit_length())):
-        probe = piece + 2**power
-        placed = placed.withColumn(_PIECE, F.when(position >= F.try_element_at(cuts, probe), probe).otherwise(piece))
-    return placed
+    def in_pieces(rows: DataFrame) -> DataFrame:
+        # A binary search, unrolled into projections so that it is compiled with the scan.
+        piece, position = F.col(_PIECE), F.col(_POSITION)
+        rows = rows.withColumns({_POSITION: place.cast(cuts_type.elementType), _PIECE: F.lit(0)})
+        for power in reversed(range(count.bit_length())):
+            probe = piece + 2**power
+            rows = rows.withColumn(_PIECE, F.when(position >= F.try_element_at(cuts, probe), probe).otherwise(piece))
+        return rows
+
+    return in_pieces
