@@ -1,0 +1,43 @@
+"""Finding the orders that a batch of changes can affect, without a pass over the stored history."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millwright.operators.imputation import GROUP_KEY, with_groups
+from millwright.plans.reschedules.history import maintenance_rows
+from millwright.plans.reschedules.reasons import LEVELS
+from millwright.sources.batch_table import BatchTable
+from millwright.sources.schemas import LONG, TEXT, Table
+
+ORDER_INDEX = Table("order_index", entry=LONG, numero_otm=TEXT)
+
+
+class OrderIndex:
+    """The maintenance orders that ever held a given row, or a row without a reason in a given group.
+
+    Entries are hashes and are never taken back. An answer may so name an order too many, which costs only time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.table = BatchTable(spark, folder, ORDER_INDEX, cluster_by=F.col("entry"))
+
+    def catch_up(self, history: BatchTable) -> None:
+        """Enter the rows of those batches of ``history`` that are not entered yet."""
+        for batch in range(self.table.next_batch(), history.next_batch()):
+            rows = maintenance_rows(history.written_in(batch))
+            by_id = rows.select(F.xxhash64("src_id").alias("entry"), "numero_otm")
+            by_group = with_groups(rows.where("reason IS NULL"), LEVELS).select(F.xxhash64(*GROUP_KEY), "numero_otm")
+            self.table.write(batch, by_id.union(by_group))
+
+    def holding(self, rows: DataFrame) -> DataFrame:
+        """The ``numero_otm``, with repeats, of the orders that hold or held the ``src_id`` of one of ``rows``."""
+        return self._orders(rows, "src_id")
+
+    def filled_from(self, groups: DataFrame) -> DataFrame:
+        """The ``numero_otm``, with repeats, of the orders that may take a reason from one of ``groups``."""
+        return self._orders(groups, *GROUP_KEY)
+
+    def _orders(self, wanted: DataFrame, *columns: str) -> DataFrame:
+        return self.table.read(matching=wanted.select(F.xxhash64(*columns).alias("entry"))).select("numero_otm")

@@ -33,6 +33,11 @@ def is_maintenance(order_number: str = "numero_otm") -> Column:
     return F.col(order_number).startswith(MAINTENANCE_PREFIX)
 
 
+def order_block() -> Column:
+    """What a hundred consecutive order numbers share. Stored tables keep the rows of such a block together."""
+    return F.left("numero_otm", F.length("numero_otm") - 2)
+
+
 def by_start() -> list[Column | str]:
     """The sequence of an order's rows: by planned start, undated rows last, and by row id on ties."""
     return [F.isnull("fecha_inicio"), "fecha_inicio", "src_id"]

@@ -73,10 +73,11 @@ def with_reason_ids(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     return lookup_category(rows, reason_ids, ["reason"]).drop("reason")
 
 
-def build_facts(reschedules: DataFrame, orders: DataFrame) -> DataFrame:
-    """The facts of the staged reschedules that have a reason id, which are counted from 1 within each order."""
-    resolved = reschedules.where(F.col(REASON_ID).isNotNull())
-    numbered = scan_groups(resolved, ["numero_otm"], by_start(), n_reprogramacion=row_number())
+def build_facts(reschedules: DataFrame, dimension: DataFrame, orders: DataFrame) -> DataFrame:
+    """The facts of the staged reschedules that have a reason, which are counted from 1 within each order."""
+    resolved = reschedules.where("reason IS NOT NULL")
+    with_ids = with_reason_ids(resolved, dimension)
+    numbered = scan_groups(with_ids, ["numero_otm"], by_start(), same_rows=resolved, n_reprogramacion=row_number())
     return with_order_ids(numbered.drop("src_id"), orders, keys_like=resolved).select(*RESCHEDULE_FACTS.columns)
 
 
@@ -88,11 +89,11 @@ def describe_facts(facts: DataFrame, dimension: DataFrame, keys_like: DataFrame
 def reload_star(history: DataFrame, orders: DataFrame, destination: Store) -> StarReport:
     """Rebuild the star from the whole ``history``, and replace first the dimension and then the facts."""
     with staging_scope(history.sparkSession):
-        imputed = imputed_reschedules(maintenance_rows(history), *FACT_SOURCE_COLUMNS).drop("origin")
-        dimension = build_dimension(imputed.where("reason IS NOT NULL"))
-        reschedules = stage(with_reason_ids(imputed, dimension))
-        extracted, with_reason = reschedules.agg(F.count("*"), F.count(REASON_ID)).first()
-        loaded = destination.replace({REASON_DIMENSION: dimension, RESCHEDULE_FACTS: build_facts(reschedules, orders)})
+        reschedules = stage(imputed_reschedules(maintenance_rows(history), *FACT_SOURCE_COLUMNS).drop("origin"))
+        extracted, with_reason = reschedules.agg(F.count("*"), F.count("reason")).first()
+        dimension = build_dimension(reschedules.where("reason IS NOT NULL"))
+        facts = build_facts(reschedules, dimension, orders)
+        loaded = destination.replace({REASON_DIMENSION: dimension, RESCHEDULE_FACTS: facts})
     report = StarReport(extracted, extracted - with_reason, loaded[REASON_DIMENSION], loaded[RESCHEDULE_FACTS])
     logger.info("reschedules reloaded: %s", report)
     return report

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millwright.operators.lookup import lookup
-from millwright.sources.schemas import LONG, Table
+from millwright.sources.schemas import INT, LONG, Table
 from millwright.workspace import finished_outputs, stage
 
 BATCHES_PER_SNAPSHOT = 24
 
+# Stored rows carry their bucket, so this cannot change for a table that exists.
+_BUCKETS = 2**14
+
 
 class BatchTable:
     """A table kept as one subfolder of changed rows per batch, so that a write costs what the batch costs.
@@ -29,6 +32,8 @@ class BatchTable:
         table: The table's name and columns.
         key: The columns by which a later row replaces an earlier one. Without a key, rows only accumulate.
         batches_per_snapshot: How many batches may follow a snapshot before the next one is written.
+        cluster_by: A value by whose hash the rows are put into buckets and stored together, so that a read of
+            ``matching`` rows skips the row groups of all other buckets. Once given, it must stay the same.
     """
 
     def __init__(
@@ -38,13 +43,16 @@ class BatchTable:
         table: Table,
         key: Sequence[str] = (),
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        cluster_by: Column | None = None,
     ) -> None:
         self.spark = spark
         self.path = f"{folder.rstrip('/')}/{table.name}"
         self.table = table
         self.key = list(key)
         self.batches_per_snapshot = batches_per_snapshot
-        self._stored = Table(table.name, **table.types, _batch=LONG, _deleted=T.BooleanType())
+        self._bucket = None if cluster_by is None else F.pmod(F.xxhash64(cluster_by), F.lit(_BUCKETS))
+        bucket_column = {} if cluster_by is None else {"_bucket": INT}
+        self._stored = Table(table.name, **table.types, _batch=LONG, _deleted=T.BooleanType(), **bucket_column)
 
     def last_batch(self) -> int | None:
         """The number of the latest finished batch, if there is one."""
@@ -70,11 +78,15 @@ class BatchTable:
         Args:
             before: Leave out this batch and all later ones.
             matching: Keep only rows that agree with a row of this frame in all of its columns.
-                This happens first, so only the versions of those rows are compared.
+                This happens first, so only the versions of those rows are compared. For a clustered table the
+                frame must have the columns of ``cluster_by``, and is read twice.
         """
         folders = self._folders(before)
         versions = self._scan(folders)
         if matching is not None and folders:
+            if self._is_clustered(folders[0]):
+                buckets = matching.agg(F.collect_set(self._bucket)).first()[0]
+                versions = versions.where(f"_bucket IN ({', '.join(map(str, buckets))})" if buckets else "false")
             versions = lookup(versions, matching, matching.columns, "left_semi", null_safe=True)
         if self.key and len(folders) > 1:
             later = self._scan(folders[1:]).select(*self.key, "_batch")
@@ -125,10 +137,18 @@ class BatchTable:
         base = visible["snapshot"][-1]
         return [f"snapshot-{base}", *[f"batch-{number}" for number in visible["batch"] if number > base]]
 
+    def _is_clustered(self, folder: str) -> bool:
+        """Whether the rows have buckets from ``folder`` on. A table begun without gets them at its next snapshot."""
+        return self._bucket is not None and "_bucket" in self.spark.read.parquet(f"{self.path}/{folder}").columns
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self._stored.schema).parquet(*[f"{self.path}/{name}" for name in folders])
 
     def _save(self, folder: str, batch: int, rows: DataFrame, deleted: Column) -> None:
-        versions = self._stored.conform(rows.withColumns({"_batch": F.lit(batch), "_deleted": deleted}))
+        added = {"_batch": F.lit(batch), "_deleted": deleted, "_bucket": F.lit(self._bucket)}
+        versions = self._stored.conform(rows.withColumns(added))
+        if self._bucket is not None:
+            # Unlike a repartition, a rebalance lets Spark divide a hot bucket among several tasks.
+            versions = versions.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
         writer = versions.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{folder}")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millwright.operators.lookup import lookup
 from millwright.operators.sequencing import row_number, scan_groups
 from millwright.plans.changes.stored_modes import StoredModes
-from millwright.plans.reschedules.history import by_start, first_rows, maintenance_rows
+from millwright.plans.reschedules.history import by_start, first_rows, maintenance_rows, order_block
 from millwright.plans.reschedules.reasons import RULE_COLUMNS, describe_modes, tally_reasons
 from millwright.sources.batch_table import BatchTable
 from millwright.sources.schemas import LONG, MOMENT, ORDER_HISTORY, TEXT, Table
@@ -28,7 +28,7 @@ class LiveReschedules(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder, "live_reschedules")
-        self.table = BatchTable(spark, self.folder, NUMBERED_ROWS, key=["src_id"])
+        self.table = BatchTable(spark, self.folder, NUMBERED_ROWS, key=["src_id"], cluster_by=order_block())
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return maintenance_rows(stream).select(*_ROW)
@@ -58,7 +58,7 @@ class LiveReasonModes(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder, "live_reason_modes")
-        self.first_rows = BatchTable(spark, self.folder, FIRST_ROWS, key=["numero_otm"])
+        self.first_rows = BatchTable(spark, self.folder, FIRST_ROWS, key=["numero_otm"], cluster_by=order_block())
         self.modes = StoredModes(spark, self.folder)
 
     def transform(self, stream: DataFrame) -> DataFrame:

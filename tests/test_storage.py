@@ -45,6 +45,28 @@ def test_a_scope_removes_what_was_staged_in_it_and_nothing_else(spark):
     assert kept.count() == 3
 
 
+def test_a_clustered_table_finds_a_row_only_in_the_bucket_that_it_has_moved_to(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), COUNTS, ["name"], batches_per_snapshot=2, cluster_by=F.col("n"))
+    table.write(0, counts(spark, *[(f"row {n}", n) for n in range(40)], ("open", None)))
+    table.write(1, counts(spark, ("row 1", 39)))
+    table.write(2, counts(spark))
+
+    def found(wanted, before):
+        return rows_of(table.read(before, matching=frame(spark, "n BIGINT", [(n,) for n in wanted])))
+
+    for before in (2, None):
+        assert found([], before) == found([1], before) == []
+        assert found([39, None], before) == [("open", None), ("row 1", 39), ("row 39", 39)]
+        assert found(range(10, 30), before) == [(f"row {n}", n) for n in range(10, 30)]
+
+
+def test_a_table_that_is_clustered_later_still_finds_its_older_rows(spark, tmp_path):
+    BatchTable(spark, str(tmp_path), COUNTS).write(0, counts(spark, ("a", 1), ("b", 1)))
+    table = BatchTable(spark, str(tmp_path), COUNTS, cluster_by=F.col("name"))
+    table.write(1, counts(spark, ("a", 2)))
+    assert rows_of(table.read(matching=counts(spark, ("a", 0)).select("name"))) == [("a", 1), ("a", 2)]
+
+
 @pytest.mark.parametrize("batches_per_snapshot", [1, 2, 24])
 def test_later_batches_replace_and_delete_rows(spark, tmp_path, batches_per_snapshot):
     table = BatchTable(spark, str(tmp_path), COUNTS, ["name"], batches_per_snapshot)
