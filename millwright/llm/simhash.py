@@ -60,8 +60,10 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     order = [F.col("doc_id").isNull(), "doc_id", "text_hash"]
     firsts = first_per_group(_with_components(docs, shingle, radius).drop("fingerprint"), ["component"], order)
     key, rank = unused_name(), unused_name()
-    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    chosen = keyed.join(firsts.select(F.struct("doc_id", "text_hash").alias(key)), key, "left_semi")
+    kept_keys = firsts.select(F.struct("doc_id", "text_hash").alias(key))
+    # The ranking reuses the join's shuffle of the texts, provided that the join neither casts its key nor broadcasts.
+    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text")).cast(kept_keys.schema[key].dataType))
+    chosen = keyed.join(kept_keys.hint("shuffle_hash"), key, "left_semi")
     other_values = F.struct(*map(column_named, docs.drop("text").columns)).cast("string")
     return top_per_group(chosen, [key], [other_values], 1, rank).select(*map(column_named, docs.columns))
 
