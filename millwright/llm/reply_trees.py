@@ -1,26 +1,44 @@
-"""Turning trees of replies into conversations: every path from a root to a leaf is one, and the best are chosen."""
+"""Turning trees of replies into conversations: every path from a root to a leaf is one, and the best are chosen.
+
+The self-joins see only ids and scores. The texts meet the chosen paths at the end, in a single shuffle.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.operators.grouping import top_per_group
+from millwright.operators.grouping import first_per_group, top_per_group
 from millwright.operators.lookup import lookup
 from millwright.operators.sequencing import row_number, scan_groups
+from millwright.operators.skew import find_hot_groups
 from millwright.workspace import stage
 
+# Decimals add up to the same sum in any order, so paths that tie do so exactly.
+_SCORE, _SCORE_SUM = "decimal(24, 9)", "decimal(34, 9)"
+
+# By distance, longest first: each node's ancestor at that distance, and the gain in score on the way up to it.
+Jumps = dict[int, DataFrame]
+
 
 def thread_turns(turns: DataFrame) -> DataFrame:
     """Messages for :func:`best_branches` from ``conv_id``, ``turn``, ``role`` and ``text``: each replies to the last.
 
     Every row is a message, repeated ones too. Rows of the same turn are ordered by role and then text, with null
-    as empty, and rows without a turn come last. All rows without a ``conv_id`` form one conversation.
+    as empty, and rows without a turn come last. All rows without a ``conv_id`` form one conversation. Integer turns
+    that count up one by one serve as message ids, so only the other conversations are sorted.
     """
     rows = turns.select("conv_id", "turn", _or_empty("role"), _or_empty("text"))
-    placed = scan_groups(rows, ["conv_id"], [F.col("turn").isNull(), "turn", "role", "text"], message_id=row_number())
-    parent = F.nullif(F.col("message_id") - 1, F.lit(0))
-    return placed.select("conv_id", "message_id", parent.alias("parent_id"), "role", "text", F.lit(0.0).alias("score"))
+    number = F.col("turn").try_cast("long")
+    span = F.try_subtract(F.max(number), F.min(number))
+    counts_up = (F.count_distinct(number) == F.count("*")) & span.eqNullSafe(F.count("*") - 1)
+    irregular = stage(rows.groupBy("conv_id").agg(counts_up.alias("regular")).where("NOT regular").select("conv_id"))
+
+    numbered = lookup(rows, irregular, "conv_id", "left_anti", null_safe=True).withColumn("message_id", number)
+    others = stage(lookup(rows, irregular, "conv_id", "left_semi", null_safe=True))
+    others = scan_groups(others, ["conv_id"], [F.isnull("turn"), "turn", "role", "text"], message_id=row_number())
+    links = {"parent_id": F.try_subtract("message_id", F.lit(1)), "score": F.lit(0.0)}
+    return numbered.unionByName(others).withColumns(links).drop("turn")
 
 
 def best_branches(messages: DataFrame, top: int = 1) -> DataFrame:
@@ -35,47 +53,80 @@ def best_branches(messages: DataFrame, top: int = 1) -> DataFrame:
 
     Args:
         messages: ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Others are ignored.
+            The texts are read once, and the other columns several times.
         top: How many paths to keep per conversation.
     """
-    score = F.zeroifnull(F.col("score").try_cast("decimal(24, 9)")).alias("score")
+    score = F.zeroifnull(F.col("score").try_cast(_SCORE)).cast(_SCORE_SUM).alias("score")
+    messages = messages.select("conv_id", "message_id", "parent_id", score, _or_empty("role"), _or_empty("text"))
     parent = F.when(F.col("parent_id").isNotNull(), _key("parent_id")).alias("parent")
-    nodes = messages.select(_key("message_id").alias("node"), parent, _or_empty("role"), _or_empty("text"), score)
-    nodes = stage(top_per_group(nodes, ["node"], [F.desc("score"), "parent", "role", "text"], 1, "copy"))
+    nodes = messages.select(_key("message_id").alias("node"), parent, "score")
+    nodes = stage(first_per_group(nodes, ["node"], [F.negative("score"), "parent"]))
 
-    steps = _paths(nodes)
-    paths = lookup(steps, nodes.select("node", "score"), "node").groupBy("leaf")
-    paths = paths.agg(F.avg("score").cast("double").alias("branch_score"), F.max("height").alias("depth"))
+    jumps, rootless = _jumps(nodes)
+    answered = nodes.select(F.col("parent").alias("node")).distinct()
+    leaves = nodes.join(answered, "node", "left_anti").join(rootless, "node", "left_anti")
     order = [F.desc("branch_score"), F.desc("depth"), "leaf"]
-    chosen = stage(top_per_group(paths.withColumn("conv_id", F.col("leaf.conv_id")), ["conv_id"], order, top, "branch"))
-    turns = lookup(steps, chosen, "leaf", "inner").join(nodes.select("node", "role", "text"), "node")
-    turn, message_id = (F.col("depth") - F.col("height")).alias("turn"), F.col("node.id").alias("message_id")
-    return turns.select("conv_id", "branch", "branch_score", turn, message_id, "role", "text")
+    chosen = top_per_group(_paths(leaves, jumps), ["conv_id"], order, top, "branch")
+    return _with_texts(stage(_turns(chosen, jumps)), messages)
 
 
-def _paths(nodes: DataFrame) -> DataFrame:
-    """Every ``leaf`` with each ``node`` on the way to its root, ``height`` steps above it.
+def _jumps(nodes: DataFrame) -> tuple[Jumps, DataFrame]:
+    """The jumps over 1, 2, 4 and more steps, and each ``node`` that reaches no root.
 
     Joining the table of k-th ancestors to itself gives the 2k-th, so the joins are logarithmic in the depth.
     """
     replies = nodes.select("node", F.col("parent").alias("ancestor")).dropna()
-    jump = lookup(replies, nodes.select(F.col("node").alias("ancestor")), "ancestor", "left_semi")
-    jump = stage(jump.select("node", "ancestor"))
-    leaves = nodes.select("node").join(jump.select(F.col("ancestor").alias("node")).distinct(), "node", "left_anti")
+    jump = lookup(replies, nodes.selectExpr("node AS ancestor", "score AS gain"), "ancestor", "inner")
+    jump = stage(jump.select("node", "ancestor", "gain"))
 
     # Every doubling leaves some node without so distant an ancestor, until only those in or below cycles remain.
-    jumps, n_before = [], None
+    jumps, n_before = {}, None
     while (n_nodes := jump.count()) not in (0, n_before):
-        jumps.append(jump)
-        doubled = lookup(jump.toDF("node", "halfway"), jump.toDF("halfway", "ancestor"), "halfway", "inner")
-        jump, n_before = stage(doubled.select("node", "ancestor")), n_nodes
-
-    rooted = leaves.join(jump.select("node"), "node", "left_anti")
-    steps = stage(rooted.selectExpr("node AS leaf", "node", "0L AS height"))
-    for level, ancestors in reversed(list(enumerate(jumps))):
-        higher = F.struct(F.col("ancestor").alias("node"), (F.col("height") + 2**level).alias("height"))
-        both = lookup(steps, ancestors, "node").select("leaf", F.inline(F.array(F.struct("node", "height"), higher)))
-        steps = stage(both.where("node IS NOT NULL"))
-    return steps
+        jumps = {2 ** len(jumps): jump, **jumps}
+        lower, upper = jump.toDF("node", "halfway", "so_far"), jump.toDF("halfway", "ancestor", "gain")
+        doubled = lookup(lower, upper, "halfway", "inner")
+        jump, n_before = stage(doubled.select("node", "ancestor", _plus_gain("so_far").alias("gain"))), n_nodes
+    return jumps, jump.select("node")
+
+
+def _paths(leaves: DataFrame, jumps: Jumps) -> DataFrame:
+    """One row per root-to-leaf path, however many messages it shares with others: its ``depth`` and mean score."""
+    paths = stage(leaves.selectExpr("node AS leaf", "node", "0L AS depth", "score"))
+    for distance, jump in jumps.items():
+        climbed = {
+            "node": F.coalesce("ancestor", "node"),
+            "depth": F.col("depth") + F.when(F.isnull("ancestor"), 0).otherwise(distance),
+            "score": _plus_gain("score"),
+        }
+        paths = stage(lookup(paths, jump, "node").withColumns(climbed).select(*paths.columns))
+    mean = (F.col("score") / (F.col("depth") + 1)).cast("double")
+    return paths.select("leaf.conv_id", "leaf", "depth", mean.alias("branch_score"))
+
+
+def _turns(paths: DataFrame, jumps: Jumps) -> DataFrame:
+    """The ``conv_id`` and ``message_id`` of every message on the ranked ``paths``, with its ``place`` there."""
+    steps = paths.selectExpr("branch", "branch_score", "leaf AS node", "depth AS turn")
+    for distance, jump in jumps.items():
+        higher = F.struct(F.col("ancestor").alias("node"), (F.col("turn") - distance).alias("turn"))
+        both = F.inline(F.array(F.struct("node", "turn"), higher))
+        steps = steps.join(jump, "node", "left").select("branch", "branch_score", both).where("node IS NOT NULL")
+    return steps.selectExpr("node.conv_id", "node.id AS message_id", "struct(branch, branch_score, turn) AS place")
+
+
+def _with_texts(turns: DataFrame, messages: DataFrame) -> DataFrame:
+    """Give each of the :func:`_turns` the role and text of its message."""
+    version = F.struct(F.negative("score"), "parent_id", "role", "text").alias("version")
+    rows = messages.select("conv_id", "message_id", version).unionByName(turns, allowMissingColumns=True)
+    if not find_hot_groups(messages, ["conv_id"]):
+        # Formatting reuses this shuffle. A huge tree is instead dealt out by message, and only its chosen turns meet.
+        rows = rows.repartition("conv_id")
+    places = F.collect_list("place").alias("places")
+    met = rows.groupBy("conv_id", "message_id").agg(F.min("version").alias("best"), places)
+    return met.select("conv_id", F.inline("places"), "message_id", "best.role", "best.text")
+
+
+def _plus_gain(score: str) -> Column:
+    return (F.col(score) + F.zeroifnull("gain")).cast(_SCORE_SUM)
 
 
 def _key(message: str) -> Column:

@@ -47,6 +47,27 @@ def test_flat_turns_keep_every_row_in_order(spark):
     assert [row.formatted[start:end] for start, end in row.loss_spans] == ["z"]
 
 
+def test_turns_are_threaded_alike_with_gaps_ties_and_extreme_numbers(spark):
+    numberings = [(0, 1, 2), (7, 8, 9), (0, 2, 5), (1, 1, 3), (1, 2, None), (None,) * 3, (-(2**63), 0, 2**63 - 1)]
+    rows = [(key, turn, "user", text) for key, turns in enumerate(numberings) for turn, text in zip(turns, "abc")]
+    formatted = format_conversations(best_branches(thread_turns(frame(spark, TURNS, rows)))).collect()
+    assert [row.formatted for row in formatted] == ["<s>[INST]a[/INST][INST]b[/INST][INST]c[/INST]"] * len(numberings)
+
+
+def test_a_huge_tree_with_a_side_reply_at_every_turn_yields_its_main_line(splitting_spark):
+    main_line = [(1, turn, turn - 1, "user", f"turn {turn}", 1.0) for turn in range(30)]
+    asides = [(1, 100 + number, min(number, 28), "user", "aside", 0.0) for number in range(200)]
+    chosen = best_branches(frame(splitting_spark, MESSAGES, main_line + asides), top=2).collect()
+    texts = [f"turn {turn}" for turn in range(30)]
+    assert [row.text for row in sorted(chosen)] == [*texts, *texts[:-1], "aside"]
+
+
+def test_choosing_and_formatting_share_one_shuffle_of_the_texts(spark):
+    messages = frame(spark, MESSAGES, [(key, turn, turn - 1, "user", "hi", 0.0) for key in (1, 2) for turn in (0, 1)])
+    plan = format_conversations(best_branches(messages))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_any_text_and_role_can_be_read_back_and_only_the_assistant_is_learned(spark):
     chance = random.Random(0)
     pieces = [*CONTROL_STRINGS, *"\\\\<[/]>\n🙂é$ ", "s>", "/s>", "INST]", "<\\/s>", "$1", "word"]
