@@ -41,6 +41,7 @@ from millwright.llm.arrays import (
 from millwright.llm.batches import BATCH_BYTES, Columns, column_named, map_groups
 from millwright.llm.words import SPANS, Words
 from millwright.operators.skew import PIECES_PER_PARTITION, shuffle_partitions
+from millwright.workspace import stage_with_ids
 
 _KEYS = "bucket int, chunk int, are_anchors boolean, keys array<int>"
 _HITS = "chunk int, keys array<long>, crowded array<boolean>"
@@ -75,19 +76,16 @@ def remove_repeats(docs: DataFrame, window: int = 13, *, chunk_bytes: int = BATC
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    text = F.col("text").cast("string")
-    size = docs.agg(F.sum(F.zeroifnull(F.octet_length(text)) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    n_chunks = max(shuffle_partitions(docs.sparkSession), math.ceil(size / chunk_bytes))
-    search = _Search(window, n_chunks, crowd)
-
     others = docs.drop("text")
-    # All three passes group exactly this frame, so that they share one shuffle of the texts.
-    chunks = docs.select(
-        F.pmod(F.xxhash64("doc_id", text), F.lit(n_chunks)).cast("int").alias("chunk"),
+    rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        text.alias("text"),
+        F.col("text").cast("string").alias("text"),
         F.struct(*map(column_named, others.columns)).alias("others"),
     )
+    chunks, n_chunks = _in_chunks(rows, chunk_bytes)
+    search = _Search(window, n_chunks, crowd)
+
+    # All three passes group exactly the same frame, so that they share one shuffle of the texts.
     hits = map_groups(map_groups(chunks, "chunk", search.index, _KEYS), "bucket", search.probe, _HITS)
     contexts = map_groups(chunks, "chunk", search.contexts, _CONTEXTS, beside=hits)
     # Spark takes quadratic time to hand a run of null lists to Arrow, so these rows get empty ones.
@@ -102,6 +100,18 @@ def remove_repeats(docs: DataFrame, window: int = 13, *, chunk_bytes: int = BATC
     return cut.select(*given, *_ADDED)
 
 
+def _in_chunks(rows: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
+    """``rows`` with the number of a ``chunk`` of about so many bytes, and how many chunks there are."""
+    identity, size = F.xxhash64("doc_id", "text"), F.zeroifnull(F.octet_length("text")) + _ROW_OVERHEAD_BYTES
+    equal_rows = rows.groupBy(identity).agg(F.sum(size).alias("size"), (F.sum(size) - F.max(size)).alias("repeated"))
+    total, most_repeated = (value or 0 for value in equal_rows.agg(F.sum("size"), F.max("repeated")).first())
+    if most_repeated > chunk_bytes:
+        # Only stored ids part equal rows in a way that a retried task repeats.
+        rows, identity = stage_with_ids(rows), F.xxhash64("id")
+    n_chunks = max(shuffle_partitions(rows.sparkSession), math.ceil(total / chunk_bytes))
+    return rows.select(F.pmod(identity, F.lit(n_chunks)).cast("int").alias("chunk"), "*").drop("id"), n_chunks
+
+
 class _Blocks(NamedTuple):
     """The block that starts at each word of a chunk. A key is a bucket followed by 32 bits of the block's hash."""
 

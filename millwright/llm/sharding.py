@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from millwright.llm.arrays import elements_of
 from millwright.llm.batches import Columns, column_named, unused_name, with_results
 from millwright.operators.numbering import number_rows
-from millwright.operators.skew import shuffle_partitions
+from millwright.operators.skew import find_hot_groups, shuffle_partitions
 from millwright.workspace import stage, staging_scope
 
 # What a row takes in a sort besides its values.
@@ -44,7 +44,8 @@ def write_shards(
         frame: The rows. They are read twice and must be the same both times.
         folder: Where to write. It must not hold a shard set yet.
         dimensions: The columns that readers filter on, of any type that can be sorted.
-        ties: Columns that tell rows of one cell apart. Rows that agree in the first become neighbours.
+        ties: Columns that tell rows of one cell apart. Rows that agree in the first become neighbours. The last
+            should be an id: if too many rows for one task share it, all rows are first staged with ids of their own.
         n_shards: The number of shards.
         bits: Each dimension is cut into at most ``2 ** bits`` ranges of about equally many rows.
         row_bytes: Roughly each row's size, with null as none. The curve brings rows of a kind together, the large
@@ -55,6 +56,8 @@ def write_shards(
     spark, n_runs = frame.sparkSession, shuffle_partitions(frame.sparkSession)
     tie, key, cut, run, rank, weight = (unused_name() for _ in range(6))
     frame = frame.withColumn(tie, F.concat(*[_hex(F.xxhash64(column_named(name))) for name in ties]))
+    if find_hot_groups(frame.select(column_named(ties[-1]).alias(tie)), [tie]):
+        frame = stage(frame.withColumn(tie, F.concat(tie, _hex(F.monotonically_increasing_id()))))
 
     with staging_scope(spark):
         load = F.greatest(F.lit(row_bytes).cast("long"), F.lit(0)) + _ROW_OVERHEAD_BYTES

@@ -25,6 +25,8 @@ from millwright.llm.arrays import elements_of, list_array
 from millwright.llm.batches import Columns, map_partitions, text_batches, text_slices, with_results
 from millwright.llm.words import WordMemo, Words
 from millwright.operators.lookup import lookup
+from millwright.operators.skew import find_hot_groups
+from millwright.workspace import stage_with_ids
 
 _TOKENS = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"
 _PARTS = "part int, part_start long"
@@ -85,6 +87,9 @@ def write_token_store(
     # Sorting comes first because it samples its input, which would encode every text twice.
     order = [F.asc_nulls_last("doc_id"), "tie"]
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("tie"))
+    if find_hot_groups(docs, ["doc_id"]):
+        # Equal rows would all fall into one range. Any order of them gives the same store.
+        texts, order = stage_with_ids(texts), [*order, "id"]
     ranges = texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
     layout = {
         "compression": "zstd",

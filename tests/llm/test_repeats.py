@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from millwright.llm.queries import repeated_passages
 from millwright.llm.repeats import remove_repeats
@@ -48,6 +50,17 @@ def test_a_repeat_is_cut_whole_and_all_else_stays_byte_for_byte(spark):
     assert tuple(cut[0])[2:] == ("junk", "junk", "junk", 61, 0, [])
 
 
+def test_a_row_that_fills_the_table_is_dealt_out_over_all_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(1, "a b c"), *[(2, "a b c d e f")] * 400, (3, "d e f g")]
+    cut = remove_repeats(documents(session, rows, clashing=["id"]), window=3, chunk_bytes=200)
+    cut = cut.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([(row.doc_id, row.n_removed, tuple(words_of(row.text))) for row in cut], kept_words(rows, 3))
+    assert {row.id for row in cut} == {"junk"}
+    assert max(Counter(row.task for row in cut).values()) < len(rows) / 3
+
+
 @pytest.mark.parametrize("corpus", ["small_source", "odd_corpus", "empty_corpus"])
 def test_the_query_equals_its_sql(spark, request, corpus):
     source = request.getfixturevalue(corpus)

@@ -63,6 +63,15 @@ def test_tasks_sort_about_equal_bytes_and_rows_keep_their_places(spark, tmp_path
     assert max(loads) < 1.2 * sum(loads) / 8
 
 
+def test_a_row_that_fills_the_table_is_sorted_by_all_tasks(splitting_spark, tmp_path):
+    rows = [(1, 5), *[(None, 7)] * 400, (3, 9)]
+    write_shards(frame(splitting_spark, "id long, size long", rows), str(tmp_path), ["size"], ["id"], n_shards=2)
+    stored = read_shards(splitting_spark, str(tmp_path)).withColumn("file", F.input_file_name()).collect()
+    assert_same_rows([row[:2] for row in stored], rows)
+    assert_even_and_in_curve_order(stored, 2)
+    assert max(Counter(row.file for row in stored).values()) < len(rows) / 4
+
+
 def test_fewer_odd_documents_than_shards_are_all_placed(spark, odd_corpus):
     rows = document_shards(spark, odd_corpus, n_shards=20).collect()
     encoded = [(key, (text or "").encode()) for key, text in ODD_ROWS]

@@ -16,6 +16,7 @@ from millwright.llm.queries import stored_tokens
 from millwright.llm.tables import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from millwright.llm.token_files import read_token_store, with_ids_crc32, write_token_store
 from millwright.llm.words import WordMemo
+from millwright.operators.skew import MIN_PIECE_ROWS_SETTING
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 
@@ -61,6 +62,17 @@ def test_stripes_are_read_in_parallel_and_row_groups_are_skipped(spark, tmp_path
     assert len(per_task) > 2 and sum(rows for _, rows in per_task) == 8000
 
 
+def test_a_row_that_fills_the_table_is_dealt_out_over_all_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(MIN_PIECE_ROWS_SETTING, "25")
+    rows = [(1, "oil"), *[(2, "oil")] * 400, (3, "oil")]
+    write_token_store(documents(session, rows, clashing=["id"]), str(tmp_path), tokenizer_file(WORD_TOKENIZER), 2)
+    stored = read_token_store(session, str(tmp_path)).select("doc_id", "start").collect()
+    assert sorted(stored) == [(key, 2 * place) for place, (key, _) in enumerate(rows)]
+    assert max(orc.ORCFile(file).nrows for file in (tmp_path / "tokens").glob("*.orc")) < len(rows) / 4
+
+
 def test_a_full_memo_forgets_words_but_answers_right():
     memo, computed = WordMemo(most_bytes=400), []
 
