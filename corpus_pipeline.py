@@ -6,6 +6,8 @@ return exactly the columns they were given, whatever their names. An empty table
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from millwright.llm.repeats import remove_repeats
 from millwright.llm.simhash import drop_near_duplicates
 from millwright.llm.tables import BENCHMARK, BYTE_TOKENIZER, QUALITY_LABELS, TEXTS, read_corpus_table, tokenizer_file
 from millwright.sources.store import Folder
-from millwright.workspace import scratch_folder, stage, staging_scope
+from millwright.workspace import finished_outputs, scratch_folder, stage, staging_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,17 +63,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
-    docs = spark.read.parquet(Folder(spark, sf_dir).location(TEXTS))
-    for _, apply in STAGES:
-        output = scratch_folder(spark)
-        with staging_scope(spark):
-            apply(spark, docs, sf_dir).write.parquet(output)
-        docs = spark.read.parquet(output)
+def run(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again.
+
+    The results last as long as the application, unless they are given a ``destination``. A run that was stopped
+    then goes on after its last finished stage, and starts over if a file of the corpus has changed since. Every
+    attempt at a stage writes to a new subfolder, so nothing is replaced or deleted.
+    """
+    corpus = Folder(spark, sf_dir)
+    folder = f"{destination}/{_version(corpus)}" if destination else scratch_folder(spark)
+    docs = spark.read.parquet(corpus.location(TEXTS))
+    for name, apply in STAGES:
+        attempt = min(finished_outputs(spark, f"{folder}/{name}"), default=None)
+        if attempt is None:
+            attempt = uuid.uuid4().hex
+            with staging_scope(spark):
+                apply(spark, docs, sf_dir).write.parquet(f"{folder}/{name}/{attempt}")
+        docs = spark.read.parquet(f"{folder}/{name}/{attempt}")
     return docs
 
 
+def _version(corpus: Folder) -> str:
+    """A digest of the names, sizes and times of the corpus's files. None of them is opened."""
+    tables = [corpus.location(table) for table in (TEXTS, QUALITY_LABELS, BENCHMARK)]
+    files = corpus.spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """``docs`` with all columns but the text in one struct, where no result of an operator can replace them."""
     return docs.select("doc_id", "text", F.struct(*map(column_named, docs.drop("text").columns)).alias("given"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -37,5 +38,27 @@ def test_each_stage_takes_odd_rows_and_leaves_other_columns_alone(spark, odd_cor
     assert len(STAGES[-1][1](spark, docs, odd_corpus).collect()) == len(ODD_ROWS)
 
 
+def test_a_stopped_run_resumes_unless_the_corpus_has_changed(spark, tmp_path, monkeypatch):
+    applied = []
+
+    def noting(name):
+        def apply(spark, docs, sf_dir):
+            applied.append(name)
+            return docs.withColumn("text", F.raise_error("stopped").cast("string")) if len(applied) == 2 else docs
+
+        return name, apply
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [noting("first"), noting("second")])
+    corpus, destination = write_corpus(tmp_path / "in", [(1, "one")]), str(tmp_path / "out")
+    with pytest.raises(Exception, match="stopped"):
+        run(spark, corpus, destination)
+    for _ in range(2):
+        assert [row.text for row in run(spark, corpus, destination).collect()] == ["one"]
+    assert applied == ["first", "second", "second"]
+
+    write_corpus(tmp_path / "in", [(1, "another")])
+    assert [row.text for row in run(spark, corpus, destination).collect()] == ["another"]
+
+
 def test_an_empty_corpus_stays_empty(spark, empty_corpus):
     assert run(spark, empty_corpus).collect() == []
