@@ -53,6 +53,7 @@ class BatchTable:
         self._bucket = None if cluster_by is None else F.pmod(F.xxhash64(cluster_by), F.lit(_BUCKETS))
         bucket_column = {} if cluster_by is None else {"_bucket": INT}
         self._stored = Table(table.name, **table.types, _batch=LONG, _deleted=T.BooleanType(), **bucket_column)
+        self._has_buckets: dict[str, bool] = {}
 
     def last_batch(self) -> int | None:
         """The number of the latest finished batch, if there is one."""
@@ -139,7 +140,9 @@ class BatchTable:
 
     def _is_clustered(self, folder: str) -> bool:
         """Whether the rows have buckets from ``folder`` on. A table begun without gets them at its next snapshot."""
-        return self._bucket is not None and "_bucket" in self.spark.read.parquet(f"{self.path}/{folder}").columns
+        if self._bucket is not None and folder not in self._has_buckets:
+            self._has_buckets[folder] = "_bucket" in self.spark.read.parquet(f"{self.path}/{folder}").columns
+        return self._has_buckets.get(folder, False)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self._stored.schema).parquet(*[f"{self.path}/{name}" for name in folders])

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import reduce
 from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwright.sources.schemas import Table
 from millwright.workspace import scratch_folder, stage, staging_scope
@@ -33,6 +35,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._written: dict[str, Table] = {}
 
     def location(self, table: Table) -> str:
         """Where ``table`` lies."""
@@ -40,7 +43,8 @@ class Folder:
 
     def read(self, table: Table) -> DataFrame:
         """The table's declared columns. Fails at once if one is missing."""
-        table.require_columns(self.spark.read.parquet(self.location(table)).columns)
+        if self._written.get(table.name) is not table:
+            table.require_columns(self.spark.read.parquet(self.location(table)).columns)
         return self.spark.read.schema(table.schema).parquet(self.location(table))
 
     def replace(self, contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
@@ -48,13 +52,12 @@ class Folder:
 
         All rows are computed before the first table is touched, so a job that fails leaves the old ones together.
         """
-        loaded = {}
         with staging_scope(self.spark):
             finished = {table: stage(table.conform(frame)) for table, frame in contents.items()}
+            loaded = _count_rows(finished) if finished else {}
             for table, frame in finished.items():
                 frame.write.mode("overwrite").parquet(self.location(table))
-                # An Observation would spare this count, but in Spark 4.1 it breaks the session's later MLlib models.
-                loaded[table] = frame.count()
+                self._written[table.name] = table
                 logger.info("%s: %d rows loaded", table.name, loaded[table])
         return loaded
 
@@ -72,3 +75,10 @@ def open_store(spark: SparkSession, location: Location | None) -> Store:
 def read_table(spark: SparkSession, source: Location, table: Table) -> DataFrame:
     """Read one table of ``source`` with its declared schema."""
     return open_store(spark, source).read(table)
+
+
+def _count_rows(contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
+    # An Observation would spare this query, but in Spark 4.1 it breaks the session's later MLlib models.
+    names = [frame.select(F.lit(table.name).alias("name")) for table, frame in contents.items()]
+    counts = dict(reduce(DataFrame.union, names).groupBy("name").count().collect())
+    return {table: counts.get(table.name, 0) for table in contents}
