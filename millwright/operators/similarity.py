@@ -2,15 +2,20 @@
 
 The texts are sorted many times, each time by another choice of their MinHash values, which tends to put the most
 similar ones side by side (Bawa, Condie and Ganesan, "LSH Forest", 2005). In each of these trees a text meets the
-nearest target on either side. The work per text is therefore the same at any size, among near copies too.
+nearest target on either side. That takes the same work per text at any size, and sets a bar for the text to beat.
+
+An exact search then finds every target above the bar. With all trigrams ranked from rare to common, two texts
+can share only what follows their first shared trigram, so they need to meet only on their rarest ones (Xiao and
+others, "Efficient Similarity Joins for Near Duplicate Detection", 2008). The higher the bar, the fewer these are.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.text import character_grams
@@ -28,17 +33,18 @@ _MIN_HASHES = [f"min_{index}" for index in range(90)]
 # In a tree, texts meet only if their first values agree, and are sorted by one byte of each further value.
 _BUCKET_HASHES, _PATH_LONGS = 2, 2
 _BITMAPS = ("bits_0", "bits_1")
-_SKETCH = ("id", "size", *_BITMAPS)
 _TREE_SEED = 3
+# The targets of a trigram that more than so many have are filed by length and position, to be ruled out together.
+_CROWD = 256
 
 
 def nearest_texts(texts: DataFrame, min_similarity: float, trees: int = TREES) -> DataFrame:
-    """For each text that is not a target, the most similar target found that reaches ``min_similarity``.
+    """For each text that is not a target, the most similar target, if that reaches ``min_similarity``.
 
     Args:
         texts: Rows of a distinct ``text`` and ``is_target``.
         min_similarity: The least Jaccard index of a match, above 0.
-        trees: How often the texts are sorted. More find more of the matches that hardly stand out from other targets.
+        trees: How often the texts are sorted. More leave less to the exact search, and change no similarity.
 
     Returns:
         The columns ``text``, ``target_text`` and ``similarity``, which is exact.
@@ -46,7 +52,10 @@ def nearest_texts(texts: DataFrame, min_similarity: float, trees: int = TREES) -
     if not (0 < min_similarity <= 1 and trees > 0):
         raise ValueError("min_similarity must lie in (0, 1], and at least one tree is needed")
     texts = with_grams(texts)
-    best = _best_matches(_may_reach(meetings(texts, trees), min_similarity), texts, min_similarity)
+    least_bar = F.lit(math.nextafter(min_similarity, 0))
+    near = _best_matches(_may_beat(meetings(texts, trees).withColumn("bar", least_bar)), texts, min_similarity)
+    nearer = _best_matches(_may_beat(_rivals(_rarest_grams(texts, near, least_bar))), texts, min_similarity)
+    best = stage(_most_similar(near.unionByName(nearer)))
     named = lookup(best, _as_targets(texts, "id", "text"), "target_id").join(texts, "id")
     return named.select("text", "target_text", "similarity")
 
@@ -79,30 +88,77 @@ def meetings(texts: DataFrame, trees: int) -> DataFrame:
 
 
 def _signatures(texts: DataFrame) -> DataFrame:
-    """Per text: its number of trigrams, a bitmap of them, and its MinHash values."""
-    aggregates = [
-        "count(*) AS size",
-        *[
-            f"bit_xor(IF(bit DIV 64 = {index}, shiftleft(1L, bit % 64), 0L)) AS {name}"
-            for index, name in enumerate(_BITMAPS)
-        ],
-        *[f"min(hash({index}, gram)) AS {name}" for index, name in enumerate(_MIN_HASHES)],
-    ]
+    """Per text: its sketch and its MinHash values."""
     return (
-        spread(texts, "id")
-        .withColumn("gram", F.explode("grams"))
-        .withColumn("bit", F.pmod("gram", 64 * len(_BITMAPS)).cast("int"))
+        _each_gram(spread(texts, "id"))
         .groupBy("id", "is_target", "tie_break")
-        .agg(*map(F.expr, aggregates))
-        .select("is_target", "tie_break", F.struct(*_SKETCH).alias("own"), F.array(*_MIN_HASHES).alias("hashes"))
+        .agg(_sketch(), *[F.expr(f"min(hash({index}, gram)) AS {name}") for index, name in enumerate(_MIN_HASHES)])
+        .select("is_target", "tie_break", "own", F.array(*_MIN_HASHES).alias("hashes"))
     )
 
 
-def _may_reach(met: DataFrame, min_similarity: float) -> DataFrame:
+def _each_gram(texts: DataFrame) -> DataFrame:
+    grams = texts.select("id", "is_target", "tie_break", F.explode("grams").alias("gram"))
+    return grams.withColumn("bit", F.pmod("gram", 64 * len(_BITMAPS)).cast("int"))
+
+
+def _sketch() -> Column:
+    """Sums up a text's rows of :func:`_each_gram` as ``own``: its id, its number of trigrams and a bitmap of them."""
+    bitmaps = [
+        f"bit_xor(IF(bit DIV 64 = {index}, shiftleft(1L, bit % 64), 0L)) AS {name}"
+        for index, name in enumerate(_BITMAPS)
+    ]
+    return F.expr(f"struct(id, count(*) AS size, {', '.join(bitmaps)}) AS own")
+
+
+def _rarest_grams(texts: DataFrame, near: DataFrame, least_bar: Column) -> DataFrame:
+    """Each ``gram`` that can be the rarest one a text shares in a match above its ``bar``, staged.
+
+    ``rest`` is the most trigrams that such a match can share. Those that only one side has are not among them.
+    """
+    each = _each_gram(texts)
+    holders = each.groupBy("gram").agg(
+        F.expr("double(count_if(is_target)) * count_if(NOT is_target) AS n_pairs"),
+        F.expr(f"count_if(is_target) > {_CROWD} AS is_crowded"),
+    )
+    ranked = F.expr("sort_array(collect_list(struct(n_pairs, gram, is_crowded)) FILTER (WHERE n_pairs > 0)) AS ranked")
+    return stage(
+        spread(lookup(each, stage(holders), "gram", "inner", exploded=True), "id")
+        .groupBy("id", "is_target")
+        .agg(_sketch(), ranked)
+        .join(near.select("id", "similarity"), "id", "left")
+        .withColumn("bar", F.coalesce("similarity", least_bar))
+        .selectExpr("is_target", "own", "bar", "ranked", "size(ranked) AS n_ranked")
+        .selectExpr("is_target", "own", "bar", "n_ranked", "posexplode(ranked) AS (place, entry)")
+        .selectExpr("is_target", "own", "bar", "entry.gram", "entry.is_crowded", "n_ranked - place AS rest")
+        .where("rest / own.size > bar")
+    )
+
+
+def _rivals(rarest: DataFrame) -> DataFrame:
+    """Sketches ``own`` and ``target`` of the pairs that share one of :func:`_rarest_grams` early enough in both."""
+    targets = rarest.where("is_target").selectExpr(
+        "gram", "own AS target", "rest AS target_rest", "IF(is_crowded, xxhash64(gram, own.size, rest), gram) AS cell"
+    )
+    cells = targets.groupBy("gram", "cell").agg(
+        F.min("target.size").alias("least_size"), F.max("target_rest").alias("most_rest")
+    )
+
+    def leaves_enough(size: str, rest: str) -> str:
+        return f"least(rest, {rest}) / (own.size + {size} - least(rest, {rest})) > bar"
+
+    seekers = rarest.where("NOT is_target").select("gram", "own", "bar", "rest")
+    visits = lookup(spread(seekers, "own"), stage(cells), "gram", "inner", keys_like=seekers)
+    visits = visits.where(leaves_enough("least_size", "most_rest")).select("cell", "own", "bar", "rest")
+    met = lookup(visits, targets.drop("gram"), "cell", "inner", exploded=True, repeated_keys=True)
+    return met.where(leaves_enough("target.size", "target_rest"))
+
+
+def _may_beat(met: DataFrame) -> DataFrame:
     """Each differing bit of two sketches proves a trigram that only one text has, which rules out most meetings."""
     proven = " + ".join(f"bit_count(own.{name} ^ target.{name})" for name in _BITMAPS)
-    allowed = f"{(1 - min_similarity) / (1 + min_similarity)}D * (own.size + target.size) + 1e-6"
-    close = met.where(f"greatest({proven}, abs(own.size - target.size)) <= {allowed}")
+    unshared = f"greatest({proven}, abs(own.size - target.size))"
+    close = met.where(f"(own.size + target.size - {unshared}) / (own.size + target.size + {unshared}) > bar")
     return close.selectExpr("own.id", "target.id AS target_id")
 
 
@@ -119,5 +175,8 @@ def _best_matches(candidates: DataFrame, texts: DataFrame, min_similarity: float
     scored = compute_once(pairs, shared=F.size(F.array_intersect("grams", "target_grams"))).selectExpr(
         "id", "target_id", "target_tie_break", "shared / (size(grams) + size(target_grams) - shared) AS similarity"
     )
-    matches = scored.where(F.col("similarity") >= min_similarity)
-    return stage(first_per_group(matches, ["id"], [-F.col("similarity"), "target_tie_break"]))
+    return stage(_most_similar(scored.where(F.col("similarity") >= min_similarity)))
+
+
+def _most_similar(matches: DataFrame) -> DataFrame:
+    return first_per_group(matches, ["id"], [-F.col("similarity"), "target_tie_break"])

@@ -6,10 +6,12 @@ import random
 from collections import defaultdict
 from itertools import combinations, product
 
+import numpy as np
 import pytest
 
 from millwright.operators.components import connected_components
 from millwright.operators.edit_distance import CROWD, link_close_texts
+from millwright.operators.projection import constant_table
 from millwright.operators.similarity import meetings, nearest_texts, with_grams
 from millwright.plans.matching.similar_items import similar_item_texts
 from tests.support import frame, groups_of, run_statement
@@ -116,3 +118,42 @@ def test_meetings_grow_in_proportion_to_a_crowd_in_which_nearly_nothing_matches(
 
     few, many = count_meetings(2000), count_meetings(8000)
     assert few < many <= min(5.5 * few, 2 * 8 * 8000)
+
+
+def assert_all_found_and_best(spark, seekers, targets, min_similarity, **options):
+    holders, sizes = defaultdict(list), np.array([len(trigrams(target)) for target in targets])
+    for number, target in enumerate(targets):
+        for gram in trigrams(target):
+            holders[gram].append(number)
+    holders = {gram: np.array(numbers) for gram, numbers in holders.items()}
+
+    def best(grams):
+        shared = np.zeros(len(targets), int)
+        for gram in grams & holders.keys():
+            shared[holders[gram]] += 1
+        return (shared / np.maximum(len(grams) + sizes - shared, 1)).max()
+
+    expected = {text: value for text in seekers if (value := best(trigrams(text))) >= min_similarity}
+    rows = [(text, False) for text in seekers] + [(text, True) for text in targets]
+    matches = nearest_texts(constant_table(spark, ["text", "is_target"], rows), min_similarity, **options).collect()
+    assert len(matches) == len(expected) > 0
+    assert {text: value for text, _, value in matches} == expected
+    assert {target for _, target, _ in matches} <= set(targets)
+    for text, target, value in matches:
+        assert value == len(trigrams(text) & trigrams(target)) / len(trigrams(text) | trigrams(target))
+
+
+def test_no_match_is_lost_among_very_many_templated_targets(spark):
+    pick = random.Random(4)
+    seekers = [f"filtros de aire {number:07}" for number in pick.sample(range(10**7), 1000)]
+    targets = [f"filtro de aire {number:07}" for number in pick.sample(range(10**7), 100_000)]
+    assert_all_found_and_best(spark, seekers, targets, 0.6)
+
+
+@pytest.mark.parametrize(("session", "min_similarity"), [("spark", 0.25), ("splitting_spark", 0.6)])
+def test_a_single_tree_finds_the_best_matches_too(request, session, min_similarity):
+    pick = random.Random(5)
+    originals = ["".join(pick.choices("abcde ", k=length)) for length in [3, 5, 7, 12, 23, 40, 90, 300] * 30]
+    texts = sorted({"", *[mistype(text, pick) for text in originals for _ in range(12)]})
+    pick.shuffle(texts)
+    assert_all_found_and_best(request.getfixturevalue(session), texts[:300], texts[300:], min_similarity, trees=1)
