@@ -11,7 +11,7 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.operators.grouping import first_per_group, most_frequent
@@ -19,7 +19,8 @@ from millwright.operators.lookup import lookup
 from millwright.operators.skew import spread
 from millwright.workspace import stage, stage_with_ids
 
-# A trait speaks for its most frequent label and for each that has this share of its rows, so for at most 20.
+# A trait's votes for its most frequent label and for each with this share of its rows are counted first, to rule out
+# the labels that cannot win. The share does not affect the result.
 TELLING_SHARE = 0.05
 
 # Rows of no label that are added to every trait, so that a rare one counts for less: in votes, and in confidence.
@@ -27,7 +28,7 @@ _VOTE_DOUBT, _CONFIDENCE_DOUBT = 0.3, 3.0
 _RIDGE = 1.0
 
 # Tasks add up in no fixed order. Rounding keeps that noise out of the results.
-_DECIMALS = 3
+_DECIMALS, _VOTE_DECIMALS = 3, 12
 
 
 def traits(**values: Column | str) -> Column:
@@ -45,18 +46,19 @@ def classify(training: DataFrame, cases: DataFrame) -> DataFrame:
     counts = training.withColumn("trait", F.explode("traits")).groupBy("trait", "label").agg(F.sum("weight").alias("n"))
     counts = stage(counts)
     shares = lookup(counts, stage(most_frequent(counts, ["trait"], "label", "n")), "trait", "inner")
-    votes = shares.where(f"n >= {TELLING_SHARE} * total_votes OR label <=> mode").selectExpr(
+    votes = shares.selectExpr(
         "trait",
         "label",
         f"pow(n / (total_votes + {_VOTE_DOUBT}D), 3) AS vote",
         f"n / (total_votes + {_CONFIDENCE_DOUBT}D) AS chance",
+        "label <=> mode AS is_mode",
+        f"n >= {TELLING_SHARE} * total_votes OR label <=> mode AS is_telling",
     )
 
     cases = stage_with_ids(cases)
-    each = spread(cases, "id").select("id", F.explode("traits").alias("trait"))
-    cast = lookup(each, stage(votes), "trait", "inner", exploded=True).groupBy("id", "label")
+    cast = _votes_for_contenders(cases.select("id", "traits"), stage(votes)).groupBy("id", "label")
     tallied = cast.agg(F.expr("sum(vote) AS vote"), F.expr("sum(vote * chance) / sum(vote) AS chance"))
-    winners = first_per_group(tallied, ["id"], [-F.round("vote", 12), "label"])
+    winners = first_per_group(tallied, ["id"], [-F.round("vote", _VOTE_DECIMALS), "label"])
 
     overall = most_frequent(training.groupBy("label").agg(F.sum("weight").alias("n")), [], "label", "n")
     usual, usual_share = overall.selectExpr("mode", "mode_votes / total_votes").first()
@@ -90,6 +92,33 @@ def estimate_value(training: DataFrame, rows: DataFrame, doubt: float) -> DataFr
     return scored.select(*rows.columns, F.round("prediction", _DECIMALS).alias("predicted"))
 
 
+def _votes_for_contenders(cases: DataFrame, votes: DataFrame) -> DataFrame:
+    """Every vote of each case's traits for each label that may win the case."""
+    contenders = stage(_contenders(cases, votes))
+    each = spread(contenders.join(cases, "id"), "id").withColumn("trait", F.explode("traits")).drop("traits")
+    votes = votes.select("trait", "label", "vote", "chance")
+    named = lookup(each.where("NOT is_open"), votes, ["trait", "label"], "inner", null_safe=True, exploded=True)
+    others = lookup(each.where("is_open").drop("label"), votes, "trait", "inner", exploded=True, repeated_keys=True)
+    return named.unionByName(others)
+
+
+def _contenders(cases: DataFrame, votes: DataFrame) -> DataFrame:
+    """The labels whose telling votes are so near a case's lead that its other votes could close the gap.
+
+    A case that even a label without a telling vote could win ``is_open``, and has a single row instead.
+    """
+    ceilings = votes.groupBy("trait").agg(F.expr("max(IF(is_telling, 0D, vote)) AS ceiling"))
+    telling = stage(votes.where("is_telling").join(ceilings, "trait"))
+    each = spread(cases, "id").select("id", F.explode("traits").alias("trait"))
+    cast = lookup(each, telling, "trait", "inner", exploded=True).groupBy("id", "label")
+    # Every trait has one mode, so its ceiling enters a case's sum once.
+    tallied = cast.agg(F.expr("sum(vote) AS vote"), F.expr("sum(IF(is_mode, ceiling, 0D)) AS ceiling"))
+    case = Window.partitionBy("id")
+    needed = F.max("vote").over(case) - F.sum("ceiling").over(case) - 10.0 ** (1 - _VOTE_DECIMALS)
+    close = tallied.withColumn("needed", needed).where("vote >= needed")
+    return close.selectExpr("id", "needed <= 0 AS is_open", "IF(needed <= 0, NULL, label) AS label").distinct()
+
+
 def _weighted_mean(training: DataFrame) -> tuple[int, float, bool]:
     """The total weight, the mean label, and whether the labels differ at all."""
     summary = training.selectExpr("sum(weight)", "sum(weight * label) / sum(weight)", "min(label) < max(label)")

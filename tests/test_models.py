@@ -15,6 +15,7 @@ from string import ascii_lowercase
 import pyarrow.parquet as pq
 import pytest
 
+from millwright.operators.learning import classify
 from millwright.plans.models.item_model import learned_item_classifier
 from millwright.plans.models.order_outlook import order_slip_model, reschedule_risk_model
 from millwright.plans.models.reason_model import learned_reason_imputation
@@ -23,7 +24,7 @@ from millwright.plans.models.word_usage import read_headed_texts, term_synonym_s
 from millwright.plans.reports.dashboard import approx_rescheduled_orders
 from millwright.plans.reschedules.star import reschedule_star_load
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, day, line, plan, rows_of, run_statement, write_source
+from tests.support import assert_same_rows, day, frame, line, plan, rows_of, run_statement, write_source
 
 CUTOFF = datetime(2025, 1, 1)
 
@@ -185,6 +186,33 @@ def test_every_one_of_many_labels_can_be_predicted_from_words_that_begin_alike(s
     assert [row[-1] for row in rows_of(learned_item_classifier(spark, source))] == labels * 2
 
 
+@pytest.mark.parametrize("session", ["spark", "splitting_spark"])
+def test_votes_for_labels_that_are_rare_in_a_trait_all_count(request, session):
+    weights = {f"even {n}": {"everywhere": 4, **{f"only {n} {m}": 6 for m in range(16)}} for n in range(5)}
+    weights["tie"] = {"first": 5, "second": 5}
+    weights["nudge"] = {"second": 4, **{f"other {m}": 6 for m in range(16)}}
+    chance, labels = random.Random(4), [None, *invented_words(59, seed=4)]
+    vague = {f"vague {n}": {label: chance.randint(1, 30) for label in chance.sample(labels, 40)} for n in range(30)}
+    cases = [[f"even {n}" for n in range(5)], ["tie", "nudge"]]
+    cases += [chance.sample(sorted(vague), chance.randint(1, 6)) for _ in range(200)]
+    weights |= vague
+
+    spark = request.getfixturevalue(session)
+    rows = [([trait], label, n) for trait, counts in weights.items() for label, n in counts.items()]
+    training = frame(spark, "traits ARRAY<STRING>, label STRING, weight BIGINT", rows)
+    results = sorted(classify(training, frame(spark, "number INT, traits ARRAY<STRING>", enumerate(cases))).collect())
+    assert [row.predicted for row in results[:2]] == ["everywhere", "second"]
+    for case, row in zip(cases, results, strict=True):
+        votes, chances = Counter(), Counter()
+        for trait in case:
+            total = sum(weights[trait].values())
+            for label, n in weights[trait].items():
+                votes[label] += (vote := (n / (total + 0.3)) ** 3)
+                chances[label] += vote * n / (total + 3)
+        assert row.predicted == min(votes, key=lambda label: (-round(votes[label], 12), label or ""))
+        assert row.confidence == pytest.approx(chances[row.predicted] / votes[row.predicted], abs=0.00051)
+
+
 def test_ten_families_of_rare_words_come_out_apart(spark, tmp_path):
     nouns, qualities = invented_words(300, seed=2), invented_words(30, seed=3)
     texts = [f"{noun} {quality}" for index, noun in enumerate(nouns) for quality in qualities[index % 10 :: 10]]
