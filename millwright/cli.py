@@ -1,4 +1,4 @@
-"""The command line: refresh the warehouse, run any one job, or list the jobs."""
+"""The command line: refresh the warehouse, show its releases, run any one job, or list the jobs."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from millwright.configuration import Configuration, ConfigurationError, load_con
 from millwright.jobs import JOBS
 from millwright.plans.loading.refresh import refresh_warehouse
 from millwright.session import build_session
-from millwright.sources.store import open_store
+from millwright.sources.store import Folder, open_store
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -46,6 +46,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a job parameter, in TOML")
     run.add_argument("--output", metavar="FOLDER", help="a new folder for the result, instead of showing some rows")
     run.set_defaults(command=_run)
+    releases = commands.add_parser("releases", parents=[locations], help="show where a folder's tables lie now")
+    releases.set_defaults(command=_releases)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
     return parser
 
@@ -84,7 +86,7 @@ def _run(options: argparse.Namespace) -> int:
     required = [name for name, one in accepted.items() if one.default is one.empty and name != "spark"]
     configuration = _configuration(options, *required)
     try:
-        parameters = tomllib.loads("\n".join(options.set))
+        parameters = configuration.jobs.get(options.job, {}) | tomllib.loads("\n".join(options.set))
     except tomllib.TOMLDecodeError as error:
         raise ConfigurationError(f"--set takes NAME=VALUE in TOML, with quotes around a text: {error}") from error
     if unknown := sorted(set(parameters) - set(list(accepted)[2:])):
@@ -104,6 +106,16 @@ def _run(options: argparse.Namespace) -> int:
     return 0
 
 
+def _releases(options: argparse.Namespace) -> int:
+    configuration = _configuration(options, "destination")
+    if "path" not in configuration.destination:
+        raise ConfigurationError("only a folder has releases")
+    warehouse = Folder(_session(options, configuration), configuration.destination["path"])
+    for release, tables in warehouse.released_tables().items():
+        print(f"{release}\t{', '.join(tables) or 'superseded'}")
+    return 0
+
+
 def _list(_options: argparse.Namespace) -> int:
     for name, job in JOBS.items():
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")

@@ -11,8 +11,11 @@
     [spark]
     "spark.sql.shuffle.partitions" = 2000
 
-A location has either the ``path`` of a Parquet folder or the fields of a :class:`Database`. In any text,
-``${NAME}`` stands for an environment variable, so that passwords can stay out of the file.
+    [jobs.database_consistent_extract]
+    view = "purchases"
+
+A location has either the ``path`` of a Parquet folder or the fields of a :class:`Database`, and a job's section has
+its parameters. In any text, ``${NAME}`` stands for an environment variable, so that passwords can stay out of the file.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from __future__ import annotations
 import os
 import re
 import tomllib
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from pathlib import Path
 from typing import Any
 
@@ -31,7 +34,7 @@ from millwright.sources.store import Location
 
 Section = dict[str, Any]
 
-_DATABASE_FIELDS = {"url", "properties", "table_names", "connections", "split_by", "cascade"}
+_DATABASE_FIELDS = {one.name for one in fields(Database)} - {"spark"}
 
 
 class ConfigurationError(ValueError):
@@ -45,6 +48,7 @@ class Configuration:
     source: Section = field(default_factory=dict, repr=False)
     destination: Section = field(default_factory=dict, repr=False)
     spark: Section = field(default_factory=dict)
+    jobs: dict[str, Section] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         for name, section in (("source", self.source), ("destination", self.destination)):

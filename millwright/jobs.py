@@ -6,8 +6,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from millwright.plans.changes import impact, incremental_star, merging, snapshots, stable_ids, versions
-from millwright.plans.loading import database_jobs, dump_ingest, refresh
+from millwright.plans.changes import (
+    held_reschedules,
+    impact,
+    incremental_star,
+    merging,
+    snapshots,
+    stable_ids,
+    versions,
+)
+from millwright.plans.loading import bulk_export, database_jobs, dump_ingest, extracts, refresh
 from millwright.plans.matching import linked_orders, reason_variants, similar_items
 from millwright.plans.models import item_model, order_outlook, reason_model, topics, word_usage
 from millwright.plans.purchases import catalogs, cleaning, mentions, retagging
@@ -22,6 +30,9 @@ _FUNCTIONS = (
     database_jobs.database_source_extract,
     database_jobs.database_destination_reload,
     database_jobs.database_warehouse_refresh,
+    database_jobs.database_catalog_publish,
+    extracts.database_consistent_extract,
+    bulk_export.warehouse_bulk_export,
     dump_ingest.history_dump_ingest,
     refresh.maintenance_full_run,
     accounting.reschedule_load_audit,
@@ -48,6 +59,7 @@ _FUNCTIONS = (
     mentions.all_concept_mentions,
     mentions.purchase_text_references,
     retagging.retag_with_extra_terms,
+    held_reschedules.held_reschedule_release,
     impact.reschedule_fact_diff,
     impact.reason_id_remap,
     incremental_star.reschedule_fact_incremental,

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A timestamp and a 64-bit id fit in one decimal if the timestamp is within these microseconds of 1970: 158,000 years.
+_FARTHEST_MICROS = 5 * 10**18
+
 
 def first_per_group(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], *aggregates: Column
@@ -17,6 +20,17 @@ def first_per_group(
     return frame.groupBy(*by).agg(first, *aggregates).select("*", "_first.*").drop("_first")
 
 
+def earliest_id(moment: str, row_id: str) -> Column:
+    """The aggregate for the 64-bit ``row_id`` with the earliest local ``moment``: nulls last, the least id on ties.
+
+    Both are packed into one decimal. Unlike a struct it is of fixed width, so Spark hashes the groups and sorts nothing.
+    """
+    micros = f"coalesce(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', `{moment}`), {_FARTHEST_MICROS})"
+    bounded = f"greatest(least({micros}, {_FARTHEST_MICROS}), -{_FARTHEST_MICROS}) + int(`{moment}` IS NULL)"
+    packed = f"CAST({bounded} AS DECIMAL(19)) * {2**64} + `{row_id}`"
+    return F.expr(f"CAST(pmod(min({packed}) + {2**63}, {2**64}) - {2**63} AS BIGINT)")
+
+
 def top_per_group(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered in the column ``rank``.
 

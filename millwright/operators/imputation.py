@@ -8,12 +8,14 @@ of that level.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.operators.grouping import most_frequent
-from millwright.operators.lookup import lookup_category
+from millwright.operators.lookup import if_small, lookup_large_category
+from millwright.workspace import stage
 
 Levels = Sequence[Sequence[str]]
 GROUP_KEY = ("level", "group")
@@ -73,12 +75,19 @@ def fill_missing(
         keys_like: A frame with about the same groups as ``rows`` that is cheaper to sample.
     """
     known = F.struct(F.col(value).alias("mode"), F.lit(0).alias("level"), F.lit(None).cast("long").alias("mode_votes"))
-    filled = rows.withColumn("_fill", F.when(F.col(value).isNotNull(), known))
+    pending, settled = rows.withColumn("_fill", F.when(F.col(value).isNotNull(), known)), []
+    was_shuffled = False
     for number, keys in enumerate(levels, start=1):
         offers = level_table(modes, levels, number, *within, F.struct("mode", "level", "mode_votes").alias("_offer"))
-        filled = lookup_category(filled, offers, [*keys, *within], rows if keys_like is None else keys_like)
-        filled = filled.withColumn("_fill", F.coalesce("_fill", "_offer")).drop("_offer")
-    return filled.select(
+        if (small := if_small(offers)) is not None:
+            offered = pending.join(small, [*keys, *within], "left")
+        else:
+            # Rows that already have their value go around the shuffle. Parting them reads the rows twice.
+            pending, was_shuffled = stage(pending) if was_shuffled else pending, True
+            settled.append(pending.where("_fill IS NOT NULL"))
+            offered = lookup_large_category(pending.where("_fill IS NULL"), offers, [*keys, *within], keys_like)
+        pending = offered.withColumn("_fill", F.coalesce("_fill", "_offer")).drop("_offer")
+    return reduce(DataFrame.unionByName, settled, pending).select(
         *[name for name in rows.columns if name != value],
         F.col("_fill.mode").alias(value),
         F.col("_fill.level").alias("fill_level"),

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwright.operators.key_filter import may_match
 from millwright.operators.skew import HotGroups, find_common_groups, find_hot_groups
+from millwright.workspace import stage
 
 _ROW_SALT = "_row_salt"
 _TABLE_SALT = "_table_salt"
@@ -26,6 +29,7 @@ def lookup(
     keys_like: DataFrame | None = None,
     exploded: bool = False,
     repeated_keys: bool = False,
+    narrow: Literal["rows", "table"] | None = None,
 ) -> DataFrame:
     """Equi-join ``table`` to ``rows`` without sending a hot key to a single task.
 
@@ -38,16 +42,23 @@ def lookup(
         on: The key columns, which have the same names and types on both sides.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         null_safe: Whether two null keys match.
-        keys_like: A frame with about the same keys as ``rows`` that is cheaper to sample.
+        keys_like: A frame with about the keys of ``rows`` that is cheaper to read. To narrow the table, it has all.
         exploded: Whether a side is multiplied by a generator. Spark's estimates ignore that and are then not used.
         repeated_keys: Whether a key can be hot in the table too. It is then salted both ways, in an inner join.
+        narrow: A side of which little will match. A filter of the other's keys then keeps the rest out of the shuffle.
     """
     if how not in (("inner",) if repeated_keys else ("left", "inner", "left_semi", "left_anti")):
         raise ValueError(f"salting would change the result of a {how!r} join")
-    keys = [on] if isinstance(on, str) else list(on)
-    if (small := _if_small(table, trust_estimate=not exploded)) is not None:
+    if narrow == "rows" and how not in ("inner", "left_semi"):
+        raise ValueError(f"a {how!r} join needs the rows that match nothing")
+    keys, sampled = [on] if isinstance(on, str) else list(on), rows if keys_like is None else keys_like
+    if (small := if_small(table, trust_estimate=not exploded)) is not None:
         return _join(rows, small, keys, how, null_safe)
-    hot_in_rows = find_hot_groups(rows if keys_like is None else keys_like, keys)
+    if narrow == "table":
+        table = stage(table.where(may_match(sampled, keys)))
+    elif narrow == "rows":
+        rows = rows.where(may_match(table, keys))
+    hot_in_rows = find_hot_groups(sampled, keys)
     hot_in_table = find_hot_groups(table, keys) if repeated_keys else None
     return _join(rows, table.hint("merge") if exploded else table, keys, how, null_safe, hot_in_rows, hot_in_table)
 
@@ -58,11 +69,18 @@ def lookup_category(rows: DataFrame, table: DataFrame, on: list[str], keys_like:
     The tail makes the table too large to broadcast, yet most rows need only the common entries. Those are
     broadcast, so only the tail's rows are shuffled. ``rows`` is then read twice and should be cheap to read.
     """
-    if (small := _if_small(table)) is not None:
+    if (small := if_small(table)) is not None:
         return rows.join(small, on, "left")
+    return lookup_large_category(rows, table, on, keys_like)
+
+
+def lookup_large_category(
+    rows: DataFrame, table: DataFrame, on: list[str], keys_like: DataFrame | None = None
+) -> DataFrame:
+    """:func:`lookup_category` for a table that :func:`if_small` has already turned down."""
     sampled = rows if keys_like is None else keys_like
     is_common, share = find_common_groups(sampled, on)
-    common = _if_small(table.where(is_common)) if share > 0.5 else None
+    common = if_small(table.where(is_common)) if share > 0.5 else None
     if common is None:
         return _join(rows, table, on, "left", null_safe=False, hot_in_rows=find_hot_groups(sampled, on))
     return rows.where(is_common).join(common, on, "left").union(rows.where(~is_common).join(table, on, "left"))
@@ -98,7 +116,7 @@ def _salted(split: DataFrame, repeated: DataFrame, hot: HotGroups, salt: str) ->
     return split.withColumn(salt, one_salt), repeated.withColumn(salt, every_salt)
 
 
-def _if_small(table: DataFrame, trust_estimate: bool = True) -> DataFrame | None:
+def if_small(table: DataFrame, trust_estimate: bool = True) -> DataFrame | None:
     """``table`` in a form that Spark will broadcast, or ``None`` if it is beyond the session's limit for that."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if trust_estimate and table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:

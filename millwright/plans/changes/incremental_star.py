@@ -111,7 +111,7 @@ class IncrementalStar:
             refilled = self.history.read(batch, matching=stage(others))
         changed = fact_changes(reschedules, refilled, old_modes, new_modes)
         changed = stage(changed.select("numero_otm", "n_reprogramacion", "new.*"))
-        facts = with_order_ids(with_reason_ids(changed, dimension), self.orders, keys_like=changed)
+        facts = with_order_ids(with_reason_ids(changed, dimension), self.orders, keys_like=changed, few_orders=True)
         self.facts.write(batch, facts, delete_where=F.col(REASON_ID).isNull())
 
     def _add_reasons(self, batch: int, reschedules: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from millwright.sources.store import Location, Store, open_store
 
 def check_warehouse(warehouse: Store, orders: DataFrame) -> DataFrame:
     """One row per table and rule, with how many rows or keys were checked and how many break the rule."""
-    facts, dimension = warehouse.read(RESCHEDULE_FACTS), warehouse.read(REASON_DIMENSION)
+    facts, dimension = warehouse.read_together(RESCHEDULE_FACTS, REASON_DIMENSION)
     results = [
         *_check_list(REASON_DIMENSION, dimension),
         *[result for kind in KINDS for result in _check_list(kind.catalog, warehouse.read(kind.catalog))],

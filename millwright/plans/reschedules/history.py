@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.text import blank_to_null
-from millwright.operators.grouping import first_per_group
+from millwright.operators.grouping import earliest_id, first_per_group
 from millwright.operators.numbering import number_rows
 from millwright.sources.schemas import ORDER_HISTORY, ORDER_PLANS
 from millwright.sources.store import Location, read_table
@@ -71,7 +71,8 @@ def first_rows(rows: DataFrame, *columns: str, aggregates: Sequence[Column] = ()
 
 def reschedule_rows(rows: DataFrame) -> DataFrame:
     """All rows but each order's first. They are told apart by row id, which no skew affects."""
-    return rows.join(first_rows(rows).select("src_id"), "src_id", "left_anti")
+    first_ids = rows.groupBy("numero_otm").agg(earliest_id("fecha_inicio", "src_id").alias("src_id"))
+    return rows.join(first_ids.select("src_id"), "src_id", "left_anti")
 
 
 def count_reschedules(rows: DataFrame, *columns: str) -> DataFrame:

@@ -14,9 +14,10 @@ from millwright.operators.numbering import number_rows
 from millwright.operators.sequencing import row_number, scan_groups
 from millwright.plans.reschedules.history import by_appearance, by_start, maintenance_rows, read_maintenance_rows
 from millwright.plans.reschedules.reasons import imputed_reschedules
-from millwright.sources.schemas import ORDER_LOOKUP, ORDER_PLANS, REASON_DIMENSION, RESCHEDULE_FACTS
+from millwright.sources.footers import count_stored
+from millwright.sources.schemas import ORDER_LOOKUP, ORDER_PLANS, REASON_DIMENSION, RESCHEDULE_FACTS, Table
 from millwright.sources.store import Location, Store, open_store, read_table
-from millwright.workspace import stage, staging_scope
+from millwright.workspace import stage, staging_folder, staging_scope
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +37,21 @@ class StarReport:
     facts_loaded: int
 
 
+@dataclass(frozen=True)
+class Star:
+    """All of the star that the history alone decides: the staged reschedules with their reasons, and the dimension."""
+
+    reschedules: DataFrame
+    dimension: DataFrame
+    rows_extracted: int
+    rows_without_reason: int
+
+    def tables(self, orders: DataFrame) -> dict[Table, DataFrame]:
+        """The dimension, and then the facts under the ids of the lookup ``orders``."""
+        facts = build_facts(self.reschedules, self.dimension, orders)
+        return {REASON_DIMENSION: self.dimension, RESCHEDULE_FACTS: facts}
+
+
 def resolved_reschedules(rows: DataFrame) -> DataFrame:
     """The reschedules that have a given or filled reason."""
     return imputed_reschedules(rows, *FACT_SOURCE_COLUMNS).where("reason IS NOT NULL").drop("origin")
@@ -62,9 +78,15 @@ def ids_per_order(orders: DataFrame) -> DataFrame:
     return order_ids(orders).groupBy("numero_otm").agg(F.count("*").alias("n_ids"))
 
 
-def with_order_ids(rows: DataFrame, orders: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
-    """Add ``otm_id``. A row of an unknown order is dropped, and one of an order with several ids is repeated."""
-    return lookup(rows, order_ids(orders), "numero_otm", "inner", keys_like=keys_like, repeated_keys=True)
+def with_order_ids(
+    rows: DataFrame, orders: DataFrame, keys_like: DataFrame | None = None, few_orders: bool = False
+) -> DataFrame:
+    """Add ``otm_id``. A row of an unknown order is dropped, and one of an order with several ids is repeated.
+
+    If the rows are of ``few_orders``, as a batch is, the lookup's other entries do not get beyond its scan.
+    """
+    ids, narrow = order_ids(orders), "table" if few_orders else None
+    return lookup(rows, ids, "numero_otm", "inner", keys_like=keys_like, repeated_keys=True, narrow=narrow)
 
 
 def with_reason_ids(rows: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -73,12 +95,18 @@ def with_reason_ids(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     return lookup_category(rows, reason_ids, ["reason"]).drop("reason")
 
 
-def build_facts(reschedules: DataFrame, dimension: DataFrame, orders: DataFrame) -> DataFrame:
-    """The facts of the staged reschedules that have a reason, which are counted from 1 within each order."""
+def number_reschedules(reschedules: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The staged reschedules that have a reason, with its id, counted from 1 within each order."""
     resolved = reschedules.where("reason IS NOT NULL")
     with_ids = with_reason_ids(resolved, dimension)
     numbered = scan_groups(with_ids, ["numero_otm"], by_start(), same_rows=resolved, n_reprogramacion=row_number())
-    return with_order_ids(numbered.drop("src_id"), orders, keys_like=resolved).select(*RESCHEDULE_FACTS.columns)
+    return numbered.drop("src_id")
+
+
+def build_facts(reschedules: DataFrame, dimension: DataFrame, orders: DataFrame) -> DataFrame:
+    """The facts of the staged reschedules that have a reason and a known order."""
+    numbered = number_reschedules(reschedules, dimension)
+    return with_order_ids(numbered, orders, keys_like=reschedules).select(*RESCHEDULE_FACTS.columns)
 
 
 def describe_facts(facts: DataFrame, dimension: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
@@ -86,15 +114,23 @@ def describe_facts(facts: DataFrame, dimension: DataFrame, keys_like: DataFrame
     return lookup_category(facts, dimension, [REASON_ID], keys_like).select(*RESCHEDULE_FACTS.columns, REASON_TEXT)
 
 
+def build_star(history: DataFrame) -> Star:
+    """Extract the reschedules of the whole ``history``, fill their reasons, and number those."""
+    spark, folder = history.sparkSession, staging_folder(history.sparkSession)
+    filled = imputed_reschedules(maintenance_rows(history), *FACT_SOURCE_COLUMNS).drop("origin")
+    marked = stage(filled.withColumn("has_reason", F.when(F.col("reason").isNotNull(), True)), folder)
+    extracted, with_reason = count_stored(spark, folder, marked.schema, "has_reason")
+    reschedules = marked.drop("has_reason")
+    dimension = build_dimension(reschedules.where("reason IS NOT NULL"))
+    return Star(reschedules, dimension, extracted, extracted - with_reason)
+
+
 def reload_star(history: DataFrame, orders: DataFrame, destination: Store) -> StarReport:
-    """Rebuild the star from the whole ``history``, and replace first the dimension and then the facts."""
+    """Rebuild the star from the whole ``history``, and replace the dimension and the facts together."""
     with staging_scope(history.sparkSession):
-        reschedules = stage(imputed_reschedules(maintenance_rows(history), *FACT_SOURCE_COLUMNS).drop("origin"))
-        extracted, with_reason = reschedules.agg(F.count("*"), F.count("reason")).first()
-        dimension = build_dimension(reschedules.where("reason IS NOT NULL"))
-        facts = build_facts(reschedules, dimension, orders)
-        loaded = destination.replace({REASON_DIMENSION: dimension, RESCHEDULE_FACTS: facts})
-    report = StarReport(extracted, extracted - with_reason, loaded[REASON_DIMENSION], loaded[RESCHEDULE_FACTS])
+        star = build_star(history)
+        loaded = destination.replace(star.tables(orders))
+    report = StarReport(star.rows_extracted, star.rows_without_reason, *loaded.values())
     logger.info("reschedules reloaded: %s", report)
     return report
 
@@ -110,4 +146,4 @@ def reschedule_star_load(spark: SparkSession, source: Location, destination: Loc
     orders = read_table(spark, source, ORDER_LOOKUP)
     warehouse = open_store(spark, destination)
     reload_star(history, orders, warehouse)
-    return describe_facts(warehouse.read(RESCHEDULE_FACTS), warehouse.read(REASON_DIMENSION))
+    return describe_facts(*warehouse.read_together(RESCHEDULE_FACTS, REASON_DIMENSION))

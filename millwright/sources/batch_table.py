@@ -88,7 +88,7 @@ class BatchTable:
             if self._is_clustered(folders[0]):
                 buckets = matching.agg(F.collect_set(self._bucket)).first()[0]
                 versions = versions.where(f"_bucket IN ({', '.join(map(str, buckets))})" if buckets else "false")
-            versions = lookup(versions, matching, matching.columns, "left_semi", null_safe=True)
+            versions = lookup(versions, matching, matching.columns, "left_semi", null_safe=True, narrow="rows")
         if self.key and len(folders) > 1:
             later = self._scan(folders[1:]).select(*self.key, "_batch")
             replaced = [versions[column].eqNullSafe(later[column]) for column in self.key]

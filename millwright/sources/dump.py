@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from millwright.operators.projection import compute_once
-from millwright.sources.schemas import MOMENT, Table
+from millwright.sources.schemas import MOMENT, TEXT, Table
 
 NULL_FIELD = "\\N"
 ESCAPES = {"\\t": "\t", "\\n": "\n", "\\r": "\r"}
@@ -46,6 +47,30 @@ def parse_dump(lines: DataFrame, layout: Table) -> DataFrame:
     return compute_once(split, outcome=outcome).withColumns(values).drop("_fields")
 
 
+def encode_lines(rows: DataFrame, layout: Table) -> DataFrame:
+    """Each row as one ``raw_line``. Nothing is quoted or cut, and a time's fraction has six digits unless it is 0."""
+    fields = [F.coalesce(_encode(F.col(column), kind), F.lit(NULL_FIELD)) for column, kind in layout.types.items()]
+    return layout.conform(rows).select(F.concat_ws("\t", *fields).alias("raw_line"))
+
+
+def decode_lines(lines: DataFrame, layout: Table) -> DataFrame:
+    """The inverse of :func:`encode_lines`. Lines that may be malformed need :func:`parse_dump` instead."""
+    split = lines.select(F.transform(F.split("raw_line", "\t"), _decode).alias("fields"))
+    return layout.conform(split.select(*[split.fields[index].alias(name) for index, name in enumerate(layout.columns)]))
+
+
+def _encode(value: Column, kind: DataType) -> Column:
+    # A cast leaves a local time as it is, where a format would pass it through the session's time zone.
+    text = value.cast("string")
+    if kind == MOMENT:
+        fraction = F.rpad(F.substring_index(text, ".", -1), 6, "0")
+        return F.when(text.contains("."), F.concat_ws(".", F.substring_index(text, ".", 1), fraction)).otherwise(text)
+    if kind == TEXT:
+        for escape, character in {"\\\\": "\\", **ESCAPES}.items():
+            text = F.replace(text, F.lit(character), F.lit(escape))
+    return text
+
+
 def _decode(field: Column) -> Column:
     # Splitting at the escaped backslashes first keeps the "t" of "\\t" from being read as a tab.
     def unescape(part: Column) -> Column:

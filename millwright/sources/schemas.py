@@ -49,6 +49,15 @@ class Table:
         )
 
 
+class Catalog(Table):
+    """A list of descriptions with an id each. A database may have its own name for the id, or none at all."""
+
+    def __init__(self, name: str, id_column: str, description_column: str) -> None:
+        super().__init__(name, **{id_column: LONG, description_column: TEXT})
+        self.id_column = id_column
+        self.description_column = description_column
+
+
 # The eight fields that the maintenance system records each time an order's plan is saved.
 PLAN_FIELDS = {
     "nombre_faena": TEXT,
@@ -82,10 +91,10 @@ ORDER_PLANS = Table("order_history", src_id=LONG, **PLAN_FIELDS)
 HISTORY_VIEW = Table("order_history", **PLAN_FIELDS)
 PURCHASE_TEXTS = Table("purchases", motivo_compra=TEXT, item_material_o_servicio=TEXT)
 
-REASON_DIMENSION = Table("motivo_reprogramacion", motivo_reprogramacion_id=LONG, motivo_reprogramacion_desc=TEXT)
+REASON_DIMENSION = Catalog("motivo_reprogramacion", "motivo_reprogramacion_id", "motivo_reprogramacion_desc")
 RESCHEDULE_FACTS = Table(
     "reprogramacion_otm", otm_id=LONG, n_reprogramacion=LONG, fecha_inicio=MOMENT, motivo_reprogramacion_id=LONG
 )
 # The warehouse really spells this description "motvo".
-REASON_CATALOG = Table("motivo_compra", motivo_compra_id=LONG, motvo_compra_desc=TEXT)
-ITEM_CATALOG = Table("item", item_id=LONG, item_desc=TEXT)
+REASON_CATALOG = Catalog("motivo_compra", "motivo_compra_id", "motvo_compra_desc")
+ITEM_CATALOG = Catalog("item", "item_id", "item_desc")

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from functools import reduce
 from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from millwright.sources.footers import count_stored
+from millwright.sources.releases import Releases
 from millwright.sources.schemas import Table
-from millwright.workspace import scratch_folder, stage, staging_scope
+from millwright.workspace import is_folder, scratch_folder, subfolders
 
 logger = logging.getLogger(__name__)
 
@@ -25,42 +25,76 @@ class Store(Protocol):
     def read(self, table: Table) -> DataFrame:
         """The table's declared columns. Fails at once if one is missing."""
 
+    def read_together(self, *tables: Table) -> list[DataFrame]:
+        """Several tables as they were at one moment, so that no load falls between a dimension and its facts."""
+
     def replace(self, contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
-        """Replace the rows of each table, in the given order, and return how many each then holds."""
+        """Replace the rows of all these tables or of none, and return how many each then holds."""
 
 
 class Folder:
-    """Tables stored as ``<path>/<name>.parquet``, each a Parquet file or a folder of them."""
+    """Parquet tables, each named ``<name>.parquet``.
+
+    Those that come from elsewhere lie directly in the folder, as a file or a folder of files. Those that a job
+    replaces lie in ``releases/<number>-<id>/``, and the newest published release that has a table holds its rows.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._releases = Releases(spark, f"{self.path}/releases")
         self._written: dict[str, Table] = {}
 
     def location(self, table: Table) -> str:
-        """Where ``table`` lies."""
-        return f"{self.path}/{table.name}.parquet"
+        """Where ``table`` lies now."""
+        return self._locations(table)[0]
 
     def read(self, table: Table) -> DataFrame:
         """The table's declared columns. Fails at once if one is missing."""
-        if self._written.get(table.name) is not table:
-            table.require_columns(self.spark.read.parquet(self.location(table)).columns)
-        return self.spark.read.schema(table.schema).parquet(self.location(table))
+        return self.read_together(table)[0]
+
+    def read_together(self, *tables: Table) -> list[DataFrame]:
+        """Several tables as they were at one moment. The frames stay valid whatever is replaced afterwards."""
+        frames = []
+        for table, location in zip(tables, self._locations(*tables)):
+            if self._written.get(location) is not table:
+                table.require_columns(self.spark.read.parquet(location).columns)
+            frames.append(self.spark.read.schema(table.schema).parquet(location))
+        return frames
 
     def replace(self, contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
-        """Replace the rows of each table, in the given order, and return how many each then holds.
+        """Replace the rows of all these tables or of none, and return how many each then holds.
 
-        All rows are computed before the first table is touched, so a job that fails leaves the old ones together.
+        Each table is written once, in the given order, and then one release publishes them all.
         """
-        with staging_scope(self.spark):
-            finished = {table: stage(table.conform(frame)) for table, frame in contents.items()}
-            loaded = _count_rows(finished) if finished else {}
-            for table, frame in finished.items():
-                frame.write.mode("overwrite").parquet(self.location(table))
-                self._written[table.name] = table
-                logger.info("%s: %d rows loaded", table.name, loaded[table])
+        conformed, loaded = {table: table.conform(frame) for table, frame in contents.items()}, {}
+        with self._releases.next() as release:
+            for table, frame in conformed.items():
+                location = _within(release.folder, table)
+                frame.write.parquet(location)
+                self._written[location] = table
+                loaded[table] = count_stored(self.spark, location, table.schema)[0]
+        for table, rows in loaded.items():
+            logger.info("%s: %d rows loaded", table.name, rows)
         return loaded
 
+    def released_tables(self) -> dict[str, list[str]]:
+        """The names of the tables that are current in each release. One without any is no longer needed."""
+        current, seen = {}, set()
+        for release in self._releases.published():
+            names = {name.removesuffix(".parquet") for name in subfolders(self.spark, release.folder)}
+            current[release.folder], seen = sorted(names - seen), seen | names
+        return current
+
+    def _locations(self, *tables: Table) -> list[str]:
+        releases = [release.folder for release in self._releases.published()]
+
+        def newest(table: Table) -> str:
+            released = (_within(release, table) for release in releases)
+            return next((path for path in released if is_folder(self.spark, path)), _within(self.path, table))
+
+        return [newest(table) for table in tables]
+
 
 Location = str | Store
 
@@ -77,8 +111,5 @@ def read_table(spark: SparkSession, source: Location, table: Table) -> DataFrame
     return open_store(spark, source).read(table)
 
 
-def _count_rows(contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
-    # An Observation would spare this query, but in Spark 4.1 it breaks the session's later MLlib models.
-    names = [frame.select(F.lit(table.name).alias("name")) for table, frame in contents.items()]
-    counts = dict(reduce(DataFrame.union, names).groupBy("name").count().collect())
-    return {table: counts.get(table.name, 0) for table in contents}
+def _within(folder: str, table: Table) -> str:
+    return f"{folder}/{table.name}.parquet"

@@ -77,7 +77,7 @@ class LiveIntakeQuality(LiveTable):
     def store(self, rows: DataFrame, batch: int) -> None:
         """Count the batch per day, and only then add each day to the windows that hold it."""
         windows = (
-            lookup(rows, self.known_orders, "numero_otm")
+            lookup(rows, self.known_orders, "numero_otm", narrow="table")
             .groupBy(day_of("recorded_at").alias("day"), "nombre_faena")
             .agg(*[F.count_if(F.expr(condition)).alias(name) for name, condition in INTAKE_COUNTS.items()])
             .withColumn("age", F.explode(F.lit(list(range(WINDOW_DAYS)))))

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
@@ -42,15 +42,20 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_run_folders[shared]}/{uuid.uuid4().hex}"
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def staging_folder(spark: SparkSession) -> str:
+    """The path of a new folder that lasts until the :func:`staging_scope` around it ends, or else the application."""
+    scope = _scope_folder.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark)
+
+
+def stage(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``frame`` now and cut its lineage, for a result that is read more than once.
 
     A written table suits this better than a checkpoint: later passes read only the columns they need, and the
     planner sees the true size instead of an estimate that grows with every join behind it.
     """
     spark = frame.sparkSession
-    scope = _scope_folder.get()
-    folder = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark)
+    folder = folder or staging_folder(spark)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
@@ -73,6 +78,18 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def tentative_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """The path of a new folder that begins with ``prefix`` and ends at random. It is removed if the block fails."""
+    folder = f"{prefix}{uuid.uuid4().hex}"
+    try:
+        yield folder
+    except Exception:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+        raise
+
+
 def share_package(spark: SparkSession) -> None:
     """Let the executors' Python workers import this package, unless it came as an archive that they have too."""
     package, context = Path(__file__).parent, spark.sparkContext
@@ -82,20 +99,30 @@ def share_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    file_system, path = _resolve(spark, f"{scratch_folder(spark)}.zip")
-    stream = file_system.create(path)
-    stream.write(content.getvalue())
-    stream.close()
-    context.addPyFile(file_system.makeQualified(path).toString())
+    context.addPyFile(write_file(spark, f"{scratch_folder(spark)}.zip", content.getvalue()))
     _supplied_applications.add(context.applicationId)
 
 
+def write_file(spark: SparkSession, location: str, content: bytes = b"") -> str:
+    """Write a new small file on any file system that Spark can read, and return its full address."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(path).toString()
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a folder, on any file system that Spark can read."""
     file_system, path = _resolve(spark, location)
     return file_system.isDirectory(path)
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders within ``folder``."""
+    file_system, path = _resolve(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isDirectory()]
+
+
 def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
     """Names of the subfolders of ``folder`` that a Spark write has completed."""
     file_system, pattern = _resolve(spark, f"{folder}/*/_SUCCESS")
