@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs jobs in."""
+"""The Spark session that the command line runs jobs in, and copies of a session for single queries."""
 
 from __future__ import annotations
 
@@ -29,3 +29,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other ``settings``, which so reach no query that runs beside it."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))

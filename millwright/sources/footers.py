@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millwright.session import with_settings
+
 _PUSHDOWN = {
     "spark.sql.parquet.aggregatePushdown": "true",
     # Only the newer of Spark's two Parquet readers takes aggregates from footers.
@@ -20,6 +22,6 @@ def count_stored(spark: SparkSession, folder: str, schema: StructType, *columns:
 
     The columns must be of fixed width, as Parquet keeps no statistics for a column with very long texts.
     """
-    # A copy of the session takes the settings, so that they reach no query that runs beside this one.
-    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), _PUSHDOWN)
-    return tuple(session.read.schema(schema).parquet(folder).agg(F.count("*"), *map(F.count, columns)).collect()[0])
+    stored = with_settings(spark, _PUSHDOWN).read.schema(schema).parquet(folder)
+    # Spark adds up the counts of the row groups, which gives null where there is none.
+    return tuple(count or 0 for count in stored.agg(F.count("*"), *map(F.count, columns)).collect()[0])

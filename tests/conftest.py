@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 from millwright.operators.components import LAST_LINKS_SETTING
 from millwright.operators.skew import MIN_PIECE_ROWS_SETTING
 from millwright.session import build_session
+from millwright.sources.database import Database
+from millwright.sources.embedded import embedded_database
 from tests.awkward_tables import awkward_tables
 from tests.support import write_source
 
@@ -42,6 +44,13 @@ def splitting_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def database(spark: SparkSession) -> Iterator[Database]:
+    """An empty database that only this process sees."""
+    with embedded_database(spark) as embedded:
+        yield embedded
+
+
 @pytest.fixture(scope="session")
 def data_folder() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

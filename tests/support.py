@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millwright.plain_sql import statement
-from millwright.sources import schemas
+from millwright.sources import releases, schemas
 from millwright.sources.batch_table import BatchTable
 
 SOURCE_TABLES = (
@@ -76,6 +79,12 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
 
 
+def stored_frame(spark: SparkSession, path: Path, table: schemas.Table, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of tuples by way of a file, which also takes local times that the session's zone lacks."""
+    write_rows(path, table, [dict(zip(table.columns, row)) for row in rows])
+    return spark.read.parquet(str(path))
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """A result's rows in ascending order, nulls first."""
     return sorted(map(tuple, result.collect()), key=lambda row: [(value is not None, value) for value in row])
@@ -83,11 +92,16 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 def run_statement(name: str, source: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a plain SQL statement over a source folder."""
+    return run_sql(statement(name), source)
+
+
+def run_sql(sql: str, source: str) -> tuple[list[str], list[tuple]]:
+    """The columns and rows of any DuckDB query over a source folder."""
     with duckdb.connect() as connection:
         for path in Path(source).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        result = connection.sql(statement(name))
+        result = connection.sql(sql)
         return result.columns, result.fetchall()
 
 
@@ -127,6 +141,38 @@ def _stop_at(table: str, batch: int | None, last_act: Callable) -> AbstractConte
     return patch.object(BatchTable, "write", write_or_stop)
 
 
+class Killed(BaseException):
+    """Stands for a process that ends at once, so that no handler of errors tidies up after it."""
+
+
+@contextmanager
+def killed_at_write(number: int) -> Iterator[None]:
+    """Let the block die as it is about to make its write of that ``number`` to a release, counted from 0."""
+    writes = count()
+
+    def or_die(write: Callable) -> Callable:
+        def counted(target, location: str, *others, **options):
+            if re.search(r"/\d{6}-[0-9a-f]{32}/", location) and next(writes) == number:
+                raise Killed
+            return write(target, location, *others, **options)
+
+        return counted
+
+    with ExitStack() as patches:
+        for owner, name in ((DataFrameWriter, "parquet"), (DataFrameWriter, "text"), (releases, "write_file")):
+            patches.enter_context(patch.object(owner, name, or_die(getattr(owner, name))))
+        with pytest.raises(Killed):
+            yield
+
+
+def spoil_pages(path: Path) -> None:
+    """Deliberately zero everything but the footer of a Parquet file."""
+    content = path.read_bytes()
+    footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    path.write_bytes(content[:4] + bytes(footer - 4) + content[footer:])
+    path.with_name(f".{path.name}.crc").unlink()
+
+
 def groups_of(links: Iterable[tuple]) -> set[frozenset]:
     """The sets of two or more nodes that links connect."""
     groups = {}

@@ -9,7 +9,7 @@ from millwright.plans.changes.incremental_star import IncrementalStar
 from millwright.sources.schemas import HISTORY_CHANGES, ORDER_LOOKUP, ORDER_PLANS
 from millwright.sources.store import Folder
 from millwright.streaming.reschedules import LiveReschedules
-from tests.support import day, frame, plan, rows_of, write_source
+from tests.support import day, frame, plan, rows_of, spoil_pages, write_source
 
 NUMBERS = [f"M{100 * order:07}" for order in range(40)]
 
@@ -29,15 +29,12 @@ def session(spark):
 
 
 def spoil_files_without(folder, column, values):
-    """Deliberately zero everything but the footer in the files that hold none of ``values``, which must be most."""
+    """Spoil the files that hold none of ``values``, which must be most."""
     files = list(folder.glob("*.parquet"))
     others = [path for path in files if set(values).isdisjoint(pq.read_table(path)[column].to_pylist())]
     assert len(others) > 0.75 * len(files)
     for path in others:
-        content = path.read_bytes()
-        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
-        path.write_bytes(content[:4] + bytes(footer - 4) + content[footer:])
-        path.with_name(f".{path.name}.crc").unlink()
+        spoil_pages(path)
 
 
 def test_the_star_reads_only_the_changed_and_the_refilled_order(session, tmp_path):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from millwright.cli import main
@@ -21,9 +23,13 @@ def test_refresh_takes_its_locations_from_the_configuration(spark, small_source,
     settings = tmp_path / "refresh.toml"
     settings.write_text(f'[source]\npath = "{small_source}"\n[destination]\npath = "{tmp_path / "out"}"\n')
     assert main(["refresh", "--config", str(settings)]) == 0
-    assert len(list((tmp_path / "out").glob("*.parquet/_SUCCESS"))) == 4
     assert "into reprogramacion_otm" in capsys.readouterr().out
 
+    assert main(["releases", "--config", str(settings)]) == 0
+    releases = dict(entry.split("\t") for entry in capsys.readouterr().out.splitlines())
+    assert list(releases.values()) == ["item, motivo_compra", "motivo_reprogramacion, reprogramacion_otm"]
+    assert [len(list(Path(folder).glob("*.parquet/_SUCCESS"))) for folder in releases] == [2, 2]
+
 
 def test_refresh_reports_a_failed_job_and_ends_with_status_1(spark, tmp_path, capsys):
     write_rows(tmp_path / "in" / "purchases.parquet", PURCHASES, [line(1, "lavado")])
@@ -39,6 +45,15 @@ def test_a_job_takes_parameters_and_writes_its_result(spark, small_source, tmp_p
     assert rows_of(spark.read.parquet(output).select("kind", "token_rank")) == [("item", 1), ("reason", 1)]
 
 
+def test_a_jobs_parameters_come_from_its_section_unless_the_command_sets_them(spark, small_source, tmp_path):
+    settings = tmp_path / "jobs.toml"
+    settings.write_text(f'[source]\npath = "{small_source}"\n[jobs.unmatched_token_ranking]\ntop = 2\n')
+    for n_rows, further in ((4, []), (2, ["--set", "top=1"])):
+        output = str(tmp_path / f"words{n_rows}")
+        assert main(["run", "unmatched_token_ranking", "--config", str(settings), "--output", output, *further]) == 0
+        assert spark.read.parquet(output).count() == n_rows
+
+
 def test_every_job_is_listed_with_a_description(capsys):
     assert main(["list"]) == 0
     listed = dict(entry.split(maxsplit=1) for entry in capsys.readouterr().out.splitlines())
