@@ -23,9 +23,11 @@ def first_per_group(
 def earliest_id(moment: str, row_id: str) -> Column:
     """The aggregate for the 64-bit ``row_id`` with the earliest local ``moment``: nulls last, the least id on ties.
 
-    Both are packed into one decimal. Unlike a struct it is of fixed width, so Spark hashes the groups and sorts nothing.
+    Both are packed into one decimal. Unlike a struct it has a fixed width, so Spark hashes groups and sorts nothing.
     """
-    micros = f"coalesce(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', `{moment}`), {_FARTHEST_MICROS})"
+    # Unlike timestampdiff, a subtraction does not pass local times through the session's time zone.
+    elapsed = f"(`{moment}` - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND"
+    micros = f"coalesce({elapsed}, {_FARTHEST_MICROS})"
     bounded = f"greatest(least({micros}, {_FARTHEST_MICROS}), -{_FARTHEST_MICROS}) + int(`{moment}` IS NULL)"
     packed = f"CAST({bounded} AS DECIMAL(19)) * {2**64} + `{row_id}`"
     return F.expr(f"CAST(pmod(min({packed}) + {2**63}, {2**64}) - {2**63} AS BIGINT)")
