@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark's own limit for a table.
+_MOST_BUCKETS = 100_000
+
 _run_folders: dict[str, str] = {}
 _supplied_applications: set[str] = set()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -65,6 +68,18 @@ def stage_with_ids(frame: DataFrame) -> DataFrame:
     return stage(frame.withColumn("id", F.monotonically_increasing_id()))
 
 
+def stage_bucketed(frame: DataFrame, by: str, n_buckets: int) -> DataFrame:
+    """:func:`stage` in buckets, so that tables with equally many are grouped and joined ``by`` without a shuffle."""
+    spark, name, n_buckets = frame.sparkSession, f"millwright_{uuid.uuid4().hex}", min(n_buckets, _MOST_BUCKETS)
+    writer = frame.repartition(n_buckets, by).write.bucketBy(n_buckets, by)
+    writer.saveAsTable(name, "parquet", path=staging_folder(spark))
+    # Only a catalog's table can have buckets. The frame goes on knowing them once its entry is gone.
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what is staged within the block at its end, so that a job which runs for months does not pile it up."""
@@ -103,6 +118,13 @@ def share_package(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
+def share_file(spark: SparkSession, content: bytes) -> str:
+    """Put a file on every executor's disk, also of those that start later, and return its name in ``SparkFiles``."""
+    location = write_file(spark, scratch_folder(spark), content)
+    spark.sparkContext.addFile(location)
+    return location.rpartition("/")[2]
+
+
 def write_file(spark: SparkSession, location: str, content: bytes = b"") -> str:
     """Write a new small file on any file system that Spark can read, and return its full address."""
     file_system, path = _resolve(spark, location)
