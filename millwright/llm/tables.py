@@ -5,15 +5,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, DoubleType
 
 from millwright.sources.schemas import INT, LONG, TEXT, Table
 from millwright.sources.store import Folder
 
 DOCUMENTS = Table("documents", doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT)
+FULL_DOCUMENTS = Table("documents", doc_id=LONG, source=TEXT, lang=TEXT, n_chars=LONG, text=TEXT)
 TEXTS = Table("documents", doc_id=LONG, text=TEXT)
 QUALITY_LABELS = Table("labels", doc_id=LONG, quality=INT)
 BENCHMARK = Table("benchmark", item_id=TEXT, text=TEXT)
 CONVERSATIONS = Table("conversations", conv_id=LONG, turn=LONG, role=TEXT, text=TEXT)
+EMBEDDINGS = Table("embeddings", vec_id=LONG, embedding=ArrayType(DoubleType()), label=LONG)
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
