@@ -74,6 +74,22 @@ def list_array(offsets: np.ndarray, elements: np.ndarray | pa.Array) -> pa.Array
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), elements)
 
 
+def pack_arrays(*arrays: np.ndarray) -> bytes:
+    """Flat arrays of any lengths as one compressed value, which Spark stores and moves without looking into it."""
+    lists = [list_array(np.array([0, len(array)]), array) for array in arrays]
+    batch, sink = pa.record_batch(lists, list(map(str, range(len(lists))))), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_arrays(packed: pa.BinaryScalar) -> list[np.ndarray]:
+    """The inverse of :func:`pack_arrays`."""
+    reader = pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
+    return [elements_of(column)[1] for column in reader.read_next_batch().columns]
+
+
 class BitVector:
     """Bits that tell in constant time how many ones come before a place."""
 

@@ -1,92 +1,173 @@
-"""A linear-chain conditional random field over words with sparse features (Lafferty, McCallum and Pereira, 2001)."""
+"""A linear-chain conditional random field with sparse features (Lafferty, McCallum and Pereira, 2001).
+
+It labels the *items* of sequences, such as the words or the lines of texts.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from millwright.llm.arrays import offsets_of, owners_of, ragged_range
+from millwright.llm.batches import size_slices
+from millwright.llm.optimization import minimize, sum_vectors
 
-# The offsets at which each word's feature numbers begin, and the numbers.
+# The offsets at which each item's features begin, and their slots. Every item has at least one.
 Features = tuple[np.ndarray, np.ndarray]
 
-_FEATURE_RATE, _TRANSITION_RATE = 0.1, 0.5
+_FEATURES_AT_ONCE = 2**20
+_STRETCH = 512
+
+
+class Examples(NamedTuple):
+    """Labelled sequences of the given ``lengths``. ``items`` tells which entry of the features stands at each place."""
+
+    offsets: np.ndarray
+    slots: np.ndarray
+    items: np.ndarray
+    labels: np.ndarray
+    lengths: np.ndarray
 
 
 @dataclass(frozen=True)
 class ChainCRF:
-    """``weights`` per feature and label, and the weight in ``transitions`` of each label following each other."""
+    """A feature's ``weights`` for the labels lie side by side from its slot on, and ``transitions`` weigh label pairs.
+
+    Hashed slots may overlap, so the number of weights need not grow with that of the features or the labels.
+    """
 
     weights: np.ndarray
     transitions: np.ndarray
 
-    def potentials(self, features: Features) -> np.ndarray:
-        """How well each label suits each word by itself, scaled so that the best has 1."""
-        offsets, numbers = features
-        owners = owners_of(np.diff(offsets))
-        scores = np.array([np.bincount(owners, label[numbers], len(offsets) - 1) for label in self.weights.T])
-        return np.exp(scores - scores.max(axis=0)).T.astype(np.float32, order="C")
+    @classmethod
+    def of(cls, parameters: np.ndarray, n_labels: int) -> ChainCRF:
+        """The model whose transitions and then weights are the flat ``parameters``."""
+        return cls(parameters[n_labels**2 :], parameters[: n_labels**2].reshape(n_labels, n_labels))
+
+    def scores(self, features: Features) -> np.ndarray:
+        """The log of how well each label suits each item by itself, shifted so that the best has 0."""
+        offsets, slots = features
+        scores = np.empty((len(self.transitions), len(offsets) - 1), np.float32)
+        for part in size_slices(pa.array(np.diff(offsets)), _FEATURES_AT_ONCE):
+            own = slots[offsets[part.start] : offsets[part.stop]].astype(np.intp)
+            for label in range(len(scores)):
+                scores[label, part] = np.add.reduceat(self.weights[label:][own], offsets[part] - offsets[part.start])
+        return np.ascontiguousarray((scores - scores.max(axis=0)).T)
+
+    def marginals(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The probability of each label for each item, given all items of its sequence."""
+        return Lattice(np.exp(scores), lengths, self.transitions).marginals()
+
+    def likelihood(self, examples: Examples) -> np.ndarray:
+        """The log probability of the examples' labels, followed by its gradient in the order of the parameters."""
+        offsets, slots, items, labels, lengths = (array.astype(np.intp) for array in examples)
+        scores = self.scores((offsets, slots))
+        lattice = Lattice(np.exp(scores).take(items, axis=0), lengths, self.transitions)
+        result = np.zeros(1 + self.transitions.size + len(self.weights))
+        gradient = ChainCRF.of(result[1:], len(self.transitions))
 
-    def marginals(self, potentials: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The probability of each label for each word, given all words of its sequence."""
-        return Lattice(potentials, lengths, self.transitions).marginals()
+        follows = np.flatnonzero(np.diff(owners_of(lengths)) == 0)
+        np.add.at(gradient.transitions, (labels[follows], labels[follows + 1]), 1)
+        chosen = scores[items, labels].sum(dtype=float) + (gradient.transitions * self.transitions).sum()
+        result[0] = chosen - lattice.log_total()
+        gradient.transitions[:] -= lattice.expected_transitions()
+        for label, expected in enumerate(lattice.marginals().T):
+            surprise = np.bincount(items, (labels == label) - expected, len(scores))
+            np.add.at(gradient.weights[label:], slots, np.repeat(surprise, np.diff(offsets)))
+        return result
 
 
 class Lattice:
-    """The forward and backward sums of consecutive sequences with the given ``lengths``.
-
-    Words are laid out by their place in the sequence, longest sequence first, so that each step of a recursion is
-    one matrix product over all sequences that reach so far.
-    """
+    """The forward and backward sums over all labellings of consecutive sequences with the given ``lengths``."""
 
     def __init__(self, potentials: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> None:
-        self._widths = widths = len(lengths) - np.cumsum(np.bincount(lengths, minlength=1))[:-1]
-        firsts = offsets_of(lengths)[np.argsort(-lengths, kind="stable")]
-        self._layout = firsts[ragged_range(np.zeros_like(widths), widths)] + owners_of(widths)
-        self._moves = moves = np.exp(transitions, dtype=np.float32)
-        self._local = local = potentials.take(self._layout, axis=0)
-        self._forward, self._backward = forward, backward = local.copy(), np.ones_like(local)
-        self._ones = ones = np.ones((len(moves), 1), np.float32)
-
-        starts = offsets_of(widths)
-        steps = np.column_stack([starts[:-2], starts[:-2] + widths[1:], starts[1:-1], starts[2:]])
-        for low, high, start, end in map(np.ndarray.tolist, steps):
-            reached = forward[low:high].dot(moves) * local[start:end]
-            np.divide(reached, reached.dot(ones), out=forward[start:end])
-        for low, high, start, end in map(np.ndarray.tolist, steps[::-1]):
-            reached = (backward[start:end] * local[start:end]).dot(moves.T)
-            np.divide(reached, reached.dot(ones), out=backward[low:high])
+        self._potentials, self._lengths = potentials, lengths
+        self._moves = np.exp(transitions.clip(-20, 20), dtype=np.float32)
+        self._forward = potentials * _arriving(potentials, lengths, self._moves)
+        self._backward = _arriving(potentials[::-1], lengths[::-1], self._moves.T)[::-1]
 
     def marginals(self) -> np.ndarray:
-        """The probability of each label for each word."""
-        both, marginals = self._forward * self._backward, np.empty_like(self._local)
-        marginals[self._layout] = both / (both @ self._ones)
-        return marginals
+        """The probability of each label for each item."""
+        both = self._forward * self._backward
+        return np.divide(both, _row_sums(both), out=both)
+
+    def log_total(self) -> float:
+        """The log of the summed weight of all labellings."""
+        return float(np.log(_row_sums(self._forward)).sum(dtype=float))
 
     def expected_transitions(self) -> np.ndarray:
         """How often each label is expected to follow each other."""
-        behind = self._forward[ragged_range(offsets_of(self._widths)[:-2], self._widths[1:])]
-        ahead = (self._backward * self._local)[len(self._local) - len(behind) :]
-        return self._moves * (behind.T @ (ahead / ((behind @ self._moves * ahead) @ self._ones)))
-
-
-def train_crf(batches: Iterable[tuple[Features, np.ndarray, np.ndarray]], n_features: int, n_labels: int) -> ChainCRF:
-    """Raise the conditional likelihood with one AdaGrad step per batch of features, labels and sequence lengths."""
-    model = ChainCRF(np.zeros((n_features, n_labels), np.float32, order="F"), np.zeros((n_labels, n_labels)))
-    weight_squares, transition_squares = np.ones_like(model.weights), np.ones_like(model.transitions)
-    for (offsets, numbers), labels, lengths in batches:
-        lattice = Lattice(model.potentials((offsets, numbers)), lengths, model.transitions)
-        surprise = np.repeat(np.eye(n_labels)[labels] - lattice.marginals(), np.diff(offsets), axis=0)
-        touched, slots = np.unique(numbers, return_inverse=True)
-        gradient = np.column_stack([np.bincount(slots, label, len(touched)) for label in surprise.T])
-        weight_squares[touched] += gradient**2
-        model.weights[touched] += _FEATURE_RATE * gradient / np.sqrt(weight_squares[touched])
+        follows = np.flatnonzero(np.diff(owners_of(self._lengths)) == 0)
+        behind, ahead = self._forward[follows], (self._backward * self._potentials)[follows + 1]
+        return self._moves * (behind.T.astype(float) @ (ahead / _row_sums(behind @ self._moves * ahead)))
 
-        follows = np.flatnonzero(np.diff(owners_of(lengths)) == 0)
-        seen = np.bincount(labels[follows] * n_labels + labels[follows + 1], minlength=n_labels**2)
-        gradient = seen.reshape(n_labels, n_labels) - lattice.expected_transitions()
-        transition_squares += gradient**2
-        model.transitions[:] += _TRANSITION_RATE * gradient / np.sqrt(transition_squares)
-    return model
+
+def train_crf(examples: DataFrame, n_slots: int, n_labels: int, passes: int, penalty: float = 1.0) -> ChainCRF:
+    """Maximize the likelihood of all ``examples``, less half the ``penalty`` times the squared parameters.
+
+    Each row of that staged table holds :class:`Examples` as packed ``arrays``. A pass is one Spark job over all of
+    them. Without any, every label is as likely as every other.
+    """
+    context, size = examples.sparkSession.sparkContext, n_labels**2 + n_slots + n_labels
+
+    def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        model = context.broadcast(ChainCRF.of(parameters.astype(np.float32), n_labels))
+        summed = sum_vectors(examples, lambda *arrays: model.value.likelihood(Examples(*arrays)), 1 + size)
+        model.destroy()
+        return penalty / 2 * np.square(parameters).sum() - summed[0], penalty * parameters - summed[1:]
+
+    curvature = penalty + sum_vectors(examples, partial(_curvature, size, n_labels), size)
+    return ChainCRF.of(minimize(loss, curvature, passes).astype(np.float32), n_labels)
+
+
+def _curvature(size: int, n_labels: int, *arrays: np.ndarray) -> np.ndarray:
+    """How often each parameter is in play. The features of an item pull the same way, so each counts for all."""
+    examples, counts = Examples(*arrays), np.zeros(size)
+    model, n_features = ChainCRF.of(counts, n_labels), np.diff(examples.offsets)
+    model.transitions[:] = len(examples.items) / n_labels / 16
+    uses = np.repeat(np.bincount(examples.items, minlength=len(n_features)) * n_features / 16, n_features)
+    for label in range(n_labels):
+        np.add.at(model.weights[label:], examples.slots, uses)
+    return counts
+
+
+def _arriving(potentials: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """The weight with which the items before each one lead to each of its labels.
+
+    Long sequences are cut into stretches that advance side by side. A stretch is done again for as long as what the
+    one before hands over to it changes. That is exact, and quick because a chain soon forgets how it began.
+    """
+    n_stretches = -(-lengths // _STRETCH)
+    before = _STRETCH * ragged_range(np.zeros_like(n_stretches), n_stretches)
+    starts = np.repeat(offsets_of(lengths)[:-1], n_stretches) + before
+    left = np.repeat(lengths, n_stretches) - before
+    sizes = np.minimum(left, _STRETCH)
+    arriving, handed = np.empty(potentials.shape, np.float32), np.ones((len(starts), len(moves)), np.float32)
+
+    stale = np.arange(len(starts))
+    while len(stale):
+        # With the longest first, the stretches that reach a place are a leading run, and one product advances them.
+        stale = stale[np.argsort(-sizes[stale], kind="stable")]
+        widths = len(stale) - np.cumsum(np.bincount(sizes[stale]))[:-1]
+        layout = starts[stale][ragged_range(np.zeros_like(widths), widths)] + owners_of(widths)
+        laid_out, front = potentials[layout], handed[stale]
+        for start, width in zip(offsets_of(widths).tolist(), widths.tolist()):
+            reached = front[:width] * laid_out[start : start + width]
+            laid_out[start : start + width] = front[:width]
+            front[:width] = (reached / _row_sums(reached)).dot(moves)
+        arriving[layout] = laid_out
+
+        goes_on = left[stale] > _STRETCH
+        following, front = stale[goes_on] + 1, front[goes_on]
+        stale = following[~np.isclose(front, handed[following], rtol=1e-6, atol=0, equal_nan=True).all(axis=1)]
+        handed[following] = front
+    return arriving
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    return np.einsum("ij->i", values)[:, None]

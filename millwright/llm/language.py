@@ -1,68 +1,76 @@
 """Labelling every word of a text with its language, so that texts which switch languages are understood too.
 
-A word's features are its prefixes, suffixes and character n-grams, and the languages whose lexicon holds it. A
+A word's features are its prefixes, suffixes and character n-grams, and its entry in a lexicon of the corpus. A
 conditional random field weighs them against how rarely a language changes from one word to the next. Documents
 carry only one label each, so it learns from sequences that are spliced from passages of different documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from millwright.llm.arrays import (
-    bytes_of,
     counts_between,
-    elements_of,
     list_array,
     offsets_of,
     owners_of,
+    pack_arrays,
     ragged_range,
     run_starts,
 )
-from millwright.llm.batches import BATCH_BYTES, Columns, text_slices, with_text_results
-from millwright.llm.crf import ChainCRF, Features, train_crf
-from millwright.llm.words import WordMemo, Words, byte_class, count_words, places_in
-from millwright.operators.grouping import top_per_group
+from millwright.llm.batches import (
+    BATCH_BYTES,
+    Columns,
+    map_groups,
+    map_partitions,
+    text_batches,
+    text_slices,
+    with_results,
+)
+from millwright.llm.crf import ChainCRF, Examples, Features, train_crf
+from millwright.llm.words import WordMemo, Words, byte_class
+from millwright.operators.sequencing import row_number, scan_groups
+from millwright.operators.skew import spread
 from millwright.workspace import stage, staging_scope
 
 UNDETERMINED = "und"
-MOST_LANGUAGES = 256
+LONGEST_GRAM, LONGEST_AFFIX = 3, 4
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # ASCII letters and everything beyond ASCII. A run of them is a word if it holds a letter.
 _WORD_BYTES = byte_class(rb"[A-Za-z\x80-\xFF]")
 # A passage has 80 characters and the rest of its last word, and at most 120.
 _PASSAGE = r"(?s).{1,80}\S{0,40}"
-_SAMPLE_TEXTS, _STRATA = 1000, 250
-_LONGEST_GRAM, _LONGEST_AFFIX = 3, 4
-_HASH_BITS = 18
+_PASSAGES_PER_SEQUENCE = 4
 _FEATURE_BATCH_BYTES = 2**16
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_LEAST_LEXICON_COUNT, _LONGEST_LEXICON_WORD = 3, 64
-_PASSAGES_PER_SEQUENCE, _PASSAGES_PER_STEP, _TRAINING_STEPS = 4, 200, 120
+# With fewer occurrences a training word's lexicon entry would just give its own label away.
+_LEAST_LEXICON_COUNT = 3
+# Entries lie beyond all code points, so that none is hashed like a character.
+_NO_ENTRY = 0x110000
 _FIELDS = "lang_pred string, score double, segments array<struct<start: long, end: long, lang: string>>"
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """Common ``words``, and for each the list of the numbers of the ``languages`` in which it is common."""
-
-    words: pa.Array
-    languages: pa.Array
-
-
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned ``languages`` in ascending order, their lexicons, and the random field over their numbers."""
+    """The learned ``languages`` in ascending order, and the random field over their numbers.
+
+    The ``lexicon`` has a fixed number of entries, which words share by their hash. An entry tells in which language
+    its words are most common, how clearly so, and how many there were.
+    """
 
     languages: list[str]
-    lexicon: Lexicon
+    lexicon: np.ndarray
     crf: ChainCRF
     _memo: WordMemo = field(default_factory=lambda: WordMemo(16 * 2**20), repr=False, compare=False)
 
@@ -71,9 +79,9 @@ class LanguageModel:
         words = _split(texts)
         is_word = _has_letter(words)
         lengths, places = counts_between(is_word, words.offsets), np.flatnonzero(is_word)
-        potentials = self._memo.results(words.distinct, self._potentials).flatten().to_numpy()
-        potentials = potentials.reshape(-1, len(self.languages)).take(words.ids[places], axis=0)
-        marginals, owners = self.crf.marginals(potentials, lengths), owners_of(lengths)
+        scores = self._memo.results(words.distinct, self._scores).flatten().to_numpy()
+        scores = scores.reshape(-1, len(self.languages)).take(words.ids[places], axis=0)
+        marginals, owners = self.crf.marginals(scores, lengths), owners_of(lengths)
         shares = np.array([np.bincount(owners, label, len(texts)) for label in marginals.T]) / np.maximum(lengths, 1)
         names = np.array(self.languages, object)
         predicted = np.where(lengths > 0, names[shares.argmax(axis=0)], UNDETERMINED)
@@ -99,37 +107,56 @@ class LanguageModel:
             ),
         }
 
-    def _potentials(self, distinct: pa.Array) -> pa.Array:
-        potentials = np.empty((len(distinct), len(self.languages)), np.float32)
+    def _scores(self, distinct: pa.Array) -> pa.Array:
+        scores = np.empty((len(distinct), len(self.languages)), np.float32)
         for part in text_slices(distinct, _FEATURE_BATCH_BYTES):
-            potentials[part] = self.crf.potentials(word_features(distinct[part], self.lexicon))
-        return pa.FixedSizeListArray.from_arrays(potentials.ravel(), len(self.languages))
+            scores[part] = self.crf.scores(word_features(distinct[part], self.lexicon))
+        return pa.FixedSizeListArray.from_arrays(scores.ravel(), len(self.languages))
 
 
-def train_language_model(docs: DataFrame, sample_passages: int = 16_000, lexicon_share: float = 1e-4) -> LanguageModel:
-    """Learn from the rows whose ``lang`` is not null and whose ``text`` has a letter. Repeated rows count again.
+def train_language_model(
+    docs: DataFrame, sample_rows: int = 2000, passes: int = 20, slot_bits: int = 20
+) -> LanguageModel:
+    """Learn any number of languages from the rows whose ``lang`` is not null and whose ``text`` has a letter.
 
-    Without such rows the model calls every text undetermined. More than ``MOST_LANGUAGES`` values are an error.
+    The lexicon counts every word of all those rows, repeated ones included. Without any such row the model calls every
+    text undetermined.
 
     Args:
         docs: ``text`` and ``lang``. Other columns are ignored.
-        sample_passages: The most passages, of up to 120 characters, that the random field is fitted on. They are
-            shared equally among the languages and chosen by a hash, from anywhere in up to 1,000 texts of each.
-        lexicon_share: The share of a language's words from which a word is in its lexicon, which so holds at
-            most the inverse many. Words are counted over all rows.
+        sample_rows: The most rows that the random field is fitted on, each with its whole text. See
+            :func:`training_sample`. There is no other limit.
+        passes: The most passes over that sample.
+        slot_bits: The lexicon and the weights have two to this power of slots. Many languages do better with more.
     """
-    labelled = docs.select(F.col("text").cast("string"), F.col("lang").cast("string"))
+    spark = docs.sparkSession
+    labelled = docs.select(_valid_text("text"), _valid_text("lang"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    with staging_scope(docs.sparkSession):
-        counts = stage(count_words(labelled, _split, by="lang"))
-        totals = dict(counts.groupBy("lang").agg(F.sum("count")).orderBy("lang").take(MOST_LANGUAGES + 1))
-        if len(totals) > MOST_LANGUAGES:
-            raise ValueError(f"lang has more than {MOST_LANGUAGES} different values")
-        languages = list(totals) or [UNDETERMINED]
-        lexicon = _lexicon(counts, languages, [lexicon_share * totals.get(language, 0) for language in languages])
-    passages = _sample(labelled, max(1, sample_passages // len(languages)))
-    crf = train_crf(_spliced(passages, languages, lexicon), 2**_HASH_BITS + len(languages), len(languages))
-    return LanguageModel(languages, lexicon, crf)
+    with staging_scope(spark):
+        counts = stage(_count_slots(labelled, 2**slot_bits))
+        totals = dict(sorted(counts.groupBy("lang").agg(F.sum("count")).collect())) or {UNDETERMINED: 1}
+        languages, lexicon = list(totals), _lexicon(counts, totals, 2**slot_bits)
+
+        sample = stage(training_sample(labelled, sample_rows))
+        n_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+        n_shards = math.ceil(8 * n_bytes / _batch_bytes(len(languages)))
+        cut = F.posexplode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("place", "text")
+        passages = sample.select("lang", "draw", cut).withColumn("draw", F.xxhash64("draw", "place"))
+        shards = spread(passages.withColumn("shard", F.pmod("draw", n_shards)), "shard")
+        splice = partial(_spliced, languages, spark.sparkContext.broadcast(lexicon))
+        examples = stage(map_groups(shards, "shard", splice, "arrays binary"))
+        return LanguageModel(languages, lexicon, train_crf(examples, len(lexicon), len(languages), passes))
+
+
+def training_sample(labelled: DataFrame, most_rows: int) -> DataFrame:
+    """All different rows of ``lang`` and ``text``, or ``most_rows`` of them if there are more, with a hash as ``draw``.
+
+    The languages take turns at giving their row of least hash, so a rare one is left out last.
+    """
+    drawn = labelled.select("lang", "text", F.xxhash64("lang", "text").alias("draw"))
+    ranked = scan_groups(stage(drawn.drop("text").distinct()), ["lang"], ["draw"], turn=row_number())
+    chosen = stage(ranked.orderBy("turn", "draw").limit(most_rows).select("draw"))
+    return drawn.join(chosen, "draw", "left_semi").distinct()
 
 
 def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -139,78 +166,94 @@ def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     - ``score``, the expected share of the words that are in that language;
     - ``segments``, the half-open ranges of code points whose words are most likely in one ``lang``.
 
-    A text that is null or has no letter is ``und``, with the score 0 and no segment.
+    A text that is null or has no letter is ``und``, with the score 0 and no segment. Bytes that are no UTF-8 are read
+    as the replacement character.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    batch_bytes = BATCH_BYTES * 4 // max(4, len(model.languages))
-    return with_text_results(docs, lambda texts: shared.value.label(texts), _FIELDS, batch_bytes)
+    shared, batch_bytes = docs.sparkSession.sparkContext.broadcast(model), _batch_bytes(len(model.languages))
+
+    def label(texts: pa.Array) -> Iterator[Columns]:
+        return (shared.value.label(texts[part]) for part in text_slices(texts, batch_bytes))
+
+    return with_results(docs, _valid_text("text"), label, _FIELDS)
 
 
-def word_features(words: pa.Array, lexicon: Lexicon) -> Features:
-    """The hashed affixes and n-grams of distinct words, and after those one feature per lexicon that holds a word."""
-    spaced = " " + "  ".join(word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)) + " "
+def word_features(words: pa.Array, lexicon: np.ndarray) -> Features:
+    """The slots of the hashed affixes, n-grams and lexicon entry of each of the distinct ``words``."""
+    spaced = " " + "  ".join(word.decode() for word in words.to_numpy(zero_copy_only=False)) + " "
     characters = np.frombuffer(spaced.encode("utf-32-le"), "<u4")[: None if len(words) else 0]
     spaces = np.flatnonzero(characters == ord(" "))
-    sizes = spaces[1::2] + 1 - spaces[0::2]
-    owners, before = owners_of(sizes), ragged_range(np.zeros_like(sizes), sizes)
-    room = sizes[owners] - before
-
-    found, hashes = [], np.zeros(len(characters), np.uint64)
-    for length in range(1, _LONGEST_AFFIX + 2):
-        hashes = (hashes ^ np.roll(characters, 1 - length)) * _MULTIPLIER
+    firsts, sizes = spaces[0::2], spaces[1::2] + 1 - spaces[0::2]
+    room = np.repeat(firsts + sizes, sizes) - np.arange(len(characters))
+    is_first = (characters == ord(" ")) & (room > 1)
+
+    # A row for each character: the entry of the word that begins there, and the grams of every length.
+    slots = np.zeros((len(characters), LONGEST_AFFIX + 2), np.int32)
+    wanted, shift = np.zeros(slots.shape, bool), np.uint64(65 - len(lexicon).bit_length())
+    entries = lexicon[_lexicon_slots(words, len(lexicon))].astype(np.uint64)
+    slots[firsts, 0], wanted[:, 0] = entries * MULTIPLIER >> shift, is_first
+    hashes = np.zeros(len(characters), np.uint64)
+    for length in range(1, LONGEST_AFFIX + 2):
+        hashes = (hashes ^ np.roll(characters, 1 - length)) * MULTIPLIER
+        slots[:, length] = hashes >> shift
         # A gram that takes in the space before or after the word is an affix.
-        wanted = (room >= length) & ((length <= _LONGEST_GRAM) | (before == 0) | (room == length))
-        found.append((owners[wanted], (hashes[wanted] >> np.uint64(64 - _HASH_BITS)).astype(np.int64)))
-    places = places_in(lexicon.words, words)
-    offsets, languages = elements_of(lexicon.languages.take(pa.array(places, mask=places < 0)))
-    found.append((owners_of(np.diff(offsets)), 2**_HASH_BITS + languages))
-
-    owners, numbers = map(np.concatenate, zip(*found))
-    return offsets_of(np.bincount(owners, minlength=len(words))), numbers[np.argsort(owners, kind="stable")]
-
-
-def _lexicon(counts: DataFrame, languages: list[str], least_counts: list[float]) -> Lexicon:
-    numbered = counts.withColumn("number", (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int"))
-    least = F.greatest(F.lit(least_counts)[F.col("number")], F.lit(_LEAST_LEXICON_COUNT))
-    common = numbered.where((F.col("count") >= least) & (F.octet_length("word") <= _LONGEST_LEXICON_WORD))
-    entries = common.groupBy("word").agg(F.sort_array(F.collect_list("number")).alias("languages")).toArrow()
-    return Lexicon(entries["word"].combine_chunks().cast(pa.large_binary()), entries["languages"].combine_chunks())
-
-
-def _sample(labelled: DataFrame, per_language: int) -> pa.Table:
-    """At most ``per_language`` passages of each language, from a bounded number of its texts."""
-    hashed = labelled.withColumn("hash", F.xxhash64("text"))
-    chosen = _least_hashes(hashed.select("lang", "hash").distinct(), _SAMPLE_TEXTS)
-    texts = hashed.join(F.broadcast(chosen), ["lang", "hash"], "left_semi").distinct()
-    passages = texts.select("lang", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("text"))
-    sample = _least_hashes(passages.withColumn("hash", F.xxhash64("text")), per_language)
-    return sample.toArrow().sort_by([("hash", "ascending"), ("lang", "ascending")])
-
-
-def _least_hashes(rows: DataFrame, per_language: int) -> DataFrame:
-    """At most so many rows of each language: a few from each of many strata, so that no task gets a whole language."""
-    strata = min(_STRATA, per_language)
-    stratified = rows.withColumn("stratum", F.pmod("hash", F.lit(strata)))
-    return top_per_group(stratified, ["lang", "stratum"], ["hash"], per_language // strata, "rank")
-
-
-def _spliced(
-    passages: pa.Table, languages: list[str], lexicon: Lexicon
-) -> Iterator[tuple[Features, np.ndarray, np.ndarray]]:
-    """Batches of training sequences, each made of a few random passages."""
-    words = _split(passages["text"].combine_chunks())
+        wanted[:, length] = (room >= length) & ((length <= LONGEST_GRAM) | is_first | (room == length))
+    return offsets_of(wanted.sum(axis=1))[np.append(firsts, len(characters))], slots[wanted]
+
+
+def _count_slots(labelled: DataFrame, n_slots: int) -> DataFrame:
+    """The ``count`` of the words of each ``lang`` that fall into each ``slot`` of the lexicon."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in text_batches(batches):
+            words, labels = _split(batch["text"]), batch["lang"].dictionary_encode()
+            of_word = np.repeat(labels.indices.to_numpy().astype(np.int64), words.counts)
+            keys = of_word * n_slots + _lexicon_slots(words.distinct, n_slots)[words.ids]
+            keys, counts = np.unique(keys, return_counts=True)
+            yield {"lang": labels.dictionary.take(keys // n_slots), "slot": keys % n_slots, "count": counts}
+
+    per_batch = map_partitions(labelled, count, "lang string, slot int, count long")
+    return per_batch.groupBy("slot", "lang").agg(F.sum("count").alias("count"))
+
+
+def _lexicon(counts: DataFrame, totals: dict[str, int], n_slots: int) -> np.ndarray:
+    number = (F.array_position(F.lit(list(totals)), F.col("lang")) - 1).cast("int")
+    rated = counts.withColumn("number", number).withColumn(
+        "rate", F.col("count") / F.lit(list(map(float, totals.values())))[F.col("number")]
+    )
+    leader = F.max_by("number", F.struct("rate", -F.col("number")))
+    clarity = F.width_bucket(F.max("rate") / F.sum("rate"), F.lit(0.55), F.lit(0.99), 2)
+    magnitude = F.least(F.floor(F.log10(F.sum("count"))), F.lit(7))
+    entry = _NO_ENTRY + 1 + (leader * 4 + clarity) * 8 + magnitude
+    entries = rated.groupBy("slot").agg(F.when(F.sum("count") >= _LEAST_LEXICON_COUNT, entry).cast("int").alias("entry"))
+    entries, lexicon = entries.dropna().toArrow(), np.full(n_slots, _NO_ENTRY, np.int32)
+    lexicon[entries["slot"].to_numpy()] = entries["entry"].to_numpy()
+    return lexicon
+
+
+def _lexicon_slots(words: pa.Array, n_slots: int) -> np.ndarray:
+    hashes = np.fromiter(map(xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64)
+    return (hashes % np.uint64(n_slots)).astype(np.int64)
+
+
+def _spliced(languages: list[str], lexicon: Broadcast[np.ndarray], passages: Mapping[str, pa.Array]) -> Columns:
+    """A shard's passages in the order of their hashes, every few of which form one training sequence."""
+    order = np.argsort(passages["draw"].to_numpy())
+    words = _split(passages["text"].take(order))
     is_word = _has_letter(words)
-    ids, lengths = words.ids[is_word], counts_between(is_word, words.offsets)
-    labels = np.array([languages.index(language) for language in passages["lang"].to_pylist()], np.int64)
-    features, starts = list_array(*word_features(words.distinct, lexicon)), offsets_of(lengths)
-    random = np.random.default_rng(0)
-    for _ in range(_TRAINING_STEPS if len(ids) else 0):
-        chosen = random.integers(len(lengths), size=_PASSAGES_PER_STEP)
-        yield (
-            elements_of(features.take(ids[ragged_range(starts[chosen], lengths[chosen])])),
-            np.repeat(labels[chosen], lengths[chosen]),
-            lengths[chosen].reshape(-1, _PASSAGES_PER_SEQUENCE).sum(axis=1),
-        )
+    n_words = counts_between(is_word, words.offsets)
+    labels = np.repeat(pc.index_in(passages["lang"], value_set=pa.array(languages)).to_numpy()[order], n_words)
+    lengths = np.add.reduceat(n_words, np.arange(0, len(order), _PASSAGES_PER_SEQUENCE))
+    examples = Examples(*word_features(words.distinct, lexicon.value), words.ids[is_word], labels, lengths)
+    return {"arrays": [pack_arrays(*examples)]}
+
+
+def _batch_bytes(n_languages: int) -> int:
+    """Less text at a time for more languages, as every word gets several numbers for each."""
+    return BATCH_BYTES * 4 // max(4, n_languages)
+
+
+def _valid_text(column: str) -> Column:
+    return F.make_valid_utf8(F.col(column).cast("string")).alias(column)
 
 
 def _split(texts: pa.Array) -> Words:
