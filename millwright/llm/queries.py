@@ -1,4 +1,4 @@
-"""Each operator applied with its production settings to a corpus folder, reported as one row per document."""
+"""Each operator applied with its production settings to a whole corpus, and its results as compact reports."""
 
 from __future__ import annotations
 
@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from millwright.llm.bpe import encode_texts
 from millwright.llm.class_model import score_texts, train_class_model
 from millwright.llm.decontamination import find_contamination
+from millwright.llm.hard_negatives import mine_hard_negatives
 from millwright.llm.language import train_language_model, with_languages
+from millwright.llm.line_quality import train_line_model, with_line_quality, with_line_statistics
+from millwright.llm.merkle import Manifest
 from millwright.llm.quality import fit_quality_model, with_rule_statistics, with_verdicts
 from millwright.llm.repeats import remove_repeats
 from millwright.llm.sharding import read_shards, write_shards
@@ -17,6 +20,7 @@ from millwright.llm.tables import (
     BENCHMARK,
     BYTE_TOKENIZER,
     DOCUMENTS,
+    FULL_DOCUMENTS,
     QUALITY_LABELS,
     TEXTS,
     WORD_TOKENIZER,
@@ -27,6 +31,8 @@ from millwright.llm.token_files import read_token_store, with_ids_crc32, write_t
 from millwright.workspace import scratch_folder, stage
 
 END_OF_DOCUMENT_ID = 2
+ONE_ANCHOR_IN = 50
+LEAST_GOOD_SCORE = 0.3
 
 
 def stored_tokens(
@@ -118,9 +124,41 @@ def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_segments)
 
 
-def _held_out(folds: int) -> Column:
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """For every fiftieth id and each of its 5 best positives, the 3 best negatives within 50 to 95% of that one."""
+    mined = mine_hard_negatives(embeddings, F.col("vec_id") % ONE_ANCHOR_IN == 0, 5, 3, percent=(50, 95), scale=256)
+    return mined.drop("positive_rank")
+
+
+def line_quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document by its lines, with a random field that has learned from four fifths of the labels."""
+    statistics = stage(with_line_statistics(read_corpus_table(spark, source, TEXTS)).drop("text"))
+    held_out = _held_out(folds=5, fold=0)
+    model = train_line_model(statistics, read_corpus_table(spark, source, QUALITY_LABELS).where(~held_out))
+    return with_line_quality(statistics, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= LEAST_GOOD_SCORE).cast("int").alias("predicted"),
+        F.size("line_scores").cast("long").alias("n_lines"),
+    )
+
+
+def verified_documents(
+    spark: SparkSession, source: str, copy: DataFrame | None = None, destination: str | None = None
+) -> DataFrame:
+    """Write the documents' manifest, with a subroot per language, and check a ``copy`` of them, or else themselves."""
+    docs = read_corpus_table(spark, source, FULL_DOCUMENTS)
+    manifest = Manifest(spark, destination or scratch_folder(spark), FULL_DOCUMENTS.columns, part="lang", arity=8)
+    manifest.write(docs)
+    checked = manifest.verify(docs if copy is None else copy)
+    digest = F.sha2(F.array_join("proof.siblings", ""), 256).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", digest, "folded_root", "verified")
+
+
+def _held_out(folds: int, fold: int = 1) -> Column:
     """Whether a document is in the one fold that is not learned from. One without an id never is."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
 def _text() -> Column:
