@@ -1,62 +1,43 @@
 """Scoring texts with a Brown class bigram model: P(word | previous) = P(class | previous class) P(word | class).
 
 Tokens are the words of a text, with A to Z lowered, and then one end token, which is also what the first word
-follows. Every word of the training text has its own count and emission probability, in a table that grows with
-the corpus. A frequent word finds its class by itself. A rare one has too few neighbours to go by, so rare words
-with the same ending move together, which also gives a class to words that were never seen.
+follows. Every token of the training text has its own count and a class that exchange clustering chose for it, both in
+a table that grows with the corpus. A word that was never seen is taken for one of those seen once, of unknown class.
 """
 
 from __future__ import annotations
 
-import zlib
+import json
+import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from millwright.llm.arrays import counts_between, list_array, offsets_of, owners_of
-from millwright.llm.batches import Columns, map_partitions, with_text_results
-from millwright.llm.exchange import count_neighbours, exchange
+from millwright.llm.batches import Columns, with_text_results
+from millwright.llm.exchange import LEAST_KEY, cluster_words
+from millwright.llm.tallies import Tally
 from millwright.llm.words import Words, count_words, places_in
 from millwright.operators.lookup import lookup
-from millwright.workspace import stage, stage_with_ids, staging_scope
+from millwright.workspace import stage, stage_with_ids, staging_folder, staging_scope
 
-# Only words of at most so many bytes are broadcast, which with their least share bounds a broadcast's size.
-_LONGEST_BROADCAST_WORD = 32
-_LEAST_COUNT_ALONE = 5
-_ENDING_BYTES, _N_ENDINGS = 3, 4096
-_END_UNIT = 0
-
-_PARTIAL_SCORES = (
-    "n_tokens long, n_known long, base_score double, score double, rare array<struct<word: binary, unseen: double>>"
-)
-
-
-@dataclass(frozen=True)
-class Units:
-    """What moves between classes: the end token, each ``frequent`` word, and each ending of the other words."""
-
-    frequent: pa.Array
+# The end token is spelled as the empty word.
+END = b""
 
-    def __len__(self) -> int:
-        return 1 + len(self.frequent) + _N_ENDINGS
-
-    def of(self, distinct: pa.Array) -> np.ndarray:
-        """The unit of each word."""
-        endings = pc.binary_slice(pc.binary_reverse(distinct), 0, _ENDING_BYTES).dictionary_encode()
-        hashes = np.fromiter(map(zlib.crc32, endings.dictionary.to_pylist()), np.int64)[endings.indices.to_numpy()]
-        places = places_in(self.frequent, distinct.cast(self.frequent.type))
-        return 1 + np.where(places >= 0, places, len(self.frequent) + hashes % _N_ENDINGS)
+# Only words of at most so many bytes are broadcast by their spelling, which with their least share bounds the size.
+_LONGEST_BROADCAST_WORD = 32
+_SPARK_HASH_SEED = 42
+_NOT_BROADCAST = -1
 
-    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For every token of the texts, the unit before it and its own."""
-        words = _split(texts)
-        return _bigrams(words, self.of(words.distinct)[words.ids])
+_RARE_TOKEN = "word: binary, place: int, before: int, after: int"
+_PARTIAL_SCORES = f"n_tokens long, n_known long, base_score double, score double, rare array<struct<{_RARE_TOKEN}>>"
 
 
 @dataclass(frozen=True)
@@ -64,65 +45,63 @@ class ClassModel:
     """A trained model.
 
     Attributes:
-        vocabulary: The ``count`` of every ``word`` of the training text.
-        n_texts, n_tokens, n_distinct: The training text's end tokens, all tokens and different tokens.
-        units, classes: What was clustered, and the class of each unit.
+        vocabulary: The ``count`` and the ``word_class`` of every ``word`` of the training text, and of the end.
+        n_tokens, n_distinct: How many tokens the training text has, and how many different ones.
         bigrams: How often each class follows each other.
-        unseen: The count that each class sets aside for its unseen words: one more than its words seen once.
+        unseen: For how many unseen words each class sets a count of 1 aside: one more than its words seen once.
     """
 
     vocabulary: DataFrame
-    n_texts: int
     n_tokens: int
     n_distinct: int
-    units: Units
-    classes: np.ndarray
     bigrams: np.ndarray
     unseen: np.ndarray
 
-    def transitions(self) -> np.ndarray:
-        """P(class | previous class), with Witten-Bell smoothing towards the share of each class."""
+    def steps(self) -> np.ndarray:
+        """P(word | previous) divided by the word's count, by the class of each. A last class is for unseen words.
+
+        P(class | previous class) has Witten-Bell smoothing towards the share of each class.
+        """
         sizes = self.bigrams.sum(axis=1)
-        shares = (sizes + 1) / (sizes + 1).sum()
         novelty = np.maximum(np.count_nonzero(self.bigrams, axis=1), 1)[:, None]
-        return (self.bigrams + novelty * shares) / (sizes[:, None] + novelty)
-
-    def emission_totals(self) -> np.ndarray:
-        """What a word's count, or its class's ``unseen``, is divided by to give P(word | class)."""
-        return self.bigrams.sum(axis=1) + self.unseen
+        transitions = (self.bigrams + novelty * (sizes + 1) / (sizes + 1).sum()) / (sizes[:, None] + novelty)
+        memberships = np.vstack([np.eye(len(sizes)), self.unseen / self.unseen.sum()])
+        return memberships @ (transitions / (sizes + self.unseen)) @ memberships.T
 
 
-def train_class_model(docs: DataFrame, n_classes: int = 64, rounds: int = 6, alone_share: float = 1e-5) -> ClassModel:
-    """Count every token and bigram of ``text``, and cluster the words.
+def train_class_model(
+    docs: DataFrame, n_classes: int = 64, rounds: int = 6, *, broadcast_share: float = 2e-7, block_tokens: int = 10**6
+) -> ClassModel:
+    """Count every token and bigram of ``text``, and cluster all words.
 
-    A null or empty text is one end token, and a repeated row counts again. Without any row, all classes are
-    equally likely and every token is unseen.
+    A null or empty text is one end token, and a repeated row counts again. A word for which several classes tie stays
+    in its own if that is one of them, and else takes the lowest. Without any row, every token is unseen.
 
     Args:
         docs: The training texts.
         n_classes: The number of classes.
         rounds: The rounds of exchange. In each, two thirds of the vocabulary may move.
-        alone_share: The share of all tokens from which a word moves by itself. At most its inverse many do.
+        broadcast_share: The share of all tokens from which a word's class is broadcast instead of being sent to its
+            neighbours. At most its inverse many are. It does not affect the result.
+        block_tokens: About how many tokens the words of one task account for. Nor does this.
     """
-    spark = docs.sparkSession
-    vocabulary, n_texts = stage(count_words(docs, _split)), docs.count()
-    n_words, n_different = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    n_tokens = n_words + n_texts
-    units = Units(_frequent_words(vocabulary, max(_LEAST_COUNT_ALONE, alone_share * n_tokens))[0])
-
+    spark, folder = docs.sparkSession, staging_folder(docs.sparkSession)
     with staging_scope(spark):
-        neighbours = count_neighbours(docs, units.bigrams, len(units))
-        classes, bigrams = exchange(neighbours, np.arange(len(units)) % n_classes, n_classes, rounds)
+        ends = docs.agg(F.lit(END).alias("word"), F.count("*").alias("count")).where("count > 0")
+        counts = stage(count_words(docs, _split).unionByName(ends))
+        counts = counts.withColumn("key", F.pmod(F.xxhash64("word"), LEAST_KEY) + LEAST_KEY)
+        n_tokens, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+        leading = counts.orderBy(F.desc("count"), "key").limit(n_classes)
+        common = leading.union(counts.where(F.col("count") >= broadcast_share * n_tokens)).drop("word").toArrow()
+        common = common.sort_by([("count", "descending"), ("key", "ascending")])["key"].unique().to_numpy()
+        n_blocks = max(1, math.ceil(n_tokens / block_tokens))
+        classes, bigrams = cluster_words(docs, _bigrams, common, n_blocks, n_classes, rounds)
+        vocabulary = stage(counts.join(classes.hint("merge"), "key").drop("key"), folder)
 
-    seen_once = map_partitions(
-        vocabulary.where("count = 1"),
-        lambda batches: ({"class": classes[units.of(batch["word"])]} for batch in batches),
-        "class int",
-    )
     unseen = np.ones(n_classes)
-    for number, n_seen_once in seen_once.groupBy("class").count().collect():
+    for number, n_seen_once in vocabulary.where("count = 1").groupBy("word_class").count().collect():
         unseen[number] += n_seen_once
-    return ClassModel(vocabulary, n_texts, n_tokens, n_different + (n_texts > 0), units, classes, bigrams, unseen)
+    return ClassModel(vocabulary, n_tokens, n_distinct, bigrams, unseen)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, broadcast_share: float = 2e-7) -> DataFrame:
@@ -135,18 +114,13 @@ def score_texts(docs: DataFrame, model: ClassModel, broadcast_share: float = 2e-
     Words with at least ``broadcast_share`` of the training tokens are broadcast, which are at most its inverse
     many. All others are looked up by a join. The share does not affect the result.
     """
-    words, counts = _frequent_words(model.vocabulary, broadcast_share * model.n_tokens)
-    steps = np.log10(model.transitions() / model.emission_totals())
-    tables = _ScoringTables(model.units, model.classes, steps, model.unseen, model.n_texts, words, counts)
-    score = partial(_partial_scores, docs.sparkSession.sparkContext.broadcast(tables))
+    is_short = F.octet_length("word") <= _LONGEST_BROADCAST_WORD
+    common = model.vocabulary.where((F.col("count") >= broadcast_share * model.n_tokens) & is_short).toArrow()
+    steps = np.log10(model.steps())
+    score = partial(_partial_scores, docs.sparkSession.sparkContext.broadcast((common.combine_chunks(), steps)))
     texts = stage_with_ids(with_text_results(docs.select("doc_id", "text"), score, _PARTIAL_SCORES).drop("text"))
 
-    rare = lookup(texts.select("id", F.inline("rare")), model.vocabulary, "word", exploded=True)
-    of_rare = rare.groupBy("id").agg(
-        F.count("count").alias("rare_n_known"),
-        _sum_of_logs(F.zeroifnull("count") + 0.5).alias("rare_base_score"),
-        _sum_of_logs(F.coalesce("count", "unseen")).alias("rare_score"),
-    )
+    of_rare = _rare_scores(texts.select("id", F.inline("rare")), model.vocabulary, steps)
     sums = {name: F.col(name) + F.zeroifnull(f"rare_{name}") for name in ("n_known", "base_score", "score")}
     sums["base_score"] -= F.col("n_tokens") * float(np.log10(model.n_tokens + 0.5 * (model.n_distinct + 1)))
     scores = texts.drop("rare").join(of_rare, "id", "left").withColumns(sums)
@@ -154,57 +128,73 @@ def score_texts(docs: DataFrame, model: ClassModel, broadcast_share: float = 2e-
     return scores.select("doc_id", "n_tokens", *sums, perplexity.alias("perplexity"))
 
 
-def _sum_of_logs(values: Column) -> Column:
-    """Adds up in fixed point, so that the sum does not depend on the order in which rows arrive."""
-    return F.sum(F.rint(F.log10(values) * 2.0**32).cast("long")) / 2.0**32
-
-
-@dataclass(frozen=True)
-class _ScoringTables:
-    units: Units
-    classes: np.ndarray
-    steps: np.ndarray
-    unseen: np.ndarray
-    n_ends: int
-    words: pa.Array
-    counts: np.ndarray
-
-
-def _partial_scores(shared: Broadcast[_ScoringTables], texts: pa.Array) -> Columns:
-    """Every term of the scores but the counts of the ``rare`` words, which are listed instead."""
-    tables, words = shared.value, _split(texts)
-    units = tables.units.of(words.distinct)[words.ids]
-    previous, own = _bigrams(words, units)
-    score = np.bincount(owners_of(words.counts + 1), tables.steps[tables.classes[previous], tables.classes[own]])
-    score += np.log10(tables.n_ends or tables.unseen[tables.classes[_END_UNIT]])
-
-    counts = np.append(tables.counts, 0)[places_in(tables.words, words.distinct)]
-    is_rare = (counts == 0)[words.ids]
-    n_rare = counts_between(is_rare, words.offsets)
-
-    def log_sums(values: np.ndarray) -> np.ndarray:
-        return np.bincount(words.owners, np.log10(np.where(counts > 0, values, 1))[words.ids], len(texts))
-
-    rare = [words.distinct.take(words.ids[is_rare]), pa.array(tables.unseen[tables.classes[units[is_rare]]])]
+def _partial_scores(shared: Broadcast[tuple[pa.Table, np.ndarray]], texts: pa.Array) -> Columns:
+    """The terms of the scores that involve only broadcast words, and a list of the other, ``rare`` tokens."""
+    common, steps = shared.value
+    distinct, ids, n_tokens = _tokens(texts)
+    places = places_in(common["word"].combine_chunks().cast(distinct.type), distinct)
+    entries = common.select(["count", "word_class"]).take(pa.array(places, mask=places < 0))
+    counts = entries["count"].fill_null(1).to_numpy()
+    own = entries["word_class"].fill_null(_NOT_BROADCAST).to_numpy()[ids]
+
+    offsets, owners = offsets_of(n_tokens), owners_of(n_tokens)
+    before, after = np.roll(own, 1), np.roll(own, -1)
+    after[offsets[1:] - 1] = own[offsets[:-1]]
+    is_rare = own == _NOT_BROADCAST
+    rare, n_rare = np.flatnonzero(is_rare), counts_between(is_rare, offsets)
+    listed = [distinct.take(ids[rare]), rare - offsets[owners[rare]], before[rare], after[rare]]
+    listed = pa.StructArray.from_arrays(listed, ["word", "place", "before", "after"])
     return {
-        "n_tokens": words.counts + 1,
-        "n_known": words.counts - n_rare + (tables.n_ends > 0),
-        "base_score": log_sums(counts + 0.5) + np.log10(tables.n_ends + 0.5),
-        "score": score + log_sums(counts),
-        "rare": list_array(offsets_of(n_rare), pa.StructArray.from_arrays(rare, ["word", "unseen"])),
+        "n_tokens": n_tokens,
+        "n_known": n_tokens - n_rare,
+        "base_score": np.bincount(owners, (np.log10(counts + 0.5) * (places >= 0))[ids]),
+        "score": np.bincount(owners, np.log10(counts)[ids] + np.pad(steps, (0, 1))[before, own]),
+        "rare": list_array(offsets_of(n_rare), listed),
     }
 
 
-def _frequent_words(vocabulary: DataFrame, least_count: float) -> tuple[pa.Array, np.ndarray]:
-    frequent = vocabulary.where((F.col("count") >= least_count) & (F.octet_length("word") <= _LONGEST_BROADCAST_WORD))
-    ranked = frequent.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    return ranked["word"].combine_chunks().cast(pa.large_binary()), ranked["count"].to_numpy()
+def _rare_scores(tokens: DataFrame, vocabulary: DataFrame, steps: np.ndarray) -> DataFrame:
+    """Per text, the terms of its rare tokens: their counts, the steps to them, and those on to a broadcast word."""
+    table, unseen = F.from_json(F.lit(json.dumps(steps.tolist())), "array<array<double>>"), len(steps) - 1
+    end_class = vocabulary.where(F.col("word") == END).agg(F.coalesce(F.max("word_class"), F.lit(unseen))).first()[0]
+    found = lookup(tokens, vocabulary, "word", exploded=True).fillna({"word_class": unseen})
+    # What comes before a token and is rare itself is the previous one listed, or before a text's first, its end.
+    listed_before = F.lag("word_class").over(Window.partitionBy("id").orderBy("place"))
+    before = F.when(F.col("place") == 0, end_class).when(F.col("before") == _NOT_BROADCAST, listed_before)
+    arriving = table[before.otherwise(F.col("before"))][F.col("word_class")]
+    leaving = F.zeroifnull(F.get(table[F.col("word_class")], "after"))
+    return (
+        found.withColumn("score", arriving + F.log10(F.coalesce("count", F.lit(1))) + leaving)
+        .groupBy("id")
+        .agg(
+            F.count("count").alias("rare_n_known"),
+            _steady_sum(F.log10(F.zeroifnull("count") + 0.5)).alias("rare_base_score"),
+            _steady_sum(F.col("score")).alias("rare_score"),
+        )
+    )
+
+
+def _steady_sum(values: Column) -> Column:
+    """Adds up in fixed point, so that the sum does not depend on the order in which rows arrive."""
+    return F.sum(F.rint(values * 2.0**30).cast("long")) / 2.0**30
 
 
 def _split(texts: pa.Array) -> Words:
     return Words(texts, lower=True)
 
 
-def _bigrams(words: Words, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    own = np.insert(units, words.offsets[1:], _END_UNIT)
-    return np.roll(own, 1), own
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct tokens of a batch, the place among them of every token, and how many tokens each text has."""
+    words = _split(texts)
+    distinct = pa.concat_arrays([words.distinct, pa.array([END], words.distinct.type)])
+    return distinct, np.insert(words.ids, words.offsets[1:], len(words.distinct)), words.counts + 1
+
+
+def _bigrams(texts: pa.Array) -> tuple[np.ndarray, Tally]:
+    """The key of each distinct token, and the bigrams. Words whose 61-bit keys collide would move together."""
+    distinct, ids, _ = _tokens(texts)
+    spelled = distinct.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh64_intdigest, spelled, repeat(_SPARK_HASH_SEED)), np.uint64)
+    keys, places = np.unique((hashes % LEAST_KEY + LEAST_KEY).astype(np.int64), return_inverse=True)
+    pairs, counts = np.unique(np.roll(places[ids], 1) << 32 | places[ids], return_counts=True)
+    return keys, Tally(*np.divmod(pairs, 2**32), counts)

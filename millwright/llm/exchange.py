@@ -2,153 +2,258 @@
 
 The criterion is that of Brown and others (1992) and the moves are those of Martin, Liermann and Ney (1998). As in
 Uszkoreit and Brants (2008), tasks judge moves side by side and only part of the vocabulary moves in each round.
-What is clustered are *units*, numbered from 0: a frequent word, or several rare ones that move together.
+
+Every word, however rare, belongs to a block that stores its neighbours and moves it. For that the block needs their
+classes. Those of a bounded number of *common* words are broadcast. Each other word tells its class to the blocks of its
+neighbours, so a frequent word's endless rare neighbours reach it already added up by class.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.arrays import elements_of, list_array, run_starts
-from millwright.llm.batches import Columns, map_groups, map_partitions, size_slices, text_batches
-from millwright.workspace import stage
+from millwright.llm.arrays import offsets_of, pack_arrays, unpack_arrays
+from millwright.llm.batches import Columns, map_groups, map_partitions, text_batches
+from millwright.llm.tallies import PACKED, Dealer, Tally, tallies_in
+from millwright.llm.words import places_in
+from millwright.operators.skew import shuffle_partitions
+from millwright.workspace import stage_bucketed
+
+# Words are known by keys from this number up to twice it. A common word travels as its rank, which takes fewer bytes.
+LEAST_KEY = 2**61
+
+_CELLS_AT_ONCE = 2**19
+_LEAST_GAIN = 1e-9
+
+Rows = Mapping[str, pa.Array]
+
+
+@dataclass(frozen=True)
+class _Standing:
+    """What every block knows before a round: the common words' classes, and how often each class follows each other."""
+
+    common_classes: np.ndarray
+    bigrams: np.ndarray
+
+
+def cluster_words(
+    docs: DataFrame,
+    bigrams_of: Callable[[pa.Array], tuple[np.ndarray, Tally]],
+    common: np.ndarray,
+    n_blocks: int,
+    n_classes: int,
+    rounds: int,
+) -> tuple[DataFrame, np.ndarray]:
+    """The ``word_class`` of every word's ``key`` after the likeliest round, and the bigram counts of those classes.
+
+    The most frequent words start in a class each, and the others in the one that their key leaves as remainder. A word
+    sits out one round in three. It moves only for a gain, and of equal gains takes the lowest class. One that makes up
+    most of its class leaves it to the others to part from it, as two such words would ruin a class by both entering it.
+    The result rests on tables staged in the current scope.
+
+    Args:
+        docs: The ``text``.
+        bigrams_of: For a batch of texts, the keys of its distinct words, and the counts of pairs of places in those.
+        common: The keys of the most frequent words, in descending order. Beyond one per class they change no result.
+        n_blocks: Into how many blocks the words are dealt. Nor does this.
+        n_classes: The number of classes.
+        rounds: The number of rounds.
+    """
+    context, dealer = docs.sparkSession.sparkContext, Dealer(n_blocks)
+    keys, n_buckets = context.broadcast(common), min(n_blocks, shuffle_partitions(docs.sparkSession))
+    blocks = stage_bucketed(_blocks(docs, bigrams_of, keys, dealer), "bucket", n_buckets)
+
+    def settle(told: DataFrame) -> tuple[DataFrame, _Standing]:
+        news = stage_bucketed(dealer.deliver(told), "bucket", n_buckets)
+        classes = _classes(news, n_classes, keys, only_common=True).toArrow().sort_by("code")["word_class"].to_numpy()
+        known = context.broadcast(_Standing(classes, np.zeros((n_classes, n_classes))))
+        cells = map_groups(blocks, "bucket", partial(_count, known), "cell int, count long", beside=news)
+        cells, bigrams = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow(), np.zeros(n_classes**2)
+        bigrams[cells["cell"].to_numpy()] = cells["count"].to_numpy()
+        return news, _Standing(classes, bigrams.reshape(n_classes, n_classes))
+
+    met = [settle(map_groups(blocks, "bucket", partial(_start, dealer, keys, n_classes), PACKED))]
+    for turn in range(rounds):
+        news, standing = met[-1]
+        move = partial(_move, dealer, keys, context.broadcast(standing), turn)
+        met.append(settle(map_groups(blocks, "bucket", move, PACKED, beside=news)))
+    news, standing = max(met, key=lambda one: log_likelihood(one[1].bigrams))
+    return _classes(news, n_classes, keys, only_common=False).drop("code"), standing.bigrams
 
-# A row holds the counts of one unit's neighbours: those after it, and from the number of units on, those before.
-_NEIGHBOURS = "unit int, neighbours array<int>, counts array<long>"
-_PAIRS_IN_MEMORY = 1_500_000
-_TASKS_PER_SUM = 4096
-_LOW_HALF = 2**32 - 1
 
-Pairs = tuple[np.ndarray, np.ndarray]
+def log_likelihood(bigrams: np.ndarray) -> float:
+    """The part of the training text's log likelihood that depends on the classes."""
+    return float(_growth(0, bigrams).sum() - 2 * _growth(0, bigrams.sum(axis=1)).sum())
 
 
-def count_neighbours(docs: DataFrame, bigrams: Callable[[pa.Array], Pairs], n_units: int) -> DataFrame:
-    """A staged table of how often each unit follows and precedes each other, given the ``bigrams`` of a batch."""
+def move_gains(bigrams: np.ndarray, own: np.ndarray, contexts: np.ndarray, doubled: np.ndarray) -> np.ndarray:
+    """For each word and class, by how much :func:`log_likelihood` rises if that word alone moves there.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        pairs = (bigrams(batch["text"]) for batch in text_batches(batches))
-        return map(_as_rows, _running_sums(np.unique(one << 32 | other, return_counts=True) for one, other in pairs))
-
-    def add_up_and_mirror(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        limit = _PAIRS_IN_MEMORY // 2
-        parts = (batch[part] for batch in batches for part in size_slices(batch["counts"].value_lengths(), limit))
-        for keys, counts in _running_sums(map(_as_pairs, parts)):
-            yield _as_rows((keys, counts))
-            yield _as_rows(_summed((keys & _LOW_HALF) << 32 | (keys >> 32) + n_units, counts))
-
-    counted = map_partitions(docs.select(F.col("text").cast("string")), count, _NEIGHBOURS)
-    # Frequent units get a long row from every task, so the rows are first added up per group of tasks.
-    salted = counted.withColumn("salt", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
-    dealt = salted.repartition("unit", "salt").sortWithinPartitions("unit")
-    both_ways = map_partitions(dealt, add_up_and_mirror, _NEIGHBOURS)
-    blocks = both_ways.withColumn("block", F.col("unit") % (n_units**2 // _PAIRS_IN_MEMORY + 1))
-    return stage(map_groups(blocks, "block", lambda rows: _as_rows(_summed(*_as_pairs(rows))), _NEIGHBOURS))
-
-
-def exchange(neighbours: DataFrame, classes: np.ndarray, n_classes: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most likely classes of the units that were met on the way from ``classes``, and their bigram counts."""
-    met = [(classes, _class_bigrams(neighbours, classes, n_classes))]
-    for number in range(rounds):
-        classes, bigrams = met[-1]
-        moving = neighbours.where((F.col("unit") + number) % 3 != 0)
-        moves = map_partitions(moving, partial(_best_moves, classes, bigrams), "unit int, target int").toArrow()
-        classes = classes.copy()
-        classes[moves["unit"].to_numpy()] = moves["target"].to_numpy()
-        met.append((classes, _class_bigrams(neighbours, classes, n_classes) if len(moves) else bigrams))
-    return max(met, key=lambda one: log_likelihood(one[1]))
+    Args:
+        bigrams: How often each class follows each other.
+        own: The words' present classes.
+        contexts: How often other words come after (0) and before (1) them, by that side, class and word.
+        doubled: How often each follows itself.
+    """
+    words = np.arange(len(own))
+    sizes = contexts[0].sum(axis=0) + doubled
+    gains = -2 * _joining(bigrams.sum(axis=1), sizes, own)
 
+    within = contexts.sum(axis=0) + doubled
+    classes, members = np.nonzero(within)
+    added = within[classes, members]
+    gains[members, classes] += _growth(bigrams.diagonal()[classes] - added * (own[members] == classes), added)
+
+    for side, lines in enumerate([bigrams.T, bigrams]):
+        for other, line in enumerate(lines):
+            members = np.flatnonzero(contexts[side, other])
+            added = contexts[side, other, members]
+            growth = _joining(line, added, own[members])
+            # This line is of some words' own class. It then holds their bigrams of the other side, which leave too.
+            at_home = own[members] == other
+            growth[at_home] = _growth(line - contexts[1 - side][:, members[at_home]].T, added[at_home, None])
+            growth[:, other] = 0
+            gains[members] += growth
+    return gains - gains[words, own, None]
+
+
+def _joining(line: np.ndarray, added: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The :func:`_growth` of each class's count by what a word adds, which its own class has first given up."""
+    amounts, which = np.unique(added, return_inverse=True)
+    growth = _growth(line, amounts[:, None])[which]
+    growth[np.arange(len(own)), own] = _growth(line[own] - added, added)
+    return growth
+
+
+def _growth(counts: np.ndarray | int, added: np.ndarray) -> np.ndarray:
+    """By how much ``x log x`` grows, in a form that stays precise where little is added to very much."""
+    return added * np.log(np.maximum(counts + added, 1)) + counts * np.log1p(added / np.maximum(counts, 1))
 
-def log_likelihood(bigrams: np.ndarray) -> float:
-    """The part of the training text's log likelihood that depends on the classes."""
-    return float(_x_log_x(bigrams).sum() - 2 * _x_log_x(bigrams.sum(axis=1)).sum())
 
+def _blocks(docs: DataFrame, bigrams_of: Callable, common: Broadcast[np.ndarray], dealer: Dealer) -> DataFrame:
+    """One row per block. Bigrams are added up by pair, which no frequent word skews, and then go to both words."""
+    by_pair = Dealer(dealer.n_buckets, by_pair=True)
 
-def _class_bigrams(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        bigrams = np.zeros((n_classes, n_classes))
-        for unit, after, _, doubled in _class_contexts(classes, n_classes, batches):
-            bigrams[classes[unit]] += after
-            bigrams[classes[unit], classes[unit]] += doubled
-        yield {"cells": list_array(np.array([0, bigrams.size]), bigrams.ravel())}
-
-    # One small matrix per task, over a table whose size the number of units bounds.
-    cells = map_partitions(neighbours, count, "cells array<double>").toArrow()["cells"].combine_chunks()
-    return elements_of(cells)[1].reshape(-1, n_classes, n_classes).sum(axis=0)
-
-
-def _best_moves(classes: np.ndarray, bigrams: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    moves = {}
-    for unit, after, before, doubled in _class_contexts(classes, len(bigrams), batches):
-        own, size = classes[unit], after.sum() + doubled
-        rest, sizes = bigrams.copy(), bigrams.sum(axis=1)
-        rest[own] -= after
-        rest[:, own] -= before
-        rest[own, own] -= doubled
-        sizes[own] -= size
-
-        base, within = _x_log_x(rest), rest.diagonal()
-        between = (_x_log_x(rest + after) - base) + (_x_log_x(rest + before[:, None]) - base).T
-        gains = between.sum(axis=1) - between.diagonal() + _x_log_x(within + after + before + doubled) - base.diagonal()
-        gains -= 2 * (_x_log_x(sizes + size) - _x_log_x(sizes))
-        if gains.max() > gains[own]:
-            moves[unit] = int(gains.argmax())
-    yield {"unit": list(moves), "target": list(moves.values())}
-
-
-def _class_contexts(
-    classes: np.ndarray, n_classes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
-    """Each unit, how often other units of each class come after and before it, and how often it follows itself."""
-    sides = np.concatenate([classes, classes + n_classes])
-    for batch in batches:
-        (offsets, neighbours), counts = elements_of(batch["neighbours"]), elements_of(batch["counts"])[1]
-        for unit, start, end in zip(batch["unit"].to_pylist(), offsets, offsets[1:]):
-            contexts = np.bincount(sides[neighbours[start:end]], counts[start:end], 2 * n_classes).reshape(2, -1)
-            doubled = counts[start:end][neighbours[start:end] == unit].sum()
-            contexts[:, classes[unit]] -= doubled
-            yield unit, *contexts, doubled
-
-
-def _x_log_x(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
-
-
-def _running_sums(parts: Iterable[Pairs]) -> Iterator[Pairs]:
-    """Add up counts by key, and hand the sums over whenever they have grown large."""
-    held = None
-    for part in parts:
-        held = _summed(*(map(np.concatenate, zip(held, part)) if held else part))
-        if len(held[0]) > _PAIRS_IN_MEMORY:
-            yield held
-            held = None
-    if held:
-        yield held
-
-
-def _summed(keys: np.ndarray, counts: np.ndarray) -> Pairs:
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    firsts = np.flatnonzero(run_starts(keys))
-    return keys[firsts], np.add.reduceat(counts[order], firsts)
-
-
-def _as_rows(pairs: Pairs) -> Columns:
-    keys, counts = pairs
-    offsets = np.append(np.flatnonzero(run_starts(keys >> 32)), len(keys))
-    return {
-        "unit": keys[offsets[:-1]] >> 32,
-        "neighbours": list_array(offsets, keys.astype(np.int32)),
-        "counts": list_array(offsets, counts),
-    }
-
-
-def _as_pairs(rows: pa.RecordBatch | Columns) -> Pairs:
-    offsets, neighbours = elements_of(rows["neighbours"])
-    units = np.repeat(rows["unit"].to_numpy().astype(np.int64), np.diff(offsets))
-    return units << 32 | neighbours, elements_of(rows["counts"])[1]
+        for batch in text_batches(batches):
+            keys, pairs = bigrams_of(batch["text"])
+            ranks = places_in(pa.array(common.value), pa.array(keys))
+            codes = np.where(ranks < 0, keys, ranks)
+            yield by_pair.pack(Tally(codes[pairs.firsts], codes[pairs.seconds], pairs.counts))
+
+    def mirror(rows: Rows) -> Columns:
+        firsts, seconds, counts = Tally.unpacked(rows).summed()
+        links = Tally.joined([Tally(firsts, 2 * seconds, counts), Tally(seconds, 2 * firsts + 1, counts)])
+        is_told = (links.firsts < LEAST_KEY) & (links.seconds >= 2 * LEAST_KEY)
+        # An empty link to itself keeps a word in its block even if all its neighbours are rare.
+        listeners = np.unique(links.firsts[is_told])
+        return dealer.pack(Tally.joined([links.take(~is_told), Tally(listeners, 2 * listeners, 0 * listeners)]))
+
+    def store(rows: Rows) -> Columns:
+        links = Tally.unpacked(rows)
+        words = pa.array(links.firsts).dictionary_encode()
+        order = np.argsort(owners := words.indices.to_numpy())
+        arrays = pack_arrays(words.dictionary.to_numpy(), owners[order], links.seconds[order], links.counts[order])
+        return {"bucket": rows["bucket"][:1], "arrays": [arrays]}
+
+    pairs = by_pair.deliver(map_partitions(docs.select(F.col("text").cast("string")), count, PACKED))
+    links = dealer.deliver(map_groups(pairs, "bucket", mirror, PACKED))
+    return map_groups(links, "bucket", store, "bucket int, arrays binary")
+
+
+class _Block:
+    """The codes of a block's ``words``, and for each of their links the owner, neighbour, side and count.
+
+    The *news* of a round are entries for a word. They say how often it meets a class on side 0 or 1, as side times the
+    number of classes plus class, or else name its own class as if on a side 2.
+    """
+
+    def __init__(self, row: Rows) -> None:
+        self.words, self.owners, sided, self.counts = unpack_arrays(row["arrays"][0])
+        self.neighbours, self.sides = sided >> 1, sided & 1
+        self.is_loop = self.neighbours == self.words[self.owners]
+
+    def news(self, classes: np.ndarray, n_classes: int) -> Tally:
+        """What the blocks need to hear of these ``classes`` of the words."""
+        told = np.flatnonzero((self.words >= LEAST_KEY)[self.owners] & ~self.is_loop)
+        contexts = (1 - self.sides[told]) * n_classes + classes[self.owners[told]]
+        own = Tally(self.words, 2 * n_classes + classes, np.zeros_like(self.words))
+        return Tally.joined([Tally(self.neighbours[told], contexts, self.counts[told]).summed(), own])
+
+    def hear(self, rows: Rows, standing: _Standing) -> tuple[np.ndarray, Tally, np.ndarray]:
+        """The words' classes, their contexts by their places in the block, and how often each follows itself."""
+        news, n_classes = Tally.unpacked(rows), len(standing.bigrams)
+        news = news._replace(firsts=pc.index_in(news.firsts, value_set=pa.array(self.words)).to_numpy())
+        is_own = news.seconds >= 2 * n_classes
+        classes = np.empty(len(self.words), np.int64)
+        classes[news.firsts[is_own]] = news.seconds[is_own] - 2 * n_classes
+
+        known = np.flatnonzero((self.neighbours < LEAST_KEY) & ~self.is_loop)
+        contexts = self.sides[known] * n_classes + standing.common_classes[self.neighbours[known]]
+        loops = np.flatnonzero(self.is_loop & (self.sides == 0))
+        doubled = np.bincount(self.owners[loops], self.counts[loops], len(self.words))
+        of_common = Tally(self.owners[known], contexts, self.counts[known])
+        return classes, Tally.joined([of_common, news.take(~is_own)]), doubled
+
+
+def _start(dealer: Dealer, common: Broadcast[np.ndarray], n_classes: int, row: Rows) -> Columns:
+    block = _Block(row)
+    classes = np.where(block.words < n_classes, block.words, _keys(block.words, common.value) % n_classes)
+    return dealer.pack(block.news(classes, n_classes))
+
+
+def _count(standing: Broadcast[_Standing], row: Rows, news: Rows) -> Columns:
+    n_classes = len(standing.value.bigrams)
+    classes, contexts, doubled = _Block(row).hear(news, standing.value)
+    owners, following, counts = contexts.take(contexts.seconds < n_classes)
+    cells = np.concatenate([classes[owners] * n_classes + following, classes * (n_classes + 1)])
+    sums = np.bincount(cells, np.concatenate([counts, doubled])).astype(np.int64)
+    return {"cell": np.flatnonzero(sums), "count": sums[sums > 0]}
+
+
+def _move(
+    dealer: Dealer, common: Broadcast[np.ndarray], standing: Broadcast[_Standing], turn: int, row: Rows, news: Rows
+) -> Columns:
+    block, bigrams = _Block(row), standing.value.bigrams
+    classes, contexts, doubled = block.hear(news, standing.value)
+    n_classes, at_once = len(bigrams), max(1, _CELLS_AT_ONCE // len(bigrams))
+    may_move = ((_keys(block.words, common.value) // n_classes >> turn // 3 % 16 * 2) + turn) % 3 != 0
+    movers, contexts = np.flatnonzero(may_move), contexts.take(may_move[contexts.firsts])
+    batches, places = np.divmod(offsets_of(may_move)[contexts.firsts], at_once)
+    order = np.argsort(batches, kind="stable")
+    bounds = offsets_of(np.bincount(batches, minlength=-(-len(movers) // at_once)))
+    for batch, (start, end) in enumerate(pairwise(bounds)):
+        words, entries = movers[batch * at_once : (batch + 1) * at_once], order[start:end]
+        cells, shape = contexts.seconds[entries] * len(words) + places[entries], (2, n_classes, len(words))
+        dense = np.bincount(cells, contexts.counts[entries], np.prod(shape)).reshape(shape)
+        gains = move_gains(bigrams, classes[words], dense, doubled[words])
+        is_minor = 2 * (dense[0].sum(axis=0) + doubled[words]) <= bigrams.sum(axis=1)[classes[words]]
+        classes[words] = np.where(is_minor & (gains.max(axis=1) > _LEAST_GAIN), gains.argmax(axis=1), classes[words])
+    return dealer.pack(block.news(classes, n_classes))
+
+
+def _classes(news: DataFrame, n_classes: int, common: Broadcast[np.ndarray], only_common: bool) -> DataFrame:
+    """The ``code``, ``key`` and ``word_class`` of the words in the ``news``."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for tally in tallies_in(batches):
+            own = tally.take((tally.seconds >= 2 * n_classes) & (tally.firsts < LEAST_KEY if only_common else True))
+            yield {"code": own.firsts, "key": _keys(own.firsts, common.value), "word_class": own.seconds % n_classes}
+
+    return map_partitions(news, pick, "code long, key long, word_class int")
+
+
+def _keys(codes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    keys, is_rank = codes.copy(), codes < LEAST_KEY
+    keys[is_rank] = common[codes[is_rank]]
+    return keys
