@@ -1,26 +1,28 @@
 """Finding and removing the passages of a benchmark in training text, with one FM-index per shard.
 
 A shard is a few megabytes of consecutive documents within a task, so the corpus is never shuffled. The benchmark
-comes to the shards instead, in blocks of a checked size, with one pass over the corpus per block.
+comes to the executors' disks instead, as files of a checked size. Each index is built once and searched for one such
+block after the other, so only one is in memory at a time, however large the benchmark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.arrays import counts_between, covered, list_array, owners_of, ragged_range
-from millwright.llm.batches import BATCH_BYTES, Columns, text_slices, unused_name, with_results
+from millwright.llm.batches import BATCH_BYTES, Columns, with_text_results
 from millwright.llm.fm_index import FMIndex
 from millwright.llm.words import SPANS, Words, byte_class, places_in
 from millwright.operators.numbering import number_rows
-from millwright.workspace import stage
+from millwright.workspace import share_file
 
 # Digits, small letters and everything beyond ASCII.
 WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
@@ -52,19 +54,13 @@ def find_contamination(
         benchmark: ``item_id`` and ``text``. It may be empty and may repeat ids or texts.
         window: The words of a phrase.
         shard_bytes: About how much text one index covers. It does not affect the result.
-        block_bytes: How much of the benchmark is broadcast at once, give or take one item. Nor does this.
+        block_bytes: How much of the benchmark is in memory at once, give or take one item. Nor does this.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    earlier_ids = unused_name()
-    docs = docs.withColumns({"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")})
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        phrases = docs.sparkSession.sparkContext.broadcast(_Phrases(block.toArrow(), window))
-        so_far = (stage(docs) if number else docs).withColumnRenamed("item_ids", earlier_ids)
-        argument = F.struct(F.col("text").cast("string").alias("text"), "hit_spans")
-        docs = with_results(so_far, argument, partial(_search_shards, phrases, shard_bytes), _FIELDS)
-        docs = docs.withColumn("item_ids", F.sort_array(F.array_union(earlier_ids, "item_ids"))).drop(earlier_ids)
-    return docs
+    phrases = (pickle.dumps(_Phrases(block.toArrow(), window)) for block in _blocks(benchmark, block_bytes))
+    files = [share_file(docs.sparkSession, content) for content in phrases]
+    return with_text_results(docs, partial(_search_shard, files), _FIELDS, shard_bytes)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
@@ -90,14 +86,29 @@ class _Phrases:
         self.ends, self.lengths = ragged_range(words.offsets[:-1] + lengths, n_phrases), lengths[self.items]
 
 
-def _search_shards(phrases: Broadcast[_Phrases], shard_bytes: int, docs: pa.StructArray) -> Iterator[Columns]:
-    texts, spans = docs.flatten()
-    return (_search(phrases.value, texts[shard], spans[shard]) for shard in text_slices(texts, shard_bytes))
-
-
-def _search(phrases: _Phrases, texts: pa.Array, earlier_spans: pa.Array) -> Columns:
+def _search_shard(files: list[str], texts: pa.Array) -> Columns:
     words = Words(texts, WORD_BYTES, lower=True)
     index = FMIndex(np.insert(words.ids + _FIRST_WORD, words.offsets[1:], _DOCUMENT_END))
+    hit, found = np.zeros(len(words), bool), []
+    for name in files:
+        hit_by_block, items = _search(pickle.loads(Path(SparkFiles.get(name)).read_bytes()), words, index)
+        hit |= hit_by_block
+        found.append(items)
+
+    spans, rest = words.cut(hit)
+    named = _distinct(pa.concat_tables(found)).sort_by([("owner", "ascending"), ("item_id", "ascending")])
+    offsets = np.searchsorted(named["owner"].to_numpy(), np.arange(len(texts) + 1))
+    return {
+        "n_words": words.counts,
+        "n_hit": counts_between(hit, words.offsets),
+        "hit_spans": spans,
+        "item_ids": list_array(offsets, named["item_id"].combine_chunks()),
+        "clean_text": rest,
+    }
+
+
+def _search(phrases: _Phrases, words: Words, index: FMIndex) -> tuple[np.ndarray, pa.Table]:
+    """Which words of a shard the phrases hit, and each ``item_id`` that the text of each ``owner`` holds."""
     known = places_in(words.distinct, phrases.vocabulary)
     symbols = np.where(known < 0, -1, known + _FIRST_WORD)[phrases.word_ids]
     first_rows, counts = index.search(symbols, phrases.ends, phrases.lengths)
@@ -112,22 +123,10 @@ def _search(phrases: _Phrases, texts: pa.Array, earlier_spans: pa.Array) -> Colu
     starts = positions - owners
     hit = covered(starts, starts + phrases.lengths[located][wordings], len(words))
 
-    origins = np.repeat(words.offsets[:-1], earlier_spans.value_lengths().to_numpy())
-    hit |= covered(*[origins + bound.to_numpy() for bound in earlier_spans.flatten().flatten()], len(words))
-    spans, rest = words.cut(hit)
-
     holders = _distinct(pa.table({"owner": owners, "wording": wordings}))
     items = pa.table({"wording": wording, "item_id": phrases.item_ids.take(phrases.items[found])}).drop_null()
     named = holders.join(_distinct(items), "wording", join_type="inner", use_threads=False)
-    named = _distinct(named.select(["owner", "item_id"])).sort_by("owner")
-    offsets = np.searchsorted(named["owner"].to_numpy(), np.arange(len(texts) + 1))
-    return {
-        "n_words": words.counts,
-        "n_hit": counts_between(hit, words.offsets),
-        "hit_spans": spans,
-        "item_ids": list_array(offsets, named["item_id"].combine_chunks()),
-        "clean_text": rest,
-    }
+    return hit, _distinct(named.select(["owner", "item_id"]))
 
 
 def _distinct(rows: pa.Table) -> pa.Table:
