@@ -11,8 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from millwright.llm.arrays import offsets_of, run_starts
 from millwright.workspace import share_package
@@ -59,7 +59,7 @@ def with_results(
     The other columns stay in the JVM, and those named like one of the fields are replaced.
     """
     share_package(frame.sparkSession)
-    schema = StructType.fromDDL(fields)
+    schema = T.StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
     def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -80,7 +80,7 @@ def map_partitions(
 ) -> DataFrame:
     """The rows that ``compute`` makes of each partition's batches."""
     share_package(frame.sparkSession)
-    schema = to_arrow_schema(StructType.fromDDL(fields))
+    schema = to_arrow_schema(T.StructType.fromDDL(fields))
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (_record_batch(columns, schema) for columns in compute(batches))
@@ -97,7 +97,7 @@ def map_groups(
     A group is held in memory, so ``by`` must be a number that deals the rows out evenly.
     """
     share_package(frame.sparkSession)
-    schema = to_arrow_schema(StructType.fromDDL(fields))
+    schema = to_arrow_schema(T.StructType.fromDDL(fields))
 
     def result(*groups: pa.Table) -> pa.Table:
         columns = [{name: group[name].combine_chunks() for name in group.column_names} for group in groups]
@@ -108,6 +108,20 @@ def map_groups(
     return frame.groupBy(by).cogroup(beside.groupBy(by)).applyInArrow(lambda one, other: result(one, other), fields)
 
 
+def portable_type(kind: T.DataType) -> T.DataType:
+    """A type that Arrow can carry, and to which values of this ``kind`` can be cast and back without loss."""
+    match kind:
+        case T.StructType():
+            return T.StructType([T.StructField(f"_{at}", portable_type(one.dataType)) for at, one in enumerate(kind)])
+        case T.ArrayType():
+            return T.ArrayType(portable_type(kind.elementType))
+        case T.MapType():
+            return T.MapType(portable_type(kind.keyType), portable_type(kind.valueType))
+        case T.YearMonthIntervalType() | T.CalendarIntervalType() | T.StringType():
+            return T.StringType()
+    return kind
+
+
 def unused_name() -> str:
     """A name for a working column that no column of the input has."""
     return f"_{uuid.uuid4().hex}"

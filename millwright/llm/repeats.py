@@ -14,10 +14,10 @@ Hits are never paired up: all those of a block are extended together, by splitti
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,32 +28,47 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from millwright.llm.arrays import (
+    binary_array,
+    bytes_of,
     counts_between,
     covered,
     elements_of,
     group_numbers,
     list_array,
     offsets_of,
-    owners_of,
     ragged_range,
     run_starts,
 )
-from millwright.llm.batches import BATCH_BYTES, Columns, column_named, map_groups
+from millwright.llm.batches import (
+    BATCH_BYTES,
+    Columns,
+    column_named,
+    map_groups,
+    map_partitions,
+    portable_type,
+    text_slices,
+)
 from millwright.llm.words import SPANS, Words
 from millwright.operators.skew import PIECES_PER_PARTITION, shuffle_partitions
 from millwright.workspace import stage_with_ids
 
-_KEYS = "bucket int, chunk int, are_anchors boolean, keys array<int>"
+# A sender is twice the number of its chunk, and one more for its anchors.
+_KEYS = "route int, sender int, keys binary"
+_PARTS = "part int, keys binary, senders binary"
 _HITS = "chunk int, keys array<long>, crowded array<boolean>"
 _CONTEXTS = "bucket int, chunk int, context int, holder long, lead int, words binary"
 _EXTENTS = "chunk int, context int, start int, end int"
 _ADDED = {"n_words": "long", "n_removed": "long", "removed_spans": SPANS}
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_LOW_HALF = 2**32 - 1
 _ROW_OVERHEAD_BYTES = 32
 # A chunk sends a key once, and once more for every so many further probes, which tells how crowded it is.
 _PROBES_PER_ENTRY = 8
+# A chunk's keys travel by at most so many routes, so that its rows stay long however many chunks there are.
+_MOST_ROUTES = 8192
+# A route has at least so many possible keys for each byte of text behind it, which keeps false hits rare.
+_KEYS_PER_BYTE = 64
+_ENTRIES_AT_ONCE = 2**19
 
 Rows = Mapping[str, pa.Array]
 
@@ -66,7 +81,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, *, chunk_bytes: int = BATC
     ``removed_spans``, the half-open ranges of words that the maximal repeats cover.
 
     A null text stays null. Rows with the same ``doc_id`` take nothing from each other, and a row without one
-    neither loses nor takes anything. Other columns pass through, unless they are named like an added one.
+    neither loses nor takes anything. Other columns of any type pass through, unless named like an added one.
 
     Args:
         docs: ``doc_id`` and ``text``.
@@ -76,17 +91,21 @@ def remove_repeats(docs: DataFrame, window: int = 13, *, chunk_bytes: int = BATC
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    others = docs.drop("text")
+    others = docs.drop("text").schema.toNullable()
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("text").cast("string").alias("text"),
-        F.struct(*map(column_named, others.columns)).alias("others"),
+        F.struct(*map(column_named, others.names)).cast(portable_type(others)).alias("others"),
     )
-    chunks, n_chunks = _in_chunks(rows, chunk_bytes)
-    search = _Search(window, n_chunks, crowd)
+    chunks, n_chunks, n_bytes = _in_chunks(rows, chunk_bytes)
+    n_routes = min(shuffle_partitions(docs.sparkSession), _MOST_ROUTES)
+    key_bytes = min(6, math.ceil((_KEYS_PER_BYTE * n_bytes // n_routes + 1).bit_length() / 8))
+    search = _Search(window, n_chunks, n_routes, key_bytes, crowd)
 
     # All three passes group exactly the same frame, so that they share one shuffle of the texts.
-    hits = map_groups(map_groups(chunks, "chunk", search.index, _KEYS), "bucket", search.probe, _HITS)
+    routes = map_groups(chunks, "chunk", search.index, _KEYS).repartitionById(n_routes, "route")
+    parts = map_partitions(routes, search.divide, _PARTS).sortWithinPartitions("part")
+    hits = map_partitions(parts, search.probe, _HITS)
     contexts = map_groups(chunks, "chunk", search.contexts, _CONTEXTS, beside=hits)
     # Spark takes quadratic time to hand a run of null lists to Arrow, so these rows get empty ones.
     no_hits = {name: F.array().cast(hits.schema[name].dataType) for name in ("keys", "crowded")}
@@ -96,12 +115,12 @@ def remove_repeats(docs: DataFrame, window: int = 13, *, chunk_bytes: int = BATC
     cut = map_groups(chunks, "chunk", search.cut, fields, beside=findings)
 
     kept = [name for name in docs.columns if name.lower() not in _ADDED]
-    given = [F.col("others")[name].alias(name) if name in others.columns else name for name in kept]
+    given = [F.col("others").cast(others)[name].alias(name) if name in others.names else name for name in kept]
     return cut.select(*given, *_ADDED)
 
 
-def _in_chunks(rows: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
-    """``rows`` with the number of a ``chunk`` of about so many bytes, and how many chunks there are."""
+def _in_chunks(rows: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int, int]:
+    """``rows`` with the number of a ``chunk`` of about so many bytes, and how many chunks and bytes there are."""
     identity, size = F.xxhash64("doc_id", "text"), F.zeroifnull(F.octet_length("text")) + _ROW_OVERHEAD_BYTES
     equal_rows = rows.groupBy(identity).agg(F.sum(size).alias("size"), (F.sum(size) - F.max(size)).alias("repeated"))
     total, most_repeated = (value or 0 for value in equal_rows.agg(F.sum("size"), F.max("repeated")).first())
@@ -109,11 +128,11 @@ def _in_chunks(rows: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
         # Only stored ids part equal rows in a way that a retried task repeats.
         rows, identity = stage_with_ids(rows), F.xxhash64("id")
     n_chunks = max(shuffle_partitions(rows.sparkSession), math.ceil(total / chunk_bytes))
-    return rows.select(F.pmod(identity, F.lit(n_chunks)).cast("int").alias("chunk"), "*").drop("id"), n_chunks
+    return rows.select(F.pmod(identity, F.lit(n_chunks)).cast("int").alias("chunk"), "*").drop("id"), n_chunks, total
 
 
 class _Blocks(NamedTuple):
-    """The block that starts at each word of a chunk. A key is a bucket followed by 32 bits of the block's hash."""
+    """The block that starts at each word of a chunk. A key is a route followed by some bytes of the block's hash."""
 
     words: Words
     doc_ids: np.ndarray
@@ -129,7 +148,7 @@ class _Hits(NamedTuple):
     starts: np.ndarray
     lengths: np.ndarray
     lead: np.ndarray
-    route: np.ndarray
+    address: np.ndarray
     doc_ids: np.ndarray
     context: np.ndarray
 
@@ -137,7 +156,9 @@ class _Hits(NamedTuple):
 @dataclass(frozen=True)
 class _Search:
     window: int
-    n_buckets: int
+    n_chunks: int
+    n_routes: int
+    key_bytes: int
     crowd: int
 
     @property
@@ -149,7 +170,7 @@ class _Search:
         return self.window - self.block
 
     def index(self, docs: Rows) -> Columns:
-        """A chunk's anchor keys and probe keys, as one row of each per bucket."""
+        """A chunk's anchor keys and probe keys, as one row of each per route."""
         blocks = self._blocks(docs)
         anchors = np.sort(blocks.keys[blocks.is_anchor])
         anchors = anchors[run_starts(anchors)]
@@ -162,34 +183,41 @@ class _Search:
         is_sent = run_starts(probes)
         is_sent[::_PROBES_PER_ENTRY] = True
         keys = np.concatenate([anchors, probes[is_sent]])
-        opens = run_starts(keys >> 32)
+        routes = keys >> 8 * self.key_bytes
+        opens = run_starts(routes)
         opens[len(anchors) : len(anchors) + 1] = True
         rows = np.flatnonzero(opens)
+        packed = np.ascontiguousarray(keys.astype("<i8").view(np.uint8).reshape(-1, 8)[:, : self.key_bytes])
         return {
-            "bucket": keys[rows] >> 32,
-            "chunk": pa.repeat(docs["chunk"][0], len(rows)),
-            "are_anchors": rows < len(anchors),
-            "keys": list_array(np.append(rows, len(keys)), keys.astype(np.int32)),
+            "route": routes[rows],
+            "sender": 2 * docs["chunk"][0].as_py() + (rows < len(anchors)),
+            "keys": binary_array(self.key_bytes * np.append(rows, len(keys)), packed.ravel()),
         }
 
-    def probe(self, bucket: Rows) -> Columns:
-        """For each chunk, its keys in this bucket that are an anchor somewhere and occur more than once."""
-        offsets, keys = elements_of(bucket["keys"])
-        entries = np.sort(keys.astype(np.int64) << 32 | owners_of(np.diff(offsets)))
-        opens = run_starts(entries >> 32)
-        entries = entries[~(opens & np.roll(opens, -1))]
-        keys, rows = entries >> 32 & _LOW_HALF, entries & _LOW_HALF
-        group = np.cumsum(run_starts(keys)) - 1
-        anchored = np.bincount(group, bucket["are_anchors"].to_numpy(zero_copy_only=False)[rows]) > 0
-        chunks = bucket["chunk"].to_numpy()[rows]
-        hits = np.flatnonzero(anchored[group])
-        hits = hits[np.argsort(chunks[hits], kind="stable")]
-        offsets = np.append(np.flatnonzero(run_starts(chunks[hits])), len(hits))
-        return {
-            "chunk": chunks[hits[offsets[:-1]]],
-            "keys": list_array(offsets, bucket["bucket"][0].as_py() << 32 | keys[hits]),
-            "crowded": list_array(offsets, np.bincount(group)[group[hits]] > self.crowd),
-        }
+    def divide(self, route: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """Deal a route's keys, as they stream in, into parts that each have about as many as a chunk."""
+        n_parts = math.ceil(self.n_chunks / self.n_routes)
+        arriving = (batch[rows] for batch in route for rows in text_slices(batch["keys"], _ENTRIES_AT_ONCE))
+        for keys, senders in _gathered(map(self._unpacked, arriving)):
+            parts = (keys % n_parts).astype(np.min_scalar_type(n_parts))
+            order, offsets = _runs(parts)
+            yield {
+                "part": parts[order[offsets[:-1]]],
+                "keys": binary_array(8 * offsets, keys[order]),
+                "senders": binary_array(4 * offsets, senders[order]),
+            }
+
+    def probe(self, parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """For each chunk, its keys in a route's sorted parts that are an anchor somewhere and occur more than once."""
+        runs = (batch[start:end] for batch in parts for start, end in pairwise(_runs(batch["part"].to_numpy())[1]))
+        whole = (pa.concat_batches(list(rows)) for _, rows in groupby(runs, lambda rows: rows["part"][0].as_py()))
+        for chunks, keys, crowded in _gathered(map(self._probe_part, whole)):
+            order, offsets = _runs(chunks)
+            yield {
+                "chunk": chunks[order[offsets[:-1]]],
+                "keys": list_array(offsets, keys[order]),
+                "crowded": list_array(offsets, crowded[order]),
+            }
 
     def contexts(self, docs: Rows, found: Rows) -> Columns:
         """Each different context of a chunk's hits once, with the first document there that holds it."""
@@ -199,7 +227,7 @@ class _Search:
         lengths = hits.lengths[first]
         words = blocks.words.distinct.take(blocks.words.ids[ragged_range(hits.starts[first], lengths)])
         return {
-            "bucket": hits.route[first] % np.uint64(PIECES_PER_PARTITION * self.n_buckets),
+            "bucket": hits.address[first] % np.uint64(PIECES_PER_PARTITION * self.n_chunks),
             "chunk": pa.repeat(docs["chunk"][0], len(first)),
             "context": contexts,
             "holder": _least(hits.context, hits.doc_ids),
@@ -250,6 +278,23 @@ class _Search:
             "removed_spans": spans,
         }
 
+    def _unpacked(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        offsets, packed = bytes_of(rows["keys"])
+        lengths, keys = np.diff(offsets) // self.key_bytes, np.zeros((len(packed) // self.key_bytes, 8), np.uint8)
+        keys[:, : self.key_bytes] = packed.reshape(-1, self.key_bytes)
+        routes = np.repeat(rows["route"].to_numpy().astype(np.int64) << 8 * self.key_bytes, lengths)
+        return routes | keys.ravel().view("<i8"), np.repeat(rows["sender"].to_numpy(), lengths)
+
+    def _probe_part(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys, senders = bytes_of(rows["keys"])[1].view(np.int64), bytes_of(rows["senders"])[1].view(np.int32)
+        order = np.argsort(keys)
+        opens = run_starts(keys[order])
+        order = order[~(opens & np.roll(opens, -1))]
+        keys, senders = keys[order], senders[order]
+        group = np.cumsum(run_starts(keys)) - 1
+        hits = np.flatnonzero(np.bincount(group, senders & 1)[group])
+        return senders[hits] >> 1, keys[hits], np.bincount(group)[group[hits]] > self.crowd
+
     def _blocks(self, docs: Rows) -> _Blocks:
         words = Words(docs["text"])
         spelled = words.distinct.to_numpy(zero_copy_only=False)
@@ -263,8 +308,8 @@ class _Search:
         n_blocks = np.where(takes_part, words.counts - self.block + 1, 0)
         starts = ragged_range(words.offsets[:-1], n_blocks)
         is_anchor = (starts - np.repeat(words.offsets[:-1], n_blocks)).astype(np.uint32) % self.block == 0
-        own = hashes[starts].view(np.int64)
-        keys = ((own >> 32 & _LOW_HALF) * self.n_buckets & ~_LOW_HALF) | (own & _LOW_HALF)
+        own, key_bits = hashes[starts], 8 * self.key_bytes
+        keys = ((own >> 48) * self.n_routes >> 16 << key_bits | own & 2**key_bits - 1).view(np.int64)
         return _Blocks(words, docs["doc_id"].fill_null(0).to_numpy(), hashes, starts, keys, is_anchor)
 
     def _hits(self, blocks: _Blocks, found: Rows) -> _Hits:
@@ -285,9 +330,9 @@ class _Search:
         first, hit = windows[opens], chosen[opens]
         lengths, lead = windows[np.roll(opens, -1)] + self.window - first, hit - first
         of_window = blocks.hashes[first] * _MULTIPLIER ^ blocks.hashes[first + self.flank]
-        route = np.where(is_crowded[hit], of_window, blocks.hashes[hit])
-        context = reduce(_split_by, self._aligned(words, first, lengths, lead), group_numbers(route))
-        return _Hits(first, lengths, lead, route, blocks.doc_ids[words.owners[first]], context)
+        address = np.where(is_crowded[hit], of_window, blocks.hashes[hit])
+        context = reduce(_split_by, self._aligned(words, first, lengths, lead), group_numbers(address))
+        return _Hits(first, lengths, lead, address, blocks.doc_ids[words.owners[first]], context)
 
     def _aligned(self, words: Words, starts: np.ndarray, lengths: np.ndarray, lead: np.ndarray) -> list[np.ndarray]:
         """The contexts' words from left to right with their blocks aligned, as positive ids, or 0 for no word."""
@@ -305,6 +350,24 @@ def _in_fixed_order(docs: Rows) -> Rows:
     return {name: values.take(order) for name, values in docs.items()}
 
 
+def _gathered(pieces: Iterable[tuple[np.ndarray, ...]]) -> Iterator[Iterable[np.ndarray]]:
+    """Join pieces of equally long columns until they are worth dealing out."""
+    held, n_held = [], 0
+    for piece in pieces:
+        held, n_held = [*held, piece], n_held + len(piece[0])
+        if n_held >= _ENTRIES_AT_ONCE:
+            yield map(np.concatenate, zip(*held))
+            held, n_held = [], 0
+    if held:
+        yield map(np.concatenate, zip(*held))
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``values``, and the offsets of the runs of equal ones in it."""
+    order = np.argsort(values, kind="stable")
+    return order, np.append(np.flatnonzero(run_starts(values[order])), len(values))
+
+
 def _slots(keys: np.ndarray, wanted: pa.Array) -> np.ndarray:
     return pc.index_in(keys, value_set=wanted).fill_null(-1).to_numpy()
 

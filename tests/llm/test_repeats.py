@@ -50,6 +50,15 @@ def test_a_repeat_is_cut_whole_and_all_else_stays_byte_for_byte(spark):
     assert tuple(cut[0])[2:] == ("junk", "junk", "junk", 61, 0, [])
 
 
+def test_columns_that_arrow_cannot_carry_pass_through(spark):
+    spans = ["make_ym_interval(int(doc_id), -14) AS age", "map(1, array(make_interval(1, 2, 3, 4, 5, 6, 7.5))) AS gaps"]
+    twins = "named_struct('x', 1, 'x', INTERVAL 3 YEARS) AS twins"
+    docs = documents(spark, [(1, "a b"), (None, "c")]).selectExpr("*", *spans, twins, "NULL AS nothing")
+    cut = remove_repeats(docs).select(*docs.columns)
+    assert cut.dtypes == docs.dtypes
+    assert_same_rows(*[rows.selectExpr("string(struct(*))").collect() for rows in (cut, docs)])
+
+
 def test_a_row_that_fills_the_table_is_dealt_out_over_all_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
