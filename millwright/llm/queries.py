@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.llm.bpe import encode_texts
+from millwright.llm.chat import format_conversations, with_audit
 from millwright.llm.class_model import score_texts, train_class_model
 from millwright.llm.decontamination import find_contamination
 from millwright.llm.hard_negatives import mine_hard_negatives
@@ -14,11 +15,13 @@ from millwright.llm.line_quality import train_line_model, with_line_quality, wit
 from millwright.llm.merkle import Manifest
 from millwright.llm.quality import fit_quality_model, with_rule_statistics, with_verdicts
 from millwright.llm.repeats import remove_repeats
+from millwright.llm.reply_trees import best_branches, thread_turns
 from millwright.llm.sharding import read_shards, write_shards
 from millwright.llm.simhash import near_duplicate_groups
 from millwright.llm.tables import (
     BENCHMARK,
     BYTE_TOKENIZER,
+    CONVERSATIONS,
     DOCUMENTS,
     FULL_DOCUMENTS,
     QUALITY_LABELS,
@@ -116,6 +119,16 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     return with_verdicts(statistics, model).select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
 
 
+def formatted_conversations(spark: SparkSession, source: str, more_turns: DataFrame | None = None) -> DataFrame:
+    """Format all conversations, with those of ``more_turns``, and report digests read back from texts and masks."""
+    turns = read_corpus_table(spark, source, CONVERSATIONS)
+    if more_turns is not None:
+        turns = turns.unionByName(CONVERSATIONS.conform(more_turns))
+    audited = with_audit(format_conversations(best_branches(thread_turns(turns))))
+    size = F.length("formatted").cast("long").alias("formatted_chars")
+    return audited.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", size)
+
+
 def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
     """Predict every document's language with a random field that has learned from two thirds of them."""
     docs, held_out = read_corpus_table(spark, source, DOCUMENTS), _held_out(folds=3)

@@ -25,7 +25,7 @@ def thread_turns(turns: DataFrame) -> DataFrame:
     """Messages for :func:`best_branches` from ``conv_id``, ``turn``, ``role`` and ``text``: each replies to the last.
 
     Every row is a message, repeated ones too. Rows of the same turn are ordered by role and then text, with null
-    as empty, and rows without a turn come last. All rows without a ``conv_id`` form one conversation. Integer turns
+    as empty, and rows without a turn come last. A row without a ``conv_id`` replies to nothing. Integer turns
     that count up one by one serve as message ids, so only the other conversations are sorted.
     """
     rows = turns.select("conv_id", "turn", _or_empty("role"), _or_empty("text"))
@@ -37,8 +37,8 @@ def thread_turns(turns: DataFrame) -> DataFrame:
     numbered = lookup(rows, irregular, "conv_id", "left_anti", null_safe=True).withColumn("message_id", number)
     others = stage(lookup(rows, irregular, "conv_id", "left_semi", null_safe=True))
     others = scan_groups(others, ["conv_id"], [F.isnull("turn"), "turn", "role", "text"], message_id=row_number())
-    links = {"parent_id": F.try_subtract("message_id", F.lit(1)), "score": F.lit(0.0)}
-    return numbered.unionByName(others).withColumns(links).drop("turn")
+    parent = F.when(F.col("conv_id").isNotNull(), F.try_subtract("message_id", F.lit(1)))
+    return numbered.unionByName(others).withColumns({"parent_id": parent, "score": F.lit(0.0)}).drop("turn")
 
 
 def best_branches(messages: DataFrame, top: int = 1) -> DataFrame:
@@ -49,7 +49,7 @@ def best_branches(messages: DataFrame, top: int = 1) -> DataFrame:
 
     A message whose parent is null or missing is a root, and a conversation may have several. Messages in or
     below a cycle reach no root and are left out. Of those that share an id, the best-scored one counts. A null
-    score is 0, a null role or text is empty, and a null ``conv_id`` names a conversation like any other.
+    score is 0 and a null role or text is empty. Paths without a ``conv_id`` have no rivals: all are kept, and ranked.
 
     Args:
         messages: ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Others are ignored.
@@ -66,7 +66,10 @@ def best_branches(messages: DataFrame, top: int = 1) -> DataFrame:
     answered = nodes.select(F.col("parent").alias("node")).distinct()
     leaves = nodes.join(answered, "node", "left_anti").join(rootless, "node", "left_anti")
     order = [F.desc("branch_score"), F.desc("depth"), "leaf"]
-    chosen = top_per_group(_paths(leaves, jumps), ["conv_id"], order, top, "branch")
+    paths = _paths(leaves, jumps)
+    chosen = top_per_group(paths.where("conv_id IS NOT NULL"), ["conv_id"], order, top, "branch")
+    if not (strays := paths.where("conv_id IS NULL")).isEmpty():
+        chosen = chosen.unionByName(number_rows(strays, "branch", order))
     return _with_texts(stage(_turns(chosen, jumps)), messages)
 
 
