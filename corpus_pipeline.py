@@ -1,7 +1,8 @@
 """From raw documents to token ids: junk, near copies, repeated passages and benchmark text go, in that order.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All but the last
-return exactly the columns they were given, whatever their names. An empty table stays empty.
+return exactly the columns they were given, whatever their names. Every text is processed whole, however long it is,
+and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,15 +19,17 @@ from millwright.llm.quality import fit_quality_model, judge_texts, with_rule_sta
 from millwright.llm.repeats import remove_repeats
 from millwright.llm.simhash import drop_near_duplicates
 from millwright.llm.tables import BENCHMARK, BYTE_TOKENIZER, QUALITY_LABELS, TEXTS, read_corpus_table, tokenizer_file
+from millwright.operators.key_filter import may_match
 from millwright.sources.store import Folder
 from millwright.workspace import finished_outputs, scratch_folder, stage, staging_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the hard rules or the isolation forest reject, which includes every null or empty text."""
+    """Drop what the hard rules or the isolation forest reject, as they do null and empty texts. Copies fare alike."""
+    labels = read_corpus_table(spark, sf_dir, QUALITY_LABELS)
+    labelled = TEXTS.conform(docs).where(may_match(labels, ["doc_id"]))
     with staging_scope(spark):
-        statistics = stage(with_rule_statistics(docs.select("doc_id", "text")).drop("text"))
-        model = fit_quality_model(statistics, read_corpus_table(spark, sf_dir, QUALITY_LABELS))
+        model = fit_quality_model(stage(with_rule_statistics(labelled).drop("text")), labels)
     return _restored(judge_texts(_set_aside(docs), model).where("kept"), docs)
 
 
@@ -36,13 +39,20 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of 13 or more words that an earlier document holds, and drop a document that loses all its words."""
+    """Cut runs of 13 or more words that an earlier document holds, and drop a document that loses all its words.
+
+    Null and empty texts stay as they are. Rows with the same ``doc_id`` take nothing from each other, and a row
+    without one neither loses nor takes anything.
+    """
     cut = remove_repeats(_set_aside(docs), window=13).where("n_removed = 0 OR n_removed < n_words")
     return _restored(cut, docs, was_cut=F.col("n_removed") > 0)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every 10-word phrase of ``benchmark``, and drop a document that loses all its words."""
+    """Cut every 10-word phrase of ``benchmark``, and drop a document that loses all its words.
+
+    Null and empty texts stay as they are, and each row is judged by itself, so repeated rows fare alike.
+    """
     found = find_contamination(_set_aside(docs), read_corpus_table(spark, sf_dir, BENCHMARK), window=10)
     cut = found.where("n_hit = 0 OR n_hit < n_words").withColumn("text", F.col("clean_text"))
     return _restored(cut, docs, was_cut=F.col("n_hit") > 0)
