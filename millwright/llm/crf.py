@@ -73,7 +73,7 @@ class ChainCRF:
 
         follows = np.flatnonzero(np.diff(owners_of(lengths)) == 0)
         np.add.at(gradient.transitions, (labels[follows], labels[follows + 1]), 1)
-        chosen = scores[items, labels].sum(dtype=float) + (gradient.transitions * self.transitions).sum()
+        chosen = scores[items, labels].sum(dtype=float) + (gradient.transitions * np.log(lattice.moves)).sum()
         result[0] = chosen - lattice.log_total()
         gradient.transitions[:] -= lattice.expected_transitions()
         for label, expected in enumerate(lattice.marginals().T):
@@ -87,9 +87,9 @@ class Lattice:
 
     def __init__(self, potentials: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> None:
         self._potentials, self._lengths = potentials, lengths
-        self._moves = np.exp(transitions.clip(-20, 20), dtype=np.float32)
-        self._forward = potentials * _arriving(potentials, lengths, self._moves)
-        self._backward = _arriving(potentials[::-1], lengths[::-1], self._moves.T)[::-1]
+        self.moves = np.exp(transitions.clip(-20, 20), dtype=np.float32)
+        self._forward = potentials * _arriving(potentials, lengths, self.moves)
+        self._backward = _arriving(potentials[::-1], lengths[::-1], self.moves.T)[::-1]
 
     def marginals(self) -> np.ndarray:
         """The probability of each label for each item."""
@@ -104,7 +104,7 @@ class Lattice:
         """How often each label is expected to follow each other."""
         follows = np.flatnonzero(np.diff(owners_of(self._lengths)) == 0)
         behind, ahead = self._forward[follows], (self._backward * self._potentials)[follows + 1]
-        return self._moves * (behind.T.astype(float) @ (ahead / _row_sums(behind @ self._moves * ahead)))
+        return self.moves * (behind.T.astype(float) @ (ahead / _row_sums(behind @ self.moves * ahead)))
 
 
 def train_crf(examples: DataFrame, n_slots: int, n_labels: int, passes: int, penalty: float = 1.0) -> ChainCRF:

@@ -26,8 +26,10 @@ from millwright.workspace import stage, staging_scope
 BAD, GOOD = LABELS = range(2)
 
 _NO_NEIGHBOUR = TOP_GRADE + 1
-# The first slot of each statistic of the line before, of the line itself, and of the line after.
-_FIRST_SLOTS = (len(LABELS) * (_NO_NEIGHBOUR + 1) * np.arange(3 * len(STATISTICS) + 1)).astype(np.uint16)
+# A line's own grades also count in bands of these widths, so that a rarely seen grade learns from those around it.
+_BANDS = (4, 8)
+# The first slot of each statistic of the line before, the line itself and the line after, and then of each band.
+_FIRST_SLOTS = (len(LABELS) * (_NO_NEIGHBOUR + 1) * np.arange((3 + len(_BANDS)) * len(STATISTICS) + 1)).astype("u2")
 _LINES_PER_SHARD = 20_000
 _ONE_SPLICE_IN = 3
 
@@ -81,10 +83,10 @@ def with_line_quality(statistics: DataFrame, model: ChainCRF) -> DataFrame:
 
 
 def line_features(grades: np.ndarray, lengths: np.ndarray) -> Features:
-    """For the lines of consecutive sequences, one slot for each grade of the line before, its own and the next."""
+    """For the lines of consecutive sequences, one slot for each grade of theirs and of their neighbours."""
     before, after, offsets = np.roll(grades, 1, axis=0), np.roll(grades, -1, axis=0), offsets_of(lengths)
     before[offsets[:-1]] = after[offsets[1:] - 1] = _NO_NEIGHBOUR
-    slots = _FIRST_SLOTS[:-1] + len(LABELS) * np.hstack([before, grades, after])
+    slots = _FIRST_SLOTS[:-1] + len(LABELS) * np.hstack([before, grades, after, *[grades // width for width in _BANDS]])
     return slots.shape[1] * np.arange(len(slots) + 1), slots.ravel()
 
 

@@ -39,6 +39,7 @@ STATISTICS = (
     "word_length",
     "short_words",
     "repeated_words",
+    "doubled_words",
     "repeated_phrases",
     "copies",
     "opening",
@@ -73,6 +74,7 @@ def grade_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         "word_length": per_word(word_bytes),
         "short_words": _share_grade(per_word(word_bytes <= _SHORT_WORD_BYTES)),
         "repeated_words": _share_grade(per_word(~run_starts(np.sort(line_of << 32 | words.ids)))),
+        "doubled_words": _share_grade(per_word(~run_starts(line_of << 32 | words.ids))),
         "repeated_phrases": _share_grade(per_word(_opens_repeated_phrase(words))),
         "copies": 2 * np.log2(_occurrences(owners_of(np.diff(offsets)) << 32 | spelled)),
         "opening": kinds[edges[:-1]],

@@ -6,6 +6,7 @@ import random
 import re
 from collections.abc import Iterable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,9 @@ ODD_ROWS = [
     (2**63 - 1, prose(1, 70)),
 ]
 
+LAST_WORDS = prose(11, 60, "ru")
+LONG_TEXT = prose(10, 600_000) + "\n" + LAST_WORDS
+
 
 def documents(spark: SparkSession, rows: Iterable[tuple], clashing: Iterable[str] = ()) -> DataFrame:
     """Rows of id and text over several partitions, with a column of junk under each ``clashing`` name."""
@@ -58,3 +62,12 @@ def words_of(text: str | None) -> list[str]:
 def lowered(text: str | None) -> str:
     """``text`` with only A to Z in lower case."""
     return (text or "").encode().lower().decode()
+
+
+def plain_marginals(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Forward-backward over one sequence, in logs and one item at a time."""
+    forward, backward = np.array(scores, float), np.zeros(np.shape(scores))
+    for place in range(1, len(scores)):
+        forward[place] += np.logaddexp.reduce(forward[place - 1][:, None] + transitions)
+        backward[-place - 1] = np.logaddexp.reduce(transitions + backward[-place] + scores[-place], axis=1)
+    return np.exp(forward + backward - np.logaddexp.reduce(forward[-1]))
