@@ -5,10 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 from fractions import Fraction
+from itertools import groupby
 
 from millwright.llm.chat import CONTROL_STRINGS, format_conversations, parse_turns, with_audit
+from millwright.llm.queries import formatted_conversations
 from millwright.llm.reply_trees import best_branches, thread_turns
-from tests.support import assert_same_rows, frame
+from millwright.llm.tables import CONVERSATIONS, read_corpus_table
+from tests.support import assert_same_rows, frame, run_statement
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double, node string"
 TURNS = "conv_id long, turn long, role string, text string, message_id string"
@@ -27,7 +30,8 @@ def test_the_chosen_branches_are_the_best_of_all_paths(spark):
             while path[0]:
                 path.insert(0, parents[path[0]])
         paths.sort(key=lambda path: (-Fraction(sum(scores[node] for node in path), len(path)), -len(path), path[-1]))
-        expected += [(conv_id, rank, *step) for rank, path in enumerate(paths[:3], 1) for step in enumerate(path)]
+        kept = paths if conv_id is None else paths[:3]
+        expected += [(conv_id, rank, *step) for rank, path in enumerate(kept, 1) for step in enumerate(path)]
     chosen = best_branches(frame(spark, MESSAGES, rows), top=3)
     assert_same_rows(chosen.select("conv_id", "branch", "turn", "message_id").collect(), expected)
 
@@ -41,12 +45,31 @@ def test_orphans_become_roots_cycles_are_left_out_and_copies_count_once(spark):
 
 def test_flat_turns_keep_every_row_in_order(spark):
     rows = [(None, "assistant", "z"), (5, "user", "b"), (5, "user", "b"), (5, "user", "a"), (-1, None, None)]
-    turns = frame(spark, TURNS, [(None, *one) for one in rows])
+    turns = frame(spark, TURNS, [(1, *one) for one in rows])
     (row,) = format_conversations(best_branches(thread_turns(turns))).collect()
     assert row.formatted == "<s>[ROLE][/ROLE][/TURN][INST]a[/INST][INST]b[/INST][INST]b[/INST]z</s>"
     assert [row.formatted[start:end] for start, end in row.loss_spans] == ["z"]
 
 
+def test_turns_without_a_conversation_are_all_kept_but_never_joined(splitting_spark):
+    rows = [(None, number % 3, "user", str(number)) for number in range(200)]
+    formatted = format_conversations(best_branches(thread_turns(frame(splitting_spark, TURNS, rows)))).collect()
+    assert sorted(row.formatted for row in formatted) == sorted(f"<s>[INST]{text}[/INST]" for *_, text in rows)
+
+
+def test_the_query_reads_back_as_the_plain_turns_and_as_its_statement(spark, medium_source):
+    rows, expected = sorted(read_corpus_table(spark, medium_source, CONVERSATIONS).collect()), []
+    for conv_id, turns in groupby(rows, lambda row: row.conv_id):
+        said = [(turn.role, turn.text or "") for turn in turns]
+        learned = "".join(text for role, text in said if role == "assistant")
+        everything = "".join(f"{role}\n{text}\n" for role, text in said)
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (everything, learned)]
+        expected.append((conv_id, len(said), digests[0], len(learned), digests[1]))
+    columns, stated = run_statement("formatted_conversations", medium_source)
+    assert sorted(formatted_conversations(spark, medium_source).select(*columns).collect()) == expected
+    assert sorted(stated) == expected
+
+
 def test_turns_are_threaded_alike_with_gaps_ties_and_extreme_numbers(spark):
     numberings = [(0, 1, 2), (7, 8, 9), (0, 2, 5), (1, 1, 3), (1, 2, None), (None,) * 3, (-(2**63), 0, 2**63 - 1)]
     rows = [(key, turn, "user", text) for key, turns in enumerate(numberings) for turn, text in zip(turns, "abc")]
