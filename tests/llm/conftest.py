@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from millwright.llm.tables import BENCHMARK, DOCUMENTS, QUALITY_LABELS
-from tests.llm.corpus import ODD_ROWS, prose
+from tests.llm.corpus import LAST_WORDS, LONG_TEXT, ODD_ROWS, prose
 from tests.support import write_rows
 
 
@@ -33,6 +33,12 @@ def odd_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_corpus(tmp_path_factory.mktemp("odd"), ODD_ROWS, labels, items)
 
 
+@pytest.fixture(scope="session")
+def long_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
+    rows = [(1, f"{prose(12, 60, 'de')} {LAST_WORDS}"), (2, LONG_TEXT), (3, "after")]
+    return write_corpus(tmp_path_factory.mktemp("long"), rows, benchmark=[("last", LAST_WORDS)])
+
+
 @pytest.fixture(scope="session")
 def empty_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_corpus(tmp_path_factory.mktemp("empty"))

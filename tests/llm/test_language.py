@@ -1,18 +1,20 @@
-"""Forward-backward equals summing over all labellings, and the model tells languages apart within a text."""
+"""Predictions equal a plain computation, one parameter bounds the sample, and languages are told apart in a text."""
 
 from __future__ import annotations
 
+import re
 import zlib
-from itertools import pairwise, product
+from collections import Counter
+from functools import cache, reduce
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
-from millwright.llm.crf import Lattice
-from millwright.llm.language import train_language_model, with_languages
+from millwright.llm.language import MULTIPLIER, train_language_model, training_sample, with_languages
 from millwright.llm.queries import predicted_languages
 from millwright.llm.tables import DOCUMENTS, read_corpus_table
-from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose
+from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, plain_marginals, prose
 from tests.support import frame
 
 
@@ -23,20 +25,22 @@ def model(spark):
     return train_language_model(frame(spark, "text string, lang string, rank int", rows + rows[:1] + unusable))
 
 
-def test_the_lattice_sums_over_all_labellings():
-    random, lengths = np.random.default_rng(0), np.array([2, 0, 5, 1, 5, 3])
-    potentials, transitions = random.uniform(0.05, 1, (16, 3)).astype(np.float32), random.normal(size=(3, 3))
-    marginals, expected = np.zeros((16, 3)), np.zeros((3, 3))
-    for start, end in pairwise([0, *np.cumsum(lengths)]):
-        places, labellings = list(range(start, end)), list(map(list, product(range(3), repeat=end - start)))
-        weights = [potentials[places, one].prod() * np.exp(transitions[one[:-1], one[1:]].sum()) for one in labellings]
-        for labels, share in zip(labellings, np.array(weights) / sum(weights)):
-            marginals[places, labels] += share
-            for pair in pairwise(labels):
-                expected[pair] += share
-    lattice = Lattice(potentials, lengths, transitions)
-    assert lattice.marginals() == pytest.approx(marginals, abs=1e-5)
-    assert lattice.expected_transitions() == pytest.approx(expected, abs=1e-4)
+def plain_prediction(text, model):
+    def slot(numbers):
+        hashed = reduce(lambda so_far, number: (so_far ^ number) * int(MULTIPLIER) % 2**64, numbers, 0)
+        return hashed * len(model.lexicon) >> 64
+
+    @cache
+    def scores(word):
+        spaced, entry = f" {word} ", model.lexicon[xxh3_64_intdigest(word.encode()) % len(model.lexicon)]
+        grams = [spaced[start : start + size] for size in range(1, 6) for start in range(len(spaced) - size + 1)]
+        slots = [slot([int(entry)]), *[slot(map(ord, gram)) for gram in grams if len(gram) <= 3 or " " in gram]]
+        return model.crf.weights[np.add.outer(slots, range(len(model.languages)))].sum(axis=0, dtype=float)
+
+    runs = re.findall("[a-z\x80-\U0010ffff]+", "".join(character.lower()[0] for character in text))
+    words = [word for word in runs if any(map(str.isalpha, word))]
+    shares = plain_marginals(list(map(scores, words)), model.crf.transitions).mean(axis=0)
+    return model.languages[shares.argmax()], pytest.approx(shares.max(), abs=1e-4)
 
 
 def test_a_text_that_switches_language_is_cut_where_it_does(spark, model):
@@ -55,10 +59,30 @@ def test_odd_texts_get_a_learned_language_or_none(spark, model):
     for row in labelled:
         if any(map(str.isalpha, row.text or "")):
             assert row.lang_pred in model.languages and 0 < row.score <= 1
+            assert (row.lang_pred, row.score) == plain_prediction(row.text, model)
         else:
             assert (row.lang_pred, row.score, row.segments) == ("und", 0, [])
 
 
+def test_a_text_with_deliberately_invalid_bytes_gets_a_language(spark, model):
+    docs = documents(spark, [(1, prose(1, 30, "de"))]).selectExpr("text || string(X'20FFC3') AS text")
+    assert with_languages(docs, model).select("lang_pred").collect() == [("de",)]
+
+
+def test_the_sample_has_every_row_below_its_bound_and_spares_rare_languages_above(splitting_spark):
+    rows = [("en" if number % 100 else "de", f"text {number}") for number in range(3000)]
+    labelled = frame(splitting_spark, "lang string, text string", rows + rows[:5])
+    assert sorted(training_sample(labelled, 3000).select("lang", "text").collect()) == sorted(rows)
+    assert Counter(row.lang for row in training_sample(labelled, 1500).collect()) == {"en": 1470, "de": 30}
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    rows = [(f"{chr(0x4E00 + number) * 2} {chr(0x6000 + number)} " * 3, f"l{number}") for number in range(300)]
+    docs = frame(spark, "text string, lang string", rows)
+    labelled = with_languages(docs, train_language_model(docs, passes=5)).collect()
+    assert all(row.lang_pred == row.lang for row in labelled)
+
+
 def test_held_out_documents_are_predicted_well(spark, medium_source):
     truth = read_corpus_table(spark, medium_source, DOCUMENTS).select("doc_id", "lang")
     rows = predicted_languages(spark, medium_source).join(truth, "doc_id").collect()

@@ -13,7 +13,7 @@ from millwright.llm.merkle import Manifest
 from millwright.llm.queries import verified_documents
 from millwright.llm.tables import FULL_DOCUMENTS
 from millwright.session import with_settings
-from tests.llm.corpus import ODD_ROWS
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS
 from tests.support import assert_same_rows, frame
 
 
@@ -71,7 +71,7 @@ def test_a_copy_with_altered_missing_and_added_rows_fails_in_exactly_those(split
     # In UTF-8 the last part sorts after the one before it, though not in UTF-16.
     for lang, size in {None: 1, "": 3, "-": 4, "de": 10, "￮": 2, "\U0001f642": 1}.items():
         rows += [(1000 - len(rows) - one, "1:-", lang, -one, "Text") for one in range(size)]
-    rows += [(7, "copy", "en", 0, "")] * 60
+    rows += [(7, "copy", "en", 0, "")] * 60 + [(9, None, "en", None, LONG_TEXT)]
     manifest = Manifest(splitting_spark, str(tmp_path / "nodes"), FULL_DOCUMENTS.columns, "lang", 3, stripe_leaves=7)
     manifest.write(table(splitting_spark, rows))
 

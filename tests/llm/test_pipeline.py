@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -9,7 +11,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import STAGES, run
 from millwright.llm.tables import BYTE_TOKENIZER, tokenizer_file
 from tests.llm.conftest import write_corpus
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import LAST_WORDS, LONG_TEXT, ODD_ROWS, documents, prose
 
 
 def test_junk_copies_repeats_and_benchmark_text_go_and_nothing_else(spark, tmp_path):
@@ -62,3 +64,9 @@ def test_a_stopped_run_resumes_unless_the_corpus_has_changed(spark, tmp_path, mo
 
 def test_an_empty_corpus_stays_empty(spark, empty_corpus):
     assert run(spark, empty_corpus).collect() == []
+
+
+def test_a_text_longer_than_a_batch_passes_all_stages_and_loses_only_its_repeated_end(spark, long_corpus):
+    digests = dict(run(spark, long_corpus).select("doc_id", "decoded_sha256").collect())
+    kept = {1: prose(12, 60, "de") + " .", 2: LONG_TEXT.removesuffix(LAST_WORDS)}
+    assert digests == {doc_id: hashlib.sha256(text.encode()).hexdigest() for doc_id, text in kept.items()}

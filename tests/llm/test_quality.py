@@ -48,6 +48,49 @@ def test_held_out_labels_agree_with_the_verdicts(spark, medium_source):
     assert np.mean([row.kept for row in judged if row.quality == 0]) < 0.15
 
 
+def plain_anomaly_scores(training, rows, n_trees=100):
+    """Trees of nested tuples, grown from the same random draws as the forest's and walked row by row."""
+    random, size = np.random.default_rng(0), min(256, len(training))
+
+    def usual_path(n_rows):
+        return 2 * sum(1 / one for one in range(1, n_rows)) - 2 * (n_rows - 1) / n_rows if n_rows else 0
+
+    def grow(part, depth):
+        varying = [feature for feature, values in enumerate(zip(*part)) if len(set(values)) > 1]
+        if 2**depth >= size or not varying:
+            return depth + usual_path(len(part))
+        feature = varying[random.integers(len(varying))]
+        low, *_, high = sorted(row[feature] for row in part)
+        split = random.uniform(low, high)
+        sides = [grow([row for row in part if (row[feature] > split) == side], depth + 1) for side in (False, True)]
+        return feature, low, high, split, sides
+
+    def path(node, row, depth=1):
+        if not isinstance(node, tuple):
+            return node
+        feature, low, high, split, sides = node
+        is_far = max(low - row[feature], row[feature] - high) > high - low
+        return depth if is_far else path(sides[row[feature] > split], row, depth + 1)
+
+    draws = (random.choice(len(training), size, replace=False) for _ in range(n_trees))
+    trees = [grow([training[one] for one in drawn], 0) for drawn in draws]
+    return [2 ** (-np.mean([path(tree, row) for tree in trees]) / usual_path(size)) for row in rows]
+
+
+def test_scores_follow_from_the_path_lengths_in_plainly_grown_trees():
+    rows = np.random.default_rng(1).standard_cauchy((400, 3)).tolist()
+    scores = IsolationForest(np.array(rows[:300])).scores(np.array(rows))
+    assert scores == pytest.approx(plain_anomaly_scores(rows[:300], rows))
+
+
+def test_no_threshold_would_make_fewer_mistakes_than_the_verdicts(spark, medium_source):
+    labels = read_corpus_table(spark, medium_source, QUALITY_LABELS)
+    rows = quality_verdicts(spark, medium_source).where("NOT base_failed").join(labels, "doc_id", "left").collect()
+    scores, kept, good = (np.array([row[name] for row in rows], float) for name in ("anomaly_score", "kept", "quality"))
+    assert scores[kept == 1].max() < scores[kept == 0].min()
+    assert np.nansum(abs(kept - good)) == min(np.nansum(abs((scores <= limit) - good)) for limit in [0, *scores])
+
+
 def test_good_documents_that_are_all_alike_are_kept(spark):
     docs = documents(spark, [(number, prose(0, 80)) for number in range(3)])
     model = fit_quality_model(with_rule_statistics(docs), frame(spark, "doc_id long, quality int", [(0, 1), (1, 1)]))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import Counter
-from itertools import product
+from itertools import groupby, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from millwright.llm.queries import document_shards
 from millwright.llm.sharding import hilbert_index, read_shards, write_shards
@@ -33,6 +35,31 @@ def test_the_curve_visits_every_cell_once_in_single_steps(n_dimensions, bits):
     assert (np.abs(np.diff(cells[np.argsort(index)], axis=0)).sum(axis=1) == 1).all()
 
 
+def curve_through_square(side):
+    """The cells of a square in the order of the Hilbert curve, built from four copies of the next smaller one."""
+    if side == 1:
+        return [(0, 0)]
+    half, inner = side // 2, curve_through_square(side // 2)
+    upper = [(x + shift, y + half) for shift in (0, half) for x, y in inner]
+    return [(y, x) for x, y in inner] + upper + [(side - 1 - y, half - 1 - x) for x, y in inner]
+
+
+def test_rows_are_placed_as_by_quantizing_sorting_and_cutting_in_plain_python(spark, tmp_path):
+    chance = random.Random(0)
+    rows = [(key, chance.choice([None, 5, 5, *range(12)]), f"s{chance.randrange(30)}") for key in range(500)]
+    table = frame(spark, "id long, size long, source string", rows)
+    write_shards(table, str(tmp_path), ["size", "source"], ["id"], n_shards=7, bits=3)
+
+    def place(row):
+        ranks = [sum(row[at] is not None and (one[at] is None or one[at] < row[at]) for one in rows) for at in (1, 2)]
+        cell = tuple(rank * 8 // len(rows) for rank in ranks)
+        return curve_through_square(8).index(cell), xxh64_intdigest(row[0].to_bytes(8, "little"), 42)
+
+    runs = groupby(enumerate(sorted(rows, key=place)), lambda ranked: ranked[0] * 7 // len(rows))
+    expected = [(row[0], shard, slot) for shard, run in runs for slot, (_, row) in enumerate(run)]
+    assert_same_rows(read_shards(spark, str(tmp_path)).select("id", "shard", "slot").collect(), expected)
+
+
 def test_a_hot_cell_is_cut_evenly_and_a_box_opens_few_files(spark, tmp_path):
     grid = [(number, x**3, f"s{y:02}", "junk") for number, (x, y) in enumerate(product(range(40), repeat=2))]
     rows = [*grid, *[(-number, 8000, "s20", "junk") for number in range(800)], *[(None, None, None, "junk")] * 200]
