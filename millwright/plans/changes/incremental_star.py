@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from millwright.operators.numbering import new_members
 from millwright.plans.changes.impact import (
     fact_changes,
+    refilled_orders,
     shifted_groups,
     touched_orders,
     touched_reschedules,
     vote_changes,
 )
 from millwright.plans.changes.merging import FIRST_LOAD, StoredHistory, daily_batches, read_feed
-from millwright.plans.changes.order_index import OrderIndex
+from millwright.plans.changes.star_rows import StarRows
 from millwright.plans.changes.stored_modes import StoredModes
 from millwright.plans.reschedules.history import by_appearance, maintenance_rows, reschedule_rows
 from millwright.plans.reschedules.reasons import RULE_COLUMNS, count_votes, fill_reasons
@@ -42,9 +43,9 @@ logger = logging.getLogger(__name__)
 class IncrementalStar:
     """The star in a folder, together with the history and the votes that it is derived from.
 
-    Every batch writes history, index, votes, modes, new reasons and facts in that order. The facts come last, so their
-    batches are the record of what is finished, and a batch that was stopped halfway is completed by the next run.
-    Of the history, a batch reads the buckets of the orders that the index names. It reads no stored fact.
+    Every batch writes history, narrow rows, votes, modes, new reasons and facts in that order. The facts come last, so
+    their batches are the record of what is finished, and a batch that was stopped halfway is completed by the next run.
+    A batch scans the narrow rows, of which only those of affected orders get further. It reads no stored fact.
 
     Args:
         spark: The session.
@@ -55,7 +56,7 @@ class IncrementalStar:
     def __init__(self, spark: SparkSession, folder: str, orders: DataFrame) -> None:
         self.orders = orders
         self.history = StoredHistory(spark, folder)
-        self.index = OrderIndex(spark, folder)
+        self.rows = StarRows(spark, folder)
         self.modes = StoredModes(spark, folder)
         self.dimension = BatchTable(spark, folder, REASON_DIMENSION)
         self.facts = BatchTable(spark, folder, RESCHEDULE_FACTS, key=["otm_id", "n_reprogramacion"])
@@ -80,8 +81,8 @@ class IncrementalStar:
 
     def _load(self, history: DataFrame) -> None:
         self.history.load(history)
-        self.index.catch_up(self.history.versions)
-        rows = maintenance_rows(self.history.read(before=FIRST_LOAD + 1))
+        self.rows.catch_up(self.history.versions)
+        rows = maintenance_rows(self.rows.read(before=FIRST_LOAD + 1))
         reschedules = stage(reschedule_rows(rows).select(*FACT_SOURCE_COLUMNS, *RULE_COLUMNS))
         self.modes.add_votes(FIRST_LOAD, count_votes(reschedules))
         filled = stage(fill_reasons(reschedules, self.modes.read()).select(*FACT_SOURCE_COLUMNS, "reason"))
@@ -89,7 +90,7 @@ class IncrementalStar:
         self.facts.write(FIRST_LOAD, build_facts(filled, dimension, self.orders))
 
     def _catch_up(self) -> None:
-        self.index.catch_up(self.history.versions)
+        self.rows.catch_up(self.history.versions)
         for batch in range(self.facts.next_batch(), self.history.versions.next_batch()):
             with staging_scope(self.orders.sparkSession):
                 self._follow(batch)
@@ -97,8 +98,8 @@ class IncrementalStar:
 
     def _follow(self, batch: int) -> None:
         changes = self.history.versions.written_in(batch)
-        touched = stage(touched_orders(self.index.holding(changes), changes))
-        reschedules = stage(touched_reschedules(self.history.read(batch, matching=touched), changes))
+        touched = stage(touched_orders(self.rows.read(batch, matching=changes.select("src_id")), changes))
+        reschedules = stage(touched_reschedules(self.rows.read(batch, matching=touched), changes))
 
         self.modes.add_votes(batch, vote_changes(reschedules))
         old_modes, new_modes = stage(self.modes.read(before=batch)), stage(self.modes.read(before=batch + 1))
@@ -107,8 +108,9 @@ class IncrementalStar:
 
         refilled = changes.limit(0)
         if not (shifted := shifted_groups(old_modes, new_modes)).isEmpty():
-            others = self.index.filled_from(shifted).distinct().join(touched, "numero_otm", "left_anti")
-            refilled = self.history.read(batch, matching=stage(others))
+            # Replaced rows may name an order too many, which costs less than telling them apart.
+            others = refilled_orders(self.rows.all_versions(), touched, shifted)
+            refilled = self.rows.read(batch, matching=stage(others))
         changed = fact_changes(reschedules, refilled, old_modes, new_modes)
         changed = stage(changed.select("numero_otm", "n_reprogramacion", "new.*"))
         facts = with_order_ids(with_reason_ids(changed, dimension), self.orders, keys_like=changed, few_orders=True)

@@ -17,6 +17,8 @@ BATCHES_PER_SNAPSHOT = 24
 # Stored rows carry their bucket, so this cannot change for a table that exists.
 _BUCKETS = 2**14
 
+_WRITE_OPTIONS = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class BatchTable:
     """A table kept as one subfolder of changed rows per batch, so that a write costs what the batch costs.
@@ -153,5 +155,4 @@ class BatchTable:
         if self._bucket is not None:
             # Unlike a repartition, a rebalance lets Spark divide a hot bucket among several tasks.
             versions = versions.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
-        writer = versions.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{folder}")
+        versions.write.mode("overwrite").options(**_WRITE_OPTIONS).parquet(f"{self.path}/{folder}")

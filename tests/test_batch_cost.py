@@ -1,11 +1,15 @@
-"""A batch reads only the stored rows near those that it changes: it succeeds with all others made unreadable."""
+"""A batch reads only the stored rows that it needs: it succeeds with all others made unreadable."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from millwright.plans.changes.incremental_star import IncrementalStar
+from millwright.plans.changes.merging import apply_changes, daily_batches, deciding_changes
+from millwright.plans.reschedules.star import REASON_ID, build_star, describe_facts
 from millwright.sources.schemas import HISTORY_CHANGES, ORDER_LOOKUP, ORDER_PLANS
 from millwright.sources.store import Folder
 from millwright.streaming.reschedules import LiveReschedules
@@ -37,20 +41,22 @@ def spoil_files_without(folder, column, values):
         spoil_pages(path)
 
 
-def test_the_star_reads_only_the_changed_and_the_refilled_order(session, tmp_path):
-    update = {**plan(107, NUMBERS[7], 6, "A7", reason="rain"), "change_id": 1, "op": "U", "received_at": day(9)}
-    orders = [{"otm_id": order, "otm_desc": number} for order, number in enumerate(NUMBERS)]
-    tables = write_source(tmp_path / "in", order_history=HISTORY, orden_man=orders, history_changes=[update])
-    source = Folder(session, tables)
-    star = IncrementalStar(session, str(tmp_path), source.read(ORDER_LOOKUP))
-    star.load(source.read(ORDER_PLANS))
-
-    entries = session.sql("SELECT xxhash64(107L), xxhash64(1, array('A7'))").first()
-    spoil_files_without(tmp_path / "order_index" / "batch-0", "entry", entries)
-    spoil_files_without(tmp_path / "order_history" / "batch-0", "numero_otm", NUMBERS[7:9])
-    spoil_files_without(tmp_path / "reprogramacion_otm" / "batch-0", "otm_id", [])
-    star.apply(source.read(HISTORY_CHANGES))
-    assert rows_of(star.facts.written_in(1)) == [(7, 1, day(6), 2), (8, 1, day(5), 2)]
+def test_a_real_day_needs_neither_the_stored_history_nor_the_stored_facts(spark, medium_source, tmp_path):
+    source = Folder(spark, medium_source)
+    history, orders = source.read(ORDER_PLANS), source.read(ORDER_LOOKUP)
+    star = IncrementalStar(spark, str(tmp_path), orders)
+    star.load(history)
+    before = set(rows_of(star.read().drop(REASON_ID)))
+    for table in (star.history.versions, star.facts):
+        for path in Path(table.path).glob("batch-0/*.parquet"):
+            spoil_pages(path)
+
+    changes = daily_batches(source.read(HISTORY_CHANGES))[0]
+    star.apply(changes)
+    dimension, facts = build_star(apply_changes(history, deciding_changes(changes))).tables(orders).values()
+    after = set(rows_of(describe_facts(facts, dimension).drop(REASON_ID)))
+    written = describe_facts(star.facts.written_in(1), star.dimension.read()).dropna(subset=REASON_ID)
+    assert set(rows_of(written.drop(REASON_ID))) == after - before and 0 < len(after - before) < len(after) / 3
 
 
 def test_the_stream_reads_only_the_order_of_a_new_row(session, tmp_path):
