@@ -7,6 +7,7 @@ nearest target on either side. That takes the same work per text at any size, an
 An exact search then finds every target above the bar. With all trigrams ranked from rare to common, two texts
 can share only what follows their first shared trigram, so they need to meet only on their rarest ones (Xiao and
 others, "Efficient Similarity Joins for Near Duplicate Detection", 2008). The higher the bar, the fewer these are.
+Where even a rarest trigram is crowded, as those of stock numbers are, its texts meet on their rarest two, and so on.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 import json
 import math
 import random
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +39,8 @@ _BITMAPS = ("bits_0", "bits_1")
 _TREE_SEED = 3
 # The targets of a trigram that more than so many have are filed by length and position, to be ruled out together.
 _CROWD = 256
+# A prefix is extended if it has more than so many pairs for each row that extending it takes.
+_PAIRS_PER_ROW = 6
 
 
 def nearest_texts(texts: DataFrame, min_similarity: float, trees: int = TREES) -> DataFrame:
@@ -54,7 +59,9 @@ def nearest_texts(texts: DataFrame, min_similarity: float, trees: int = TREES) -
     texts = with_grams(texts)
     least_bar = F.lit(math.nextafter(min_similarity, 0))
     near = _best_matches(_may_beat(meetings(texts, trees).withColumn("bar", least_bar)), texts, min_similarity)
-    nearer = _best_matches(_may_beat(_rivals(_rarest_grams(texts, near, least_bar))), texts, min_similarity)
+    bars = texts.join(near, "id", "left").select("id", F.coalesce("similarity", least_bar).alias("bar"))
+    promising = rivals(texts, bars).where(_leaves_enough("target.size", "target_rest"))
+    nearer = _best_matches(_may_beat(promising), texts, min_similarity)
     best = stage(_most_similar(near.unionByName(nearer)))
     named = lookup(best, _as_targets(texts, "id", "text"), "target_id").join(texts, "id")
     return named.select("text", "target_text", "similarity")
@@ -87,6 +94,20 @@ def meetings(texts: DataFrame, trees: int) -> DataFrame:
     return beside.where("NOT is_target").selectExpr("own", "explode(array(before, after)) AS target").dropna()
 
 
+def rivals(texts: DataFrame, bars: DataFrame) -> DataFrame:
+    """Sketches ``own`` and ``target`` of all pairs that the exact search looks at, given the ``bar`` of each ``id``."""
+    members = _prefixes(_ranked_grams(texts, bars))
+    filed = "IF(is_crowded, xxhash64(prefix, own.size, rest), prefix) AS cell"
+    targets = members.where("is_target").selectExpr("prefix", "own AS target", "rest AS target_rest", filed)
+    cells = targets.groupBy("prefix", "cell").agg(
+        F.min("target.size").alias("least_size"), F.max("target_rest").alias("most_rest")
+    )
+    seekers = members.where("NOT is_target").select("prefix", "own", "bar", "rest")
+    visits = lookup(spread(seekers, "own"), stage(cells), "prefix", "inner", keys_like=seekers)
+    visits = visits.where(_leaves_enough("least_size", "most_rest")).select("cell", "own", "bar", "rest")
+    return lookup(visits, targets.drop("prefix"), "cell", "inner", exploded=True, repeated_keys=True)
+
+
 def _signatures(texts: DataFrame) -> DataFrame:
     """Per text: its sketch and its MinHash values."""
     return (
@@ -111,47 +132,68 @@ def _sketch() -> Column:
     return F.expr(f"struct(id, count(*) AS size, {', '.join(bitmaps)}) AS own")
 
 
-def _rarest_grams(texts: DataFrame, near: DataFrame, least_bar: Column) -> DataFrame:
-    """Each ``gram`` that can be the rarest one a text shares in a match above its ``bar``, staged.
-
-    ``rest`` is the most trigrams that such a match can share. Those that only one side has are not among them.
-    """
+def _ranked_grams(texts: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each text's sketch and bar, and its trigrams that both sides have, ``ranked`` from rare to common. Staged."""
     each = _each_gram(texts)
     holders = each.groupBy("gram").agg(
         F.expr("double(count_if(is_target)) * count_if(NOT is_target) AS n_pairs"),
         F.expr(f"count_if(is_target) > {_CROWD} AS is_crowded"),
     )
     ranked = F.expr("sort_array(collect_list(struct(n_pairs, gram, is_crowded)) FILTER (WHERE n_pairs > 0)) AS ranked")
-    return stage(
-        spread(lookup(each, stage(holders), "gram", "inner", exploded=True), "id")
-        .groupBy("id", "is_target")
-        .agg(_sketch(), ranked)
-        .join(near.select("id", "similarity"), "id", "left")
-        .withColumn("bar", F.coalesce("similarity", least_bar))
-        .selectExpr("is_target", "own", "bar", "ranked", "size(ranked) AS n_ranked")
-        .selectExpr("is_target", "own", "bar", "n_ranked", "posexplode(ranked) AS (place, entry)")
-        .selectExpr("is_target", "own", "bar", "entry.gram", "entry.is_crowded", "n_ranked - place AS rest")
-        .where("rest / own.size > bar")
-    )
+    held = spread(lookup(each, stage(holders), "gram", "inner", exploded=True), "id")
+    return stage(held.groupBy("id", "is_target").agg(_sketch(), ranked).join(bars, "id"))
 
 
-def _rivals(rarest: DataFrame) -> DataFrame:
-    """Sketches ``own`` and ``target`` of the pairs that share one of :func:`_rarest_grams` early enough in both."""
-    targets = rarest.where("is_target").selectExpr(
-        "gram", "own AS target", "rest AS target_rest", "IF(is_crowded, xxhash64(gram, own.size, rest), gram) AS cell"
-    )
-    cells = targets.groupBy("gram", "cell").agg(
-        F.min("target.size").alias("least_size"), F.max("target_rest").alias("most_rest")
-    )
+def _prefixes(texts: DataFrame) -> DataFrame:
+    """The texts under each ``prefix``, a hash of the rarest trigrams that they might share in a match above the bar.
 
-    def leaves_enough(size: str, rest: str) -> str:
-        return f"least(rest, {rest}) / (own.size + {size} - least(rest, {rest})) > bar"
-
-    seekers = rarest.where("NOT is_target").select("gram", "own", "bar", "rest")
-    visits = lookup(spread(seekers, "own"), stage(cells), "gram", "inner", keys_like=seekers)
-    visits = visits.where(leaves_enough("least_size", "most_rest")).select("cell", "own", "bar", "rest")
-    met = lookup(visits, targets.drop("gram"), "cell", "inner", exploded=True, repeated_keys=True)
-    return met.where(leaves_enough("target.size", "target_rest"))
+    ``rest`` is the most trigrams that such a match can share. A crowded prefix is extended by each trigram that can
+    come next, if that at least halves its pairs, until the crowds have no more pairs than there were rows to begin
+    with. Every match then still has one prefix in common.
+    """
+    firsts = texts.selectExpr("*", "size(ranked) AS n_ranked").selectExpr("*", "posexplode(ranked) AS (place, entry)")
+    firsts = firsts.selectExpr(
+        "is_target", "own", "bar", "entry.is_crowded", "place", "n_ranked - place AS rest", "entry.gram AS prefix"
+    )
+    members, settled = _in_the_running(firsts.where("rest / own.size > bar"), 1), []
+    n_members = members.count()
+    for length in count(2):
+        crowded = stage(_loads(members, "prefix").where(f"n_next > 0 AND n_pairs > {_PAIRS_PER_ROW} * n_next"))
+        if (crowded.agg(F.sum("n_pairs")).first()[0] or 0) <= n_members:
+            return stage(reduce(DataFrame.unionByName, settled, members)) if settled else members
+        parents = lookup(members, crowded.select("prefix"), "prefix", "left_semi").withColumn("id", F.col("own.id"))
+        steps = lookup(parents, texts.selectExpr("id", "ranked.gram AS grams"), "id", "inner")
+        steps = steps.withColumns({"parent": F.col("prefix"), "step": F.explode(F.sequence(F.lit(1), "n_next"))})
+        # The step beyond the last trigram stands for a match that shares no further one.
+        moved = steps.withColumns({"place": F.expr("place + step"), "rest": F.expr("rest + 1 - step")})
+        moved = moved.withColumn("prefix", F.xxhash64("prefix", F.get("grams", "place")))
+        longer = _in_the_running(moved.drop("id", "grams", "step"), length)
+
+        left = _loads(longer, "parent", "prefix").groupBy("parent").sum("n_pairs").toDF("prefix", "n_left")
+        halved = stage(crowded.join(left, "prefix", "left").where("2 * zeroifnull(n_left) <= n_pairs").select("prefix"))
+        settled.append(lookup(members, halved, "prefix", "left_anti"))
+        members = stage(lookup(longer, halved.toDF("parent"), "parent", "left_semi").drop("parent"))
+
+
+def _in_the_running(members: DataFrame, length: int) -> DataFrame:
+    """The staged members that someone across their prefix might match, with the ``n_next`` ways to extend it."""
+    members = stage(members)
+    across = members.groupBy("prefix", F.expr("NOT is_target").alias("is_target"))
+    across = stage(across.agg(F.min("own.size").alias("least_size"), F.max("rest").alias("most_rest")))
+    # The margin keeps rounding from ever asking for a trigram too many.
+    needed = F.expr("int(bar * greatest(own.size, (own.size + least_size) / (1 + bar)) - 1e-6) + 1")
+    judged = lookup(members, across, ["prefix", "is_target"], "inner").withColumn("needed", needed)
+    judged = judged.withColumn("n_next", F.col("rest") + 1 - F.greatest("needed", F.lit(length)))
+    return stage(judged.where("least(rest, most_rest) >= needed").drop("least_size", "most_rest", "needed"))
+
+
+def _loads(members: DataFrame, *by: str) -> DataFrame:
+    n_pairs = F.expr("double(count_if(is_target)) * count_if(NOT is_target) AS n_pairs")
+    return members.groupBy(*by).agg(n_pairs, F.sum("n_next").alias("n_next"))
+
+
+def _leaves_enough(size: str, rest: str) -> str:
+    return f"least(rest, {rest}) / (own.size + {size} - least(rest, {rest})) > bar"
 
 
 def _may_beat(met: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from millwright.operators.components import connected_components
 from millwright.operators.edit_distance import CROWD, link_close_texts
 from millwright.operators.projection import constant_table
-from millwright.operators.similarity import meetings, nearest_texts, with_grams
+from millwright.operators.similarity import meetings, nearest_texts, rivals, with_grams
 from millwright.plans.matching.similar_items import similar_item_texts
 from tests.support import frame, groups_of, run_statement
 
@@ -120,6 +120,17 @@ def test_meetings_grow_in_proportion_to_a_crowd_in_which_nearly_nothing_matches(
     assert few < many <= min(5.5 * few, 2 * 8 * 8000)
 
 
+def test_the_exact_search_grows_nearly_in_proportion_to_a_templated_crowd(spark):
+    def count_pairs(size):
+        numbers = random.Random(size).sample(range(10**7), 2 * size)
+        rows = [(f"{'filtro' if n % 2 else 'filtros'} de aire {n:07}", n % 2 == 1) for n in numbers]
+        texts = with_grams(frame(spark, "text STRING, is_target BOOLEAN", rows))
+        return rivals(texts, texts.selectExpr("id", "0.5999D AS bar")).count()
+
+    few, more, many = map(count_pairs, [5_000, 20_000, 80_000])
+    assert 0 < more < 8 * few and many < 8 * more
+
+
 def assert_all_found_and_best(spark, seekers, targets, min_similarity, **options):
     holders, sizes = defaultdict(list), np.array([len(trigrams(target)) for target in targets])
     for number, target in enumerate(targets):
