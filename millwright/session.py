@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -22,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. No job's result depends on these settings; any session will do."""
@@ -34,3 +37,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A copy of the session with other ``settings``, which so reach no query that runs beside it."""
     return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
+def releasing_shuffles(frame: DataFrame) -> DataFrame:
+    """``frame`` in a copy of its session, where a query's shuffle files go as soon as it ends.
+
+    They otherwise wait for a garbage collection in the driver, so an iteration that stages every step fills the disks.
+    """
+    name = f"millwright_{uuid.uuid4().hex}"
+    frame.createTempView(name)
+    try:
+        return with_settings(frame.sparkSession, _SHUFFLE_CLEANUP).table(name)
+    finally:
+        frame.sparkSession.catalog.dropTempView(name)

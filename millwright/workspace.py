@@ -51,6 +51,18 @@ def staging_folder(spark: SparkSession) -> str:
     return f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark)
 
 
+class DisposableFolder:
+    """A new :func:`staging_folder` that can go early, for a step of an iteration that later steps supersede."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.path = staging_folder(spark)
+        self._file_system, self._made = _resolve(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder now. What was staged in it can no longer be read."""
+        self._file_system.delete(self._made, True)
+
+
 def stage(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``frame`` now and cut its lineage, for a result that is read more than once.
 
@@ -68,11 +80,11 @@ def stage_with_ids(frame: DataFrame) -> DataFrame:
     return stage(frame.withColumn("id", F.monotonically_increasing_id()))
 
 
-def stage_bucketed(frame: DataFrame, by: str, n_buckets: int) -> DataFrame:
+def stage_bucketed(frame: DataFrame, by: str, n_buckets: int, folder: str | None = None) -> DataFrame:
     """:func:`stage` in buckets, so that tables with equally many are grouped and joined ``by`` without a shuffle."""
     spark, name, n_buckets = frame.sparkSession, f"millwright_{uuid.uuid4().hex}", min(n_buckets, _MOST_BUCKETS)
     writer = frame.repartition(n_buckets, by).write.bucketBy(n_buckets, by)
-    writer.saveAsTable(name, "parquet", path=staging_folder(spark))
+    writer.saveAsTable(name, "parquet", path=folder or staging_folder(spark))
     # Only a catalog's table can have buckets. The frame goes on knowing them once its entry is gone.
     try:
         return spark.table(name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,11 +13,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from millwright.plans.loading.dump_ingest import DumpLanding, history_dump_ingest
+from millwright.session import releasing_shuffles
 from millwright.sources.batch_table import BatchTable
 from millwright.sources.dump import read_dump_files
 from millwright.sources.schemas import LONG, PLAN_FIELDS, TEXT, Table
 from millwright.sources.store import Folder
-from millwright.workspace import scratch_folder, stage, staging_scope
+from millwright.workspace import DisposableFolder, scratch_folder, stage, stage_bucketed, staging_scope
 from tests.support import Stopped, day, frame, rows_of, stop_before_writing
 
 COUNTS = Table("counts", name=TEXT, n=LONG)
@@ -45,6 +47,31 @@ def test_a_scope_removes_what_was_staged_in_it_and_nothing_else(spark):
     assert kept.count() == 3
 
 
+def test_a_disposable_folder_goes_before_its_scope_ends(spark):
+    with staging_scope(spark):
+        folder = DisposableFolder(spark)
+        kept = stage(stage_bucketed(spark.range(3), "id", 2, folder.path))
+        folder.remove()
+        assert not Path(urlparse(folder.path).path).exists() and kept.count() == 3
+
+
+@pytest.mark.parametrize("store", [stage, lambda rows: stage_bucketed(rows, "id", 2)], ids=["plain", "bucketed"])
+def test_shuffle_files_can_go_as_soon_as_their_result_is_stored(spark, store):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for disk in disks for path in Path(disk).glob("*/shuffle_*.data")}
+
+    earlier = shuffle_files()
+    stored, deadline = store(releasing_shuffles(spark.range(100)).groupBy("id").count().repartition(3)), time.time() + 5
+    while shuffle_files() - earlier and time.time() < deadline:
+        time.sleep(0.05)
+    assert shuffle_files() <= earlier and len(stored.collect()) == 100
+
+    ordinary = spark.range(100).repartition(3)
+    assert len(ordinary.collect()) == 100 and shuffle_files() - earlier
+
+
 def test_a_clustered_table_finds_a_row_only_in_the_bucket_that_it_has_moved_to(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), COUNTS, ["name"], batches_per_snapshot=2, cluster_by=F.col("n"))
     table.write(0, counts(spark, *[(f"row {n}", n) for n in range(40)], ("open", None)))
