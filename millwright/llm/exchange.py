@@ -27,7 +27,7 @@ from millwright.llm.batches import Columns, map_groups, map_partitions, text_bat
 from millwright.llm.tallies import PACKED, Dealer, Tally, tallies_in
 from millwright.llm.words import places_in
 from millwright.operators.skew import shuffle_partitions
-from millwright.workspace import stage_bucketed
+from millwright.workspace import DisposableFolder, stage_bucketed
 
 # Words are known by keys from this number up to twice it. A common word travels as its rank, which takes fewer bytes.
 LEAST_KEY = 2**61
@@ -46,6 +46,15 @@ class _Standing:
     bigrams: np.ndarray
 
 
+@dataclass(frozen=True, eq=False)
+class _Outcome:
+    """How a round ended: the ``news`` that the blocks sent each other, the folder of those, and the standing."""
+
+    news: DataFrame
+    folder: DisposableFolder
+    standing: _Standing
+
+
 def cluster_words(
     docs: DataFrame,
     bigrams_of: Callable[[pa.Array], tuple[np.ndarray, Tally]],
@@ -59,7 +68,7 @@ def cluster_words(
     The most frequent words start in a class each, and the others in the one that their key leaves as remainder. A word
     sits out one round in three. It moves only for a gain, and of equal gains takes the lowest class. One that makes up
     most of its class leaves it to the others to part from it, as two such words would ruin a class by both entering it.
-    The result rests on tables staged in the current scope.
+    The result rests on tables staged in the current scope, where only the latest and the likeliest round are kept.
 
     Args:
         docs: The ``text``.
@@ -73,22 +82,24 @@ def cluster_words(
     keys, n_buckets = context.broadcast(common), min(n_blocks, shuffle_partitions(docs.sparkSession))
     blocks = stage_bucketed(_blocks(docs, bigrams_of, keys, dealer), "bucket", n_buckets)
 
-    def settle(told: DataFrame) -> tuple[DataFrame, _Standing]:
-        news = stage_bucketed(dealer.deliver(told), "bucket", n_buckets)
+    def settle(told: DataFrame) -> _Outcome:
+        folder = DisposableFolder(docs.sparkSession)
+        news = stage_bucketed(dealer.deliver(told), "bucket", n_buckets, folder.path)
         classes = _classes(news, n_classes, keys, only_common=True).toArrow().sort_by("code")["word_class"].to_numpy()
         known = context.broadcast(_Standing(classes, np.zeros((n_classes, n_classes))))
         cells = map_groups(blocks, "bucket", partial(_count, known), "cell int, count long", beside=news)
         cells, bigrams = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow(), np.zeros(n_classes**2)
         bigrams[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-        return news, _Standing(classes, bigrams.reshape(n_classes, n_classes))
+        return _Outcome(news, folder, _Standing(classes, bigrams.reshape(n_classes, n_classes)))
 
-    met = [settle(map_groups(blocks, "bucket", partial(_start, dealer, keys, n_classes), PACKED))]
+    best = latest = settle(map_groups(blocks, "bucket", partial(_start, dealer, keys, n_classes), PACKED))
     for turn in range(rounds):
-        news, standing = met[-1]
-        move = partial(_move, dealer, keys, context.broadcast(standing), turn)
-        met.append(settle(map_groups(blocks, "bucket", move, PACKED, beside=news)))
-    news, standing = max(met, key=lambda one: log_likelihood(one[1].bigrams))
-    return _classes(news, n_classes, keys, only_common=False).drop("code"), standing.bigrams
+        move = partial(_move, dealer, keys, context.broadcast(latest.standing), turn)
+        earlier, latest = {best, latest}, settle(map_groups(blocks, "bucket", move, PACKED, beside=latest.news))
+        best = max(best, latest, key=lambda one: log_likelihood(one.standing.bigrams))
+        for superseded in earlier - {best}:
+            superseded.folder.remove()
+    return _classes(best.news, n_classes, keys, only_common=False).drop("code"), best.standing.bigrams
 
 
 def log_likelihood(bigrams: np.ndarray) -> float:
