@@ -26,6 +26,7 @@ from millwright.llm.exchange import LEAST_KEY, cluster_words
 from millwright.llm.tallies import Tally
 from millwright.llm.words import Words, count_words, places_in
 from millwright.operators.lookup import lookup
+from millwright.session import releasing_shuffles
 from millwright.workspace import stage, stage_with_ids, staging_folder, staging_scope
 
 # The end token is spelled as the empty word.
@@ -86,6 +87,7 @@ def train_class_model(
         block_tokens: About how many tokens the words of one task account for. Nor does this.
     """
     spark, folder = docs.sparkSession, staging_folder(docs.sparkSession)
+    docs = releasing_shuffles(docs.select("text"))
     with staging_scope(spark):
         ends = docs.agg(F.lit(END).alias("word"), F.count("*").alias("count")).where("count > 0")
         counts = stage(count_words(docs, _split).unionByName(ends))
@@ -96,9 +98,9 @@ def train_class_model(
         common = common.sort_by([("count", "descending"), ("key", "ascending")])["key"].unique().to_numpy()
         n_blocks = max(1, math.ceil(n_tokens / block_tokens))
         classes, bigrams = cluster_words(docs, _bigrams, common, n_blocks, n_classes, rounds)
-        vocabulary = stage(counts.join(classes.hint("merge"), "key").drop("key"), folder)
+        schema = stage(counts.join(classes.hint("merge"), "key").drop("key"), folder).schema
 
-    unseen = np.ones(n_classes)
+    vocabulary, unseen = spark.read.schema(schema).parquet(folder), np.ones(n_classes)
     for number, n_seen_once in vocabulary.where("count = 1").groupBy("word_class").count().collect():
         unseen[number] += n_seen_once
     return ClassModel(vocabulary, n_tokens, n_distinct, bigrams, unseen)
