@@ -32,7 +32,7 @@ from millwright.workspace import DisposableFolder, stage_bucketed
 # Words are known by keys from this number up to twice it. A common word travels as its rank, which takes fewer bytes.
 LEAST_KEY = 2**61
 
-_CELLS_AT_ONCE = 2**19
+_CELLS_AT_ONCE = 2**17
 _LEAST_GAIN = 1e-9
 
 Rows = Mapping[str, pa.Array]
@@ -116,26 +116,48 @@ def move_gains(bigrams: np.ndarray, own: np.ndarray, contexts: np.ndarray, doubl
         contexts: How often other words come after (0) and before (1) them, by that side, class and word.
         doubled: How often each follows itself.
     """
-    words = np.arange(len(own))
-    sizes = contexts[0].sum(axis=0) + doubled
-    gains = -2 * _joining(bigrams.sum(axis=1), sizes, own)
-
-    within = contexts.sum(axis=0) + doubled
-    classes, members = np.nonzero(within)
-    added = within[classes, members]
+    n_classes, words, by_word = len(bigrams), np.arange(len(own)), np.moveaxis(contexts, 2, 0)
+    members, lines = np.divmod(np.flatnonzero(by_word != 0), 2 * n_classes)
+    sides, others = np.divmod(lines, n_classes)
+    added, counts = by_word[members, sides, others], np.vstack([bigrams.T, bigrams])
+    sizes = np.bincount(members, added * (sides == 0), len(own)) + doubled
+    gains = _entering(counts, lines, added, np.bincount(members, minlength=len(own)))
+
+    # So far each word has been added without leaving. That is wrong only in the cells between its own class and those
+    # of its neighbours, which it fills again if it stays, or from the other side if it moves to such a neighbour.
+    away = np.flatnonzero(others != own[members])
+    members, sides, others, added = members[away], sides[away], others[away], added[away]
+    held, returning = counts[lines[away], own[members]], by_word[members, 1 - sides, own[members]]
+    gains[words, own] = np.bincount(members, _growth(held - added, added), len(own))
+    np.add.at(gains.ravel(), members * n_classes + others, _growth(held - added, returning) - _growth(held, returning))
+
+    within = by_word[:, 0] + by_word[:, 1] + doubled[:, None]
+    members, classes = np.divmod(np.flatnonzero(within != 0), n_classes)
+    added = within[members, classes]
     gains[members, classes] += _growth(bigrams.diagonal()[classes] - added * (own[members] == classes), added)
 
-    for side, lines in enumerate([bigrams.T, bigrams]):
-        for other, line in enumerate(lines):
-            members = np.flatnonzero(contexts[side, other])
-            added = contexts[side, other, members]
-            growth = _joining(line, added, own[members])
-            # This line is of some words' own class. It then holds their bigrams of the other side, which leave too.
-            at_home = own[members] == other
-            growth[at_home] = _growth(line - contexts[1 - side][:, members[at_home]].T, added[at_home, None])
-            growth[:, other] = 0
-            gains[members] += growth
-    return gains - gains[words, own, None]
+    gains -= 2 * _joining(bigrams.sum(axis=1), sizes, own)
+    gains -= gains[words, own, None]
+    return gains
+
+
+def _entering(counts: np.ndarray, lines: np.ndarray, added: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Per word and class, the :func:`_growth` off the diagonal of all ``lines`` of ``counts`` that the word adds to.
+
+    Each word has a run of ``lengths`` entries. Most add 1 or 2, so the logarithms are taken once per line and amount.
+    """
+    kinds = pa.array(added.astype(np.int64) * len(counts) + lines).dictionary_encode()
+    amounts, of_line = np.divmod(kinds.dictionary.to_numpy(), len(counts))
+    growth = _growth(counts[of_line], amounts[:, None])
+    growth[np.arange(len(growth)), of_line % counts.shape[1]] = 0
+
+    # With the longest runs first, the words that have an nth entry are always the leading ones.
+    order = np.argsort(-lengths)
+    starts, which = offsets_of(lengths)[order], kinds.indices.to_numpy()
+    sums = np.zeros((len(lengths), counts.shape[1]))
+    for nth, n_words in enumerate(len(lengths) - np.bincount(lengths).cumsum()[:-1]):
+        sums[:n_words] += growth.take(which[starts[:n_words] + nth], axis=0)
+    return sums.take(np.argsort(order), axis=0)
 
 
 def _joining(line: np.ndarray, added: np.ndarray, own: np.ndarray) -> np.ndarray:
@@ -171,11 +193,7 @@ def _blocks(docs: DataFrame, bigrams_of: Callable, common: Broadcast[np.ndarray]
         return dealer.pack(Tally.joined([links.take(~is_told), Tally(listeners, 2 * listeners, 0 * listeners)]))
 
     def store(rows: Rows) -> Columns:
-        links = Tally.unpacked(rows)
-        words = pa.array(links.firsts).dictionary_encode()
-        order = np.argsort(owners := words.indices.to_numpy())
-        arrays = pack_arrays(words.dictionary.to_numpy(), owners[order], links.seconds[order], links.counts[order])
-        return {"bucket": rows["bucket"][:1], "arrays": [arrays]}
+        return {"bucket": rows["bucket"][:1], "arrays": [_Block.pack(Tally.unpacked(rows))]}
 
     pairs = by_pair.deliver(map_partitions(docs.select(F.col("text").cast("string")), count, PACKED))
     links = dealer.deliver(map_groups(pairs, "bucket", mirror, PACKED))
@@ -183,38 +201,50 @@ def _blocks(docs: DataFrame, bigrams_of: Callable, common: Broadcast[np.ndarray]
 
 
 class _Block:
-    """The codes of a block's ``words``, and for each of their links the owner, neighbour, side and count.
+    """The ascending codes of a block's ``words``, how often each is ``doubled``, and their links to other words.
+
+    A link has its owner's place, twice the neighbour's code plus the side, and a count. The ``known`` ones lead to a
+    common word and ascend by owner. The ``told`` ones have a rare owner. Both are runs of one stored list.
 
     The *news* of a round are entries for a word. They say how often it meets a class on side 0 or 1, as side times the
     number of classes plus class, or else name its own class as if on a side 2.
     """
 
     def __init__(self, row: Rows) -> None:
-        self.words, self.owners, sided, self.counts = unpack_arrays(row["arrays"][0])
-        self.neighbours, self.sides = sided >> 1, sided & 1
-        self.is_loop = self.neighbours == self.words[self.owners]
+        self.words, self.doubled, (first_told, n_known), *links = unpack_arrays(row["arrays"][0])
+        self.known, self.told = (Tally(*links).take(run) for run in (slice(n_known), slice(first_told, None)))
+
+    @staticmethod
+    def pack(links: Tally) -> bytes:
+        """The stored form of the block that has these links, whose owners are still codes."""
+        codes = pa.array(links.firsts).dictionary_encode()
+        words, places = np.unique(codes.dictionary.to_numpy(), return_inverse=True)
+        owners, is_loop = places[codes.indices.to_numpy()], links.seconds >> 1 == links.firsts
+        doubled = np.bincount(owners[is_loop], links.counts[is_loop], len(words)) / 2
+        is_unknown = links.seconds >= 2 * LEAST_KEY
+        order = np.flatnonzero(~is_loop)
+        order = order[np.argsort((owners + is_unknown * len(words))[order])]
+        ends = np.count_nonzero(np.stack([links.firsts < LEAST_KEY, ~is_unknown]) & ~is_loop, axis=1)
+        return pack_arrays(words, doubled, ends, *links._replace(firsts=owners.astype(np.int32)).take(order))
 
     def news(self, classes: np.ndarray, n_classes: int) -> Tally:
         """What the blocks need to hear of these ``classes`` of the words."""
-        told = np.flatnonzero((self.words >= LEAST_KEY)[self.owners] & ~self.is_loop)
-        contexts = (1 - self.sides[told]) * n_classes + classes[self.owners[told]]
+        owners, sided, counts = self.told
+        contexts = (1 - (sided & 1)) * n_classes + classes[owners]
         own = Tally(self.words, 2 * n_classes + classes, np.zeros_like(self.words))
-        return Tally.joined([Tally(self.neighbours[told], contexts, self.counts[told]).summed(), own])
+        return Tally.joined([Tally(sided >> 1, contexts, counts).summed(), own])
 
-    def hear(self, rows: Rows, standing: _Standing) -> tuple[np.ndarray, Tally, np.ndarray]:
-        """The words' classes, their contexts by their places in the block, and how often each follows itself."""
+    def hear(self, rows: Rows, standing: _Standing) -> tuple[np.ndarray, Tally, Tally]:
+        """The words' classes, and by their places in the block the contexts of common and of rare neighbours."""
         news, n_classes = Tally.unpacked(rows), len(standing.bigrams)
         news = news._replace(firsts=pc.index_in(news.firsts, value_set=pa.array(self.words)).to_numpy())
         is_own = news.seconds >= 2 * n_classes
         classes = np.empty(len(self.words), np.int64)
         classes[news.firsts[is_own]] = news.seconds[is_own] - 2 * n_classes
 
-        known = np.flatnonzero((self.neighbours < LEAST_KEY) & ~self.is_loop)
-        contexts = self.sides[known] * n_classes + standing.common_classes[self.neighbours[known]]
-        loops = np.flatnonzero(self.is_loop & (self.sides == 0))
-        doubled = np.bincount(self.owners[loops], self.counts[loops], len(self.words))
-        of_common = Tally(self.owners[known], contexts, self.counts[known])
-        return classes, Tally.joined([of_common, news.take(~is_own)]), doubled
+        sided = self.known.seconds
+        contexts = (sided & 1) * n_classes + standing.common_classes.take(sided >> 1)
+        return classes, self.known._replace(seconds=contexts), news.take(~is_own)
 
 
 def _start(dealer: Dealer, common: Broadcast[np.ndarray], n_classes: int, row: Rows) -> Columns:
@@ -224,11 +254,12 @@ def _start(dealer: Dealer, common: Broadcast[np.ndarray], n_classes: int, row: R
 
 
 def _count(standing: Broadcast[_Standing], row: Rows, news: Rows) -> Columns:
-    n_classes = len(standing.value.bigrams)
-    classes, contexts, doubled = _Block(row).hear(news, standing.value)
-    owners, following, counts = contexts.take(contexts.seconds < n_classes)
-    cells = np.concatenate([classes[owners] * n_classes + following, classes * (n_classes + 1)])
-    sums = np.bincount(cells, np.concatenate([counts, doubled])).astype(np.int64)
+    block, n_classes = _Block(row), len(standing.value.bigrams)
+    classes, *contexts = block.hear(news, standing.value)
+    lines, size = classes * 2 * n_classes, 2 * n_classes**2
+    sums = sum(np.bincount(lines.take(owners) + met, counts, size) for owners, met, counts in contexts)
+    sums = sums.reshape(n_classes, 2, n_classes)[:, 0] + np.diag(np.bincount(classes, block.doubled, n_classes))
+    sums = sums.ravel().astype(np.int64)
     return {"cell": np.flatnonzero(sums), "count": sums[sums > 0]}
 
 
@@ -236,19 +267,18 @@ def _move(
     dealer: Dealer, common: Broadcast[np.ndarray], standing: Broadcast[_Standing], turn: int, row: Rows, news: Rows
 ) -> Columns:
     block, bigrams = _Block(row), standing.value.bigrams
-    classes, contexts, doubled = block.hear(news, standing.value)
+    classes, of_common, of_rare = block.hear(news, standing.value)
     n_classes, at_once = len(bigrams), max(1, _CELLS_AT_ONCE // len(bigrams))
     may_move = ((_keys(block.words, common.value) // n_classes >> turn // 3 % 16 * 2) + turn) % 3 != 0
-    movers, contexts = np.flatnonzero(may_move), contexts.take(may_move[contexts.firsts])
-    batches, places = np.divmod(offsets_of(may_move)[contexts.firsts], at_once)
-    order = np.argsort(batches, kind="stable")
-    bounds = offsets_of(np.bincount(batches, minlength=-(-len(movers) // at_once)))
-    for batch, (start, end) in enumerate(pairwise(bounds)):
-        words, entries = movers[batch * at_once : (batch + 1) * at_once], order[start:end]
-        cells, shape = contexts.seconds[entries] * len(words) + places[entries], (2, n_classes, len(words))
-        dense = np.bincount(cells, contexts.counts[entries], np.prod(shape)).reshape(shape)
-        gains = move_gains(bigrams, classes[words], dense, doubled[words])
-        is_minor = 2 * (dense[0].sum(axis=0) + doubled[words]) <= bigrams.sum(axis=1)[classes[words]]
+    contexts = [of_common, of_rare.take(np.argsort(of_rare.firsts))]
+    for start in range(0, len(classes), at_once):
+        ends = np.array([start, start + at_once], np.int32)
+        owners, met, counts = Tally.joined(part.take(slice(*part.firsts.searchsorted(ends))) for part in contexts)
+        dense = np.bincount((owners - start) * (2 * n_classes) + met, counts, at_once * 2 * n_classes)
+        words = start + np.flatnonzero(may_move[slice(*ends)])
+        dense = np.moveaxis(dense.reshape(at_once, 2, n_classes)[words - start], 0, 2)
+        gains = move_gains(bigrams, classes[words], dense, block.doubled[words])
+        is_minor = 2 * (dense[0].sum(axis=0) + block.doubled[words]) <= bigrams.sum(axis=1)[classes[words]]
         classes[words] = np.where(is_minor & (gains.max(axis=1) > _LEAST_GAIN), gains.argmax(axis=1), classes[words])
     return dealer.pack(block.news(classes, n_classes))
 

@@ -45,8 +45,8 @@ class Tally(NamedTuple):
             values[values == _LARGE] = bytes_of(rows[f"large_{name}"])[1].view("<i8")
         return cls(*columns)
 
-    def take(self, chosen: np.ndarray) -> Tally:
-        """The entries that places or a mask choose."""
+    def take(self, chosen: np.ndarray | slice) -> Tally:
+        """The entries that places, a mask or a slice choose."""
         return Tally(*(column[chosen] for column in self))
 
     def summed(self) -> Tally:
