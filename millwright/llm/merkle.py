@@ -40,8 +40,12 @@ NODES = Table(
 _DIGEST_BYTES = 32
 # A node's id ends in its level. Those of the tree over the subroots begin where no part's can reach.
 _LEVELS, _FIRST_TOP_LEVEL = 128, 64
-# Spark would otherwise give up on a recursive query after a million rows.
-_UNLIMITED_RECURSION = {"spark.sql.cteRecursionRowLimit": "-1"}
+_CLIMB_SETTINGS = {
+    # Spark would otherwise give up on a recursive query after a million rows.
+    "spark.sql.cteRecursionRowLimit": "-1",
+    # The result gets only as many tasks as the first step, and a leaf's row grows some thirtyfold on its way up.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+}
 
 _CLIMBERS = """ARRAY<STRUCT<
     doc_id: BIGINT, leaf: BINARY, subroot: BINARY, place: INT, folded: BINARY,
@@ -138,12 +142,12 @@ class Manifest:
         has gets a row without a leaf. Neither is verified. Rows that share an id, or have none, meet its leaves in the
         order of part and digest, so altering one of them may fail the others too.
         """
-        climbing = replace(self, spark=with_settings(self.spark, _UNLIMITED_RECURSION))
+        climbing = replace(self, spark=with_settings(self.spark, _CLIMB_SETTINGS))
         result = staging_folder(self.spark)
         with staging_scope(self.spark):
-            shown = staging_folder(self.spark)
-            self._leaves(docs).write.parquet(shown)
-            schema = stage(climbing._climb(climbing.spark.read.parquet(shown)), result).schema
+            paired = staging_folder(self.spark)
+            self._paired(stage(self._leaves(docs))).write.parquet(paired)
+            schema = stage(climbing._climb(climbing.spark.read.parquet(paired)), result).schema
         root, folded = F.lit(self.root()).cast("string"), _as_text("folded")
         return self.spark.read.schema(schema).parquet(result).select(
             "doc_id",
@@ -186,16 +190,19 @@ class Manifest:
             nodes = stage(parents.withColumn("digest", F.unhex(F.sha2(_as_text("children"), 256))))
         return linked, _union([*tops, nodes])
 
-    def _climb(self, shown: DataFrame) -> DataFrame:
-        """The end of each leaf's climb with the digest that is ``shown`` for it, and the rows that have no leaf."""
-        nodes = self.nodes().withColumn("subroot", F.when(F.col("is_subroot"), F.col("digest")))
-        first, last = (F.expr(f"{end}_leaf DIV {self.stripe_leaves}") for end in ("first", "last"))
-        steps = nodes.where("children IS NOT NULL").withColumn("stripe", F.explode(F.sequence(first, last)))
-
-        leaves = _with_twin_keys(nodes.where("children IS NULL"), "node").drop("doc_id")
+    def _paired(self, shown: DataFrame) -> DataFrame:
+        """The stored leaves beside the digests that are ``shown`` for them, as ``folded``. Either may be missing."""
+        leaves = _with_twin_keys(self.nodes().where("children IS NULL"), "node").drop("doc_id")
         folds = _with_twin_keys(shown, "id").select("twin", F.col("digest").alias("folded"))
-        paired = stage(leaves.join(folds, "twin", "full").withColumn("doc_id", F.col("twin.doc_id")).drop("twin"))
-        climber = F.struct("doc_id", "digest", "subroot", "place", "folded", F.array())
+        return leaves.join(folds, "twin", "full").withColumn("doc_id", F.col("twin.doc_id")).drop("twin")
+
+    def _climb(self, paired: DataFrame) -> DataFrame:
+        """The end of the climb of each of the ``paired`` leaves, and the rows that have no leaf."""
+        subroot = F.when(F.col("is_subroot"), F.col("digest")).alias("subroot")
+        first, last = (F.expr(f"{end}_leaf DIV {self.stripe_leaves}") for end in ("first", "last"))
+        stripes = F.explode(F.sequence(first, last)).alias("stripe")
+        steps = self.nodes().where("children IS NOT NULL").select("*", subroot, stripes)
+        climber = F.struct("doc_id", "digest", subroot, "place", "folded", F.array())
         starts = paired.where("node IS NOT NULL").groupBy(first.alias("stripe"), "parent")
         climbed = self.spark.sql(_CLIMB, starts=starts.agg(F.collect_list(climber).alias("leaves")), steps=steps)
         return _union([climbed.drop("place"), paired.where("node IS NULL").select("doc_id")])
