@@ -15,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -90,6 +90,18 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return sorted(map(tuple, result.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def measure_writes(monkeypatch, measure: Callable[[DataFrame, str], object]) -> list:
+    """A list that gains the ``measure`` of a frame and its folder whenever one has been written as Parquet."""
+    write, measures = DataFrameWriter.parquet, []
+
+    def write_and_measure(writer: DataFrameWriter, folder: str) -> None:
+        write(writer, folder)
+        measures.append(measure(writer._df, folder))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_measure)
+    return measures
+
+
 def run_statement(name: str, source: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a plain SQL statement over a source folder."""
     return run_sql(statement(name), source)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from itertools import combinations, product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,9 +13,10 @@ import pytest
 from millwright.operators.components import connected_components
 from millwright.operators.edit_distance import CROWD, link_close_texts
 from millwright.operators.projection import constant_table
-from millwright.operators.similarity import meetings, nearest_texts, rivals, with_grams
+from millwright.operators.similarity import BLOCK_GRAMS_SETTING, meetings, nearest_texts, rivals, with_grams
 from millwright.plans.matching.similar_items import similar_item_texts
-from tests.support import frame, groups_of, run_statement
+from millwright.session import with_settings
+from tests.support import frame, groups_of, measure_writes, rows_of, run_statement
 
 
 def within_edits(one: str, other: str, edits: int) -> bool:
@@ -168,3 +170,29 @@ def test_a_single_tree_finds_the_best_matches_too(request, session, min_similari
     texts = sorted({"", *[mistype(text, pick) for text in originals for _ in range(12)]})
     pick.shuffle(texts)
     assert_all_found_and_best(request.getfixturevalue(session), texts[:300], texts[300:], min_similarity, trees=1)
+
+
+def numbered_items(size, digits):
+    pick = random.Random(size)
+    return (
+        [f"{noun} de aire secundario {number}" for number in pick.sample(range(10**digits), size)]
+        for noun in ("filtros", "filtro")
+    )
+
+
+def test_the_search_stores_little_for_each_text_of_a_templated_crowd(spark, monkeypatch):
+    sizes = measure_writes(monkeypatch, lambda _, folder: sum(path.stat().st_size for path in Path(folder).iterdir()))
+    seekers, targets = numbered_items(10_000, 7)
+    assert_all_found_and_best(spark, seekers, targets, 0.6)
+    assert sum(sizes) < 600 * (len(seekers) + len(targets))
+
+
+def test_neither_small_blocks_nor_fewer_trees_change_a_match(spark):
+    seekers, targets = numbered_items(300, 3)
+    rows = [(text, text in targets) for text in [*seekers, *targets]]
+    small_blocks = with_settings(spark, {BLOCK_GRAMS_SETTING: "400"})
+    usual, cut = (
+        rows_of(nearest_texts(frame(session, "text STRING, is_target BOOLEAN", rows), 0.6, trees))
+        for session, trees in [(spark, 48), (small_blocks, 1)]
+    )
+    assert usual == cut and len(cut) == len(seekers)
