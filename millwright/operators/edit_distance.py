@@ -34,6 +34,14 @@ _PRIVATE_USE = r"\p{Co}"
 # How much longer the two blanked parts can be in the longer text.
 _GROWTHS = ((0, 0), (1, 0), (2, 0), (0, 1), (0, 2), (1, 1), (1, -1), (-1, 1))
 
+# Two neighbouring parts are one stretch, in which it does not matter which of them has grown.
+_CUTS = [
+    f"struct({i} AS i, {j} AS j, {grow_i} AS grow_i, {grow_j} AS grow_j)"
+    for i, j in combinations(range(_PARTS), 2)
+    for grow_i, grow_j in _GROWTHS
+    if j > i + 1 or grow_j == 0
+]
+
 # How many characters a substitution, a deletion and an insertion take from each of two texts.
 _EDIT_WIDTHS = ((1, 1), (1, 0), (0, 1))
 
@@ -62,17 +70,11 @@ def link_close_texts(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
 
 def _cuts(texts: DataFrame) -> DataFrame:
     """Every bucket of each text, with where the two blanked parts lie. An anchor is cut by its own length."""
-    # Two neighbouring parts are one stretch, in which it does not matter which of them has grown.
-    cuts = ", ".join(
-        f"struct({i} AS i, {j} AS j, {grow_i} AS grow_i, {grow_j} AS grow_j)"
-        for i, j in combinations(range(_PARTS), 2)
-        for grow_i, grow_j in _GROWTHS
-        if j > i + 1 or grow_j == 0
-    )
+    texts = spread(texts, "entry", n_rows=len(_CUTS) * texts.count())
     kept = [_span("0", "start_i"), _span("end_i", "start_j"), _span("end_j", "size")]
     return (
         texts.selectExpr("*", "length(rest) AS size")
-        .selectExpr("*", f"inline(array({cuts}))")
+        .selectExpr("*", f"inline(array({', '.join(_CUTS)}))")
         .selectExpr("*", "size - grow_i - grow_j AS anchor_size")
         .selectExpr(
             "*",
@@ -96,7 +98,7 @@ def _blanked(texts: DataFrame, cuts: DataFrame, level: int) -> DataFrame:
     between = F.when(F.col("are_apart"), chr(_EDIT + level)).otherwise("")
     rest = F.concat(_span("start_i", "end_i"), between, _span("start_j", "end_j")).alias("rest")
     fetched = texts.drop("id", "bucket").join(cuts, "entry")
-    return fetched.select("id", "text", "bucket", rest, "is_anchor", "n_anchors")
+    return fetched.select("id", "text", "bucket", rest, "is_anchor", "n_anchors", "n_members")
 
 
 def _span(start: str, end: str) -> Column:
@@ -106,7 +108,9 @@ def _span(start: str, end: str) -> Column:
 def _shared_buckets(members: DataFrame) -> DataFrame:
     """The members of the buckets in which an anchor meets another text."""
     buckets = members.groupBy("bucket").agg(
-        F.count_if("is_anchor").alias("n_anchors"), (F.min("id") < F.max("id")).alias("is_shared")
+        F.count_if("is_anchor").alias("n_anchors"),
+        F.count("*").alias("n_members"),
+        (F.min("id") < F.max("id")).alias("is_shared"),
     )
     shared = stage(buckets.where("is_shared AND n_anchors > 0").drop("is_shared"))
     return lookup(members, shared, "bucket", "inner", exploded=True)
@@ -128,15 +132,26 @@ def _narrowed(members: DataFrame) -> DataFrame:
 
 
 def _compare(members: DataFrame) -> DataFrame:
-    """Link each member to the anchors of its bucket that are close to it."""
-    anchors = members.where("is_anchor").selectExpr("bucket", "id AS other", "text AS other_text")
-    pairs = lookup(members.selectExpr("bucket", "id AS one", "text", "is_anchor"), anchors, "bucket", "inner")
+    """Link each member to the anchors of its bucket that are close to it.
+
+    The tasks are sized by their pairs. Few anchors can draw very many other members, which meet them in pieces.
+    """
+    n_pairs = members.agg(F.sum("n_anchors")).first()[0] or 0
+    members = members.withColumn("n_pieces", F.ceil(F.col("n_members") / CROWD))
+    visitors = members.selectExpr("bucket", "pmod(hash(id), n_pieces) AS piece", "id AS one", "text", "is_anchor")
+    anchors = members.where("is_anchor").selectExpr(
+        "bucket", "explode(sequence(0, n_pieces - 1)) AS piece", "id AS other", "text AS other_text"
+    )
+    visitors, anchors = (spread(side, "bucket", "piece", n_rows=n_pairs) for side in (visitors, anchors))
+    pairs = visitors.join(anchors.hint("merge"), ["bucket", "piece"])
     close = _are_close(F.col("text"), F.col("other_text"))
     return pairs.where(F.expr("IF(is_anchor, one < other, one != other)") & close).select("one", "other")
 
 
 def _link_by_spelling(members: DataFrame) -> DataFrame:
     """Link the texts whose rests become equal when two characters or gaps are marked as edited."""
+    n_spellings = members.selectExpr("sum(2 * (length(rest) + 1) * (length(rest) + 1))").first()[0] or 0
+    members = spread(members, "id", "bucket", n_rows=n_spellings)
     spellings = members.select("id", "bucket", "rest", F.lit(0).alias("place"))
     for _ in range(_MAX_EDITS):
         spellings = (

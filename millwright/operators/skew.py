@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 MIN_PIECE_ROWS_SETTING = "spark.millwright.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 20_000
+TASK_ROWS_SETTING = "spark.millwright.taskRows"
+DEFAULT_TASK_ROWS = 500_000
 
 # Pieces reach their partitions by hash, so there must be several per partition for the load to even out.
 PIECES_PER_PARTITION = 4
@@ -50,9 +52,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(frame: DataFrame, *unique_columns: str) -> DataFrame:
-    """Deal rows out over all shuffle partitions, ahead of work that is far greater than their size suggests."""
-    return frame.repartition(shuffle_partitions(frame.sparkSession), *unique_columns)
+def spread(frame: DataFrame, *unique_columns: str, n_rows: int = 0) -> DataFrame:
+    """Deal rows out over all shuffle partitions, ahead of work that is far greater than their size suggests.
+
+    If the work comes to ``n_rows`` rows, there are enough partitions for ``spark.millwright.taskRows`` in each.
+    """
+    spark = frame.sparkSession
+    needed = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return frame.repartition(max(shuffle_partitions(spark), needed), *unique_columns)
 
 
 def find_hot_groups(frame: DataFrame, by: Sequence[str]) -> HotGroups:
