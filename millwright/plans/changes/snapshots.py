@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millwright.operators.lookup import lookup
 from millwright.operators.numbering import number_rows
 from millwright.operators.sequencing import row_number, scan_groups
+from millwright.operators.skew import find_hot_groups, spread
 from millwright.plans.changes.merging import DELETE, INSERT, apply_changes, deciding_changes
 from millwright.sources.schemas import HISTORY_CHANGES, HISTORY_VIEW, ORDER_PLANS, PLAN_FIELDS
 from millwright.sources.store import Location, open_store, read_table
@@ -25,8 +26,8 @@ def differences(stored: DataFrame, extract: DataFrame) -> DataFrame:
     content = list(PLAN_FIELDS)
     extracted = extract.select(*content, F.lit(-1).alias("side"))
     rows = stage_with_ids(stored.withColumn("side", F.lit(1)).unionByName(extracted, allowMissingColumns=True))
-    uneven = stage(rows.groupBy(*content).agg(F.sum("side").alias("surplus")).where("surplus != 0"))
-    copies = stage(lookup(rows, uneven, content, "inner", null_safe=True).where("side * surplus > 0"))
+    uneven = stage(_surpluses(rows, content).where("surplus != 0"))
+    copies = stage(lookup(rows, uneven, content, "inner", null_safe=True, narrow="rows").where("side * surplus > 0"))
     ranked = scan_groups(copies, content, [F.bitwise_not("src_id"), "id"], copy=row_number())
 
     changes = number_rows(ranked.where("copy <= abs(surplus)"), "number", ["side", *content, "copy"])
@@ -35,6 +36,19 @@ def differences(stored: DataFrame, extract: DataFrame) -> DataFrame:
     return changes.select("number", op, F.coalesce("src_id", F.col("number") + greatest).alias("src_id"), *content)
 
 
+def _surpluses(rows: DataFrame, content: list[str]) -> DataFrame:
+    """The sum of ``side`` for each content.
+
+    Few contents repeat within a file, so summing ahead of the shuffle would only hold the whole file in memory,
+    uncompressed. That is done for the hot contents alone, and the others go straight to tasks of a bounded size.
+    """
+    sides = rows.select(*content, "side")
+    if hot := find_hot_groups(sides, content):
+        summed = sides.where(hot.holds_row()).groupBy(*content).agg(F.sum("side").alias("side"))
+        sides = sides.where(~hot.holds_row()).unionByName(summed)
+    return spread(sides, *content, n_rows=rows.count()).groupBy(*content).agg(F.sum("side").alias("surplus"))
+
+
 def history_snapshot_changes(
     spark: SparkSession,
     source: Location,
