@@ -27,6 +27,9 @@ from millwright.workspace import stage, staging_scope
 
 REJECTED_RESCHEDULES = Table("rejected_reschedules", **ORDER_HISTORY.types, reason=TEXT, cause=TEXT)
 
+# With the reason that it gives, these decide whether a row is rejected.
+_DECIDING_COLUMNS = ("src_id", "numero_otm", "actividad", "estado_actividad")
+
 
 def reschedule_load_audit(spark: SparkSession, source: Location) -> DataFrame:
     """Twelve counts that follow every history row to the fact table or to the point where it is lost.
@@ -73,10 +76,19 @@ def rejected_reschedules(spark: SparkSession, source: Location, destination: Loc
     known = ids_per_order(read_table(spark, source, ORDER_LOOKUP))
     quarantine = open_store(spark, destination)
     with staging_scope(spark):
-        rejected = (
-            lookup(imputed_reschedules(rows, *ORDER_HISTORY.columns), known, "numero_otm", keys_like=rows)
-            .where("reason IS NULL OR n_ids IS NULL")
-            .withColumn("cause", F.when(F.col("reason").isNull(), "no_reason").otherwise("unknown_order"))
-        )
+        # Few rows are rejected, and only those take their other columns beyond the scan.
+        verdicts, whole_rows = stage(_verdicts(rows, known)), rows.withColumnRenamed("reason", "given")
+        rejected = lookup(whole_rows, verdicts, [*_DECIDING_COLUMNS, "given"], "inner", null_safe=True, narrow="rows")
         quarantine.replace({REJECTED_RESCHEDULES: rejected})
     return quarantine.read(REJECTED_RESCHEDULES).select("src_id", "numero_otm", "fecha_inicio", "reason", "cause")
+
+
+def _verdicts(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``reason`` and ``cause`` of the rejected rows, once for all that agree in what decides and is ``given``."""
+    unknown = stage(rows.select("numero_otm").distinct().join(known, "numero_otm", "left_anti"))
+    imputed = imputed_reschedules(rows, *_DECIDING_COLUMNS)
+    imputed = imputed.withColumn("given", F.when(F.col("origin") == ORIGINS[0], F.col("reason"))).drop("origin")
+    resolved, unresolved = imputed.where("reason IS NOT NULL"), imputed.where("reason IS NULL")
+    orphans = lookup(resolved, unknown, "numero_otm", "left_semi", keys_like=rows, narrow="rows")
+    cause = F.when(F.col("reason").isNull(), "no_reason").otherwise("unknown_order")
+    return unresolved.unionByName(orphans).distinct().withColumn("cause", cause)
