@@ -63,6 +63,19 @@ def lookup(
     return _join(rows, table.hint("merge") if exploded else table, keys, how, null_safe, hot_in_rows, hot_in_table)
 
 
+def lookup_rare(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+    """A left :func:`lookup` in a stored or staged table that matches few of the rows, by keys of which none is hot.
+
+    If the table is too large to broadcast, the rows that a filter of its keys rules out go around the shuffle.
+    ``rows`` is then read twice and should be cheap to read.
+    """
+    if (small := if_small(table)) is not None:
+        return rows.join(small, on, "left")
+    is_candidate = may_match(table, on)
+    matched = rows.where(is_candidate).join(table, on, "left")
+    return matched.unionByName(rows.where(~is_candidate), allowMissingColumns=True)
+
+
 def lookup_category(rows: DataFrame, table: DataFrame, on: list[str], keys_like: DataFrame | None = None) -> DataFrame:
     """A left :func:`lookup` for a key that has a few common values and an endless tail, as hand-typed text does.
 

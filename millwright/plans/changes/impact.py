@@ -10,11 +10,15 @@ Most rows of an affected order are the same before and after. So the two states
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.operators.imputation import GROUP_KEY, group_modes, tally_votes, with_groups
-from millwright.operators.lookup import lookup
+from millwright.operators.imputation import GROUP_KEY, group_modes, level_table, tally_votes, with_groups
+from millwright.operators.key_filter import may_match
+from millwright.operators.lookup import if_small, lookup, lookup_rare
 from millwright.operators.sequencing import scan_groups, sum_before
 from millwright.plans.changes.merging import DELETE, apply_changes, deciding_changes
 from millwright.plans.reschedules.history import by_start, is_maintenance, maintenance_rows, reschedule_rows
@@ -26,6 +30,7 @@ from millwright.plans.reschedules.star import (
     build_dimension,
     resolved_reschedules,
     with_order_ids,
+    with_reason_ids,
 )
 from millwright.sources.schemas import HISTORY_CHANGES, ORDER_LOOKUP, ORDER_PLANS
 from millwright.sources.store import Location, read_table
@@ -40,19 +45,20 @@ def touched_orders(replaced_rows: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def touched_reschedules(touched_history: DataFrame, changes: DataFrame) -> DataFrame:
-    """The reschedules of the touched orders in both states, given all their rows from before the ``changes``."""
+    """The reschedules of the touched orders in both states, given all their rows from before the ``changes``.
+
+    The result rests on staged tables, and is cheap enough to read several times.
+    """
     replaced = changes.select("src_id", F.lit(False).alias("in_new"))
     earlier = _needed(touched_history, in_old=True).join(replaced, "src_id", "left").fillna({"in_new": True})
     rows = stage(earlier.unionByName(_needed(changes.where(F.col("op") != DELETE), in_old=False, in_new=True)))
 
-    first_ids = [F.min_by("src_id", F.when(F.col(f"in_{state}"), F.struct(*by_start()))) for state in STATES]
-    firsts = rows.groupBy("numero_otm").agg(F.array(*first_ids).alias("first_ids"))
-    firsts = firsts.withColumn("src_id", F.explode(F.array_distinct("first_ids")))
-    not_first = {
-        f"in_{state}": F.expr(f"in_{state} AND NOT src_id <=> first_ids[{index}]") for index, state in enumerate(STATES)
-    }
-    marked = rows.join(firsts, ["numero_otm", "src_id"], "left").withColumns(not_first)
-    return marked.drop("first_ids").where("in_old OR in_new")
+    first_ids = {f"first_{state}": F.when(F.col(f"in_{state}"), F.struct(*by_start())) for state in STATES}
+    firsts = rows.groupBy("numero_otm").agg(*[F.min_by("src_id", by).alias(name) for name, by in first_ids.items()])
+    firsts = stage(firsts.withColumn("src_id", F.explode(F.array_distinct(F.array(*first_ids)))))
+    not_first = {f"in_{state}": F.expr(f"in_{state} AND NOT src_id <=> first_{state}") for state in STATES}
+    marked = lookup_rare(rows, firsts, ["src_id", "numero_otm"]).withColumns(not_first)
+    return marked.drop(*first_ids).where("in_old OR in_new")
 
 
 def vote_changes(reschedules: DataFrame) -> DataFrame:
@@ -69,36 +75,46 @@ def shifted_groups(old_modes: DataFrame, new_modes: DataFrame) -> DataFrame:
 
 def refilled_orders(history: DataFrame, touched: DataFrame, shifted: DataFrame) -> DataFrame:
     """The untouched orders that have a row without a reason in one of the :func:`shifted_groups`."""
-    open_rows = with_groups(maintenance_rows(history).where("reason IS NULL"), LEVELS)
+    in_shifted = [may_match(level_table(shifted, LEVELS, number), keys) for number, keys in enumerate(LEVELS, start=1)]
+    candidates = maintenance_rows(history.where(reduce(or_, in_shifted)))
+    open_rows = with_groups(candidates.where("reason IS NULL"), LEVELS)
     refilled = lookup(open_rows.select("src_id", "numero_otm", *GROUP_KEY), shifted, GROUP_KEY, "left_semi")
     return refilled.select("numero_otm").distinct().join(touched, "numero_otm", "left_anti")
 
 
 def fact_changes(
-    reschedules: DataFrame, refilled_history: DataFrame, old_modes: DataFrame, new_modes: DataFrame
+    reschedules: DataFrame,
+    refilled_history: DataFrame,
+    old_modes: DataFrame,
+    new_modes: DataFrame,
+    dimension: DataFrame | None = None,
 ) -> DataFrame:
     """Each order number and ``n_reprogramacion`` whose start or reason differs, as the structs ``old`` and ``new``.
 
     Args:
-        reschedules: The staged :func:`touched_reschedules`.
+        reschedules: The :func:`touched_reschedules`.
         refilled_history: All rows of the :func:`refilled_orders`.
         old_modes: The stored or staged modes before the changes.
         new_modes: Those after the changes.
+        dimension: The reasons of both states, if they are to be given by id. Ids have a fixed width, so Spark then
+            pairs the facts by hashing and sorts nothing for it.
     """
     rows = reschedules.unionByName(reschedule_rows(stage(_needed(refilled_history, in_old=True, in_new=True))))
-    rows = rows.withColumnRenamed("reason", "given")
-    for state, modes in zip(STATES, (old_modes, new_modes)):
-        filled = fill_reasons(rows.withColumn("reason", F.col("given")), modes, keys_like=reschedules)
-        rows = filled.select(*rows.columns, F.when(F.col(f"in_{state}"), F.col("reason")).alias(state))
-    numbers = {f"n_{state}": sum_before(F.col(state).isNotNull().cast("long"), start=1) for state in STATES}
-    numbered = scan_groups(stage(rows.select(*FACT_SOURCE_COLUMNS, *STATES)), ["numero_otm"], by_start(), **numbers)
+    rows = resolved = stage(_resolved(rows, old_modes, new_modes))
+    if dimension is not None:
+        rows = with_reason_ids(resolved, dimension).withColumnRenamed(REASON_ID, "reason")
+    numbers = {f"n_{state}": sum_before(F.col(f"in_{state}").cast("long"), start=1) for state in STATES}
+    numbered = scan_groups(rows, ["numero_otm"], by_start(), same_rows=resolved, **numbers)
 
     # A row that keeps its number and its reason is the same fact. The others meet their counterparts by number.
-    facts = numbered.where("NOT (n_old = n_new AND old <=> new)").selectExpr(
-        "numero_otm", "fecha_inicio", "stack(2, 'old', n_old, old, 'new', n_new, new) AS (state, n, reason)"
-    )
-    sides = [F.expr(f"max(struct(fecha_inicio, reason)) FILTER (WHERE state = '{state}') {state}") for state in STATES]
-    paired = facts.where("reason IS NOT NULL").groupBy("numero_otm", F.col("n").alias("n_reprogramacion")).agg(*sides)
+    facts = numbered.where("NOT (in_old AND in_new AND n_old = n_new)")
+    facts = facts.withColumn("is_new", F.explode(F.lit([False, True]))).where("IF(is_new, in_new, in_old)")
+    sides = []
+    for state, side in zip(STATES, (~F.col("is_new"), F.col("is_new"))):
+        start, reason = (F.max(F.when(side, F.col(column))) for column in ("fecha_inicio", "reason"))
+        fact = F.struct(start.alias("fecha_inicio"), reason.alias("reason"))
+        sides.append(F.when(reason.isNotNull(), fact).alias(state))
+    paired = facts.groupBy(F.expr("IF(is_new, n_new, n_old) AS n_reprogramacion"), "numero_otm").agg(*sides)
     return paired.where("NOT old <=> new")
 
 
@@ -108,7 +124,7 @@ def reschedule_fact_diff(spark: SparkSession, source: Location) -> DataFrame:
     orders = read_table(spark, source, ORDER_LOOKUP)
     changes = stage(deciding_changes(read_table(spark, source, HISTORY_CHANGES)))
     touched = stage(touched_orders(history.join(changes.select("src_id"), "src_id", "left_semi"), changes))
-    reschedules = stage(touched_reschedules(lookup(history, touched, "numero_otm", "left_semi"), changes))
+    reschedules = touched_reschedules(lookup(history, touched, "numero_otm", "left_semi"), changes)
 
     old_votes = stage(tally_reasons(maintenance_rows(history)))
     new_votes = old_votes.unionByName(vote_changes(reschedules)).groupBy(*GROUP_KEY, "reason")
@@ -146,6 +162,22 @@ def reason_id_remap(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+def _resolved(reschedules: DataFrame, old_modes: DataFrame, new_modes: DataFrame) -> DataFrame:
+    """The reschedules that have a given or filled reason. One that is filled differently now gets a row per state."""
+    rows = reschedules.where("reason IS NULL")
+    if if_small(new_modes) is None:
+        # Looking up modes that are not broadcast reads the rows several times.
+        rows = stage(rows)
+    open_rows = rows
+    for state, modes in zip(STATES, (old_modes, new_modes)):
+        filled = fill_reasons(rows.withColumn("reason", F.lit(None).cast("string")), modes, keys_like=open_rows)
+        rows = filled.select(*rows.columns, F.when(F.col(f"in_{state}"), F.col("reason")).alias(state))
+    filled = rows.withColumn("reason", F.expr("explode(array(new, nullif(old, new)))"))
+    filled = filled.withColumns({f"in_{state}": F.col(state).eqNullSafe(F.col("reason")) for state in STATES})
+    columns = [*FACT_SOURCE_COLUMNS, "reason", "in_old", "in_new"]
+    return reschedules.select(*columns).union(filled.select(*columns)).where("reason IS NOT NULL")
+
+
 def _needed(history: DataFrame, **flags: bool) -> DataFrame:
     marks = [F.lit(value).alias(name) for name, value in flags.items()]
     return maintenance_rows(history).select(*FACT_SOURCE_COLUMNS, *RULE_COLUMNS, *marks)

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright.operators.lookup import lookup
 from millwright.operators.numbering import new_members
 from millwright.plans.changes.impact import (
     fact_changes,
@@ -30,7 +31,6 @@ from millwright.plans.reschedules.star import (
     describe_facts,
     first_appearances,
     with_order_ids,
-    with_reason_ids,
 )
 from millwright.sources.batch_table import BatchTable
 from millwright.sources.schemas import ORDER_LOOKUP, ORDER_PLANS, REASON_DIMENSION, RESCHEDULE_FACTS
@@ -98,22 +98,26 @@ class IncrementalStar:
 
     def _follow(self, batch: int) -> None:
         changes = self.history.versions.written_in(batch)
-        touched = stage(touched_orders(self.rows.read(batch, matching=changes.select("src_id")), changes))
-        reschedules = stage(touched_reschedules(self.rows.read(batch, matching=touched), changes))
-
-        self.modes.add_votes(batch, vote_changes(reschedules))
+        # Replaced rows may name an order too many, which costs less than telling them apart.
+        versions, ids = self.rows.all_versions(before=batch), changes.select("src_id")
+        replaced = lookup(versions, ids, "src_id", "left_semi", keys_like=ids, narrow="rows")
+        touched = stage(touched_orders(replaced, changes))
+        reschedules = touched_reschedules(self.rows.read(batch, matching=touched), changes)
+        moved = stage(reschedules.where("in_old != in_new"))
+
+        self.modes.add_votes(batch, vote_changes(moved))
         old_modes, new_modes = stage(self.modes.read(before=batch)), stage(self.modes.read(before=batch + 1))
         # Filling invents no reason, so only a row that has just become a reschedule can bring a new one.
-        dimension = self._add_reasons(batch, reschedules.where("NOT in_old"))
+        dimension = self._add_reasons(batch, moved.where("NOT in_old"))
 
         refilled = changes.limit(0)
         if not (shifted := shifted_groups(old_modes, new_modes)).isEmpty():
-            # Replaced rows may name an order too many, which costs less than telling them apart.
-            others = refilled_orders(self.rows.all_versions(), touched, shifted)
+            others = refilled_orders(versions, touched, shifted)
             refilled = self.rows.read(batch, matching=stage(others))
-        changed = fact_changes(reschedules, refilled, old_modes, new_modes)
-        changed = stage(changed.select("numero_otm", "n_reprogramacion", "new.*"))
-        facts = with_order_ids(with_reason_ids(changed, dimension), self.orders, keys_like=changed, few_orders=True)
+        changed = fact_changes(reschedules, refilled, old_modes, new_modes, dimension)
+        changed = changed.select("numero_otm", "n_reprogramacion", "new.*")
+        changed = stage(changed.withColumnRenamed("reason", REASON_ID))
+        facts = with_order_ids(changed, self.orders, keys_like=changed, few_orders=True)
         self.facts.write(batch, facts, delete_where=F.col(REASON_ID).isNull())
 
     def _add_reasons(self, batch: int, reschedules: DataFrame) -> DataFrame:

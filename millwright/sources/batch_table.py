@@ -71,9 +71,9 @@ class BatchTable:
         finished = self._finished()
         return batch in finished["batch"] or any(batch <= snapshot for snapshot in finished["snapshot"])
 
-    def all_versions(self) -> DataFrame:
-        """The rows including replaced and deleted ones, which takes no join and is good enough to sample."""
-        return self._scan(self._folders()).select(*self.table.columns)
+    def all_versions(self, before: int | None = None) -> DataFrame:
+        """The rows of :meth:`read` plus replaced and deleted ones. This takes no join and is good enough to sample."""
+        return self._scan(self._folders(before)).select(*self.table.columns)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows.
